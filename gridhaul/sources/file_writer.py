@@ -1,0 +1,46 @@
+"""What one task does to write its share of named text files; see `text_files`.
+
+This module is sent to the executors with the job, so it imports nothing else from the library.
+"""
+
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs
+
+WRITTEN = pa.schema([("name", pa.string()), ("bytes", pa.int64())])
+
+
+def write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Stream the ``text`` of rows that are sorted by ``name`` into the files of those names.
+
+    A file takes its name only when it is whole, so a lost or repeated task does no harm.
+    """
+    files, root = pyarrow.fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://"), ":/@"))
+    written = []
+    for name, runs in groupby(_runs(batches), key=lambda run: run[0]):
+        path = posixpath.join(root, name)
+        draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+        files.create_dir(posixpath.dirname(path))
+        with files.open_output_stream(draft, compression=None) as stream:
+            size = sum(stream.write(text) for _, text in runs)
+        files.move(draft, path)
+        written.append({"name": name, "bytes": size})
+    yield pa.RecordBatch.from_pylist(written, WRITTEN)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The joined text of each run of rows with one name, batch by batch."""
+    for batch in filter(len, batches):
+        names = pc.run_end_encode(batch["name"])
+        pieces = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["text"])
+        texts = pc.binary_join(pieces, pa.scalar("", batch["text"].type))
+        for name, text in zip(names.values.to_pylist(), texts, strict=True):
+            if posixpath.isabs(name) or ".." in name.split("/"):
+                raise ValueError(f"file name {name!r} leads out of the output folder")
+            yield name, text.as_buffer()
