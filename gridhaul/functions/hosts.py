@@ -20,7 +20,7 @@ def without_port(name: Column | str) -> Column:
 
 def domain(name: Column | str) -> Column:
     """All that follows the first label, with its leading dot; empty for a bare name."""
-    return F.regexp_replace(name, r"\A[^.]+", "")
+    return F.substr(name, F.length(first_label(name)) + 1)
 
 
 def prefix(name: Column | str) -> Column:

@@ -1,7 +1,6 @@
-"""Searches in the whole text of a log. The first matching line always decides.
+"""Searches in the array of a log's lines. The first matching line always decides.
 
-The flag ``(?d)`` makes the line feed the only line end, so carriage returns stay part of a line.
-Patterns start with their literal marker where they can, which lets the matcher skip ahead.
+Lines are picked by plain comparisons, which are several times faster than patterns over the text.
 """
 
 from pyspark.sql import Column
@@ -10,29 +9,23 @@ from pyspark.sql import functions as F
 from gridhaul.functions.text import non_empty, token
 
 
-def line_with(content: Column | str, marker: str) -> Column:
-    """The line that contains the marker; empty without one."""
-    return F.regexp_extract(content, rf"(?dm)^.*\Q{marker}\E.*", 0)
+def lines_with(lines: Column | str, marker: str) -> Column:
+    return F.filter(lines, lambda line: line.contains(marker))
 
 
-def line_from(content: Column | str, marker: str) -> Column:
-    """The marker and the rest of its line; empty without one."""
-    return F.regexp_extract(content, rf"(?d)\Q{marker}\E.*", 0)
+def line_with(lines: Column | str, marker: str) -> Column:
+    return F.get(lines_with(lines, marker), 0)
 
 
-def line_after(content: Column | str, marker: str) -> Column:
-    """The line below the one that contains the marker; empty without one."""
-    return F.regexp_extract(content, rf"(?d)\Q{marker}\E.*+\n?(.*)", 1)
+def line_after(lines: Column | str, marker: str) -> Column:
+    # Positions count from 1 and indexes from 0.
+    return F.get(lines, F.array_position(lines, line_with(lines, marker)))
 
 
-def count_lines_with(content: Column | str, marker: str) -> Column:
-    return F.regexp_count(content, F.lit(rf"(?d)\Q{marker}\E.*"))
-
-
-def variable(content: Column | str, name: str) -> Column:
+def variable(lines: Column | str, name: str) -> Column:
     """What follows the last ``=`` of the line that starts with ``name=``; null if nothing does."""
-    line = F.regexp_extract(content, rf"(?dm){name}=(?<=^{name}=).*", 0)
-    return non_empty(F.substring_index(line, "=", -1))
+    assignment = F.get(F.filter(lines, lambda line: line.startswith(f"{name}=")), 0)
+    return non_empty(F.substring_index(assignment, "=", -1))
 
 
 def field(line: Column, name: str) -> Column:

@@ -1,4 +1,4 @@
-"""Names of the zones, routers and links of a network model.
+"""Names of the zones, routers and links of a network model, as SQL expressions over SQL expressions.
 
 They are labels for output only. Hosts and sites contain hyphens themselves, so two links can
 share a label; grouping and joining always use the columns that a label is made of.
@@ -6,9 +6,6 @@ share a label; grouping and joining always use the columns that a label is made
 Directions are seen from the SE: data moves ``to`` it or ``from`` it.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 TO_SE = "to"
 FROM_SE = "from"
 
@@ -18,54 +15,45 @@ SERVICES_ROUTER = "Services_router"
 SERVICE_LINK = "service_link"
 
 
-def by_direction(direction: Column, to_se: Column, from_se: Column) -> Column:
-    return F.when(direction == TO_SE, to_se).otherwise(from_se)
-
-
-def opposite(direction: Column) -> Column:
-    return by_direction(direction, F.lit(FROM_SE), F.lit(TO_SE))
+def by_direction(to_se: str, from_se: str, reverse: bool = False) -> str:
+    """The expression for the row's direction or, with `reverse`, for the opposite one."""
+    return f"IF(direction = '{FROM_SE if reverse else TO_SE}', {to_se}, {from_se})"
 
 
-def zone(name: Column | str) -> Column:
-    return F.concat(F.lit("AS_"), name)
+def zone(name: str) -> str:
+    return f"concat('AS_', {name})"
 
 
-def router(owner: Column | str) -> Column:
-    return F.concat(owner, F.lit("_router"))
+def router(owner: str) -> str:
+    return f"concat({owner}, '_router')"
 
 
-def gateway_zone(site: Column | str) -> Column:
-    return F.concat(zone(site), F.lit("_gw"))
+def gateway_zone(site: str) -> str:
+    return f"concat({zone(site)}, '_gw')"
 
 
-def backbone(site: Column | str) -> Column:
-    return F.concat(site, F.lit("_backbone"))
+def backbone(site: str) -> str:
+    return f"concat({site}, '_backbone')"
 
 
-def own_link(owner: Column | str) -> Column:
+def own_link(owner: str) -> str:
     """The one link of an SE or a cluster, shared by all its traffic."""
-    return F.concat(owner, F.lit("_link"))
+    return f"concat({owner}, '_link')"
 
 
-def se_link(direction: Column) -> Column:
+def se_link(reverse: bool = False) -> str:
     """The inbound or outbound link of the row's SE."""
-    return F.concat("se", F.lit("_link_"), direction)
+    return by_direction(f"se || '_link_{TO_SE}'", f"se || '_link_{FROM_SE}'", reverse)
 
 
-def site_link(direction: Column) -> Column:
+def site_link(reverse: bool = False) -> str:
     """The link between the row's site and SE, sender first."""
-    return by_direction(direction, _hyphenated("site_name", "se"), _hyphenated("se", "site_name"))
+    return by_direction("site_name || '-' || se", "se || '-' || site_name", reverse)
 
 
-def cluster_link(direction: Column) -> Column:
+def cluster_link(reverse: bool = False) -> str:
     """The link between the row's cluster and SE; null without a cluster."""
+    site_and_se = "site_name || '-' || se"
     return by_direction(
-        direction,
-        _hyphenated("cluster", "site_name", "se"),
-        _hyphenated("site_name", "se", "cluster"),
+        f"cluster || '-' || {site_and_se}", f"{site_and_se} || '-' || cluster", reverse
     )
-
-
-def _hyphenated(first: str, *others: str) -> Column:
-    hyphen = F.lit("-")
-    return F.concat(first, *(piece for name in others for piece in (hyphen, name)))

@@ -10,19 +10,28 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def matched(text: Column | str, pattern: str) -> Column:
+    """The first group of a pattern that fits the whole text, else null.
+
+    An empty text in place of the null would make a cast throw and catch an exception per row.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{pattern}\z")), 0)
+
+
 def integer(text: Column | str, data_type: str = "bigint") -> Column:
     """An optional minus and ASCII digits that fit the type; a cast would also take " +1"."""
-    return F.regexp_extract(text, r"\A-?[0-9]+\z", 0).try_cast(data_type)
+    return matched(text, "(-?[0-9]+)").try_cast(data_type)
 
 
 def unsigned(text: Column | str, data_type: str = "bigint") -> Column:
     """ASCII digits that fit the type."""
-    return F.regexp_extract(text, r"\A[0-9]+\z", 0).try_cast(data_type)
+    return matched(text, "([0-9]+)").try_cast(data_type)
 
 
 def token(text: Column | str, position: int) -> Column:
     """One of the pieces between spaces and tabs, counted from 1, or from the end if negative."""
-    return F.try_element_at(F.regexp_extract_all(text, F.lit(r"[^ \t]+"), 0), F.lit(position))
+    tokens = F.array_remove(F.split(F.replace(text, F.lit("\t"), F.lit(" ")), " "), "")
+    return F.try_element_at(tokens, F.lit(position))
 
 
 def pieces(text: Column | str, separator: str) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridhaul.functions.text import matched
+
 # Every transfer is taken to spend its first second on set-up, moving no data.
 LATENCY_CS = 100
 # The statistics take off a little less, so that transfers of exactly one second keep a value.
@@ -10,19 +12,21 @@ REPORT_LATENCY_MS = 990
 # The part of a link's capacity that carries payload, and the least capacity a model may state.
 PAYLOAD_SHARE = 0.97
 MIN_CAPACITY_BPS = 1000.0
+# A power of two, so that scaling by it is exact.
+SUM_NOISE_BPS = 2.0**-16
 
 
-def mips(text: Column | str, scale: int) -> Column:
-    """The number in a speed such as ``4805.00Mf``, to tens (`scale` -1) or hundreds (-2)."""
-    whole = F.regexp_extract(text, r"\A([0-9]+)(\.[0-9]+)?Mf\z", 1).try_cast("decimal(20,0)")
+def mips(text: Column | str, step: int) -> Column:
+    """The number in a speed such as ``4805.00Mf``, to the nearest multiple of an even `step`."""
+    whole = matched(text, r"([0-9]+)(\.[0-9]+)?Mf").try_cast("double")
     # Of the fraction, however long, it only matters whether it breaks a tie.
-    breaks_tie = F.rlike(text, F.lit(r"\.0*[1-9]")).cast("int")
-    return (F.bround(whole * 10 + breaks_tie, scale - 1) / 10).try_cast("bigint")
+    fraction = F.when(F.rlike(text, F.lit(r"\.0*[1-9]")), 0.5).otherwise(0.0)
+    return (F.rint((whole + fraction) / step) * step).try_cast("bigint")
 
 
 def megabits(text: Column | str) -> Column:
     """A network speed such as ``100Mbps`` or ``10Gbps`` in Mbit/s."""
-    number = F.regexp_extract(text, r"\A(-?[0-9]+)[MG]bps\z", 1).try_cast("bigint")
+    number = matched(text, "(-?[0-9]+)[MG]bps").try_cast("bigint")
     return F.try_multiply(number, F.when(F.endswith(text, F.lit("Gbps")), 1000).otherwise(1))
 
 
@@ -49,15 +53,16 @@ def kilobytes_per_second(file_size: Column, time_ms: Column) -> Column:
     return F.try_divide(file_size, time_ms - float(REPORT_LATENCY_MS))
 
 
-def whole_bps(bandwidth: Column) -> Column:
+def whole_bps(bandwidth: Column | str) -> Column:
     """A computed bandwidth as a whole number.
 
     The last digits of a floating-point sum depend on the order of the rows. They are dropped
     first, so that they do not decide which way a half goes.
     """
-    return F.rint(F.bround(bandwidth, 5))
+    return F.rint(F.rint(F.try_divide(bandwidth, F.lit(SUM_NOISE_BPS))) * SUM_NOISE_BPS)
 
 
-def capacity(bandwidth: Column) -> Column:
+def capacity(bandwidth: Column | str) -> Column:
     """The nominal capacity that a link needs to deliver a measured bandwidth."""
-    return F.greatest(F.rint(bandwidth / PAYLOAD_SHARE), F.lit(MIN_CAPACITY_BPS))
+    nominal = F.rint(F.try_divide(bandwidth, F.lit(PAYLOAD_SHARE)))
+    return F.greatest(nominal, F.lit(MIN_CAPACITY_BPS))

@@ -1,121 +1,150 @@
 """One bandwidth estimate per site, SE, link, cluster and cluster link of a workflow.
 
-The input is `timeline.corrected` with the scope of the same name. Large files say most about a
-link, so an estimate rests on the release downloads (for the way into an SE, on the result uploads)
-and only without any on the file type that reached the highest bandwidth.
+Large files say most about a link, so an estimate rests on the release downloads (for the way into
+an SE, on the result uploads), and only without any on the file type with the highest bandwidth.
+
+`estimates` does the work for any number of scopes in one aggregation. The other operators are
+views of its result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhaul.functions import names, units
-from gridhaul.operators.timeline import PARTIAL_UPLOAD, RELEASE
+from gridhaul.operators.timeline import PARTIAL_UPLOAD, RELEASE, SCOPES
 
 # Capacities that are assumed, not measured.
 DEFAULT_BACKBONE_BPS = 1e11
 MOCK_SE_BPS = 1e10
 
-LINK = ["workflow", "se", "site_name", "direction"]
-CLUSTER_LINK = ["workflow", "cluster", "site_name", "se", "direction"]
-STATISTICS = ("avg", "max", "corr_max")
+# What each scope has an estimate for. A cluster has one for both directions.
+SUBJECT = ["se", "site_name", "cluster", "direction"]
+SUBJECTS = {scope: (*columns, "direction") for scope, columns in SCOPES.items()}
+SUBJECTS["cluster"] = SCOPES["cluster"]
 
+FIGURES = ["avg_bps", "max_bps", "corr_max_bps"]
 
-def by_site(corrected: DataFrame) -> DataFrame:
-    """The backbone capacity of each site that downloaded a release."""
-    return (
-        corrected.where(F.col("file_type") == RELEASE)
-        .groupBy("workflow", "site_name")
+
+def estimates(corrected: DataFrame, scopes: Iterable[str] = SCOPES) -> DataFrame:
+    """Per workflow, scope and subject, the figures of the most telling file type.
+
+    The input is `timeline.corrected` for these scopes.
+    """
+    keys = ["workflow", "scope", *SUBJECT]
+    uses = [_use(scope) for scope in scopes]
+    per_type = (
+        corrected.selectExpr(
+            "workflow",
+            "file_type",
+            "bandwidth",
+            f"stack({len(uses)}, {', '.join(uses)}) AS (scope, {', '.join(SUBJECT)}, corrected)",
+        )
+        .where("cluster IS NOT NULL OR scope NOT IN ('cluster', 'cluster_link')")
+        .where(f"file_type = '{RELEASE}' OR scope <> 'site'")
+        .groupBy(*keys, "file_type")
         .agg(
-            F.lit(DEFAULT_BACKBONE_BPS).alias("default_bps"),
-            units.capacity(F.max("bandwidth")).alias("max_bps"),
-            units.capacity(F.max("corrected_site")).alias("corr_max_bps"),
+            F.expr("count(*) AS transfers"),
+            F.expr("sum(bandwidth) AS total"),
+            F.expr("max(bandwidth) AS peak"),
+            F.expr("max(corrected) AS corrected_peak"),
         )
+        .withColumns(
+            {
+                "avg_bps": units.whole_bps(F.expr("total / transfers")),
+                "max_bps": units.whole_bps("peak"),
+                "corr_max_bps": units.whole_bps("corrected_peak"),
+            }
+        )
+    )
+    # The windows see one row per file type, of which there are seven.
+    subject = Window.partitionBy(*keys)
+    preferred = f"file_type = '{RELEASE}' OR (file_type = '{PARTIAL_UPLOAD}' AND scope = 'se')"
+    highest = "IF(scope = 'cluster_link', corr_max_bps, max_bps)"
+    ranking = subject.orderBy(F.desc(F.expr(preferred)), F.desc(F.expr(highest)), "file_type")
+    return (
+        per_type.withColumn("rank", F.row_number().over(ranking))
+        .withColumns(
+            {
+                "overall_mean": F.sum("total").over(subject) / F.sum("transfers").over(subject),
+                "overall_peak": F.max("peak").over(subject),
+            }
+        )
+        .where("rank = 1")
+        .drop("rank", "total")
     )
 
 
-def by_se(timed: DataFrame) -> DataFrame:
-    """One average and one maximum per SE, to which both directions contribute alike."""
-    mean_to, mean_from = (
-        units.whole_bps(F.avg(F.when(F.col("direction") == direction, F.col("bandwidth"))))
-        for direction in (names.TO_SE, names.FROM_SE)
-    )
-    return timed.groupBy("workflow", "se").agg(
-        F.coalesce((mean_to + mean_from) / 2, mean_to, mean_from).alias("avg_bps"),
-        units.whole_bps(F.max("bandwidth")).alias("max_bps"),
-        F.lit(MOCK_SE_BPS).alias("mock_bps"),
-    )
+def in_scope(all_estimates: DataFrame, scope: str) -> DataFrame:
+    return all_estimates.where(f"scope = '{scope}'")
 
 
-def by_se_direction(corrected: DataFrame) -> DataFrame:
-    """The bandwidth into and out of each SE, one row per direction seen."""
-    keys = ["workflow", "se", "direction"]
-    return _most_telling(corrected, keys, "se", preferred=(RELEASE, PARTIAL_UPLOAD))
+def by_site(all_estimates: DataFrame) -> DataFrame:
+    """The backbone capacity of each site that downloaded a release."""
+    return in_scope(all_estimates, "site").select(
+        "workflow",
+        "site_name",
+        F.lit(DEFAULT_BACKBONE_BPS).alias("default_bps"),
+        units.capacity("peak").alias("max_bps"),
+        units.capacity("corrected_peak").alias("corr_max_bps"),
+    )
 
 
-def directions_side_by_side(se_directions: DataFrame) -> DataFrame:
-    """`by_se_direction` with one row per SE; a direction never seen has nulls."""
+def se_traffic(timed: DataFrame) -> DataFrame:
+    """The part of the scope ``se`` that `by_se` needs, which takes no corrected bandwidths."""
+    return timed.groupBy("workflow", "se", "direction").agg(
+        F.avg("bandwidth").alias("overall_mean"), F.max("bandwidth").alias("overall_peak")
+    )
 
-    def figure(statistic: str, direction: str) -> Column:
-        value = F.when(F.col("direction") == direction, F.col(f"{statistic}_bps"))
-        return F.max(value).alias(f"{statistic}_{direction}")
 
+def by_se(se_directions: DataFrame) -> DataFrame:
+    """One average and one maximum per SE over all file types; both directions count alike."""
     return se_directions.groupBy("workflow", "se").agg(
-        *(figure(name, way) for way in (names.TO_SE, names.FROM_SE) for name in STATISTICS)
+        F.avg(units.whole_bps("overall_mean")).alias("avg_bps"),
+        F.max(units.whole_bps("overall_peak")).alias("max_bps"),
+        F.lit(MOCK_SE_BPS).alias("mock_bps"),
+    )
+
+
+def by_se_direction(all_estimates: DataFrame) -> DataFrame:
+    """The bandwidth into and out of each SE; a direction never seen has nulls."""
+    figures = (
+        F.expr(f"max(IF(direction = '{way}', {name}, NULL)) AS {name.replace('bps', way)}")
+        for way in (names.TO_SE, names.FROM_SE)
+        for name in FIGURES
     )
+    return in_scope(all_estimates, "se").groupBy("workflow", "se").agg(*figures)
 
 
-def by_link(corrected: DataFrame) -> DataFrame:
+def by_link(all_estimates: DataFrame) -> DataFrame:
     """The bandwidth of each directed link between a site and an SE."""
-    return _most_telling(corrected, LINK, "link").select(
-        *LINK,
-        names.site_link(F.col("direction")).alias("link"),
-        "file_type",
-        "transfers",
-        "avg_bps",
-        "max_bps",
-        "corr_max_bps",
+    label = f"{names.site_link()} AS link"
+    return in_scope(all_estimates, "link").selectExpr(
+        "workflow", *SUBJECTS["link"], label, "file_type", "transfers", *FIGURES
     )
 
 
-def by_cluster(corrected: DataFrame) -> DataFrame:
+def by_cluster(all_estimates: DataFrame) -> DataFrame:
     """The bandwidth of each cluster that took part in a transfer."""
-    keys = ["workflow", "cluster"]
-    chosen = _most_telling(corrected.where("cluster IS NOT NULL"), keys, "cluster")
-    return chosen.select(*keys, "avg_bps", "max_bps", "corr_max_bps")
+    return in_scope(all_estimates, "cluster").select("workflow", "cluster", *FIGURES)
 
 
-def by_cluster_link(corrected: DataFrame) -> DataFrame:
+def by_cluster_link(all_estimates: DataFrame) -> DataFrame:
     """The bandwidth of each directed link between a cluster and an SE."""
-    in_clusters = corrected.where("cluster IS NOT NULL")
-    return _most_telling(in_clusters, CLUSTER_LINK, "cluster_link", best="corr_max_bps").select(
-        *CLUSTER_LINK,
-        names.cluster_link(F.col("direction")).alias("cluster_link"),
+    return in_scope(all_estimates, "cluster_link").selectExpr(
+        "workflow",
+        "cluster",
+        "site_name",
+        "se",
+        "direction",
+        f"{names.cluster_link()} AS cluster_link",
         "file_type",
         "avg_bps",
         "corr_max_bps",
     )
 
 
-def _most_telling(
-    corrected: DataFrame,
-    keys: Sequence[str],
-    scope: str,
-    preferred: Sequence[str] = (RELEASE,),
-    best: str = "max_bps",
-) -> DataFrame:
-    """Per key, the figures of a `preferred` file type, or else of the one with the `best` figure.
-
-    The window sees one row per file type, of which there are seven.
-    """
-    per_type = corrected.groupBy(*keys, "file_type").agg(
-        F.count("*").alias("transfers"),
-        units.whole_bps(F.avg("bandwidth")).alias("avg_bps"),
-        units.whole_bps(F.max("bandwidth")).alias("max_bps"),
-        units.whole_bps(F.max(f"corrected_{scope}")).alias("corr_max_bps"),
-    )
-    ranking = Window.partitionBy(*keys).orderBy(
-        F.col("file_type").isin(*preferred).desc(), F.desc(best), "file_type"
-    )
-    return per_type.withColumn("rank", F.row_number().over(ranking)).where("rank = 1").drop("rank")
+def _use(scope: str) -> str:
+    subject = (name if name in SUBJECTS[scope] else "string(NULL)" for name in SUBJECT)
+    return f"'{scope}', {', '.join(subject)}, corrected_{scope}"

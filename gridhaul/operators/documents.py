@@ -4,18 +4,27 @@ A document is never assembled in memory. Every element, and every tag that opens
 is a row of text with a position; writing the rows in that order gives the nesting.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from xml.etree import ElementTree
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions import names, xml
-from gridhaul.operators.deployment import DEFAULT_HOSTS, CentralHosts
+from gridhaul.operators.deployment import DEFAULT_HOSTS, VERSIONS, CentralHosts
 from gridhaul.operators.groups import union_all
 
+# Rows are written by section, site and step. Simulators want things defined before they are used.
 ORDER = ["section", "site", "step", "text"]
-STEPS = ["open", "cluster", "gateway", "se", "link", "route", "bypass", "close"]
-HEAD, SITES, BODY, TAIL = range(4)
+HEAD, DEFINITIONS, BODY, TAIL = range(4)
+STEPS = ("open", "cluster", "gateway", "se", "link", "route", "bypass", "process", "close")
+
+PLATFORM_FILE = "'platform_' || scenario || '.xml'"
+DEPLOYMENT_FILE = "'deployment_' || string(version) || '.xml'"
+# The run parameters in the order in which a simulator takes them, after the two files.
+RUN_ARGUMENTS = "particles, gate_jobs, sos_time, merge_jobs, cpu_merge_time, events_per_second"
 
-PROLOGUE = '<?xml version="1.0" encoding="UTF-8"?>\n<platform version="4">'
+PROLOGUE = '<?xml version="1.0" encoding="UTF-8"?>\n{doctype}<platform version="4">'
 EPILOGUE = "</platform>"
 
 # The hardware assumed for SEs and central services, and the links among the latter.
@@ -24,123 +33,130 @@ SERVER_LINK = {"bandwidth": "10Gbps", "latency": "500us"}
 SERVICES_BACKBONE = {"id": "Services_backbone", "bandwidth": "100Gbps", "latency": "750us"}
 
 
-def of_platforms(platforms: DataFrame, central: CentralHosts = DEFAULT_HOSTS) -> DataFrame:
-    """The lines of one document per workflow and scenario of `platform.elements`."""
-    elements = platforms.withColumn("file_name", F.expr("'platform_' || scenario || '.xml'"))
-    documents = elements.select("workflow", "file_name").distinct()
+def of_platforms(
+    platforms: DataFrame, central: CentralHosts = DEFAULT_HOSTS, dtd: str | None = None
+) -> DataFrame:
+    """The pieces of one document per workflow and scenario of `platform.elements`."""
+    elements = platforms.selectExpr("*", f"{PLATFORM_FILE} AS file_name")
+    documents = _documents(elements, dtd).withColumn("services", F.lit(_services_zone(central)))
     sites = elements.where("site IS NOT NULL").select("workflow", "file_name", "site").distinct()
 
-    root = xml.opening("AS", {"id": F.col("workflow"), "routing": "Full"})
-    head = F.concat_ws("\n", F.lit(PROLOGUE), root, _services_zone(central))
-    site_zone = names.zone("site")
-    gateway = xml.element(
-        "AS",
-        {"id": names.gateway_zone("site"), "routing": "Full"},
-        xml.element("router", {"id": names.router(site_zone)}),
-    )
-    section = F.when(F.col("site").isNull(), BODY).otherwise(SITES)
-    return union_all(
-        [
-            _lines(documents, (HEAD, "open", head), (TAIL, "close", f"</AS>\n{EPILOGUE}")),
-            _lines(
-                sites,
-                (SITES, "open", xml.opening("AS", {"id": site_zone, "routing": "Full"})),
-                (SITES, "gateway", gateway),
-                (SITES, "close", "</AS>"),
-            ),
-            _lines(elements, (section, F.col("kind"), _platform_element())),
-        ]
+    root = xml.start_tag("AS", id="workflow", routing="'Full'")
+    site = xml.start_tag("AS", id=names.zone("site"), routing="'Full'")
+    router = xml.node(id=names.router(names.zone("site")))
+    gateway = xml.node({"router": router}, id=names.gateway_zone("site"), routing="'Full'")
+    parts = [
+        _pieces(
+            documents,
+            f"{HEAD}, 'open', concat_ws('\n', prologue, {root}, services)",
+            f"{TAIL}, 'close', '</AS>\n{EPILOGUE}'",
+        ),
+        _pieces(
+            sites,
+            f"{DEFINITIONS}, 'open', {site}",
+            f"{DEFINITIONS}, 'gateway', {xml.element('AS', gateway)}",
+            f"{DEFINITIONS}, 'close', '</AS>'",
+        ),
+        _pieces(elements, f"IF(site IS NULL, {BODY}, {DEFINITIONS}), kind, {_platform_element()}"),
+    ]
+    return union_all(parts)
+
+
+def of_deployments(processes: DataFrame, dtd: str | None = None) -> DataFrame:
+    """The pieces of one document per workflow and version of `deployment.processes`."""
+    named = processes.selectExpr("*", f"{DEPLOYMENT_FILE} AS file_name")
+    arguments = {"argument": f"transform(arguments, given -> {xml.node(value='given')})"}
+    process = xml.node(arguments, host="host", function="role", start_time="start_time")
+    section = f"IF(role IN ('Gate', 'Merge'), {BODY}, {DEFINITIONS})"
+    frame = [f"{HEAD}, 'open', prologue", f"{TAIL}, 'close', '{EPILOGUE}'"]
+    return _pieces(_documents(named, dtd), *frame).unionByName(
+        _pieces(named, f"{section}, 'process', {xml.element('process', process)}")
     )
 
 
-def of_deployments(processes: DataFrame) -> DataFrame:
-    """The lines of one document per workflow and version of `deployment.processes`."""
-    named = processes.withColumn("file_name", F.expr("'deployment_' || string(version) || '.xml'"))
-    documents = named.select("workflow", "file_name").distinct()
-    process = xml.element(
-        "process",
-        {"host": F.col("host"), "function": F.col("role"), "start_time": F.col("start_time")},
-        F.transform("arguments", lambda value: xml.element("argument", {"value": value})),
-    )
-    # Servers come first, so that they are running when the first job calls on them.
-    section = F.when(F.col("role").isin("Gate", "Merge"), BODY).otherwise(SITES)
-    return union_all(
-        [
-            _lines(documents, (HEAD, "open", PROLOGUE), (TAIL, "close", EPILOGUE)),
-            _lines(named, (section, "open", process)),
-        ]
+def replays(run_parameters: DataFrame, wanted: Iterable[str]) -> DataFrame:
+    """The documents and arguments for replaying each workflow in each wanted scenario."""
+    return (
+        run_parameters.where("replay")
+        .withColumns({"scenario": F.explode(F.lit(list(wanted))), "version": F.lit(max(VERSIONS))})
+        .selectExpr(
+            "workflow",
+            "scenario",
+            f"{PLATFORM_FILE} AS platform_file",
+            f"{DEPLOYMENT_FILE} AS deployment_file",
+            f"CAST(array({RUN_ARGUMENTS}) AS ARRAY<STRING>) AS arguments",
+        )
     )
 
 
-def _lines(rows: DataFrame, *lines: tuple[Column | int, Column | str, Column | str]) -> DataFrame:
-    """Give each row one line per (section, step, text)."""
-    entries = (
-        F.struct(
-            F.lit(section).alias("section"),
-            F.array_position(F.lit(STEPS), step).alias("step"),
-            F.concat(F.lit(text), F.lit("\n")).alias("text"),
-        )
-        for section, step, text in lines
-    )
-    site = "site" if "site" in rows.columns else F.expr("string(NULL) AS site")
-    return rows.select("workflow", "file_name", site, F.inline(F.array(*entries)))
-
-
-def _services_zone(central: CentralHosts) -> Column:
-    machines = [F.lit(central.server), F.lit(central.catalog)]
-    return xml.element(
-        "AS",
-        {"id": names.SERVICES_ZONE, "routing": "Full"},
-        *(xml.element("host", {"id": host, **SERVER}) for host in machines),
-        xml.element("router", {"id": names.SERVICES_ROUTER}),
-        xml.element("link", SERVICES_BACKBONE),
-        *(xml.element("link", {"id": names.own_link(host), **SERVER_LINK}) for host in machines),
-        *(
-            xml.element(
-                "route",
-                {"src": host, "dst": names.SERVICES_ROUTER},
-                _hop(names.own_link(host)),
-                _hop(SERVICES_BACKBONE["id"]),
-            )
-            for host in machines
-        ),
+def _documents(rows: DataFrame, dtd: str | None) -> DataFrame:
+    prologue = PROLOGUE.format(doctype=f'<!DOCTYPE platform SYSTEM "{dtd}">\n' if dtd else "")
+    return rows.select("workflow", "file_name").distinct().withColumn("prologue", F.lit(prologue))
+
+
+def _pieces(rows: DataFrame, *pieces: str) -> DataFrame:
+    """Give each row the listed pieces, each stated as its section, its step and its text."""
+    stacked = f"stack({len(pieces)}, {', '.join(pieces)}) AS (section, step, text)"
+    return rows.selectExpr("*", stacked).selectExpr(
+        "workflow",
+        "file_name",
+        "section",
+        "site" if "site" in rows.columns else "string(NULL) AS site",
+        f"array_position(array{STEPS}, step) AS step",
+        "text || '\n' AS text",
     )
 
 
-def _hop(link: Column | str) -> Column:
-    return xml.element("link_ctn", {"id": link})
-
-
-def _platform_element() -> Column:
-    kind, hardware = F.col("kind"), F.col("hardware")
-    close_se = xml.element("prop", {"id": "closeSE", "value": hardware.close_se})
-    cluster = {
-        "id": F.col("id"),
-        "prefix": hardware.prefix,
-        "radical": hardware.radicals,
-        "suffix": hardware.suffix,
-        "speed": hardware.speed,
-        "core": hardware.cores,
-        "bw": hardware.bandwidth,
-        "lat": hardware.latency,
-        "sharing_policy": F.col("sharing_policy"),
-        "limiter_link": hardware.limiter,
-        "router_id": hardware.router,
-    }
-    se_host = xml.element("host", {"id": F.col("id"), **SERVER})
-    link = {
-        "id": F.col("id"),
-        "bandwidth": F.expr("string(CAST(bandwidth_bps AS DECIMAL(38))) || 'bps'"),
-        "latency": F.expr("IF(latency_us = 0, '0', string(latency_us) || 'us')"),
-        "sharing_policy": F.col("sharing_policy"),
-    }
-    route = {name: F.col(name) for name in ("src", "dst", "gw_src", "gw_dst")}
-    route["symmetrical"] = F.nullif("symmetrical", F.lit("YES"))
-    hops = F.transform("links", _hop)
-    return (
-        F.when(kind == "link", xml.element("link", link))
-        .when(kind == "route", xml.element("ASroute", route, hops))
-        .when(kind == "bypass", xml.element("bypassASroute", route, hops))
-        .when(kind == "se", xml.element("AS", {"id": names.zone("id"), "routing": "None"}, se_host))
-        .otherwise(xml.element("cluster", cluster, F.when(F.isnotnull(hardware.close_se), close_se)))
+def _platform_element() -> str:
+    close_se = xml.node(id="'closeSE'", value="hardware.close_se")
+    cluster = xml.node(
+        {"prop": f"IF(hardware.close_se IS NULL, NULL, {close_se})"},
+        id="id",
+        prefix="hardware.prefix",
+        radical="hardware.radicals",
+        suffix="hardware.suffix",
+        speed="hardware.speed",
+        core="hardware.cores",
+        bw="hardware.bandwidth",
+        lat="hardware.latency",
+        sharing_policy="sharing_policy",
+        limiter_link="hardware.limiter",
+        router_id="hardware.router",
+    )
+    host = xml.node(id="id", **{name: repr(value) for name, value in SERVER.items()})
+    se = xml.node({"host": host}, id=names.zone("id"), routing="'None'")
+    link = xml.node(
+        id="id",
+        bandwidth="string(CAST(bandwidth_bps AS DECIMAL(38))) || 'bps'",
+        latency="IF(latency_us = 0, '0', string(latency_us) || 'us')",
+        sharing_policy="sharing_policy",
+    )
+    route = xml.node(
+        {"link_ctn": f"transform(links, hop -> {xml.node(id='hop')})"},
+        **{name: name for name in ("src", "dst", "gw_src", "gw_dst")},
+        symmetrical="nullif(symmetrical, 'YES')",
     )
+    return f"""CASE kind
+        WHEN 'cluster' THEN {xml.element("cluster", cluster)}
+        WHEN 'se' THEN {xml.element("AS", se)}
+        WHEN 'link' THEN {xml.element("link", link)}
+        WHEN 'route' THEN {xml.element("ASroute", route)}
+        WHEN 'bypass' THEN {xml.element("bypassASroute", route)}
+    END"""
+
+
+def _services_zone(central: CentralHosts) -> str:
+    """The zone of the central services, which is the same in every document."""
+    add, hosts = ElementTree.SubElement, (central.server, central.catalog)
+    zone = ElementTree.Element("AS", id=names.SERVICES_ZONE, routing="Full")
+    for host in hosts:
+        add(zone, "host", id=host, **SERVER)
+    add(zone, "router", id=names.SERVICES_ROUTER)
+    for link in (SERVICES_BACKBONE, *({"id": f"{host}_link", **SERVER_LINK} for host in hosts)):
+        add(zone, "link", link)
+    for host in hosts:
+        route = add(zone, "route", src=host, dst=names.SERVICES_ROUTER)
+        for hop in (f"{host}_link", SERVICES_BACKBONE["id"]):
+            add(route, "link_ctn", id=hop)
+    ElementTree.indent(zone, "    ")
+    return ElementTree.tostring(zone, "unicode")

@@ -93,20 +93,21 @@ def running_totals(
 ) -> DataFrame:
     """Add a column per entry of `sums`: its total over the group up to and including the row.
 
-    `order` must tell the rows of a group apart. With `drop_copies` it consists of column names,
-    and rows that agree on it count as one, which costs no shuffle of its own.
+    `order` must tell the rows of a group apart, except that with `drop_copies` a row may be
+    repeated and counts once, which for light groups costs no shuffle of its own.
     """
 
-    def unique(frame: DataFrame) -> DataFrame:
-        return frame.dropDuplicates([*keys, *order]) if drop_copies else frame
+    def in_window(groups: DataFrame) -> DataFrame:
+        if drop_copies:
+            previous = F.lag(F.struct(*order)).over(Window.partitionBy(*keys).orderBy(*order))
+            groups = groups.withColumn("_is_copy", previous.eqNullSafe(F.struct(*order)))
+            groups = groups.where("NOT _is_copy").drop("_is_copy")
+        return totals_in_window(groups, keys, order, sums)
 
-    return by_group_size(
-        rows,
-        keys,
-        light=lambda groups: totals_in_window(unique(groups.repartition(*keys)), keys, order, sums),
-        heavy=lambda groups: totals_in_blocks(unique(groups), keys, order, sums),
-        sizing=sizing,
-    )
+    def in_blocks(groups: DataFrame) -> DataFrame:
+        return totals_in_blocks(groups.distinct() if drop_copies else groups, keys, order, sums)
+
+    return by_group_size(rows, keys, in_window, in_blocks, sizing)
 
 
 def numbered(
@@ -184,11 +185,12 @@ def explode_range(
 
     The range is produced in chunks, so that no long one ever exists as a single array.
     """
+    chunks = F.sequence(first, F.greatest(first, last), F.lit(step * RANGE_CHUNK))
     chunk = F.col("_chunk")
     chunk_last = F.least(chunk + step * (RANGE_CHUNK - 1), last)
     return (
         rows.where(first <= last)
-        .withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(step * RANGE_CHUNK))))
+        .withColumn("_chunk", F.explode(chunks))
         .withColumn(name, F.explode(F.sequence(chunk, chunk_last, F.lit(step))))
         .drop("_chunk")
     )

@@ -180,7 +180,8 @@ def worker_classes(worker_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     if points.isEmpty():
         labelled = points.withColumn("worker_class", F.lit(0))
     else:
-        kmeans = KMeans(k=WORKER_CLASSES, seed=KMEANS_SEED, weightCol="weight")
+        # The block solver fails on fewer distinct points than classes.
+        kmeans = KMeans(k=WORKER_CLASSES, seed=KMEANS_SEED, weightCol="weight", solver="row")
         labelled = kmeans.setPredictionCol("worker_class").fit(points).transform(points)
 
     centres = [F.expr(f"sum({axis} * weight) / sum(weight) AS centre_{axis}") for axis in axes]

@@ -1,11 +1,11 @@
-"""Bandwidth estimates as the link elements of a network model, one per variant of the model."""
+"""`bandwidth.estimates` as the link elements of a network model, one per variant of the model."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gridhaul.functions import names, units
+from gridhaul.operators import bandwidth
 from gridhaul.operators.workers import UNSHARED
 
 # Latencies in microseconds. A limiter only caps bandwidth.
@@ -16,76 +16,71 @@ LIMITER_LATENCY_US = 0
 ATTRIBUTES = ["bandwidth_bps", "latency_us", "sharing_policy"]
 
 
-def of_ses(by_se: DataFrame) -> DataFrame:
+def of_ses(estimates: DataFrame) -> DataFrame:
     """The single link of each SE."""
-    variants = [
-        _variant("mock", F.col("mock_bps"), ACCESS_LATENCY_US),
-        _measured("avg", ACCESS_LATENCY_US),
-        _measured("max", ACCESS_LATENCY_US),
-    ]
-    return _elements(by_se, "se_link", names.own_link("se"), ["se"], variants)
+    by_se = _as_capacities(bandwidth.by_se(bandwidth.in_scope(estimates, "se")))
+    variants = [_variant(name, ACCESS_LATENCY_US) for name in ("mock", "avg", "max")]
+    return _elements(by_se, "se", names.own_link("se"), ["se"], variants)
 
 
-def of_se_directions(by_se_direction: DataFrame) -> DataFrame:
+def of_se_directions(estimates: DataFrame) -> DataFrame:
     """The inbound and outbound link of each SE, as links to cross and as limiters."""
+    directions = _as_capacities(bandwidth.in_scope(estimates, "se"))
     variants = [
-        _measured("avg", ACCESS_LATENCY_US, "asym_avg"),
-        _measured("max", ACCESS_LATENCY_US, "asym_max"),
-        _measured("max", LIMITER_LATENCY_US, "max_limiter"),
-        _measured("corr_max", LIMITER_LATENCY_US, "corr_max_limiter"),
+        _variant("avg", ACCESS_LATENCY_US, "asym_avg"),
+        _variant("max", ACCESS_LATENCY_US, "asym_max"),
+        _variant("max", LIMITER_LATENCY_US, "max_limiter"),
+        _variant("corr_max", LIMITER_LATENCY_US, "corr_max_limiter"),
     ]
-    link = names.se_link(F.col("direction"))
-    return _elements(by_se_direction, "se_link", link, ["se"], variants)
+    return _elements(directions, "se_direction", names.se_link(), ["se"], variants)
 
 
-def of_site_links(by_link: DataFrame) -> DataFrame:
-    variants = [_measured(name, WIDE_AREA_LATENCY_US) for name in ("avg", "max", "corr_max")]
-    return _elements(by_link, "link", F.col("link"), ["se", "site_name", "direction"], variants)
+def of_site_links(estimates: DataFrame) -> DataFrame:
+    """The directed links between sites and SEs."""
+    by_link = _as_capacities(bandwidth.by_link(estimates))
+    variants = [_variant(name, WIDE_AREA_LATENCY_US) for name in ("avg", "max", "corr_max")]
+    return _elements(by_link, "link", "link", bandwidth.SUBJECTS["link"], variants)
 
 
-def of_cluster_links(by_cluster_link: DataFrame) -> DataFrame:
-    variants = [_measured(name, WIDE_AREA_LATENCY_US) for name in ("avg", "corr_max")]
-    owners = ["se", "site_name", "cluster", "direction"]
-    return _elements(by_cluster_link, "cluster_link", F.col("cluster_link"), owners, variants)
+def of_cluster_links(estimates: DataFrame) -> DataFrame:
+    """The directed links between clusters and SEs."""
+    by_link = _as_capacities(bandwidth.by_cluster_link(estimates))
+    variants = [_variant(name, WIDE_AREA_LATENCY_US) for name in ("avg", "corr_max")]
+    return _elements(by_link, "cluster_link", "cluster_link", bandwidth.SUBJECT, variants)
 
 
-def of_clusters(by_cluster: DataFrame) -> DataFrame:
-    variants = [_measured(name, ACCESS_LATENCY_US) for name in ("avg", "corr_max")]
+def of_clusters(estimates: DataFrame) -> DataFrame:
+    """The link between each cluster and its site's backbone."""
+    by_cluster = _as_capacities(bandwidth.by_cluster(estimates))
+    variants = [_variant(name, ACCESS_LATENCY_US) for name in ("avg", "corr_max")]
     return _elements(by_cluster, "cluster", names.own_link("cluster"), ["cluster"], variants)
 
 
-def of_backbones(by_site: DataFrame) -> DataFrame:
+def of_backbones(estimates: DataFrame) -> DataFrame:
     """The backbone of each site, whose figures are capacities already."""
-    variants = [
-        _variant(name, F.col(f"{name}_bps"), ACCESS_LATENCY_US)
-        for name in ("default", "max", "corr_max")
-    ]
+    by_site = bandwidth.by_site(estimates)
+    variants = [_variant(name, ACCESS_LATENCY_US) for name in ("default", "max", "corr_max")]
     return _elements(by_site, "backbone", names.backbone("site_name"), ["site_name"], variants)
 
 
-def _variant(name: str, bandwidth: Column, latency_us: int, policy: str | None = None) -> Column:
-    return F.struct(
-        F.lit(name).alias("variant"),
-        bandwidth.alias("bandwidth_bps"),
-        F.lit(latency_us).alias("latency_us"),
-        F.lit(policy).cast("string").alias("sharing_policy"),
-    )
+def _as_capacities(rows: DataFrame) -> DataFrame:
+    measured = [name for name in rows.columns if name in bandwidth.FIGURES]
+    return rows.withColumns({name: units.capacity(name) for name in measured})
 
 
-def _measured(statistic: str, latency_us: int, name: str | None = None) -> Column:
+def _variant(statistic: str, latency_us: int, name: str | None = None) -> str:
     """An average has the effect of sharing in it, so its link must not be shared once more."""
-    policy = UNSHARED if statistic == "avg" else None
-    capacity = units.capacity(F.col(f"{statistic}_bps"))
-    return _variant(name or statistic, capacity, latency_us, policy)
+    policy = f"'{UNSHARED}'" if statistic == "avg" else "string(NULL)"
+    return f"'{name or statistic}', {statistic}_bps, {latency_us}, {policy}"
 
 
 def _elements(
-    estimates: DataFrame, family: str, link: Column, owners: Sequence[str], variants: list[Column]
+    rows: DataFrame, family: str, link: str, owners: Sequence[str], variants: Sequence[str]
 ) -> DataFrame:
-    return estimates.select(
+    return rows.selectExpr(
         "workflow",
-        F.lit(family).alias("family"),
+        f"'{family}' AS family",
         *owners,
-        link.alias("id"),
-        F.inline(F.array(*variants)),
+        f"{link} AS id",
+        f"stack({len(variants)}, {', '.join(variants)}) AS (variant, {', '.join(ATTRIBUTES)})",
     )

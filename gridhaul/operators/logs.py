@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions import hosts, log_text
-from gridhaul.functions.text import integer, non_empty, token, unsigned
+from gridhaul.functions.text import integer, matched, non_empty, token, unsigned
 from gridhaul.schemas import DOWNLOAD, REPLICATION, UPLOAD, UPLOAD_TEST, UPLOAD_TEST_BYTES
 
 LOG_SUFFIX = ".sh.out"
@@ -51,20 +51,20 @@ def log_name(job_file_name: Column | str) -> Column:
 
 def machine_section() -> dict[str, Column]:
     """The job's identity and the description of the machine that ran it."""
-    name = token(log_text.line_after("content", "uname"), 2)
-    speed = token(log_text.line_with("content", "NetSpeed"), 3)
-    default_se = F.nullif(log_text.variable("content", "VO_BIOMED_DEFAULT_SE"), F.lit("DPM_HOST"))
+    name = token(log_text.line_after("lines", "uname"), 2)
+    speed = token(log_text.line_with("lines", "NetSpeed"), 3)
+    default_se = F.nullif(log_text.variable("lines", "VO_BIOMED_DEFAULT_SE"), F.lit("DPM_HOST"))
     return {
-        "job_id": integer(log_text.variable("content", "JOBID")),
+        "job_id": integer(log_text.variable("lines", "JOBID")),
         "job_type": non_empty(hosts.first_label("file_name")),
-        "ts": integer(token(log_text.line_from("content", "START date"), -1)),
+        "ts": integer(token(log_text.line_with("lines", "START date"), -1)),
         "name": name,
-        "cores": log_text.count_lines_with("content", "processor"),
-        "mips": F.concat_ws("", token(log_text.line_with("content", "bogomips"), -1), F.lit("Mf")),
+        "cores": F.size(log_text.lines_with("lines", "processor")),
+        "mips": F.concat_ws("", token(log_text.line_with("lines", "bogomips"), -1), F.lit("Mf")),
         "net_speed": F.when(speed.rlike("[A-Za-z]bps"), speed).otherwise(ASSUMED_NET_SPEED),
         "site_name": _site_name(),
         "country": non_empty(hosts.last_label(name)),
-        "close_se": F.coalesce(default_se, log_text.variable("content", "DPM_HOST")),
+        "close_se": F.coalesce(default_se, log_text.variable("lines", "DPM_HOST")),
     }
 
 
@@ -72,10 +72,10 @@ def phase_section() -> dict[str, Column]:
     """What a log knows about the things that the job table records: worker and phase durations."""
 
     def seconds(marker: str) -> Column:
-        return integer(token(log_text.line_from("content", marker), -2))
+        return integer(token(log_text.line_with("lines", marker), -2))
 
     return {
-        "hostname": log_text.variable("content", "HOSTNAME"),
+        "hostname": log_text.variable("lines", "HOSTNAME"),
         "site_name": _site_name(),
         **{name: seconds(marker) for name, marker in PHASE_LINES.items()},
         "running_seconds": seconds(FINISHED),
@@ -84,7 +84,8 @@ def phase_section() -> dict[str, Column]:
 
 def transfer_section() -> dict[str, Column]:
     """The upload, download and replication lines, as the array ``transfers``."""
-    return {"transfers": F.array_compact(F.transform("lines", _transfer))}
+    found = F.array_compact(F.transform("lines", _transfer_line))
+    return {"transfers": F.transform(found, _transfer)}
 
 
 def sighting_section() -> dict[str, Column]:
@@ -119,19 +120,28 @@ def transfer_records(parsed: DataFrame) -> DataFrame:
 
     The machine's end of a transfer is named after the machine itself, whatever the line says.
     """
-    return _entries(parsed, "transfers").selectExpr(
+    kind, machine = F.col("kind"), F.col("name")
+    source = (
+        F.when(kind == UPLOAD, machine)
+        .when(kind == DOWNLOAD, F.col("source"))
+        .otherwise(non_empty(hosts.without_port("source")))
+    )
+    destination = F.when(kind == DOWNLOAD, machine).otherwise(
+        non_empty(hosts.without_port("destination"))
+    )
+    return _entries(parsed, "transfers").select(
         "workflow",
         "file_name",
         "line_no",
         "ts",
         "job_id",
-        f"IF(up_down IN ({UPLOAD_TEST}, {UPLOAD}), name, source) AS source",
-        f"IF(up_down = {DOWNLOAD}, name, destination) AS destination",
+        source.alias("source"),
+        destination.alias("destination"),
         "file_size",
         "time_ms",
         "job_type",
         "site_name",
-        "up_down",
+        _up_down(kind, F.col("file_size")).alias("up_down"),
     )
 
 
@@ -160,7 +170,8 @@ def real_times(parsed: DataFrame) -> DataFrame:
 
     def seconds(kind: int) -> Column:
         def add(total: Column, transfer: Column) -> Column:
-            return total + F.zeroifnull(F.when(transfer.up_down == kind, transfer.time_ms))
+            counts = _up_down(transfer.kind, transfer.file_size) == kind
+            return total + F.zeroifnull(F.when(counts, transfer.time_ms))
 
         return F.aggregate("transfers", F.lit(0.0), add) / 1000
 
@@ -197,32 +208,36 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 
 
 def _site_name() -> Column:
-    return F.upper(log_text.variable("content", "SITE_NAME"))
+    return F.upper(log_text.variable("lines", "SITE_NAME"))
 
 
-def _transfer(line: Column, index: Column) -> Column:
-    file_size = integer(log_text.field(line, "Size"))
-    upload_kind = F.when(file_size == UPLOAD_TEST_BYTES, UPLOAD_TEST).otherwise(UPLOAD)
+def _transfer_line(line: Column, index: Column) -> Column:
     kind = (
-        F.when(line.contains(UPLOAD_LINE), upload_kind)
+        F.when(line.contains(UPLOAD_LINE), UPLOAD)
         .when(line.endswith("ms") & line.contains(DOWNLOAD_LINE), DOWNLOAD)
         .when(line.contains(REPLICATION_LINE), REPLICATION)
     )
-    source = log_text.last_source(line)
-    source = F.when(kind == DOWNLOAD, source).when(
-        kind == REPLICATION, non_empty(hosts.without_port(source))
-    )
-    entry = F.struct(
-        (index + 1).alias("line_no"),
-        source.alias("source"),
-        non_empty(hosts.without_port(log_text.field(line, "Destination"))).alias("destination"),
-        file_size.alias("file_size"),
-        integer(F.regexp_replace(log_text.field(line, "Time"), r"ms\z", "")).alias("time_ms"),
-        kind.alias("up_down"),
-    )
+    entry = F.struct((index + 1).alias("line_no"), kind.alias("kind"), line.alias("text"))
     return F.when(kind.isNotNull(), entry)
 
 
+def _transfer(line: Column) -> Column:
+    kind, text = line.kind, line.text
+    return F.struct(
+        line.line_no.alias("line_no"),
+        kind.alias("kind"),
+        F.when(kind != UPLOAD, log_text.last_source(text)).alias("source"),
+        F.when(kind != DOWNLOAD, log_text.field(text, "Destination")).alias("destination"),
+        integer(log_text.field(text, "Size")).alias("file_size"),
+        matched(log_text.field(text, "Time"), "(-?[0-9]+)(ms)?").try_cast("bigint").alias("time_ms"),
+    )
+
+
+def _up_down(kind: Column, file_size: Column) -> Column:
+    """An upload test is logged like any upload; only its size gives it away."""
+    return F.when((kind == UPLOAD) & (file_size == UPLOAD_TEST_BYTES), UPLOAD_TEST).otherwise(kind)
+
+
 def _sighting(line: Column, index: Column) -> Column:
     outcome = F.get("lines", index + OUTCOME_LINES_BELOW)
     entry = F.struct(

@@ -7,10 +7,12 @@ and `cluster_sites` are those of `workers`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions import names
+from gridhaul.functions.names import FROM_SE, TO_SE
+from gridhaul.operators.groups import lookup
 
 SITE = ["workflow", "site_name"]
 SITE_AND_SE = ["workflow", "se", "site_name"]
@@ -19,52 +21,47 @@ CLUSTER_AND_SE = ["workflow", "cluster", "site_name", "se"]
 
 def shared(observed: DataFrame, sites: DataFrame) -> DataFrame:
     """One route from each SE to each of its sites, over the SE's only link."""
-    pairs = observed.select(*SITE_AND_SE).distinct().join(sites, SITE)
-    return pairs.select(
-        *SITE_AND_SE,
-        *_ends(names.zone("site_name"), F.lit(names.FROM_SE)),
-        names.own_link("se").alias("link"),
+    pairs = observed.selectExpr(*SITE_AND_SE, f"'{FROM_SE}' AS direction").distinct()
+    return lookup(pairs, sites, SITE, "inner").selectExpr(
+        *SITE_AND_SE, *_ends(names.zone("site_name")), f"{names.own_link('se')} AS link"
     )
 
 
 def asymmetric(observed: DataFrame, sites: DataFrame) -> DataFrame:
     """One route per direction between sites and SEs, over the SE's inbound or outbound link."""
-    direction = F.col("direction")
-    return _directions(observed, SITE_AND_SE).join(sites, SITE).select(
+    return _directions(observed, SITE_AND_SE, sites).selectExpr(
         *SITE_AND_SE,
         "direction",
-        *_ends(names.zone("site_name"), direction),
-        names.se_link(direction).alias("link"),
-        names.se_link(names.opposite(direction)).alias("reverse_link"),
+        *_ends(names.zone("site_name")),
+        f"{names.se_link()} AS link",
+        f"{names.se_link(reverse=True)} AS reverse_link",
         "symmetrical",
     )
 
 
 def per_site(observed: DataFrame, sites: DataFrame) -> DataFrame:
-    """One route per direction between sites and SEs, over a link of its own and the SE's limiter."""
-    direction = F.col("direction")
-    return _directions(observed, SITE_AND_SE).join(sites, SITE).select(
+    """One route per direction between sites and SEs, with its own link and the SE's limiter."""
+    return _directions(observed, SITE_AND_SE, sites).selectExpr(
         *SITE_AND_SE,
         "direction",
-        *_ends(names.zone("site_name"), direction),
-        names.site_link(direction).alias("link"),
-        names.site_link(names.opposite(direction)).alias("reverse_link"),
-        names.se_link(direction).alias("limiter"),
+        *_ends(names.zone("site_name")),
+        f"{names.site_link()} AS link",
+        f"{names.site_link(reverse=True)} AS reverse_link",
+        f"{names.se_link()} AS limiter",
         "symmetrical",
     )
 
 
 def bypasses(observed: DataFrame, cluster_sites: DataFrame) -> DataFrame:
     """One route per direction between clusters and SEs, which passes by the site's gateway."""
-    direction = F.col("direction")
-    return _directions(observed, CLUSTER_AND_SE).join(cluster_sites, [*SITE, "cluster"]).select(
+    return _directions(observed, CLUSTER_AND_SE, cluster_sites).selectExpr(
         *CLUSTER_AND_SE,
         "direction",
-        *_ends(F.col("cluster"), direction),
-        names.cluster_link(direction).alias("link"),
-        names.cluster_link(names.opposite(direction)).alias("reverse_link"),
-        names.own_link("cluster").alias("site_link"),
-        names.se_link(direction).alias("limiter"),
+        *_ends("cluster"),
+        f"{names.cluster_link()} AS link",
+        f"{names.cluster_link(reverse=True)} AS reverse_link",
+        f"{names.own_link('cluster')} AS site_link",
+        f"{names.se_link()} AS limiter",
         "symmetrical",
     )
 
@@ -73,14 +70,13 @@ def from_services(observed: DataFrame, sites: DataFrame) -> DataFrame:
     """One route from the central services to each site and each SE."""
     ses = observed.selectExpr("workflow", "'se' AS kind", "se AS name").distinct()
     places = sites.selectExpr("workflow", "'site' AS kind", "site_name AS name").unionByName(ses)
-    zone = names.zone("name")
-    return places.select(
+    return places.selectExpr(
         "*",
-        F.lit(names.SERVICES_ZONE).alias("src"),
-        zone.alias("dst"),
-        F.lit(names.SERVICES_ROUTER).alias("gw_src"),
-        F.when(F.col("kind") == "se", F.col("name")).otherwise(names.router(zone)).alias("gw_dst"),
-        F.lit(names.SERVICE_LINK).alias("link"),
+        f"'{names.SERVICES_ZONE}' AS src",
+        f"{names.zone('name')} AS dst",
+        f"'{names.SERVICES_ROUTER}' AS gw_src",
+        f"IF(kind = 'se', name, {names.router(names.zone('name'))}) AS gw_dst",
+        f"'{names.SERVICE_LINK}' AS link",
     )
 
 
@@ -90,51 +86,51 @@ def to_gateways(observed: DataFrame, cluster_sites: DataFrame) -> DataFrame:
     The variant ``plain`` uses the backbone alone. A cluster that was measured also has the variant
     ``linked``, which first crosses a link of the cluster's own.
     """
-    backbone = names.backbone("site_name")
-    links = F.when(F.col("variant") == "linked", F.array(names.own_link("cluster"), backbone))
-    return with_gateway_variants(cluster_sites, observed).select(
+    own_link, backbone = names.own_link("cluster"), names.backbone("site_name")
+    return with_gateway_variants(cluster_sites, observed).selectExpr(
         *SITE,
         "cluster",
         "variant",
-        F.col("cluster").alias("src"),
-        names.gateway_zone("site_name").alias("dst"),
-        names.router("cluster").alias("gw_src"),
-        names.router(names.zone("site_name")).alias("gw_dst"),
-        links.otherwise(F.array(backbone)).alias("links"),
+        "cluster AS src",
+        f"{names.gateway_zone('site_name')} AS dst",
+        f"{names.router('cluster')} AS gw_src",
+        f"{names.router(names.zone('site_name'))} AS gw_dst",
+        f"IF(variant = 'linked', array({own_link}, {backbone}), array({backbone})) AS links",
     )
 
 
 def with_gateway_variants(clusters: DataFrame, observed: DataFrame) -> DataFrame:
     """Repeat each row about a cluster for each ``variant`` of `to_gateways` that it has."""
     measured = observed.selectExpr("workflow", "cluster", "TRUE AS measured").distinct()
-    variants = F.expr("explode(IF(measured, array('plain', 'linked'), array('plain')))")
-    joined = clusters.join(measured, ["workflow", "cluster"], "left")
-    return joined.withColumn("variant", variants).drop("measured")
+    variants = "explode(IF(measured, array('plain', 'linked'), array('plain'))) AS variant"
+    return lookup(clusters, measured, ["workflow", "cluster"]).selectExpr(*clusters.columns, variants)
+
 
+def _directions(observed: DataFrame, pair: Sequence[str], places: DataFrame) -> DataFrame:
+    """One row per pair and direction seen at one of `places`.
 
-def _directions(observed: DataFrame, pair: Sequence[str]) -> DataFrame:
-    """One row per pair and direction seen. A route that has no opposite serves both ways."""
+    A route that has no opposite is symmetrical: it serves both ways.
+    """
+    pairs = observed.groupBy(*pair).agg(
+        *(F.expr(f"bool_or(direction = '{way}') AS seen_{way}") for way in (TO_SE, FROM_SE))
+    )
     return (
-        observed.groupBy(*pair)
-        .agg(
-            F.bool_or(F.col("direction") == names.TO_SE).alias("seen_to"),
-            F.bool_or(F.col("direction") == names.FROM_SE).alias("seen_from"),
-        )
+        lookup(pairs, places, places.columns, "inner")
         .selectExpr(
             *pair,
             "IF(seen_to AND seen_from, 'NO', 'YES') AS symmetrical",
-            f"stack(2, '{names.TO_SE}', seen_to, '{names.FROM_SE}', seen_from) AS (direction, seen)",
+            f"stack(2, '{TO_SE}', seen_to, '{FROM_SE}', seen_from) AS (direction, seen)",
         )
         .where("seen")
     )
 
 
-def _ends(worker_zone: Column, direction: Column) -> list[Column]:
+def _ends(worker_zone: str) -> list[str]:
     """The zones and gateways at both ends of a route between an SE and a zone of workers."""
-    se_zone, se, router = names.zone("se"), F.col("se"), names.router(worker_zone)
+    se_zone, router = names.zone("se"), names.router(worker_zone)
     return [
-        names.by_direction(direction, worker_zone, se_zone).alias("src"),
-        names.by_direction(direction, se_zone, worker_zone).alias("dst"),
-        names.by_direction(direction, router, se).alias("gw_src"),
-        names.by_direction(direction, se, router).alias("gw_dst"),
+        f"{names.by_direction(worker_zone, se_zone)} AS src",
+        f"{names.by_direction(se_zone, worker_zone)} AS dst",
+        f"{names.by_direction(router, 'se')} AS gw_src",
+        f"{names.by_direction('se', router)} AS gw_dst",
     ]

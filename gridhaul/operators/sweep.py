@@ -17,16 +17,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_ROWS = 20_000
+BATCH_ROWS = 10_000
+# Slice bounds are made for this many intervals at a time, which bounds their memory.
+SLICED_AT_ONCE = 4_000
 
 
 class EndPoints:
     """The sorted end points of weighted intervals on one axis."""
 
     def __init__(self, begin: np.ndarray, end: np.ndarray, weight: np.ndarray):
-        by_begin, by_end = np.argsort(begin), np.argsort(end)
-        self._begins, self._begun = begin[by_begin], _cumulative(weight[by_begin])
-        self._ends, self._ended = end[by_end], _cumulative(weight[by_end])
+        points = np.r_[begin, end]
+        order = np.argsort(points)
+        is_begin = order < len(begin)
+        by_begin, by_end = order[is_begin], order[~is_begin] - len(begin)
+        self._points = points[order]
+        self._begins_before = _cumulative(is_begin)
+        self._begun, self._ended = _cumulative(weight[by_begin]), _cumulative(weight[by_end])
         # The rest is kept in the order of the begins.
         self._weight = weight[by_begin]
         self._end_rank = np.argsort(by_end)[by_begin]
@@ -34,13 +40,16 @@ class EndPoints:
         self._least_rank_from = np.minimum.accumulate(backwards)[::-1].copy()
         self._blocks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """How many end points lie before each point. The other methods take spans in this form."""
+        return np.searchsorted(self._points, points)
+
     def terms(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The three terms of the overlap count of each span."""
-        begun, ended = np.searchsorted(self._begins, high), np.searchsorted(self._ends, low)
+        begun, ended = self._begins_before[high], low - self._begins_before[low]
         early = np.zeros(len(low), np.int64)
         affected = np.flatnonzero(self._least_rank_from[begun] < ended)
-        if len(affected):
-            early[affected] = self._ended_early(begun[affected], ended[affected])
+        early[affected] = self._ended_early(begun[affected], ended[affected])
         return self._begun[begun], self._ended[ended], early
 
     def overlaps(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -78,26 +87,18 @@ def measure_groups(
 ) -> Iterator[pa.RecordBatch]:
     """Append the overlap count and concurrency per scope to rows that arrive sorted by `keys`."""
     for table in _whole_groups(batches, keys):
-        begin, end, slices = (table[name].to_numpy() for name in ("begin", "end", "slices"))
-        instants = np.unique(np.r_[begin, end])
-        first, last = np.searchsorted(instants, begin), np.searchsorted(instants, end)
-        groups = _group_ids(table, keys)
-        for scope, columns in scopes.items():
-            # Each set of peers gets a stretch of the axis to itself, so one search serves them all.
-            origin = _group_ids(table, columns, groups) * (len(instants) + 1)
-            peers = EndPoints(origin + first, origin + last, np.ones(len(table), np.int64))
-            overlaps = peers.overlaps(origin + first, origin + last)
-
-            shared = np.flatnonzero((slices > 1) & (overlaps > 1))
-            shared = shared[np.argsort((origin + first)[shared])]
-            shares = np.zeros(len(table))
-            for rows, low, high in _slices(shared, begin, end, slices, instants.searchsorted):
-                shares[rows] += 1 / peers.overlaps(origin[rows] + low, origin[rows] + high)
-            concurrency = np.maximum(overlaps, 1.0)
-            concurrency[shared] = slices[shared] / shares[shared]
-
-            table = table.append_column(f"overlaps_{scope}", pa.array(overlaps))
-            table = table.append_column(f"concurrency_{scope}", pa.array(concurrency))
+        intervals, groups = _Intervals(table), _group_ids(table, keys)
+        tallies = {
+            scope: _Tally(intervals, _group_ids(table, columns, groups))
+            for scope, columns in scopes.items()
+        }
+        for owner, time in intervals.slice_bounds(np.zeros_like(intervals.slices), intervals.slices):
+            rank = intervals.rank(time)
+            for tally in tallies.values():
+                tally.add_slices(owner, rank)
+        for scope, tally in tallies.items():
+            table = table.append_column(f"overlaps_{scope}", pa.array(tally.overlaps))
+            table = table.append_column(f"concurrency_{scope}", pa.array(tally.concurrency()))
         yield from table.to_batches()
 
 
@@ -111,17 +112,18 @@ def measure_tiles(
     the slice that comes from an earlier tile and of the one that goes on to a later tile.
     """
     for table in _whole_groups(batches, keys):
-        begin, end, slices = (table[name].to_numpy() for name in ("begin", "end", "slices"))
-        tiles = _Tiles(table, keys)
-        overlaps, _, _ = tiles.part(np.arange(len(table)), begin, end)
+        intervals = _Intervals(table)
+        tiles = _Tiles(intervals, table, keys)
+        overlaps, _, _ = tiles.part(np.arange(len(table)), intervals.begin, intervals.end)
 
         shares = np.zeros(len(table))
         entering, leaving = np.zeros((2, len(table)), np.int64)
-        for rows, low, high in _slices(np.flatnonzero(slices > 1), begin, end, slices, np.asarray):
+        for owner, time in intervals.slice_bounds(*tiles.bounds_near()):
+            rows, low, high = _slices(owner, time)
             part, has_low, has_high = tiles.part(rows, low, high)
-            shares[rows[has_low & has_high]] += 1 / part[has_low & has_high]
-            entering[rows] += part * (has_high & ~has_low)
-            leaving[rows] += part * (has_low & ~has_high)
+            np.add.at(shares, rows[has_low & has_high], 1 / part[has_low & has_high])
+            np.add.at(entering, rows, part * (has_high & ~has_low))
+            np.add.at(leaving, rows, part * (has_low & ~has_high))
 
         parts = {"overlaps": overlaps, "shares": shares, "entering": entering, "leaving": leaving}
         for name, values in parts.items():
@@ -129,21 +131,88 @@ def measure_tiles(
         yield from table.to_batches()
 
 
+class _Intervals:
+    """The intervals of a batch, whose times are replaced by their ranks to keep the axis short."""
+
+    def __init__(self, table: pa.Table):
+        self.begin, self.end = table["begin"].to_numpy(), table["end"].to_numpy()
+        self.slices = table["slices"].to_numpy()
+        self._instants, ranks = np.unique(np.r_[self.begin, self.end], return_inverse=True)
+        self.begin_rank, self.end_rank = np.split(ranks, 2)
+
+    def rank(self, time: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._instants, time)
+
+    def on_one_axis(self, peers: np.ndarray, weight: np.ndarray) -> tuple[EndPoints, np.ndarray]:
+        """Give each set of peers a stretch of its own; return the end points and each row's origin."""
+        origin = peers * (len(self._instants) + 1)
+        return EndPoints(origin + self.begin_rank, origin + self.end_rank, weight), origin
+
+    def slice_bounds(
+        self, first: np.ndarray, last: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The row and time of the bounds `first` to `last` of every interval with several slices.
+
+        End points are whole numbers, so a fractional bound compares like the next whole number.
+        """
+        sliced = np.flatnonzero(self.slices > 1)
+        whole, rest = np.divmod(self.end - self.begin, self.slices)
+        for start in range(0, len(sliced), SLICED_AT_ONCE):
+            rows = sliced[start : start + SLICED_AT_ONCE]
+            counts = last[rows] - first[rows] + 1
+            owner = np.repeat(rows, counts)
+            number = np.arange(len(owner)) + np.repeat(first[rows] - _cumulative(counts)[:-1], counts)
+            spread_rest = np.ceil(number * rest[owner] / self.slices[owner]).astype(np.int64)
+            yield owner, self.begin[owner] + number * whole[owner] + spread_rest
+
+
+class _Tally:
+    """The figures of one scope, for intervals that have all their peers in the batch."""
+
+    def __init__(self, intervals: _Intervals, peers: np.ndarray):
+        self._peers, self._origin = intervals.on_one_axis(peers, np.ones_like(peers))
+        self.overlaps = self._peers.overlaps(
+            self._peers.locate(self._origin + intervals.begin_rank),
+            self._peers.locate(self._origin + intervals.end_rank),
+        )
+        self._slices = intervals.slices
+        self._varies = (intervals.slices > 1) & (self.overlaps > 1)
+        self._shares = np.zeros(len(peers))
+
+    def add_slices(self, owner: np.ndarray, rank: np.ndarray) -> None:
+        needed = self._varies[owner]
+        owner, rank = owner[needed], rank[needed]
+        rows, low, high = _slices(owner, self._peers.locate(self._origin[owner] + rank))
+        np.add.at(self._shares, rows, 1 / self._peers.overlaps(low, high))
+
+    def concurrency(self) -> np.ndarray:
+        steady = np.maximum(self.overlaps, 1.0)
+        return np.divide(self._slices, self._shares, out=steady, where=self._varies)
+
+
 class _Tiles:
     """Stretches of time with the intervals that visit them and the totals of all earlier ones."""
 
-    def __init__(self, table: pa.Table, keys: Sequence[str]):
-        begin, end, weight = (table[name].to_numpy() for name in ("begin", "end", "weight"))
+    def __init__(self, intervals: _Intervals, table: pa.Table, keys: Sequence[str]):
+        self._intervals = intervals
         self._start, self._stop = table["tile"].to_numpy(), table["tile_stop"].to_numpy()
-        self._instants = np.unique(np.r_[begin, end])
-        self._origin = _group_ids(table, keys) * (len(self._instants) + 1)
-        rows = np.arange(len(table))
-        self._peers = EndPoints(self._place(rows, begin), self._place(rows, end), weight)
-        start = self._place(rows, self._start)
+        weight = table["weight"].to_numpy()
+        self._peers, self._origin = intervals.on_one_axis(_group_ids(table, keys), weight)
+        start = self._locate(np.arange(len(table)), self._start)
         begun, ended, _ = self._peers.terms(start, start)
         self._begun_elsewhere = table["begun_before"].to_numpy() - begun
         self._ended_elsewhere = table["ended_before"].to_numpy() - ended
 
+    def bounds_near(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, a range of slice bounds that takes in every slice touching its tile."""
+        begin, slices = self._intervals.begin, self._intervals.slices
+        end = np.maximum(self._intervals.end, begin + 1)
+        first, last = (
+            ((np.clip(edge, begin + 1, end + 1) - 1 - begin) / (end - begin) * slices).astype(int)
+            for edge in (self._start, self._stop)
+        )
+        return np.maximum(first - 1, 0), np.minimum(last + 2, slices)
+
     def part(
         self, rows: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,33 +223,25 @@ class _Tiles:
         """
         start, stop = self._start[rows], self._stop[rows]
         has_low, has_high = (start <= low) & (low < stop), (start <= high) & (high < stop)
-        placed = self._place(rows, high)
-        begun, ended, early = self._peers.terms(self._place(rows, np.minimum(low, stop)), placed)
+        at_high = self._locate(rows, high)
+        begun, ended, early = self._peers.terms(self._locate(rows, np.minimum(low, stop)), at_high)
 
         early[(high >= stop) | ((high < start) & (low <= start))] = 0
         earlier = np.flatnonzero((high < start) & (low > start))
-        before_tile = self._place(rows[earlier], start[earlier])
-        early[earlier] -= self._peers.terms(before_tile, placed[earlier])[2]
+        before_tile = self._locate(rows[earlier], start[earlier])
+        early[earlier] -= self._peers.terms(before_tile, at_high[earlier])[2]
 
         begun, ended = begun + self._begun_elsewhere[rows], ended + self._ended_elsewhere[rows]
         return has_high * begun - has_low * ended + early, has_low, has_high
 
-    def _place(self, rows: np.ndarray, time: np.ndarray) -> np.ndarray:
-        return self._origin[rows] + np.searchsorted(self._instants, time)
-
+    def _locate(self, rows: np.ndarray, time: np.ndarray) -> np.ndarray:
+        return self._peers.locate(self._origin[rows] + self._intervals.rank(time))
 
-def _slices(rows, begin, end, slices, place) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the first, second, ... slice: the rows that have one, and its two bounds after `place`.
 
-    End points are whole numbers, so a fractional bound compares like the next whole number.
-    """
-    low, number = place(begin[rows]), 1
-    while len(rows):
-        count = slices[rows]
-        whole, rest = np.divmod(end[rows] - begin[rows], count)
-        high = place(begin[rows] + number * whole + (number * rest + count - 1) // count)
-        yield rows, low, high
-        rows, low, number = rows[count > number], high[count > number], number + 1
+def _slices(owner: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, low bound and high bound of each slice between neighbouring bounds of one row."""
+    inside = owner[:-1] == owner[1:]
+    return owner[1:][inside], bound[:-1][inside], bound[1:][inside]
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:

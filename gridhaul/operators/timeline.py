@@ -14,7 +14,7 @@ from gridhaul.functions import names, units
 from gridhaul.operators import overlap
 from gridhaul.operators.groups import running_totals
 from gridhaul.operators.jobs import distinct_jobs
-from gridhaul.operators.transfers import JOB, TRANSFER, by_role, of_workers
+from gridhaul.operators.transfers import JOB, TRANSFER, of_workers
 from gridhaul.schemas import DOWNLOAD, UPLOAD, UPLOAD_TEST
 
 # What a job's transfers move, in the order in which it makes them.
@@ -52,6 +52,7 @@ def timed(transfers: DataFrame, dumps: DataFrame) -> DataFrame:
         "download_phase_cs": F.expr(f"IF({is_upload}, 0, duration_cs)"),
     }
     lasting = of_workers(transfers).withColumn("duration_cs", units.centiseconds(F.col("time_ms")))
+    lasting = lasting.drop("source", "destination", "time_ms")
     end = f"""CASE
         WHEN {is_upload} THEN upload_start * 100 + upload_phase_cs
         ELSE download_start * 100 + download_phase_cs
@@ -73,9 +74,8 @@ def timed(transfers: DataFrame, dumps: DataFrame) -> DataFrame:
 
 def with_link_labels(rows: DataFrame) -> DataFrame:
     """Add the labels of the site link and the cluster link that each transfer used."""
-    direction = F.col("direction")
-    labels = {"link": names.site_link(direction), "cluster_link": names.cluster_link(direction)}
-    return rows.withColumns(labels)
+    labels = [f"{names.site_link()} AS link", f"{names.cluster_link()} AS cluster_link"]
+    return rows.selectExpr("*", *labels)
 
 
 def corrected(
@@ -86,7 +86,7 @@ def corrected(
     A transfer competes from the end of its latency to its own end. The cluster scopes need the
     column ``cluster``. `sizing` may be the transfer table itself, which is cheaper to count.
     """
-    chosen = {scope: SCOPES[scope] for scope in scopes}
+    chosen = {scope: ("direction", *SCOPES[scope]) for scope in scopes}
     resources = [name for name in ("se", "site_name", "cluster") if name in timed_transfers.columns]
     length = f"duration_cs - {units.LATENCY_CS}"
     intervals = timed_transfers.selectExpr(
@@ -99,13 +99,7 @@ def corrected(
         "end_cs AS `end`",
         f"greatest(1, least({MAX_SLICES}, ({length} + {SLICE_CS - 1}) div {SLICE_CS})) AS slices",
     )
-    measured = overlap.measure_overlap(
-        intervals,
-        keys=["workflow", "direction"],
-        scopes=chosen,
-        row_id=TRANSFER,
-        sizing=None if sizing is None else by_role(sizing),
-    )
+    measured = overlap.measure_overlap(intervals, ["workflow"], chosen, TRANSFER, sizing)
     return measured.drop("begin", "end", "slices").withColumns(
         {f"corrected_{scope}": F.expr(f"bandwidth * concurrency_{scope}") for scope in chosen}
     )

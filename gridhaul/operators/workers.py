@@ -34,7 +34,7 @@ def described(workers: DataFrame) -> DataFrame:
             hosts.domain("name").alias("suffix"),
             hosts.model_name("name").alias("model_name"),
             "cores",
-            units.mips("mips", scale=-1).alias("mips"),
+            units.mips("mips", step=10).alias("mips"),
             units.megabits("net_speed").alias("net_mbps"),
             "site_name",
             "close_se",
@@ -60,16 +60,16 @@ def clusters(workers: DataFrame) -> DataFrame:
             F.sum("copies").alias("workers"),
             F.sort_array(F.collect_list(members)).alias("members"),
         )
-        .select(
+        .selectExpr(
             *group,
             "workers",
-            F.expr(f"array_join(flatten({listed}), ',') AS radicals"),
-            F.expr("string(mips) || 'Mf' AS speed"),
-            F.expr("string(net_mbps) || 'Mbps' AS bandwidth"),
-            F.expr("string(try_multiply(net_mbps, 2)) || 'Mbps' AS limiter"),
-            names.router("cluster").alias("router"),
-            F.lit(CLUSTER_LATENCY).alias("latency"),
-            F.lit(UNSHARED).alias("sharing_policy"),
+            f"array_join(flatten({listed}), ',') AS radicals",
+            "string(mips) || 'Mf' AS speed",
+            "string(net_mbps) || 'Mbps' AS bandwidth",
+            "string(try_multiply(net_mbps, 2)) || 'Mbps' AS limiter",
+            f"{names.router('cluster')} AS router",
+            f"'{CLUSTER_LATENCY}' AS latency",
+            f"'{UNSHARED}' AS sharing_policy",
         )
     )
 
@@ -79,9 +79,9 @@ def sites(workers: DataFrame) -> DataFrame:
     return workers.where("site_name IS NOT NULL").select("workflow", "site_name").distinct()
 
 
-def cluster_sites(workers: DataFrame) -> DataFrame:
-    """The cluster names of each workflow at each site."""
-    located = described(workers).where("site_name IS NOT NULL")
+def cluster_sites(clustered: DataFrame) -> DataFrame:
+    """The cluster names of each workflow at each site, from `described` workers or `clusters`."""
+    located = clustered.where("site_name IS NOT NULL")
     return located.select("workflow", "site_name", "cluster").distinct()
 
 

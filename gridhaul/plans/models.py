@@ -5,8 +5,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhaul.operators import deployment, documents, platform, transfers
-from gridhaul.plans.network import staged_corrections
+from gridhaul.operators import deployment, documents, platform, scenarios, transfers
+from gridhaul.plans.network import measurements
 from gridhaul.sources import text_files
 from gridhaul.sources.store import Release, ResultStore
 from gridhaul.sources.tables import Tables
@@ -20,13 +20,12 @@ def write_platforms(
     file_transfers: DataFrame,
     job_dumps: DataFrame,
     worker_nodes: DataFrame,
-    scenarios: Iterable[str] = platform.MAIN_SCENARIOS,
 ) -> DataFrame:
     """Write ``platforms``, and in ``nonlocal_uploads`` the SEs that cast doubt on them."""
     with background_jobs(file_transfers.sparkSession) as start:
         start(_warn_of_nonlocal_uploads, release, file_transfers, job_dumps, worker_nodes)
-        corrected = staged_corrections(file_transfers, job_dumps, worker_nodes)
-        return release.replace("platforms", platform.elements(corrected, worker_nodes, scenarios))
+        measured = measurements(file_transfers, job_dumps, worker_nodes)
+        return release.replace("platforms", platform.elements(measured))
 
 
 def write_models(
@@ -90,33 +89,46 @@ def platform_study_scenarios(
     """Produce the ten simpler network models of each workflow; stores ``study_platforms``."""
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
     with store.release(_modelled_workflows(tables)) as release:
-        release.replace("study_platforms", _platforms(tables, platform.STUDY_SCENARIOS))
+        release.replace("study_platforms", _platforms(tables, scenarios.STUDY))
     return platform.outline(store.read("study_platforms"))
 
 
 def platform_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the undefined links and doubled ids for which a simulator would refuse a platform."""
-    return platform.integrity_problems(_platforms(Tables(spark, data_dir), platform.MAIN_SCENARIOS))
+    return platform.integrity_problems(_platforms(Tables(spark, data_dir), scenarios.MAIN))
+
+
+def route_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each route of the platforms which link limits it, and its total latency."""
+    platforms = platform.outline(_platforms(Tables(spark, data_dir), scenarios.MAIN))
+    return platform.route_capacities(stage(platforms))
+
+
+def simulation_runs(spark: SparkSession, data_dir: str, all_scenarios: bool = False) -> DataFrame:
+    """List the replays to launch: per workflow and scenario, its two files and its arguments."""
+    parameters = deployment.run_parameters(Tables(spark, data_dir).job_dumps)
+    return documents.replays(parameters, scenarios.ALL if all_scenarios else scenarios.MAIN)
 
 
 def export_model_xml(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    scenarios: Iterable[str] = platform.MAIN_SCENARIOS,
+    all_scenarios: bool = False,
+    dtd: str | None = None,
 ) -> DataFrame:
     """Write each workflow's platforms and deployments as XML files, and list the files.
 
     They are named ``platform_<scenario>.xml`` and ``deployment_<version>.xml``; the stored table
-    ``model_files`` has their paths.
+    ``model_files`` has their paths. `dtd` is the address of a document type to declare.
     """
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
     with store.release(_modelled_workflows(tables)) as release:
         with background_jobs(spark) as start:
             processes = start(lambda: stage(_processes(tables)))
-            platforms = stage(_platforms(tables, scenarios))
-        lines = documents.of_platforms(platforms).unionByName(
-            documents.of_deployments(processes.result())
+            platforms = stage(_platforms(tables, scenarios.ALL if all_scenarios else scenarios.MAIN))
+        lines = documents.of_platforms(platforms, dtd=dtd).unionByName(
+            documents.of_deployments(processes.result(), dtd)
         )
         files = text_files.write_pieces(lines, release.folder("models"), documents.ORDER)
         release.replace("model_files", files, arranged=True)
@@ -127,9 +139,9 @@ def _processes(tables: Tables) -> DataFrame:
     return deployment.processes(tables.file_transfers, tables.job_dumps, tables.input_catalog)
 
 
-def _platforms(tables: Tables, scenarios: Iterable[str]) -> DataFrame:
-    corrected = staged_corrections(tables.file_transfers, tables.job_dumps, tables.worker_nodes)
-    return platform.elements(corrected, tables.worker_nodes, scenarios)
+def _platforms(tables: Tables, wanted: Iterable[str]) -> DataFrame:
+    measured = measurements(tables.file_transfers, tables.job_dumps, tables.worker_nodes)
+    return platform.elements(measured, wanted)
 
 
 def _modelled_workflows(tables: Tables) -> DataFrame:

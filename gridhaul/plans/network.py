@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul.functions.names import FROM_SE
-from gridhaul.operators import bandwidth, connectivity, links, routes, timeline, transfers, workers
+from gridhaul.operators import (
+    bandwidth,
+    connectivity,
+    links,
+    platform,
+    routes,
+    timeline,
+    transfers,
+    workers,
+)
 from gridhaul.operators.groups import union_all
 from gridhaul.operators.timeline import SCOPES
 from gridhaul.operators.transfers import TRANSFER
 from gridhaul.sources.tables import Tables
-from gridhaul.workspace import stage
+from gridhaul.workspace import background_jobs, stage
 
 
 def corrected_transfers(
@@ -27,12 +36,15 @@ def corrected_transfers(
     return timeline.corrected(timed, scopes, sizing=file_transfers)
 
 
-def staged_corrections(
+def measurements(
     file_transfers: DataFrame, job_dumps: DataFrame, worker_nodes: DataFrame
-) -> DataFrame:
-    """The corrected bandwidths of all scopes, computed once for the many estimates of a model."""
-    corrected = corrected_transfers(file_transfers, job_dumps, worker_nodes)
-    return stage(corrected.drop("seq", *_per_scope("overlaps"), *_per_scope("concurrency")))
+) -> platform.Measurements:
+    """Reduce the archive, once, to the estimates and clusters that every platform is made of."""
+    with background_jobs(file_transfers.sparkSession) as start:
+        clusters = start(stage, workers.clusters(worker_nodes))
+        corrected = corrected_transfers(file_transfers, job_dumps, worker_nodes)
+        estimates = stage(bandwidth.estimates(corrected))
+    return platform.Measurements(estimates, clusters.result(), workers.sites(worker_nodes))
 
 
 def clean_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,34 +114,35 @@ def bandwidth_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     timed = timeline.timed(tables.file_transfers, tables.job_dumps)
     downloads = timed.where(F.col("direction") == FROM_SE)
-    return bandwidth.by_site(timeline.corrected(downloads, ["site"], sizing=tables.file_transfers))
+    corrected = timeline.corrected(downloads, ["site"], sizing=tables.file_transfers)
+    return bandwidth.by_site(bandwidth.estimates(corrected, ["site"]))
 
 
 def bandwidth_by_se(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate one average and one maximum bandwidth per SE, for both directions."""
     tables = Tables(spark, data_dir)
-    return bandwidth.by_se(timeline.timed(tables.file_transfers, tables.job_dumps))
+    timed = timeline.timed(tables.file_transfers, tables.job_dumps)
+    return bandwidth.by_se(bandwidth.se_traffic(timed))
 
 
 def bandwidth_by_se_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the average, maximum and corrected maximum bandwidth into and out of each SE."""
-    corrected = _in_scope(Tables(spark, data_dir), "se")
-    return bandwidth.directions_side_by_side(bandwidth.by_se_direction(corrected))
+    return bandwidth.by_se_direction(_estimates(Tables(spark, data_dir), "se"))
 
 
 def bandwidth_by_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the bandwidth of each directed link between a site and an SE."""
-    return bandwidth.by_link(_in_scope(Tables(spark, data_dir), "link"))
+    return bandwidth.by_link(_estimates(Tables(spark, data_dir), "link"))
 
 
 def bandwidth_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the bandwidth of each cluster."""
-    return bandwidth.by_cluster(_in_scope(Tables(spark, data_dir), "cluster"))
+    return bandwidth.by_cluster(_estimates(Tables(spark, data_dir), "cluster"))
 
 
 def bandwidth_by_cluster_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the bandwidth of each directed link between a cluster and an SE."""
-    return bandwidth.by_cluster_link(_in_scope(Tables(spark, data_dir), "cluster_link"))
+    return bandwidth.by_cluster_link(_estimates(Tables(spark, data_dir), "cluster_link"))
 
 
 def shared_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +167,7 @@ def bypass_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each cluster directly to and from the SEs it exchanged data with."""
     tables = Tables(spark, data_dir)
     observed = workers.with_cluster(_observed(tables), tables.worker_nodes)
-    return routes.bypasses(observed, workers.cluster_sites(tables.worker_nodes))
+    return routes.bypasses(observed, _cluster_sites(tables))
 
 
 def service_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,34 +181,22 @@ def gateway_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     active = _observed(tables).select("workflow", "worker").distinct()
     observed = workers.with_cluster(active, tables.worker_nodes)
-    return routes.to_gateways(observed, workers.cluster_sites(tables.worker_nodes))
+    return routes.to_gateways(observed, _cluster_sites(tables))
 
 
 def se_link_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the bandwidths of SEs into the links and limiters of every model variant."""
-    corrected = _in_scope(Tables(spark, data_dir), "se")
-    corrected = stage(
-        corrected.select("workflow", "se", "direction", "file_type", "bandwidth", "corrected_se")
-    )
-    elements = links.of_ses(bandwidth.by_se(corrected)).unionByName(
-        links.of_se_directions(bandwidth.by_se_direction(corrected))
-    )
+    estimates = stage(_estimates(Tables(spark, data_dir), "se"))
+    elements = links.of_ses(estimates).unionByName(links.of_se_directions(estimates))
     return elements.select("workflow", "variant", "id", "se", *links.ATTRIBUTES)
 
 
 def network_link_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the bandwidths of links, clusters and sites into the links of every model variant."""
-    tables = Tables(spark, data_dir)
-    corrected = staged_corrections(tables.file_transfers, tables.job_dumps, tables.worker_nodes)
-    families = [
-        links.of_site_links(bandwidth.by_link(corrected)),
-        links.of_cluster_links(bandwidth.by_cluster_link(corrected)),
-        links.of_clusters(bandwidth.by_cluster(corrected)),
-        links.of_backbones(bandwidth.by_site(corrected)),
-    ]
-    owners = ["se", "site_name", "cluster", "direction"]
-    return union_all(families).select(
-        "workflow", "family", "variant", *owners, "id", *links.ATTRIBUTES
+    estimates = stage(_estimates(Tables(spark, data_dir), "link", "cluster_link", "cluster", "site"))
+    families = (links.of_site_links, links.of_cluster_links, links.of_clusters, links.of_backbones)
+    return union_all(family(estimates) for family in families).select(
+        "workflow", "family", "variant", *bandwidth.SUBJECT, "id", *links.ATTRIBUTES
     )
 
 
@@ -206,16 +207,25 @@ def storage_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def widest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best bandwidth from each SE to each site over measured links, relays allowed."""
-    return connectivity.widest_paths(bandwidth_by_link(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    # Paths are as wide as the plain maxima, so the correction for concurrency is left out.
+    timed = timeline.timed(tables.file_transfers, tables.job_dumps)
+    estimates = bandwidth.estimates(timed.withColumn("corrected_link", F.col("bandwidth")), ["link"])
+    return connectivity.widest_paths(bandwidth.by_link(estimates))
 
 
 def _observed(tables: Tables) -> DataFrame:
     return timeline.timeable(tables.file_transfers, tables.job_dumps)
 
 
-def _in_scope(tables: Tables, scope: str) -> DataFrame:
-    worker_nodes = tables.worker_nodes if "cluster" in SCOPES[scope] else None
-    return corrected_transfers(tables.file_transfers, tables.job_dumps, worker_nodes, [scope])
+def _estimates(tables: Tables, *scopes: str) -> DataFrame:
+    worker_nodes = tables.worker_nodes if any("cluster" in SCOPES[name] for name in scopes) else None
+    corrected = corrected_transfers(tables.file_transfers, tables.job_dumps, worker_nodes, scopes)
+    return bandwidth.estimates(corrected, scopes)
+
+
+def _cluster_sites(tables: Tables) -> DataFrame:
+    return workers.cluster_sites(workers.described(tables.worker_nodes))
 
 
 def _in_all_scopes(tables: Tables) -> DataFrame:

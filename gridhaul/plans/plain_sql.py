@@ -2,7 +2,8 @@
 
 The statements in ``sql/`` are written for reading, not for scale: they pair rows and use one
 window per workflow. The tests hold each job against the statement of the same name. A statement
-reads the input tables, and the other statements that its ``-- uses:`` line lists.
+reads the input tables and the other statements that its ``-- uses:`` lines list. An entry
+``x as table`` makes statement x stand in for an input table in all that is listed after it.
 """
 
 import re
@@ -28,6 +29,9 @@ def _with_parts(name: str) -> dict[str, str]:
     text = (_FOLDER / f"{name}.sql").read_text()
     parts: dict[str, str] = {}
     for listed in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
-        for part in listed.split(", "):
+        for entry in listed.split(", "):
+            part, _, table = entry.partition(" as ")
             parts |= _with_parts(part)
+            if table:
+                parts[table] = f"SELECT * FROM {part}"
     return parts | {name: text}

@@ -32,6 +32,10 @@ COVERED_WORKFLOWS = "covered_workflows"
 MAX_RELEASES_PER_READ = 16
 
 
+class UnknownTableError(LookupError):
+    """A store was asked for a table that no release has published."""
+
+
 @dataclass(frozen=True)
 class Change:
     """What one release did to one table. Paths are relative to the root of the store.
@@ -69,7 +73,7 @@ class ResultStore:
         """The current rows of a table. Later releases do not alter the returned frame."""
         changes = self._changes(table)
         if not changes:
-            raise KeyError(f"no table {table!r} is published in {self.root}")
+            raise UnknownTableError(f"no table {table!r} is published in {self.root}")
         claims = [
             self.load(change, change.keys_path).select(*change.keys, F.lit(age).alias("_newest"))
             for age, change in enumerate(changes[:-1])

@@ -16,6 +16,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
+    """A text file with one known last label of host names per line, as ``host_suffixes``."""
+    return spark.read.text(path).selectExpr("trim(value) AS suffix").where("suffix <> ''").distinct()
+
+
+def add_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Append rows to an input table that is kept as a folder."""
+    rows.select(*TABLES[name]).write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+
+
 class Tables:
     """The tables of a data folder. Only those that a job uses need to exist."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridhaul.filesystem import Folder
-from gridhaul.schemas import TABLES, ddl
+from gridhaul.schemas import TABLES, Columns, ddl
 from gridhaul.sources.store import ResultStore
 from gridhaul.sources.tables import Tables
 from gridhaul.workspace import background_jobs, result_folder
@@ -40,12 +40,14 @@ class Stream:
     Without `update`, rows are appended by Spark's file sink, which writes each batch exactly once.
     With it, the changed rows of a batch are handed to that function, along with the store and the
     table's name. A batch may be handed over again after a failure, which must do no harm.
+    `columns` are those of the table where `update` makes them differ from those of the rows.
     """
 
     name: str
     inputs: Sequence[str]
     transform: Callable[..., DataFrame]
     update: Update | None = None
+    columns: Columns | None = None
 
     def start(
         self,
@@ -75,11 +77,17 @@ class Stream:
             return writer.outputMode("update").start()
 
     def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
-        """The table as the last finished batch left it."""
-        if self.update is not None:
-            return ResultStore(spark, out_dir).read(self.name)
-        empty = (spark.createDataFrame([], ddl(TABLES[table])) for table in self.inputs)
-        return spark.read.schema(self.transform(*empty).schema).parquet(self._table_path(out_dir))
+        """The table as the last finished batch left it; empty before the first."""
+        store = ResultStore(spark, out_dir)
+        if self.name in store:
+            return store.read(self.name)
+        if self.columns:
+            return spark.createDataFrame([], ddl(self.columns))
+        no_input = (spark.createDataFrame([], ddl(TABLES[table])) for table in self.inputs)
+        empty = self.transform(*no_input)
+        if not Folder(spark, self._table_path(out_dir)).exists():
+            return empty
+        return spark.read.schema(empty.schema).parquet(self._table_path(out_dir))
 
     def replay(
         self,

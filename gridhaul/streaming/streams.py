@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridhaul.functions import clock, units
 from gridhaul.operators import catalog, jobs, logs, schedule, transfers
 from gridhaul.operators.groups import lookup
+from gridhaul.schemas import INPUT_CATALOG
 from gridhaul.sources.store import ResultStore
 from gridhaul.streaming.feeds import Stream, upsert_by
 from gridhaul.workspace import stage
@@ -105,7 +106,9 @@ def _repairs(jobs_raw: DataFrame, job_logs: DataFrame) -> DataFrame:
 
 LOG_TRANSFERS = Stream("log_transfers", ["job_logs"], _logged_transfers)
 WORKER_REGISTRY = Stream("worker_registry", ["job_logs"], _machines, upsert_by("name"))
-LIVE_CATALOG = Stream("live_catalog", ["job_logs"], _sightings, _merge_sightings)
+LIVE_CATALOG = Stream("live_catalog", ["job_logs"], _sightings, _merge_sightings, INPUT_CATALOG)
 PHASE_BINS = Stream("phase_bins", ["jobs_raw"], _phase_windows, upsert_by(*PHASE_WINDOW))
 LINK_BANDWIDTH = Stream("link_bandwidth", ["file_transfers"], _link_hours, upsert_by(*LINK_HOUR))
 REPAIRED_JOBS = Stream("repaired_jobs", ["jobs_raw", "job_logs"], _repairs)
+
+ALL = (LOG_TRANSFERS, WORKER_REGISTRY, LIVE_CATALOG, PHASE_BINS, LINK_BANDWIDTH, REPAIRED_JOBS)

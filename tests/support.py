@@ -1,18 +1,42 @@
-"""Helpers for running SQL over a data folder and for comparing results."""
+"""Helpers for making data folders, running SQL over them and comparing results."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from gridhaul.schemas import TABLES
+from gridhaul.schemas import TABLES, ddl
 
 RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-9
 
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def write_data_folder(folder: Path, **tables: Sequence[tuple]) -> str:
+    """Write the given rows as a data folder; tables that are not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for table, columns in TABLES.items():
+        schema = pa.schema({name: ARROW_TYPES[data_type] for name, data_type in columns.items()})
+        rows = [dict(zip(columns, row, strict=True)) for row in tables.get(table, ())]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given rows; `schema` may also be the name of an input table."""
+    return spark.createDataFrame(rows, ddl(TABLES[schema]) if schema in TABLES else schema)
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
@@ -48,6 +72,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def text_of_files(files: DataFrame) -> dict[tuple[str, str], str]:
+    """The text of each file in a stored list of files, by workflow and name."""
+    return {
+        (file.workflow, file.file_name): Path(file.path.removeprefix("file:")).read_bytes().decode()
+        for file in files.collect()
+    }
+
+
 def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
