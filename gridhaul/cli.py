@@ -80,7 +80,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    jobs = add("run", _run, "run a job on a data folder").add_subparsers(required=True, metavar="JOB")
+    run = add("run", _run, "run a job on a data folder")
+    jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         text = inspect.getdoc(job)
         _add_job_options(jobs.add_parser(name, help=text.splitlines()[0], description=text), job)

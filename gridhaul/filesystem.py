@@ -1,4 +1,4 @@
-"""The few file operations that DataFrames lack, on whatever file system the session is set up for."""
+"""The few file operations that DataFrames lack, on any file system that the session can reach."""
 
 import uuid
 

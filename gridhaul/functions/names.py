@@ -1,4 +1,4 @@
-"""Names of the zones, routers and links of a network model, as SQL expressions over SQL expressions.
+"""Names of the zones, routers and links of a network model. They take and give SQL expressions.
 
 They are labels for output only. Hosts and sites contain hyphens themselves, so two links can
 share a label; grouping and joining always use the columns that a label is made of.

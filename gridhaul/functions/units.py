@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from gridhaul.functions.text import matched
 
 # Every transfer is taken to spend its first second on set-up, moving no data.
-LATENCY_CS = 100
+LATENCY_MS = 1000
+LATENCY_CS = LATENCY_MS // 10
 # The statistics take off a little less, so that transfers of exactly one second keep a value.
 REPORT_LATENCY_MS = 990
 # The part of a link's capacity that carries payload, and the least capacity a model may state.
 PAYLOAD_SHARE = 0.97
 MIN_CAPACITY_BPS = 1000.0
-# A power of two, so that scaling by it is exact.
-SUM_NOISE_BPS = 2.0**-16
+# About 1e-7, and a power of two so that scaling by it is exact.
+SUM_NOISE_BPS = 2.0**-23
 
 
 def mips(text: Column | str, step: int) -> Column:
@@ -45,7 +46,7 @@ def bits_per_second(file_size: Column, duration_cs: Column) -> Column:
 
 def bytes_per_second(file_size: Column, time_ms: Column) -> Column:
     """Bandwidth after the latency; a transfer shorter than that counts as a tenth of a second."""
-    return file_size / F.greatest(time_ms / 1000 - LATENCY_CS / 100, F.lit(0.1))
+    return file_size / F.greatest(time_ms / 1000 - LATENCY_MS / 1000, F.lit(0.1))
 
 
 def kilobytes_per_second(file_size: Column, time_ms: Column) -> Column:
@@ -53,16 +54,15 @@ def kilobytes_per_second(file_size: Column, time_ms: Column) -> Column:
     return F.try_divide(file_size, time_ms - float(REPORT_LATENCY_MS))
 
 
-def whole_bps(bandwidth: Column | str) -> Column:
+def whole_bps(bandwidth: Column) -> Column:
     """A computed bandwidth as a whole number.
 
     The last digits of a floating-point sum depend on the order of the rows. They are dropped
     first, so that they do not decide which way a half goes.
     """
-    return F.rint(F.rint(F.try_divide(bandwidth, F.lit(SUM_NOISE_BPS))) * SUM_NOISE_BPS)
+    return F.rint(F.rint(bandwidth / SUM_NOISE_BPS) * SUM_NOISE_BPS)
 
 
-def capacity(bandwidth: Column | str) -> Column:
+def capacity(bandwidth: Column) -> Column:
     """The nominal capacity that a link needs to deliver a measured bandwidth."""
-    nominal = F.rint(F.try_divide(bandwidth, F.lit(PAYLOAD_SHARE)))
-    return F.greatest(nominal, F.lit(MIN_CAPACITY_BPS))
+    return F.greatest(F.rint(bandwidth / PAYLOAD_SHARE), F.lit(MIN_CAPACITY_BPS))

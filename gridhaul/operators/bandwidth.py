@@ -53,8 +53,8 @@ def estimates(corrected: DataFrame, scopes: Iterable[str] = SCOPES) -> DataFrame
         .withColumns(
             {
                 "avg_bps": units.whole_bps(F.expr("total / transfers")),
-                "max_bps": units.whole_bps("peak"),
-                "corr_max_bps": units.whole_bps("corrected_peak"),
+                "max_bps": units.whole_bps(F.col("peak")),
+                "corr_max_bps": units.whole_bps(F.col("corrected_peak")),
             }
         )
     )
@@ -86,8 +86,8 @@ def by_site(all_estimates: DataFrame) -> DataFrame:
         "workflow",
         "site_name",
         F.lit(DEFAULT_BACKBONE_BPS).alias("default_bps"),
-        units.capacity("peak").alias("max_bps"),
-        units.capacity("corrected_peak").alias("corr_max_bps"),
+        units.capacity(F.col("peak")).alias("max_bps"),
+        units.capacity(F.col("corrected_peak")).alias("corr_max_bps"),
     )
 
 
@@ -101,8 +101,8 @@ def se_traffic(timed: DataFrame) -> DataFrame:
 def by_se(se_directions: DataFrame) -> DataFrame:
     """One average and one maximum per SE over all file types; both directions count alike."""
     return se_directions.groupBy("workflow", "se").agg(
-        F.avg(units.whole_bps("overall_mean")).alias("avg_bps"),
-        F.max(units.whole_bps("overall_peak")).alias("max_bps"),
+        F.avg(units.whole_bps(F.col("overall_mean"))).alias("avg_bps"),
+        F.max(units.whole_bps(F.col("overall_peak"))).alias("max_bps"),
         F.lit(MOCK_SE_BPS).alias("mock_bps"),
     )
 

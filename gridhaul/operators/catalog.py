@@ -20,7 +20,7 @@ def first_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def build(replicas: DataFrame) -> DataFrame:
-    """The catalog of `first_sightings`: the size first seen, and the SEs in the order first seen."""
+    """The catalog of `first_sightings`: the first size, and the SEs in the order first seen."""
     seen = F.sort_array(F.collect_list(F.struct("file_name", "line_no", "file_size", "se")))
     return (
         replicas.groupBy(*FILE)

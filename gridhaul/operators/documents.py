@@ -45,21 +45,16 @@ def of_platforms(
     site = xml.start_tag("AS", id=names.zone("site"), routing="'Full'")
     router = xml.node(id=names.router(names.zone("site")))
     gateway = xml.node({"router": router}, id=names.gateway_zone("site"), routing="'Full'")
-    parts = [
-        _pieces(
-            documents,
-            f"{HEAD}, 'open', concat_ws('\n', prologue, {root}, services)",
-            f"{TAIL}, 'close', '</AS>\n{EPILOGUE}'",
-        ),
-        _pieces(
-            sites,
-            f"{DEFINITIONS}, 'open', {site}",
-            f"{DEFINITIONS}, 'gateway', {xml.element('AS', gateway)}",
-            f"{DEFINITIONS}, 'close', '</AS>'",
-        ),
-        _pieces(elements, f"IF(site IS NULL, {BODY}, {DEFINITIONS}), kind, {_platform_element()}"),
+    section = f"IF(site IS NULL, {BODY}, {DEFINITIONS})"
+    pieces = [
+        _piece(documents, HEAD, "'open'", f"concat_ws('\n', prologue, {root}, services)"),
+        _piece(sites, DEFINITIONS, "'open'", site),
+        _piece(sites, DEFINITIONS, "'gateway'", xml.element("AS", gateway)),
+        _piece(elements, section, "kind", _platform_element()),
+        _piece(sites, DEFINITIONS, "'close'", "'</AS>'"),
+        _piece(documents, TAIL, "'close'", f"'</AS>\n{EPILOGUE}'"),
     ]
-    return union_all(parts)
+    return union_all(pieces)
 
 
 def of_deployments(processes: DataFrame, dtd: str | None = None) -> DataFrame:
@@ -68,10 +63,13 @@ def of_deployments(processes: DataFrame, dtd: str | None = None) -> DataFrame:
     arguments = {"argument": f"transform(arguments, given -> {xml.node(value='given')})"}
     process = xml.node(arguments, host="host", function="role", start_time="start_time")
     section = f"IF(role IN ('Gate', 'Merge'), {BODY}, {DEFINITIONS})"
-    frame = [f"{HEAD}, 'open', prologue", f"{TAIL}, 'close', '{EPILOGUE}'"]
-    return _pieces(_documents(named, dtd), *frame).unionByName(
-        _pieces(named, f"{section}, 'process', {xml.element('process', process)}")
-    )
+    documents = _documents(named, dtd)
+    pieces = [
+        _piece(documents, HEAD, "'open'", "prologue"),
+        _piece(named, section, "'process'", xml.element("process", process)),
+        _piece(documents, TAIL, "'close'", f"'{EPILOGUE}'"),
+    ]
+    return union_all(pieces)
 
 
 def replays(run_parameters: DataFrame, wanted: Iterable[str]) -> DataFrame:
@@ -94,16 +92,15 @@ def _documents(rows: DataFrame, dtd: str | None) -> DataFrame:
     return rows.select("workflow", "file_name").distinct().withColumn("prologue", F.lit(prologue))
 
 
-def _pieces(rows: DataFrame, *pieces: str) -> DataFrame:
-    """Give each row the listed pieces, each stated as its section, its step and its text."""
-    stacked = f"stack({len(pieces)}, {', '.join(pieces)}) AS (section, step, text)"
-    return rows.selectExpr("*", stacked).selectExpr(
+def _piece(rows: DataFrame, section: int | str, step: str, text: str) -> DataFrame:
+    """Each row as a piece of its document, from SQL expressions for the position and the text."""
+    return rows.selectExpr(
         "workflow",
         "file_name",
-        "section",
+        f"{section} AS section",
         "site" if "site" in rows.columns else "string(NULL) AS site",
-        f"array_position(array{STEPS}, step) AS step",
-        "text || '\n' AS text",
+        f"array_position(array{STEPS}, {step}) AS step",
+        f"{text} || '\n' AS text",
     )
 
 

@@ -112,7 +112,7 @@ def peak_load(timed: DataFrame) -> DataFrame:
 
 
 def country_traffic(transfers: DataFrame) -> DataFrame:
-    """The traffic between countries by kind, and its share of all that leaves the source country."""
+    """The traffic between countries by kind, and its share of all that leaves the source."""
 
     def country(end: str, name: str):
         return hosts.last_label(hosts.without_port(end)).alias(name)
@@ -126,7 +126,8 @@ def country_traffic(transfers: DataFrame) -> DataFrame:
         "file_size",
     )
     # The window sees one row per destination country.
-    leaving = F.sum(F.col("bytes").cast("double")).over(Window.partitionBy("src_country", "up_down"))
+    same_origin = Window.partitionBy("src_country", "up_down")
+    leaving = F.sum(F.col("bytes").cast("double")).over(same_origin)
     return (
         moved.groupBy(*flow)
         .agg(

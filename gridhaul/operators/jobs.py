@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions.clock import seconds_between
-from gridhaul.operators.groups import lookup, numbered
-from gridhaul.operators.logs import PHASE_LINES, log_name
+from gridhaul.operators.groups import lookup, numbered, union_all
+from gridhaul.operators.logs import LOG, PHASE_LINES, log_name
 from gridhaul.schemas import JOB_DUMPS
 
 COMPLETED = "COMPLETED"
@@ -45,7 +45,7 @@ def job_sequence(dumps: DataFrame) -> DataFrame:
 
 
 def timeline(jobs_raw: DataFrame) -> DataFrame:
-    """The phases of each completed job, in seconds since any job of its workflow was first queued."""
+    """The phases of each completed job, in seconds since its workflow first queued any job."""
     origins = jobs_raw.groupBy("workflow").agg(F.min("queued_at").alias("origin"))
     spans = {
         "creation_time": ("origin", "queued_at"),
@@ -91,7 +91,9 @@ def repair(timed_jobs: DataFrame, parsed_logs: DataFrame) -> DataFrame:
         timed_jobs.withColumn("log_name", log_name("log_file"))
         .join(from_log, ["workflow", "log_name"], "left")
         .withColumn("outcome", outcome.otherwise("repaired"))
-        .withColumns({name: F.when(lost, new).otherwise(F.col(name)) for name, new in mended.items()})
+        .withColumns(
+            {name: F.when(lost, new).otherwise(F.col(name)) for name, new in mended.items()}
+        )
         .select(*JOB_DUMPS, "outcome")
     )
 
@@ -107,7 +109,10 @@ def repair_report(repaired: DataFrame) -> DataFrame:
 
 
 def reconcile(jobs_raw: DataFrame, parsed_logs: DataFrame) -> DataFrame:
-    """Every job with its log and every log without a job, with the first disagreement found."""
+    """Every job with its log and every log without a job, with the first disagreement found.
+
+    Reads the phase section of the logs twice.
+    """
     in_table = jobs_raw.select(
         "workflow",
         log_name("file_name").alias("file_name"),
@@ -115,7 +120,10 @@ def reconcile(jobs_raw: DataFrame, parsed_logs: DataFrame) -> DataFrame:
         "status",
         seconds_between("download_at", "end_at").alias("table_seconds"),
     )
-    return in_table.join(parsed_logs, ["workflow", "file_name"], "full").selectExpr(
+    # Spark cannot split a hot key of a full join, such as a name that all unstarted jobs share.
+    with_job = lookup(in_table, parsed_logs, LOG)
+    without_job = lookup(parsed_logs, in_table.select(*LOG).distinct(), LOG, "left_anti")
+    return union_all([with_job, without_job]).selectExpr(
         "workflow",
         "job_id",
         "IF(complete IS NULL, NULL, file_name) AS log_name",

@@ -1,7 +1,7 @@
 """Models of the grid that are learnt from its history, for what a replay cannot measure.
 
 Times and bandwidths vary by factors, so the models work on their logarithms. Each is trained on
-what happened before a cut-off and judged, next to a naive baseline, on what happened after it.
+what happened before a cut-off and tested, next to a naive baseline, on what happened after it.
 """
 
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions import clock, hosts
+from gridhaul.functions.units import LATENCY_MS
 from gridhaul.operators import jobs, workers
 from gridhaul.operators.effects import EffectsModel
 from gridhaul.operators.grid import CONFIGURATION
@@ -136,9 +137,11 @@ def link_bandwidths(transfers: DataFrame, cutoff_s: int) -> Forecast:
     test links are those first measured after the cut-off; the baseline is the mean of all links.
     """
     link = ["se", "site_name"]
-    large = complete(transfers, DOWNLOAD).where(f"file_size >= {LARGE_FILE_BYTES} AND time_ms > 1000")
+    large = complete(transfers, DOWNLOAD).where(
+        f"file_size >= {LARGE_FILE_BYTES} AND time_ms > {LATENCY_MS}"
+    )
     is_past = F.col("ts") < cutoff_s
-    log_bps = F.log(F.col("file_size") * 8000.0 / (F.col("time_ms") - 1000))
+    log_bps = F.log(F.col("file_size") * 8000.0 / (F.col("time_ms") - LATENCY_MS))
     measured = stage(
         once(large, *link, "ts", "file_size", "time_ms")
         .groupBy(*link)

@@ -65,7 +65,7 @@ def of_backbones(estimates: DataFrame) -> DataFrame:
 
 def _as_capacities(rows: DataFrame) -> DataFrame:
     measured = [name for name in rows.columns if name in bandwidth.FIGURES]
-    return rows.withColumns({name: units.capacity(name) for name in measured})
+    return rows.withColumns({name: units.capacity(rows[name]) for name in measured})
 
 
 def _variant(statistic: str, latency_us: int, name: str | None = None) -> str:

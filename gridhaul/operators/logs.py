@@ -13,6 +13,7 @@ from gridhaul.functions import hosts, log_text
 from gridhaul.functions.text import integer, matched, non_empty, token, unsigned
 from gridhaul.schemas import DOWNLOAD, REPLICATION, UPLOAD, UPLOAD_TEST, UPLOAD_TEST_BYTES
 
+LOG = ["workflow", "file_name"]
 LOG_SUFFIX = ".sh.out"
 
 # Markers that the job wrapper writes into a log.
@@ -229,7 +230,7 @@ def _transfer(line: Column) -> Column:
         F.when(kind != UPLOAD, log_text.last_source(text)).alias("source"),
         F.when(kind != DOWNLOAD, log_text.field(text, "Destination")).alias("destination"),
         integer(log_text.field(text, "Size")).alias("file_size"),
-        matched(log_text.field(text, "Time"), "(-?[0-9]+)(ms)?").try_cast("bigint").alias("time_ms"),
+        matched(log_text.field(text, "Time"), "(-?[0-9]+)(ms)?").try_cast("long").alias("time_ms"),
     )
 
 

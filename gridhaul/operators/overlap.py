@@ -158,7 +158,7 @@ def _slice_bound(number: Column) -> Column:
 
 
 def _tilings(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where the tiles of each resource start, and a width at which the fullest still fits a task."""
+    """Where the tiles of each resource start, and a width at which the fullest fits a task."""
     room = F.lit(max_group_rows(shapes.sparkSession) * DENSITY_SPAN)
     return (
         explode_range(shapes, "number", F.lit(0), F.col("slices"))

@@ -103,7 +103,8 @@ def with_gateway_variants(clusters: DataFrame, observed: DataFrame) -> DataFrame
     """Repeat each row about a cluster for each ``variant`` of `to_gateways` that it has."""
     measured = observed.selectExpr("workflow", "cluster", "TRUE AS measured").distinct()
     variants = "explode(IF(measured, array('plain', 'linked'), array('plain'))) AS variant"
-    return lookup(clusters, measured, ["workflow", "cluster"]).selectExpr(*clusters.columns, variants)
+    known = lookup(clusters, measured, ["workflow", "cluster"])
+    return known.selectExpr(*clusters.columns, variants)
 
 
 def _directions(observed: DataFrame, pair: Sequence[str], places: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def gantt(dumps: DataFrame) -> DataFrame:
 
 
 def download_lanes(transfers: DataFrame, dumps: DataFrame) -> DataFrame:
-    """The downloads of gate jobs in whole seconds, with one lane per job on each SE-to-site link."""
+    """The downloads of gate jobs in whole seconds, with a lane per job on each SE-to-site link."""
     downloads = with_payload(transfers, DOWNLOAD).where("job_type = 'gate'")
     downloads = downloads.withColumns(
         {

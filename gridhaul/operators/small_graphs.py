@@ -10,7 +10,7 @@ ORIGINS_AT_ONCE = 256
 
 
 def label_domains(ties: pa.Table) -> pa.Table:
-    """Append to each tie between a site and an SE the smallest site name that it is connected to."""
+    """Append to each tie between a site and an SE the smallest site name it is connected to."""
     site_names, site = _coded(ties["site_name"])
     se_names, se = _coded(ties["se"])
     labels, previous = np.arange(len(site_names)), None
@@ -33,7 +33,8 @@ def widest_paths(links: pa.Table) -> pa.Table:
     found = []
     for first in range(0, len(se_names), ORIGINS_AT_ONCE):
         origins = np.arange(first, min(first + ORIGINS_AT_ONCE, len(se_names)))
-        width, hops = (part[len(se_names) :] for part in _relax(origins, nodes, tail, head, capacity))
+        width, hops = _relax(origins, nodes, tail, head, capacity)
+        width, hops = width[len(se_names) :], hops[len(se_names) :]
         reached, origin = np.nonzero(hops)
         columns = {
             "workflow": pa.repeat(links["workflow"][0], len(origin)),

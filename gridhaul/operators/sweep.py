@@ -92,7 +92,7 @@ def measure_groups(
             scope: _Tally(intervals, _group_ids(table, columns, groups))
             for scope, columns in scopes.items()
         }
-        for owner, time in intervals.slice_bounds(np.zeros_like(intervals.slices), intervals.slices):
+        for owner, time in intervals.slice_bounds(np.zeros(len(table), int), intervals.slices):
             rank = intervals.rank(time)
             for tally in tallies.values():
                 tally.add_slices(owner, rank)
@@ -144,7 +144,7 @@ class _Intervals:
         return np.searchsorted(self._instants, time)
 
     def on_one_axis(self, peers: np.ndarray, weight: np.ndarray) -> tuple[EndPoints, np.ndarray]:
-        """Give each set of peers a stretch of its own; return the end points and each row's origin."""
+        """Give each set of peers its own stretch; return the end points and each row's origin."""
         origin = peers * (len(self._instants) + 1)
         return EndPoints(origin + self.begin_rank, origin + self.end_rank, weight), origin
 
@@ -161,7 +161,8 @@ class _Intervals:
             rows = sliced[start : start + SLICED_AT_ONCE]
             counts = last[rows] - first[rows] + 1
             owner = np.repeat(rows, counts)
-            number = np.arange(len(owner)) + np.repeat(first[rows] - _cumulative(counts)[:-1], counts)
+            offset = np.repeat(first[rows] - _cumulative(counts)[:-1], counts)
+            number = np.arange(len(owner)) + offset
             spread_rest = np.ceil(number * rest[owner] / self.slices[owner]).astype(np.int64)
             yield owner, self.begin[owner] + number * whole[owner] + spread_rest
 

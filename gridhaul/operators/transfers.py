@@ -113,10 +113,10 @@ def misshapen_jobs(transfers: DataFrame, dumps: DataFrame) -> DataFrame:
 def nonlocal_uploads(transfers: DataFrame, dumps: DataFrame, workers: DataFrame) -> DataFrame:
     """The SEs that received uploads although no worker of the workflow calls them its close SE."""
     declared = workers.selectExpr("workflow", "close_se AS se").distinct()
+    elsewhere = lookup(complete(transfers, UPLOAD), declared, ["workflow", "se"], "left_anti")
+    of_dumped_jobs = lookup(elsewhere, distinct_jobs(dumps), JOB, "left_semi")
     return (
-        once(complete(transfers, UPLOAD), "job_id", "se", "file_size")
-        .join(declared, ["workflow", "se"], "left_anti")
-        .join(distinct_jobs(dumps), JOB, "left_semi")
+        once(of_dumped_jobs, "job_id", "se", "file_size")
         .groupBy("workflow", "se")
         .agg(
             F.count("*").alias("uploads"),

@@ -21,7 +21,18 @@ from gridhaul.plans import (
     updates,
 )
 
-MODULES = (processing, extraction, loading, updates, network, models, report, grid, learning, replays)
+MODULES = (
+    processing,
+    extraction,
+    loading,
+    updates,
+    network,
+    models,
+    report,
+    grid,
+    learning,
+    replays,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -59,7 +59,7 @@ def catalog_of(parsed: DataFrame) -> DataFrame:
 
 
 def write_as_text(release: Release, table: str, rows: DataFrame, workflows: DataFrame) -> DataFrame:
-    """Write a table as one text file per workflow, and list these in the table ``<table>_files``."""
+    """Write a table as one text file per workflow, and list these in ``<table>_files``."""
     layout, folder = result_folders.LAYOUTS[table], release.folder("result_folders")
     files = result_folders.write_result_files(rows, layout, workflows, folder)
     return release.replace(f"{table}_files", files, arranged=True)
@@ -101,7 +101,8 @@ def complete_host_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_jobs_with_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the job table with the logs, to show what is missing or contradicts the other."""
     tables = Tables(spark, data_dir)
-    return jobs.reconcile(tables.jobs_raw, logs.parse_logs(tables.job_logs, logs.phase_section))
+    parsed = stage(logs.parse_logs(tables.job_logs, logs.phase_section))
+    return jobs.reconcile(tables.jobs_raw, parsed)
 
 
 def extract_job_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,7 +160,8 @@ def extract_input_catalog(
     """
     tables = Tables(spark, data_dir)
     parsed = logs.parse_logs(tables.job_logs, logs.machine_section, logs.sighting_section)
-    return _store_with_text(ResultStore(spark, out_dir), "input_catalog", catalog_of(parsed), tables)
+    inputs = catalog_of(parsed)
+    return _store_with_text(ResultStore(spark, out_dir), "input_catalog", inputs, tables)
 
 
 def extract_real_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,14 @@
 """Jobs that turn the archive into what a simulation needs: deployments, platforms, parameters."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhaul.operators import deployment, documents, platform, scenarios, transfers
 from gridhaul.plans.network import measurements
 from gridhaul.sources import text_files
-from gridhaul.sources.store import Release, ResultStore
+from gridhaul.sources.store import Release, ResultStore, by_workflow
 from gridhaul.sources.tables import Tables
 from gridhaul.workspace import background_jobs, stage
 
@@ -55,7 +55,9 @@ def job_processes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployment.job_processes(tables.file_transfers, tables.job_dumps)
 
 
-def generate_deployment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def generate_deployment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Produce both versions of each workflow's deployment; stores ``deployments``."""
     tables = Tables(spark, data_dir)
     store = ResultStore(spark, out_dir)
@@ -119,20 +121,22 @@ def export_model_xml(
 ) -> DataFrame:
     """Write each workflow's platforms and deployments as XML files, and list the files.
 
-    They are named ``platform_<scenario>.xml`` and ``deployment_<version>.xml``; the stored table
-    ``model_files`` has their paths. `dtd` is the address of a document type to declare.
+    They are named ``platform_<scenario>.xml`` and ``deployment_<version>.xml``; the stored tables
+    ``platform_files`` and ``deployment_files`` have their paths. `dtd` is the address of a
+    document type to declare.
     """
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
-    with store.release(_modelled_workflows(tables)) as release:
-        with background_jobs(spark) as start:
-            processes = start(lambda: stage(_processes(tables)))
-            platforms = stage(_platforms(tables, scenarios.ALL if all_scenarios else scenarios.MAIN))
-        lines = documents.of_platforms(platforms, dtd=dtd).unionByName(
-            documents.of_deployments(processes.result(), dtd)
-        )
-        files = text_files.write_pieces(lines, release.folder("models"), documents.ORDER)
-        release.replace("model_files", files, arranged=True)
-    return store.read("model_files").drop("path")
+    wanted = scenarios.ALL if all_scenarios else scenarios.MAIN
+
+    def write(table: str, rows: DataFrame, render: Callable[..., DataFrame]) -> None:
+        pieces = render(stage(by_workflow(rows)), dtd=dtd)
+        files = text_files.write_pieces(pieces, release.folder("models"), documents.ORDER)
+        release.replace(table, files, arranged=True)
+
+    with store.release(_modelled_workflows(tables)) as release, background_jobs(spark) as start:
+        start(write, "deployment_files", _processes(tables), documents.of_deployments)
+        write("platform_files", _platforms(tables, wanted), documents.of_platforms)
+    return store.read("platform_files").union(store.read("deployment_files")).drop("path")
 
 
 def _processes(tables: Tables) -> DataFrame:

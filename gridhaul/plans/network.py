@@ -78,7 +78,14 @@ def transfer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the start, end, file type and observed bandwidth of each transfer."""
     tables = Tables(spark, data_dir)
     return timeline.timed(tables.file_transfers, tables.job_dumps).select(
-        *TRANSFER, "job_id", "up_down", "file_type", "start_cs", "end_cs", "duration_cs", "bandwidth"
+        *TRANSFER,
+        "job_id",
+        "up_down",
+        "file_type",
+        "start_cs",
+        "end_cs",
+        "duration_cs",
+        "bandwidth",
     )
 
 
@@ -193,7 +200,8 @@ def se_link_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_link_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the bandwidths of links, clusters and sites into the links of every model variant."""
-    estimates = stage(_estimates(Tables(spark, data_dir), "link", "cluster_link", "cluster", "site"))
+    scopes = ("link", "cluster_link", "cluster", "site")
+    estimates = stage(_estimates(Tables(spark, data_dir), *scopes))
     families = (links.of_site_links, links.of_cluster_links, links.of_clusters, links.of_backbones)
     return union_all(family(estimates) for family in families).select(
         "workflow", "family", "variant", *bandwidth.SUBJECT, "id", *links.ATTRIBUTES
@@ -210,7 +218,8 @@ def widest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     # Paths are as wide as the plain maxima, so the correction for concurrency is left out.
     timed = timeline.timed(tables.file_transfers, tables.job_dumps)
-    estimates = bandwidth.estimates(timed.withColumn("corrected_link", F.col("bandwidth")), ["link"])
+    uncorrected = timed.withColumn("corrected_link", F.col("bandwidth"))
+    estimates = bandwidth.estimates(uncorrected, ["link"])
     return connectivity.widest_paths(bandwidth.by_link(estimates))
 
 
@@ -219,7 +228,8 @@ def _observed(tables: Tables) -> DataFrame:
 
 
 def _estimates(tables: Tables, *scopes: str) -> DataFrame:
-    worker_nodes = tables.worker_nodes if any("cluster" in SCOPES[name] for name in scopes) else None
+    needs_clusters = any("cluster" in SCOPES[scope] for scope in scopes)
+    worker_nodes = tables.worker_nodes if needs_clusters else None
     corrected = corrected_transfers(tables.file_transfers, tables.job_dumps, worker_nodes, scopes)
     return bandwidth.estimates(corrected, scopes)
 

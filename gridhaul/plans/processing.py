@@ -38,7 +38,7 @@ def process(
     suffixes: DataFrame,
     store: ResultStore,
     workflow: str | None = None,
-    as_text: bool = False,
+    tables_only: bool = False,
 ) -> DataFrame:
     """`process_workflows` for input from anywhere, such as log folders and a job database."""
     job_logs, jobs_raw = _restricted(workflow, job_logs, jobs_raw)
@@ -56,7 +56,7 @@ def process(
             "file_transfers": start(release.replace, "file_transfers", steps.transfers()),
         }
         stored = {table: job.result() for table, job in writing.items()}
-        if as_text:
+        if not tables_only:
             for table, rows in stored.items():
                 start(write_as_text, release, table, rows, workflows)
         del stored["real_times"]
@@ -109,17 +109,18 @@ def process_workflows(
     data_dir: str,
     out_dir: str | None = None,
     workflow: str | None = None,
-    as_text: bool = False,
+    tables_only: bool = False,
 ) -> DataFrame:
     """Turn the logs and the job table into extracted tables and models; count what is stored.
 
     Runs for all workflows or the one named. The five extracted tables, ``deployments``,
     ``platforms``, ``run_parameters`` and the reports ``incomplete_logs``, ``job_repairs`` and
     ``nonlocal_uploads`` are published together, in place of what these workflows had before.
-    `as_text` adds their result folders.
+    Unless `tables_only`, each workflow also gets a result folder with its extracted tables as text.
     """
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
-    return process(tables.job_logs, tables.jobs_raw, tables.host_suffixes, store, workflow, as_text)
+    inputs = tables.job_logs, tables.jobs_raw, tables.host_suffixes
+    return process(*inputs, store, workflow, tables_only)
 
 
 def regenerate_from_csv(
@@ -157,4 +158,4 @@ def _report_incomplete_folders(store: ResultStore, folders: DataFrame) -> None:
     incomplete = folders.where("size(missing) > 0")
     store.replace(folders, incomplete_folders=incomplete)
     if found := incomplete.count():
-        log.warning("result folders lack a file and are skipped; see incomplete_folders (%d)", found)
+        log.warning("skipped %d result folders that lack a file; see incomplete_folders", found)

@@ -92,7 +92,7 @@ def bandwidth_boxplot(spark: SparkSession, data_dir: str, out_dir: str | None =
 def se_bandwidth_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Give the mean and greatest bandwidth from and to each SE; stores the wide ``se_bandwidth``."""
+    """Give the mean and top bandwidth from and to each SE; stores the wide ``se_bandwidth``."""
     transfers, store = Tables(spark, data_dir).file_transfers, ResultStore(spark, out_dir)
     store.replace(transfers, se_bandwidth=statistics.se_bandwidth_wide(transfers))
     return statistics.se_bandwidth_long(store.read("se_bandwidth"))

@@ -12,7 +12,8 @@ WITH scenarios (scenario, routing, se_variant, link_variant, families, backbone)
         ('Max_Site', 'site', 'max_limiter', 'max', ['link'], 'max'),
         ('Corr_Max_Site', 'site', 'corr_max_limiter', 'corr_max', ['link'], 'corr_max'),
         ('Avg_cluster', 'site', NULL, 'avg', ['link', 'cluster'], 'default'),
-        ('Corr_Max_cluster', 'site', 'corr_max_limiter', 'corr_max', ['link', 'cluster'], 'corr_max'),
+        ('Corr_Max_cluster', 'site', 'corr_max_limiter', 'corr_max',
+            ['link', 'cluster'], 'corr_max'),
         ('Avg_cluster_bypass', 'site', NULL, 'avg', ['link', 'cluster', 'cluster_link'], 'default'),
         ('Corr_Max_cluster_bypass', 'site', 'corr_max_limiter', 'corr_max',
             ['link', 'cluster', 'cluster_link'], 'corr_max')

@@ -6,8 +6,8 @@ SELECT workflow, cluster, site_name, se, direction,
         ELSE concat_ws('-', cluster, site_name, se)
     END AS cluster_link,
     file_type,
-    round_even(round(avg(bandwidth), 5), 0) AS avg_bps,
-    round_even(round(max(corrected_cluster_link), 5), 0) AS corr_max_bps
+    round_even(round(avg(bandwidth) * 2 ** 23) / 2 ** 23, 0) AS avg_bps,
+    round_even(round(max(corrected_cluster_link) * 2 ** 23) / 2 ** 23, 0) AS corr_max_bps
 FROM corrected_bandwidth
 WHERE cluster IS NOT NULL
 GROUP BY workflow, cluster, site_name, se, direction, file_type

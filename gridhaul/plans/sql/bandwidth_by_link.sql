@@ -3,9 +3,9 @@
 SELECT workflow, se, site_name, direction,
     if(direction = 'from', se || '-' || site_name, site_name || '-' || se) AS link,
     file_type, count(*) AS transfers,
-    round_even(round(avg(bandwidth), 5), 0) AS avg_bps,
-    round_even(round(max(bandwidth), 5), 0) AS max_bps,
-    round_even(round(max(corrected_link), 5), 0) AS corr_max_bps
+    round_even(round(avg(bandwidth) * 2 ** 23) / 2 ** 23, 0) AS avg_bps,
+    round_even(round(max(bandwidth) * 2 ** 23) / 2 ** 23, 0) AS max_bps,
+    round_even(round(max(corrected_link) * 2 ** 23) / 2 ** 23, 0) AS corr_max_bps
 FROM corrected_bandwidth
 GROUP BY workflow, se, site_name, direction, file_type
 QUALIFY row_number() OVER (

@@ -3,8 +3,8 @@
 SELECT workflow, se, avg(mean) AS avg_bps, max(peak) AS max_bps, 1e10 AS mock_bps
 FROM (
     SELECT workflow, se, direction,
-        round_even(round(avg(bandwidth), 5), 0) AS mean,
-        round_even(round(max(bandwidth), 5), 0) AS peak
+        round_even(round(avg(bandwidth) * 2 ** 23) / 2 ** 23, 0) AS mean,
+        round_even(round(max(bandwidth) * 2 ** 23) / 2 ** 23, 0) AS peak
     FROM transfer_timeline JOIN complete_transfers USING (workflow, seq)
     GROUP BY ALL
 )

@@ -12,6 +12,7 @@ SELECT workflow, cluster, site_name, se, direction,
     END AS reverse_link,
     cluster || '_link' AS site_link,
     se || '_link_' || direction AS limiter,
-    if(count(*) OVER (PARTITION BY workflow, cluster, site_name, se) = 2, 'NO', 'YES') AS symmetrical
+    if(count(*) OVER (PARTITION BY workflow, cluster, site_name, se) = 2, 'NO', 'YES')
+        AS symmetrical
 FROM (SELECT DISTINCT * EXCLUDE (seq, link) FROM transfer_links)
 SEMI JOIN build_clusters USING (workflow, site_name, cluster)

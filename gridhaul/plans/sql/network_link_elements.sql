@@ -10,7 +10,8 @@ FROM (
     UNION ALL BY NAME
     SELECT *, 'cluster_link' AS family, cluster_link AS id FROM bandwidth_by_cluster_link
     UNION ALL BY NAME
-    SELECT * EXCLUDE (max_bps), 'cluster' AS family, cluster || '_link' AS id FROM bandwidth_by_cluster
+    SELECT * EXCLUDE (max_bps), 'cluster' AS family, cluster || '_link' AS id
+    FROM bandwidth_by_cluster
     UNION ALL BY NAME
     SELECT *, 'backbone' AS family, site_name || '_backbone' AS id FROM bandwidth_by_site
 ) UNPIVOT (bps FOR figure IN (default_bps, avg_bps, max_bps, corr_max_bps))

@@ -2,7 +2,8 @@
 SELECT workflow, ts, name, hostname, prefix, radical, suffix,
     prefix || coalesce(radical::VARCHAR, 'NA') || suffix AS model_name,
     cores, tens AS mips, net_mbps, site_name, close_se,
-    concat(prefix, '-', cores, 'cores-at-', coalesce(tens::VARCHAR, 'NA'), 'MIPS', suffix) AS cluster
+    concat(prefix, '-', cores, 'cores-at-', coalesce(tens::VARCHAR, 'NA'), 'MIPS', suffix)
+        AS cluster
 FROM (
     SELECT *,
         string_split(name, '.')[1] AS hostname,

@@ -3,7 +3,8 @@
 -- uses: extract_file_transfers as file_transfers, extract_input_catalog as input_catalog
 -- uses: extract_real_times, generate_deployment, generate_platform, generate_run_parameters
 SELECT workflow,
-    (SELECT count(*) FROM job_logs WHERE workflow = w.workflow AND file_name LIKE '%.sh.out') AS logs,
+    (SELECT count(*) FROM job_logs WHERE workflow = w.workflow AND file_name LIKE '%.sh.out')
+        AS logs,
     (SELECT count(*) FROM job_dumps WHERE workflow = w.workflow) AS jobs,
     (SELECT count(*) FROM worker_nodes WHERE workflow = w.workflow) AS workers,
     (SELECT count(*) FROM file_transfers WHERE workflow = w.workflow) AS transfers,

@@ -9,7 +9,8 @@ WITH RECURSIVE ties AS (
 reached AS (
     SELECT workflow, name AS origin, kind, name FROM ties WHERE kind = 'site'
     UNION
-    SELECT workflow, origin, next_kind, next_name FROM reached JOIN ties USING (workflow, kind, name)
+    SELECT workflow, origin, next_kind, next_name
+    FROM reached JOIN ties USING (workflow, kind, name)
 )
 SELECT *,
     count(*) FILTER (kind = 'site') OVER (PARTITION BY workflow, domain) AS sites,

@@ -3,7 +3,8 @@
 SELECT workflow, seq,
     CASE
         WHEN up_down = 0 THEN 'test'
-        WHEN command IS DISTINCT FROM 'merge.sh' THEN if(up_down = 1, 'gate_upload', 'gate_download')
+        WHEN command IS DISTINCT FROM 'merge.sh'
+            THEN if(up_down = 1, 'gate_upload', 'gate_download')
         WHEN up_down = 2 AND row_number() OVER of_kind > 2 THEN 'merge_download'
     END AS series,
     se, file_size, time_ms / 1000 AS seconds

@@ -14,7 +14,6 @@ from gridhaul.sources.store import ResultStore
 from gridhaul.sources.tables import Tables
 from gridhaul.workspace import background_jobs, stage
 
-LOG = ["workflow", "file_name"]
 DEFAULT_INSTALMENTS = 2
 
 
@@ -48,13 +47,13 @@ def append_transfers(
     """
     due = usable.withColumn("instalment", F.pmod(F.xxhash64("workflow"), instalments))
     if "extracted_logs" in store:
-        due = lookup(due, store.read("extracted_logs"), LOG, "left_anti")
+        due = lookup(due, store.read("extracted_logs"), logs.LOG, "left_anti")
     first_due = due.agg(F.min("instalment")).first()[0]
     if first_due is None:
         return False
     due = due.where(F.col("instalment") == first_due)
     with store.release() as release, background_jobs(store.spark) as start:
-        start(release.append, "extracted_logs", due.select(*LOG).distinct())
+        start(release.append, "extracted_logs", due.select(*logs.LOG).distinct())
         stored = store.read("known_transfers")
         new = extraction.continue_sequence(extraction.sequenced_transfers(due), stored)
         release.append("known_transfers", new.withColumn("is_new", F.lit(True)))

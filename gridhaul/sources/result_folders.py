@@ -109,7 +109,9 @@ def read_result_folders(spark: SparkSession, root: str) -> DataFrame:
     return counted.select(*schemas.CSV_LINES)
 
 
-def write_result_files(rows: DataFrame, layout: Layout, workflows: DataFrame, root: str) -> DataFrame:
+def write_result_files(
+    rows: DataFrame, layout: Layout, workflows: DataFrame, root: str
+) -> DataFrame:
     """Write a file for each of `workflows`, with rows or without; see `text_files.write_pieces`."""
     null_text = F.lit(layout.null_texts[0])
     fields = (F.coalesce(F.col(name).cast("string"), null_text) for name in layout.columns)
@@ -139,7 +141,7 @@ def parse(csv_lines: DataFrame, layout: Layout) -> DataFrame:
         for index, name in enumerate(layout.columns)
     }
     unreadable = [
-        f"{name} IS NULL" + ("" if name in layout.counts else f" AND fields[{index}] NOT IN ({nulls})")
+        f"{name} IS NULL AND ({name in layout.counts} OR fields[{index}] NOT IN ({nulls}))"
         for index, (name, data_type) in enumerate(layout.columns.items())
         if data_type != "string"
     ]
@@ -155,7 +157,7 @@ def parse(csv_lines: DataFrame, layout: Layout) -> DataFrame:
     return (
         data.withColumn("fields", F.split(line, layout.separator))
         .withColumns({name: _typed(text, name, layout) for name, text in texts.items()})
-        # Filters on the status stop at the generator; pushed further, they would repeat the parsing.
+        # Filters on the status stop at the generator; further down they would repeat the parsing.
         .withColumn("status", F.explode(F.array(F.expr(status))))
         .selectExpr(
             "workflow",

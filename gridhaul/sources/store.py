@@ -10,7 +10,8 @@ Readers follow the published files only. Nothing is ever changed or removed, so
 loses nothing and a restart doubles nothing. One job at a time may write to a store.
 
 Rows are clustered and sorted by workflow, so reading one workflow skips nearly all row groups. A
-folder per workflow would mean millions of files of a few kilobytes.
+folder per workflow would mean millions of files of a few kilobytes; where workflows are few and
+large, the setting ``spark.gridhaul.folderPerWorkflow`` gives each its own.
 """
 
 import json
@@ -27,6 +28,7 @@ from gridhaul.filesystem import Folder
 from gridhaul.operators.groups import lookup, union_all
 from gridhaul.workspace import background_jobs, result_folder
 
+FOLDER_PER_WORKFLOW_SETTING = "spark.gridhaul.folderPerWorkflow"
 COVERED_WORKFLOWS = "covered_workflows"
 # A table is rewritten as one piece once reading it would take more releases than this.
 MAX_RELEASES_PER_READ = 16
@@ -91,7 +93,8 @@ class ResultStore:
     def load(self, change: Change, path: str | None = None) -> DataFrame:
         """The rows that one change wrote, published or not."""
         schema = StructType.fromJson(change.schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{path or change.path}")
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{path or change.path}")
+        return rows if rows.columns == schema.names else rows.select(schema.names)
 
     @contextmanager
     def release(self, workflows: DataFrame | None = None) -> Iterator["Release"]:
@@ -128,9 +131,10 @@ class ResultStore:
     def _publish(self, changes: dict[str, Change]) -> None:
         if not changes:
             return
-        earlier = {table: self._changes(table) for table, new in changes.items() if not new.is_whole}
+        earlier = {name: self._changes(name) for name, new in changes.items() if not new.is_whole}
         for table, history in earlier.items():
-            if len({tuple(change.keys) for change in (*history, changes[table]) if change.keys}) > 1:
+            keys_used = {tuple(change.keys) for change in (*history, changes[table]) if change.keys}
+            if len(keys_used) > 1:
                 raise ValueError(f"table {table!r} is already kept by other keys")
         published = self._published.names()
         number = int(published[-1].removesuffix(".json")) + 1 if published else 1
@@ -152,7 +156,7 @@ class ResultStore:
 
 
 class Release:
-    """The unpublished output of one run. Each method writes a table and returns the written rows."""
+    """The unpublished output of one run. Each method writes a table and returns it as written."""
 
     def __init__(self, store: ResultStore, covers_workflows: bool):
         self.changes: dict[str, Change] = {}
@@ -188,6 +192,8 @@ class Release:
         return self._write(table, by_workflow(rows), is_whole=True)
 
     def _write(self, table: str, rows: DataFrame, **effect) -> DataFrame:
-        rows.write.parquet(self.folder(table))
+        in_folders = self._store.spark.conf.get(FOLDER_PER_WORKFLOW_SETTING, "false") == "true"
+        partitions = ["workflow"] if in_folders and "workflow" in rows.columns else None
+        rows.write.parquet(self.folder(table), partitionBy=partitions)
         self.changes[table] = Change(f"{self._path}/{table}", rows.schema.jsonValue(), **effect)
         return self._store.load(self.changes[table])

@@ -13,17 +13,18 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(_path(data_dir, name))
 
 
 def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
     """A text file with one known last label of host names per line, as ``host_suffixes``."""
-    return spark.read.text(path).selectExpr("trim(value) AS suffix").where("suffix <> ''").distinct()
+    suffixes = spark.read.text(path).selectExpr("trim(value) AS suffix")
+    return suffixes.where("suffix <> ''").distinct()
 
 
 def add_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Append rows to an input table that is kept as a folder."""
-    rows.select(*TABLES[name]).write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+    rows.select(*TABLES[name]).write.mode("append").parquet(_path(data_dir, name))
 
 
 class Tables:
@@ -37,12 +38,11 @@ class Tables:
     def job_logs(self) -> DataFrame:
         """One row per file of a workflow's output folder, with its whole text.
 
-        Logs compress tenfold and are costly to parse. A table too small to give every core a split
+        Logs compress tenfold and are costly to parse. A table too small to give most cores a split
         is therefore dealt out to them; a larger one is parsed where it is read.
         """
-        logs = self._read("job_logs")
-        cores = self._spark.sparkContext.defaultParallelism
-        size = Folder(self._spark, f"{self._data_dir}/job_logs.parquet").size()
+        logs, cores = self._read("job_logs"), self._spark.sparkContext.defaultParallelism
+        size = Folder(self._spark, _path(self._data_dir, "job_logs")).size()
         return logs.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES // 2 else logs
 
     @cached_property
@@ -82,3 +82,7 @@ class Tables:
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

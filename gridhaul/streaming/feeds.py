@@ -68,7 +68,7 @@ class Stream:
         )
         writer = self.transform(*sources).writeStream
         writer = writer.option("checkpointLocation", f"{out_dir}/progress/{self.name}")
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        writer = writer.trigger(processingTime=every, availableNow=None if every else True)
         with _state_on_disk(spark):
             if self.update is None:
                 return writer.format("parquet").start(self._table_path(out_dir))
@@ -99,7 +99,7 @@ class Stream:
         """Feed the tables of a data folder through the stream, to catch up with the past.
 
         Their rows are dealt out to several deliveries. The stream is started for each and stops
-        after it, so every delivery but the first is a restart. An interrupted replay can be resumed.
+        after it, so every delivery but the first is a restart. A replay that broke off resumes.
         """
         home = Folder(spark, out_dir or result_folder(spark))
         waiting, inbox = home.child(f"replay/{self.name}"), home.child(f"inbox/{self.name}")
@@ -115,7 +115,9 @@ class Stream:
             self.start(spark, inbox.path, home.path).awaitTermination()
         return self.read(spark, home.path)
 
-    def _deal_out(self, spark: SparkSession, data_dir: str, waiting: Folder, deliveries: int) -> str:
+    def _deal_out(
+        self, spark: SparkSession, data_dir: str, waiting: Folder, deliveries: int
+    ) -> str:
         tables, attempt = Tables(spark, data_dir), uuid.uuid4().hex
         delivery = F.floor(F.rand(seed=0) * deliveries)
         with background_jobs(spark) as start:

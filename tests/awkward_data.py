@@ -61,7 +61,7 @@ LOG_LINES = [
     ]
     * 3,
     ["[i] Input download time: 12 seconds", "[i] Input download time: n/a seconds"],
-    ["[i] Execution time: 30\tseconds ", "[i] Execution time:", "[i] étape JOBID=9"],
+    ["[i] Execution time: 30\tseconds ", "[i] Execution time:", "é\N{LINE SEPARATOR}JOBID=9"],
     ["[i] Results upload time: -3 seconds", "[i] Results upload time: 1.5 seconds"],
     [
         "[i] Total running time: 40 seconds",
@@ -140,7 +140,8 @@ def _archive(draw: random.Random) -> dict[str, list[tuple]]:
     dumps, transfers = [], []
     for job_id in range(-3, 110):
         workflow, kind = draw.choice(WORKFLOWS), draw.choice(["gate"] * 6 + ["merge", "other"])
-        host, site, ts = draw.choice(HOSTS), draw.choice(SITES), draw.choice([1708905599, 1709251200])
+        host, site = draw.choice(HOSTS), draw.choice(SITES)
+        ts = draw.choice([1708905599, 1709251200])
         if draw.random() < 0.93:
             times = [maybe(-11, 0, 0, 1, 2, 10, 20, 400) for _ in range(9)]
             dumps.append((workflow, job_id, f"{kind}.sh", host, maybe(site), *times, f"l{job_id}"))

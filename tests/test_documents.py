@@ -17,7 +17,7 @@ KINDS = {"link": "link", "cluster": "cluster", "ASroute": "route", "bypassASrout
 def texts(spark, awkward_dir, tmp_path_factory) -> dict[tuple[str, str], str]:
     store = ResultStore(spark, str(tmp_path_factory.mktemp("models")))
     models.export_model_xml(spark, awkward_dir, store.root, all_scenarios=True, dtd="grid.dtd")
-    return text_of_files(store.read("model_files"))
+    return text_of_files(store.read("platform_files").union(store.read("deployment_files")))
 
 
 def parsed(texts, prefix: str):
@@ -89,7 +89,8 @@ def test_every_listed_run_finds_its_files(spark, texts, awkward_dir):
 
 def test_characters_that_xml_cannot_hold_are_replaced(spark):
     schema = "workflow string, version int, role string, host string, start_time long, "
-    processes = frame(spark, [("w", 1, "SE", "a\x01\tb", None, [])], f"{schema}arguments array<string>")
+    rows = [("w", 1, "SE", "a\x01\tb", None, [])]
+    processes = frame(spark, rows, f"{schema}arguments array<string>")
     pieces = documents.of_deployments(processes).orderBy(*documents.ORDER).collect()
     (process,) = ElementTree.fromstring("".join(piece.text for piece in pieces))
     assert process.attrib == {"host": "a\N{REPLACEMENT CHARACTER}\tb", "function": "SE"}

@@ -83,11 +83,13 @@ def test_transfer_times_are_predicted_better_than_by_size(spark, larger_sample_d
     transfers = stated("complete_transfers", larger_sample_dir).query(usable)
     transfers["digits"] = transfers.file_size.astype(str).str.len()
     past, later = transfers[transfers.ts < CUTOFF_S], transfers[transfers.ts >= CUTOFF_S]
-    by_size = later.digits.map(past.groupby("digits").time_ms.median()).fillna(past.time_ms.median())
+    medians = past.groupby("digits").time_ms.median()
+    by_size = later.digits.map(medians).fillna(past.time_ms.median())
 
     found = learning.predict_transfer_time(spark, larger_sample_dir, str(tmp_path)).toPandas()
     assert len(found) == len(later) == len(found.merge(later))
-    error, baseline = log_error(found.predicted_ms, found.time_ms), log_error(by_size, later.time_ms)
+    error = log_error(found.predicted_ms, found.time_ms)
+    baseline = log_error(by_size, later.time_ms)
     assert found.predicted_ms.gt(0).all() and error < 0.8 * baseline
     reported = reported_errors(spark, tmp_path, "transfer_time")
     assert reported == pytest.approx((len(later), error, baseline))

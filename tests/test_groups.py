@@ -75,7 +75,8 @@ def test_quantiles_interpolate_and_skip_nulls(either_spark, rows):
     unknown = [(key, f"n{n}", None) for key in ("hot", "void") for n in range(20)]
     levels = {f"p{percent}": percent / 100 for percent in (0, 10, 25, 50, 75, 86, 100)}
     table = frame(either_spark, rows + unknown, SCHEMA)
-    found = quantiles.quantiles(table, ["key"], "value", levels, [F.count("*").alias("n")]).collect()
+    size = F.count("*").alias("n")
+    found = quantiles.quantiles(table, ["key"], "value", levels, [size]).collect()
     assert sum(row.n for row in found) == len(rows + unknown)
     for row in found:
         values = [value for _, value in members(rows, row.key)]

@@ -4,7 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from gridhaul.operators import extraction, jobs, logs
+from gridhaul.operators import extraction, logs
 from gridhaul.plans.extraction import Extraction, catalog_of
 from gridhaul.sources.job_database import COLUMNS, as_jobs_raw
 from tests.support import frame, tuples
@@ -97,7 +97,8 @@ def test_transfers_are_named_after_the_machine_and_uploads_come_first(steps):
 
 def test_replications_can_be_kept_and_come_last(steps):
     usable = extraction.usable_transfers(steps.parsed, steps.completions, include_replications=True)
-    found = tuples(extraction.sequenced_transfers(usable), "seq", "source", "destination", "up_down")
+    transfers = extraction.sequenced_transfers(usable)
+    found = tuples(transfers, "seq", "source", "destination", "up_down")
     assert found[-1] == (4, "near.site.xa", "far.xb", 3)
 
 
@@ -112,7 +113,8 @@ def test_real_times_leave_out_tests_and_replications(steps):
 
 @pytest.mark.parametrize("exact, unlisted", [(False, ["c.zz"]), (True, ["b.or", "c.zz"])])
 def test_part_of_a_suffix_counts_as_known_unless_exact(spark, exact, unlisted):
-    facts = frame(spark, [("w", "a.zorv"), ("w", "b.or"), ("w", "c.zz")], "workflow string, name string")
+    names = [("w", "a.zorv"), ("w", "b.or"), ("w", "c.zz")]
+    facts = frame(spark, names, "workflow string, name string")
     suffixes = frame(spark, [("zorv ",)], "host_suffixes")
     found = extraction.unlisted_names(facts, suffixes, exact)
     assert [name for _, name in tuples(found)] == unlisted

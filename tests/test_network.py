@@ -25,7 +25,7 @@ def gate_transfers(job_id: int, host: str, release_ms: int) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def archive(spark):
-    """Two jobs whose releases start together; one takes ten seconds net and the other under five."""
+    """Two jobs whose releases start together; one takes ten seconds net, the other under five."""
     transfers = gate_transfers(1, "wn1.a.xa", 11_000) + gate_transfers(2, "wn2.a.xa", 5850)
     dumps = [
         ("w", job_id, "gate.sh", "n", "A", 0, 5, 5, 20, 25, 75, 100 * job_id, 3, 98, "log")

@@ -38,7 +38,7 @@ def contents(store: ResultStore, tables) -> dict[str, list[str]]:
 @pytest.fixture(scope="module")
 def processed(spark, awkward_dir, tmp_path_factory) -> ResultStore:
     store = ResultStore(spark, str(tmp_path_factory.mktemp("processed")))
-    processing.process_workflows(spark, awkward_dir, store.root, as_text=True)
+    processing.process_workflows(spark, awkward_dir, store.root)
     return store
 
 
@@ -54,7 +54,8 @@ def test_incomplete_logs_and_lost_jobs_are_reported(processed, awkward_dir):
         WHERE file_name LIKE '%.sh.out' AND content NOT LIKE '%] Total running time:%'"""
     assert_same_rows(processed.read("incomplete_logs"), run_sql(incomplete, awkward_dir))
 
-    lost = f"""SELECT workflow, job_id, log_file, if(r.name IS NULL, 'discarded', 'repaired') outcome
+    lost = f"""SELECT workflow, job_id, log_file,
+            if(r.name IS NULL, 'discarded', 'repaired') AS outcome
         FROM ({plain_sql.statement("job_timeline")}) j
         LEFT JOIN ({plain_sql.statement("stream_job_repair")}) r USING (workflow, job_id)
         WHERE j.name IS NULL"""
@@ -82,7 +83,7 @@ def test_a_stop_and_a_rerun_for_one_workflow_leave_the_same_rows(
 
 
 @pytest.mark.parametrize("job", [processing.process_workflows, processing.regenerate_from_csv])
-def test_an_unknown_workflow_is_refused_before_anything_is_written(spark, awkward_dir, tmp_path, job):
+def test_an_unknown_workflow_is_refused_and_nothing_written(spark, awkward_dir, tmp_path, job):
     with pytest.raises(processing.UnknownWorkflowError, match="BUSY"):
         job(spark, awkward_dir, str(tmp_path), workflow="BUSY")
     assert not list(tmp_path.iterdir())

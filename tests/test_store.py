@@ -30,7 +30,8 @@ def test_replacing_touches_the_named_workflows_only_even_if_they_now_have_no_row
 
 
 def test_the_latest_upsert_of_a_key_wins_and_null_keys_are_equal(store, rows):
-    for batch in ([("a", "x", 1), ("a", None, 2)], [("a", None, 3), ("b", "x", 4)], [("b", "x", 5)]):
+    batches = [[("a", "x", 1), ("a", None, 2)], [("a", None, 3), ("b", "x", 4)], [("b", "x", 5)]]
+    for batch in batches:
         with store.release() as release:
             release.upsert("results", rows(*batch), ["workflow", "item"])
     assert tuples(store.read("results")) == [("a", None, 3), ("a", "x", 1), ("b", "x", 5)]
@@ -65,6 +66,14 @@ def test_a_table_of_many_releases_is_compacted(store, rows, monkeypatch):
     assert len({Path(path).parent for path in table.inputFiles()}) <= 2
 
 
+def test_each_workflow_can_get_a_folder_of_its_own(spark, rows, tmp_path):
+    session, table = spark.newSession(), rows(("a", "x", 1), ("b", "y", 2))
+    session.conf.set(store_module.FOLDER_PER_WORKFLOW_SETTING, True)
+    stored = ResultStore(session, str(tmp_path)).replace(table, results=table).read("results")
+    assert tuples(stored) == tuples(table)
+    assert {Path(path).parent.name for path in stored.inputFiles()} == {"workflow=a", "workflow=b"}
+
+
 def test_a_table_cannot_change_its_keys(store, rows):
     store.replace(rows(("a", "x", 1)), results=rows(("a", "x", 1)))
     with pytest.raises(ValueError, match="other keys"), store.release() as release:

@@ -92,7 +92,8 @@ def test_an_extraction_writes_each_workflow_in_order_and_again_the_same(
 
     expected = defaultdict(list)
     for row in rows.collect():
-        fields = (layout.null_texts[0] if row[name] is None else row[name] for name in layout.columns)
+        values = (row[name] for name in layout.columns)
+        fields = (layout.null_texts[0] if value is None else value for value in values)
         place = [(row[name] is not None, row[name]) for name in layout.order]
         expected[row.workflow].append((place, layout.separator.join(map(str, fields))))
     assert set(expected) <= {workflow for workflow, _ in written}
