@@ -65,9 +65,10 @@ def _follow(spark: SparkSession, stream: str, inbox: str, out_dir: str, every: s
 def _show(spark: SparkSession, out_dir: str, table: str, workflow: str | None) -> None:
     if table in STREAMS:
         rows = STREAMS[table].read(spark, out_dir)
+        rows = rows.where(F.col("workflow") == workflow) if workflow else rows
     else:
-        rows = ResultStore(spark, out_dir).read(table)
-    (rows.where(F.col("workflow") == workflow) if workflow else rows).show(truncate=False)
+        rows = ResultStore(spark, out_dir).read(table, workflow)
+    rows.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -15,12 +15,12 @@ class Folder:
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        return self._files.exists(self._location)
-
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -33,7 +33,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
-        if not self.exists():
+        if not self._files.exists(self._location):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -32,6 +32,7 @@ cloudpickle.register_pickle_by_value(sweep)
 
 # The busiest stretch of this length decides how wide the tiles of a resource are.
 DENSITY_SPAN = 64
+TILE = ["tile", "resource"]
 
 Scopes = Mapping[str, Sequence[str]]
 
@@ -45,9 +46,10 @@ def measure_overlap(
 ) -> DataFrame:
     """Add ``overlaps_<scope>`` and ``concurrency_<scope>`` to intervals that `row_id` tells apart.
 
-    An interval has whole numbers in ``begin``, ``end`` and ``slices``; it may end before it begins
-    if it has one slice. Its peers in a scope, itself among them, agree with it on `keys` and on
-    the scope's columns; with a null in the latter, both figures are null.
+    An interval has whole numbers in ``begin``, ``end`` and ``slices``. With one slice it may end
+    before it begins; with more, none may be shorter than 1. Its peers in a scope, itself among
+    them, agree with it on `keys` and on the scope's columns; with a null in the latter, both
+    figures are null.
 
     The overlap count is the number of peers that begin before it ends and end at or after its
     begin. The concurrency is the harmonic mean of that count over ``slices`` equal parts of the
@@ -123,15 +125,20 @@ def _scope_by_scope(
 
 
 def _tile_by_tile(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Equal intervals are measured once, with a weight, so that a crowded instant stays small."""
-    shape = [*keys, "begin", "end", "slices"]
+    """Equal intervals are measured once, with a weight, so that a crowded instant stays small.
+
+    An interval is repeated for several tiles, so its long key is first swapped for a number.
+    """
+    resources = intervals.select(*keys).distinct()
+    resources = stage(resources.withColumn("resource", F.monotonically_increasing_id()))
+    intervals = lookup(intervals, resources, keys)
+    shape = ["begin", "end", "slices", "resource"]
     shapes = stage(intervals.groupBy(*shape).agg(F.count("*").alias("weight")))
-    visits = stage(_visits(lookup(shapes, _tilings(shapes, keys), keys)))
+    visits = stage(_visits(lookup(shapes, stage(_tilings(shapes)), ["resource"])))
 
-    tile = [*keys, "tile"]
     parts = _sweep_groups(
-        lookup(visits, _totals_before_tiles(visits, keys), tile),
-        tile,
+        lookup(visits, _totals_before_tiles(visits), TILE),
+        TILE,
         sweep.measure_tiles,
         {"overlaps": "long", "shares": "double", "entering": "long", "leaving": "long"},
     )
@@ -147,7 +154,7 @@ def _tile_by_tile(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .drop("shares")
     )
-    return lookup(intervals, measured, shape)
+    return lookup(intervals, measured, shape).drop("resource")
 
 
 def _slice_bound(number: Column) -> Column:
@@ -157,14 +164,14 @@ def _slice_bound(number: Column) -> Column:
     return F.col("begin") + number * quotient(length, slices) + spread_rest
 
 
-def _tilings(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _tilings(shapes: DataFrame) -> DataFrame:
     """Where the tiles of each resource start, and a width at which the fullest fits a task."""
     room = F.lit(max_group_rows(shapes.sparkSession) * DENSITY_SPAN)
     return (
         explode_range(shapes, "number", F.lit(0), F.col("slices"))
-        .groupBy(*keys, quotient(_slice_bound(F.col("number")), DENSITY_SPAN))
+        .groupBy("resource", quotient(_slice_bound(F.col("number")), DENSITY_SPAN))
         .agg(F.count("*").alias("bounds"), F.min("begin").alias("begin"))
-        .groupBy(*keys)
+        .groupBy("resource")
         .agg(
             (F.min("begin") - 1).alias("origin"),
             F.greatest(quotient(room, F.max("bounds")), F.lit(1)).alias("width"),
@@ -199,16 +206,16 @@ def _visits(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _totals_before_tiles(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _totals_before_tiles(visits: DataFrame) -> DataFrame:
     def weight_at(point: str) -> Column:
         return F.expr(f"sum(IF(tile <= {point} AND {point} < tile_stop, weight, 0))")
 
-    tiles = visits.groupBy(*keys, "tile").agg(
+    tiles = visits.groupBy(*TILE).agg(
         weight_at("begin").alias("begins"), weight_at("`end`").alias("ends")
     )
     sums = {"begun": F.col("begins"), "ended": F.col("ends")}
     return stage(
-        running_totals(stage(tiles), keys, ["tile"], sums).selectExpr(
-            *keys, "tile", "begun - begins AS begun_before", "ended - ends AS ended_before"
+        running_totals(stage(tiles), ["resource"], ["tile"], sums).selectExpr(
+            *TILE, "begun - begins AS begun_before", "ended - ends AS ended_before"
         )
     )

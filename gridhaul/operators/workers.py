@@ -9,6 +9,8 @@ from gridhaul.operators.groups import lookup
 from gridhaul.schemas import WORKER_NODES
 
 CLUSTER_TRAITS = ["prefix", "suffix", "cores", "mips", "net_mbps", "site_name", "close_se"]
+# Speed readings of equal machines differ a little, so they are taken to the nearest ten.
+MIPS_STEP = 10
 
 # Inside a cluster each host has a link of its own, so transfers do not slow each other down.
 CLUSTER_LATENCY = "500us"
@@ -22,24 +24,21 @@ def normalised(workers: DataFrame) -> DataFrame:
 
 def described(workers: DataFrame) -> DataFrame:
     """As `normalised`, but without the shuffle that drops repeated rows."""
-    return (
-        workers.where("name IS NOT NULL")
-        .select(
-            "workflow",
-            "ts",
-            "name",
-            hosts.first_label("name").alias("hostname"),
-            hosts.prefix("name").alias("prefix"),
-            hosts.radical("name").alias("radical"),
-            hosts.domain("name").alias("suffix"),
-            hosts.model_name("name").alias("model_name"),
-            "cores",
-            units.mips("mips", step=10).alias("mips"),
-            units.megabits("net_speed").alias("net_mbps"),
-            "site_name",
-            "close_se",
-        )
-        .withColumn("cluster", _cluster_name())
+    return workers.where("name IS NOT NULL").select(
+        "workflow",
+        "ts",
+        "name",
+        hosts.first_label("name").alias("hostname"),
+        hosts.prefix("name").alias("prefix"),
+        hosts.radical("name").alias("radical"),
+        hosts.domain("name").alias("suffix"),
+        hosts.model_name("name").alias("model_name"),
+        "cores",
+        units.mips("mips", MIPS_STEP).alias("mips"),
+        units.megabits("net_speed").alias("net_mbps"),
+        "site_name",
+        "close_se",
+        _cluster_name().alias("cluster"),
     )
 
 
@@ -91,7 +90,18 @@ def with_cluster(rows: DataFrame, workers: DataFrame) -> DataFrame:
     A description under the very same name wins over one that only shares the first label. Among
     several, the latest counts.
     """
-    known = described(workers).withColumn("age", F.struct(F.isnull("ts"), F.bitwise_not("ts")))
+    known = (
+        workers.where("name IS NOT NULL")
+        .groupBy("workflow", "name", "cores", "mips")
+        .agg(F.max("ts").alias("ts"))
+        .select(
+            "workflow",
+            "name",
+            hosts.first_label("name").alias("hostname"),
+            _cluster_name().alias("cluster"),
+            F.struct(F.isnull("ts"), F.bitwise_not("ts")).alias("age"),
+        )
+    )
 
     def latest(by: str, key: str) -> DataFrame:
         choice = F.min(F.struct("age", "cluster")).getField("cluster")
@@ -104,5 +114,6 @@ def with_cluster(rows: DataFrame, workers: DataFrame) -> DataFrame:
 
 
 def _cluster_name() -> Column:
-    cores, mips = spelled(F.col("cores")), spelled(F.col("mips"))
-    return F.concat("prefix", F.lit("-"), cores, F.lit("cores-at-"), mips, F.lit("MIPS"), "suffix")
+    cores, mips = spelled(F.col("cores")), spelled(units.mips("mips", MIPS_STEP))
+    hardware = [F.lit("-"), cores, F.lit("cores-at-"), mips, F.lit("MIPS")]
+    return F.concat(hosts.prefix("name"), *hardware, hosts.domain("name"))

@@ -101,7 +101,7 @@ def regenerate(csv_lines: DataFrame, store: ResultStore, workflow: str | None =
     in_line_order = transfers.result().withColumnRenamed("line_no", "seq")
     with store.release(ready) as release:
         write_models(release, in_line_order, dumps.result(), workers.result(), inputs.result())
-    return store.load(release.changes["deployments"])
+    return release.written("deployments")
 
 
 def process_workflows(

@@ -1,4 +1,4 @@
-"""Jobs that run a stream over the tables of a data folder; see `Stream.replay`.
+"""Jobs that run a stream over the tables of a data folder; see `backfill.replay`.
 
 To follow live input instead, call `start` on the stream itself.
 """
@@ -6,41 +6,42 @@ To follow live input instead, call `start` on the stream itself.
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhaul.streaming import streams
+from gridhaul.streaming.backfill import replay
 
 
 def stream_log_transfers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Append the transfer lines of each log to a table, exactly once, as the logs arrive."""
-    return streams.LOG_TRANSFERS.replay(spark, data_dir, out_dir)
+    return replay(streams.LOG_TRANSFERS, spark, data_dir, out_dir)
 
 
 def stream_worker_registry(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a registry of all machines, each with its latest description, as logs arrive."""
-    return streams.WORKER_REGISTRY.replay(spark, data_dir, out_dir)
+    return replay(streams.WORKER_REGISTRY, spark, data_dir, out_dir)
 
 
 def stream_input_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the catalog of each workflow's input files current as its logs arrive."""
-    return streams.LIVE_CATALOG.replay(spark, data_dir, out_dir)
+    return replay(streams.LIVE_CATALOG, spark, data_dir, out_dir)
 
 
 def stream_phase_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count downloading and uploading jobs per site and ten seconds, as job records arrive."""
-    return streams.PHASE_BINS.replay(spark, data_dir, out_dir)
+    return replay(streams.PHASE_BINS, spark, data_dir, out_dir)
 
 
 def stream_link_bandwidth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep traffic and bandwidth per link and hour current, despite repeated and late transfers."""
-    return streams.LINK_BANDWIDTH.replay(spark, data_dir, out_dir)
+    return replay(streams.LINK_BANDWIDTH, spark, data_dir, out_dir)
 
 
 def stream_job_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair each job that lost its worker as soon as both its record and its log are there."""
-    return streams.REPAIRED_JOBS.replay(spark, data_dir, out_dir)
+    return replay(streams.REPAIRED_JOBS, spark, data_dir, out_dir)

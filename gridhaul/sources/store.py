@@ -1,37 +1,38 @@
 """Where jobs keep their results: Parquet tables that become visible together or not at all.
 
 Overwriting in place cannot offer that: a job that stops halfway leaves some tables new, some old
-and one torn. So a run writes into a new folder, a *release*, and ends by adding one small file::
+and one torn. So a run writes a new partition of each table, a *release*, and ends by adding one
+small file::
 
-    <root>/releases/<id>/<table>/part-*.parquet
+    <root>/<table>/release=<id>/part-*.parquet
     <root>/published/00000001.json
 
 Readers follow the published files only. Nothing is ever changed or removed, so a stop at any point
 loses nothing and a restart doubles nothing. One job at a time may write to a store.
 
-Rows are clustered and sorted by workflow, so reading one workflow skips nearly all row groups. A
-folder per workflow would mean millions of files of a few kilobytes; where workflows are few and
-large, the setting ``spark.gridhaul.folderPerWorkflow`` gives each its own.
+Results are written, replaced and read per workflow. The rows of a workflow lie together and files
+are sorted by workflow, so reading one skips nearly all row groups. A folder for each would mean
+millions of files of a few kilobytes; where workflows are few and large, the setting
+``spark.gridhaul.folderPerWorkflow`` gives each its own.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridhaul.filesystem import Folder
-from gridhaul.operators.groups import lookup, union_all
+from gridhaul.operators.groups import lookup
+from gridhaul.schemas import Columns, ddl
 from gridhaul.workspace import background_jobs, result_folder
 
 FOLDER_PER_WORKFLOW_SETTING = "spark.gridhaul.folderPerWorkflow"
 COVERED_WORKFLOWS = "covered_workflows"
-# A table is rewritten as one piece once reading it would take more releases than this.
-MAX_RELEASES_PER_READ = 16
 
 
 class UnknownTableError(LookupError):
@@ -40,16 +41,16 @@ class UnknownTableError(LookupError):
 
 @dataclass(frozen=True)
 class Change:
-    """What one release did to one table. Paths are relative to the root of the store.
+    """What one release did to one table.
 
-    Earlier rows give way if their `keys` occur in the table at `keys_path`, or all of them if the
-    change `is_whole`.
+    Earlier rows give way if their `keys` occur in the release's part of `keys_table`, or all of
+    them if the change `is_whole`.
     """
 
-    path: str
-    schema: dict
+    release: str
+    columns: Columns
     keys: Sequence[str] = ()
-    keys_path: str | None = None
+    keys_table: str | None = None
     is_whole: bool = False
 
 
@@ -71,30 +72,21 @@ class ResultStore:
     def __contains__(self, table: str) -> bool:
         return bool(self._changes(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table. Later releases do not alter the returned frame."""
+    def read(self, table: str, workflow: str | None = None) -> DataFrame:
+        """The current rows of a table, or of one workflow. Later releases do not alter them."""
         changes = self._changes(table)
         if not changes:
             raise UnknownTableError(f"no table {table!r} is published in {self.root}")
-        claims = [
-            self.load(change, change.keys_path).select(*change.keys, F.lit(age).alias("_newest"))
-            for age, change in enumerate(changes[:-1])
-            if change.keys
-        ]
-        rows = union_all(
-            self.load(change).withColumn("_age", F.lit(age)) for age, change in enumerate(changes)
-        )
-        if claims:
-            keys = claims[0].columns[:-1]
-            newest = union_all(claims).groupBy(*keys).agg(F.min("_newest").alias("_newest"))
-            rows = lookup(rows, newest, keys).where("_newest IS NULL OR _age <= _newest")
-        return rows.drop("_age", "_newest")
-
-    def load(self, change: Change, path: str | None = None) -> DataFrame:
-        """The rows that one change wrote, published or not."""
-        schema = StructType.fromJson(change.schema)
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{path or change.path}")
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+        rows = self._load(table, changes)
+        if superseding := [change for change in changes[:-1] if change.keys]:
+            keys, keys_table = superseding[0].keys, superseding[0].keys_table
+            age = F.array_position(F.lit([change.release for change in changes]), F.col("release"))
+            claims = self._load(keys_table, superseding)
+            newest = claims.groupBy(*keys).agg(F.min(age).alias("_newest"))
+            rows = lookup(rows, newest, keys).where(age <= F.coalesce("_newest", age))
+        if workflow is not None:
+            rows = rows.where(F.col("workflow") == workflow)
+        return rows.select(*changes[0].columns)
 
     @contextmanager
     def release(self, workflows: DataFrame | None = None) -> Iterator["Release"]:
@@ -124,49 +116,58 @@ class ResultStore:
                 start(release.overwrite, table, rows)
         return self
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table as one piece, after which no earlier release is read for it."""
-        self.overwrite(**{table: self.read(table)})
+    def compact(self, table: str, max_releases: int = 1) -> None:
+        """Rewrite a table as one release if reading it takes more than `max_releases`."""
+        if len(self._changes(table)) > max_releases:
+            self.overwrite(**{table: self.read(table)})
+
+    def _load(self, table: str, changes: Sequence[Change]) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**changes[0].columns, "release": "string"}))
+        folders = (f"{self.root}/{table}/release={change.release}" for change in changes)
+        return reader.option("basePath", f"{self.root}/{table}").parquet(*folders)
 
     def _publish(self, changes: dict[str, Change]) -> None:
-        if not changes:
-            return
-        earlier = {name: self._changes(name) for name, new in changes.items() if not new.is_whole}
-        for table, history in earlier.items():
-            keys_used = {tuple(change.keys) for change in (*history, changes[table]) if change.keys}
-            if len(keys_used) > 1:
-                raise ValueError(f"table {table!r} is already kept by other keys")
-        published = self._published.names()
-        number = int(published[-1].removesuffix(".json")) + 1 if published else 1
+        for table, new in changes.items():
+            for old in self._changes(table) if new.keys else ():
+                if old.keys and (old.keys, old.keys_table) != (list(new.keys), new.keys_table):
+                    raise ValueError(f"table {table!r} is already kept by other keys")
         entries = {table: asdict(change) for table, change in changes.items()}
-        self._published.write_text(f"{number:08d}.json", json.dumps(entries))
-        for table, history in earlier.items():
-            if len(history) >= MAX_RELEASES_PER_READ:
-                self.compact(table)
+        self._published.write_text(_file_name(self._count() + 1), json.dumps(entries))
 
     def _changes(self, table: str) -> list[Change]:
         """The changes that make up a table, newest first."""
         found: list[Change] = []
-        for name in reversed(self._published.names()):
-            if entry := json.loads(self._published.read_text(name)).get(table):
+        for number in range(self._count(), 0, -1):
+            if entry := json.loads(self._published.read_text(_file_name(number))).get(table):
                 found.append(Change(**entry))
                 if found[-1].is_whole:
                     break
         return found
 
+    def _count(self) -> int:
+        """The number of published releases. A stream makes too many to list, so it is searched."""
+
+        def is_free(number: int) -> bool:
+            return _file_name(number) not in self._published
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_free)
+
 
 class Release:
     """The unpublished output of one run. Each method writes a table and returns it as written."""
 
     def __init__(self, store: ResultStore, covers_workflows: bool):
         self.changes: dict[str, Change] = {}
-        self._store = store
+        self._spark, self._root = store.spark, store.root
         self._covers_workflows = covers_workflows
-        self._path = f"releases/{uuid.uuid4().hex}"
+        self._id = uuid.uuid4().hex
 
     def folder(self, name: str) -> str:
-        """The full path for a table or a set of files of this release."""
-        return f"{self._store.root}/{self._path}/{name}"
+        """The path for this release's part of a table or of a set of files."""
+        return f"{self._root}/{name}/release={self._id}"
 
     def replace(self, table: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Replace all rows of the release's workflows, also of those that now have none.
@@ -175,13 +176,12 @@ class Release:
         """
         if not self._covers_workflows:
             raise ValueError("this release was opened without the workflows to replace")
-        covered = f"{self._path}/{COVERED_WORKFLOWS}"
         rows = rows if arranged else by_workflow(rows)
-        return self._write(table, rows, keys=["workflow"], keys_path=covered)
+        return self._write(table, rows, keys=["workflow"], keys_table=COVERED_WORKFLOWS)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add rows, in place of the stored ones with the same keys."""
-        return self._write(table, by_workflow(rows), keys=keys, keys_path=f"{self._path}/{table}")
+        return self._write(table, by_workflow(rows), keys=keys, keys_table=table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to the stored ones."""
@@ -191,9 +191,18 @@ class Release:
         """Replace the whole table."""
         return self._write(table, by_workflow(rows), is_whole=True)
 
+    def written(self, table: str) -> DataFrame:
+        """The rows that this release wrote to a table."""
+        columns = self.changes[table].columns
+        return self._spark.read.schema(ddl(columns)).parquet(self.folder(table)).select(*columns)
+
     def _write(self, table: str, rows: DataFrame, **effect) -> DataFrame:
-        in_folders = self._store.spark.conf.get(FOLDER_PER_WORKFLOW_SETTING, "false") == "true"
+        in_folders = self._spark.conf.get(FOLDER_PER_WORKFLOW_SETTING, "false") == "true"
         partitions = ["workflow"] if in_folders and "workflow" in rows.columns else None
         rows.write.parquet(self.folder(table), partitionBy=partitions)
-        self.changes[table] = Change(f"{self._path}/{table}", rows.schema.jsonValue(), **effect)
-        return self._store.load(self.changes[table])
+        self.changes[table] = Change(self._id, dict(rows.dtypes), **effect)
+        return self.written(table)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:08d}.json"

@@ -1,28 +1,27 @@
 """How a stream is fed and where it ends up.
 
-Input arrives as Parquet files in an *inbox*, below ``<inbox>/<table>/``. A stream keeps its
-progress and state in its output folder, so it goes on where it stopped when started again.
+Input arrives as Parquet files in an *inbox*, below ``<inbox>/<table>/``. A stream keeps its table,
+progress and state in ``<out_dir>/streams/<name>/``, and so goes on where it stopped.
 
 Rows may be days late and none may be lost, so no stream sets a watermark. State then grows with
 the data, and is kept in RocksDB rather than on the executors' heaps.
 """
 
-import uuid
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridhaul.filesystem import Folder
 from gridhaul.schemas import TABLES, Columns, ddl
 from gridhaul.sources.store import ResultStore
-from gridhaul.sources.tables import Tables
-from gridhaul.workspace import background_jobs, result_folder
+from gridhaul.workspace import is_local
 
-DEFAULT_DELIVERIES = 3
+# Every batch adds a release to its table; beyond this many, the table is rewritten as one.
+MAX_RELEASES = 32
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +31,8 @@ STATE_SETTINGS = {
 
 Update = Callable[[ResultStore, str, DataFrame], None]
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -49,6 +50,9 @@ class Stream:
     update: Update | None = None
     columns: Columns | None = None
 
+    def home(self, out_dir: str) -> str:
+        return f"{out_dir}/streams/{self.name}"
+
     def start(
         self,
         spark: SparkSession,
@@ -58,76 +62,35 @@ class Stream:
         max_files_per_batch: int = 1000,
     ) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking at an interval such as "1 minute"."""
-        sources = (
-            spark.readStream.schema(ddl(TABLES[table]))
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-            # By default a file is ignored if it was written a week before the newest.
-            .option("maxFileAge", "36500d")
-            .parquet(_created(spark, f"{inbox}/{table}"))
-            for table in self.inputs
+        home = self.home(out_dir)
+        sources = (_arrivals(spark, inbox, table, max_files_per_batch) for table in self.inputs)
+        writer = (
+            self.transform(*sources)
+            .writeStream.option("checkpointLocation", f"{home}/progress")
+            .trigger(processingTime=every, availableNow=None if every else True)
         )
-        writer = self.transform(*sources).writeStream
-        writer = writer.option("checkpointLocation", f"{out_dir}/progress/{self.name}")
-        writer = writer.trigger(processingTime=every, availableNow=None if every else True)
-        with _state_on_disk(spark):
+        with _state_settings(spark):
             if self.update is None:
-                return writer.format("parquet").start(self._table_path(out_dir))
-            store = ResultStore(spark, out_dir)
+                return writer.format("parquet").start(f"{home}/rows")
+            store = ResultStore(spark, home)
             writer = writer.foreachBatch(lambda batch, _: self.update(store, self.name, batch))
             return writer.outputMode("update").start()
 
     def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
         """The table as the last finished batch left it; empty before the first."""
-        store = ResultStore(spark, out_dir)
+        store = ResultStore(spark, self.home(out_dir))
         if self.name in store:
             return store.read(self.name)
+        empty = self._empty_table(spark)
+        if "rows" not in Folder(spark, store.root):
+            return empty
+        return spark.read.schema(empty.schema).parquet(f"{store.root}/rows")
+
+    def _empty_table(self, spark: SparkSession) -> DataFrame:
         if self.columns:
             return spark.createDataFrame([], ddl(self.columns))
         no_input = (spark.createDataFrame([], ddl(TABLES[table])) for table in self.inputs)
-        empty = self.transform(*no_input)
-        if not Folder(spark, self._table_path(out_dir)).exists():
-            return empty
-        return spark.read.schema(empty.schema).parquet(self._table_path(out_dir))
-
-    def replay(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        out_dir: str | None = None,
-        deliveries: int = DEFAULT_DELIVERIES,
-    ) -> DataFrame:
-        """Feed the tables of a data folder through the stream, to catch up with the past.
-
-        Their rows are dealt out to several deliveries. The stream is started for each and stops
-        after it, so every delivery but the first is a restart. A replay that broke off resumes.
-        """
-        home = Folder(spark, out_dir or result_folder(spark))
-        waiting, inbox = home.child(f"replay/{self.name}"), home.child(f"inbox/{self.name}")
-        if "dealt" not in waiting.names():
-            waiting.write_text("dealt", self._deal_out(spark, data_dir, waiting, deliveries))
-        dealt = waiting.child(waiting.read_text("dealt"))
-        piles = {table: dealt.child(table) for table in self.inputs}
-        left = sorted({name for pile in piles.values() for name in pile.names()})
-        for delivery in left or [None]:
-            for table, pile in piles.items():
-                if delivery in pile.names():
-                    pile.hand_over(delivery, inbox.child(table))
-            self.start(spark, inbox.path, home.path).awaitTermination()
-        return self.read(spark, home.path)
-
-    def _deal_out(
-        self, spark: SparkSession, data_dir: str, waiting: Folder, deliveries: int
-    ) -> str:
-        tables, attempt = Tables(spark, data_dir), uuid.uuid4().hex
-        delivery = F.floor(F.rand(seed=0) * deliveries)
-        with background_jobs(spark) as start:
-            for table in self.inputs:
-                writer = getattr(tables, table).withColumn("delivery", delivery).write
-                start(writer.partitionBy("delivery").parquet, f"{waiting.path}/{attempt}/{table}")
-        return attempt
-
-    def _table_path(self, out_dir: str) -> str:
-        return f"{out_dir}/appended/{self.name}"
+        return self.transform(*no_input)
 
 
 def upsert_by(*keys: str) -> Update:
@@ -136,23 +99,36 @@ def upsert_by(*keys: str) -> Update:
     def upsert(store: ResultStore, table: str, changed: DataFrame) -> None:
         with store.release() as release:
             release.upsert(table, changed, keys)
+        store.compact(table, MAX_RELEASES)
 
     return upsert
 
 
-def _created(spark: SparkSession, path: str) -> str:
-    Folder(spark, path).create()
-    return path
+def _arrivals(spark: SparkSession, inbox: str, table: str, max_files: int) -> DataFrame:
+    folder = Folder(spark, f"{inbox}/{table}")
+    folder.create()
+    return (
+        spark.readStream.schema(ddl(TABLES[table]))
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
+        # By default a file is ignored if it was written a week before the newest.
+        .option("maxFileAge", "36500d")
+        .parquet(folder.path)
+    )
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a stream copies them as it starts."""
-    open_settings = [name for name in STATE_SETTINGS if name not in spark.conf.getAll]
-    for name in open_settings:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+    wanted = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and streams do not merge small partitions.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        left_open = wanted.keys() - spark.conf.getAll.keys()
+        for name in left_open:
+            spark.conf.set(name, wanted[name])
+        try:
+            yield
+        finally:
+            for name in left_open:
+                spark.conf.unset(name)

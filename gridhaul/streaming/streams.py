@@ -8,7 +8,7 @@ from gridhaul.operators import catalog, jobs, logs, schedule, transfers
 from gridhaul.operators.groups import lookup
 from gridhaul.schemas import INPUT_CATALOG
 from gridhaul.sources.store import ResultStore
-from gridhaul.streaming.feeds import Stream, upsert_by
+from gridhaul.streaming.feeds import MAX_RELEASES, Stream, upsert_by
 from gridhaul.workspace import stage
 
 REGISTERED = ["cores", "mips", "net_speed", "site_name", "close_se"]
@@ -56,6 +56,8 @@ def _merge_sightings(store: ResultStore, table: str, sightings: DataFrame) -> No
     with store.release() as release:
         replicas = release.upsert(f"{table}_sightings", replicas, catalog.FILE)
         release.upsert(table, catalog.build(replicas), catalog.FILE)
+    for written in release.changes:
+        store.compact(written, MAX_RELEASES)
 
 
 def _phase_windows(jobs_raw: DataFrame) -> DataFrame:

@@ -19,6 +19,11 @@ _lock = threading.RLock()
 _scratch_roots: dict[str, str] = {}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
 
@@ -29,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder:
             return folder.rstrip("/")
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gridhaul-"))
         return context.getCheckpointDir()

@@ -26,6 +26,7 @@ def test_replacing_touches_the_named_workflows_only_even_if_they_now_have_no_row
     store.replace(first, results=first, others=first)
     store.replace(rows(("a", "", 0), ("c", "", 0)), results=rows(("a", "z", 5)))
     assert tuples(store.read("results")) == [("a", "z", 5), ("b", "x", 3)]
+    assert tuples(store.read("results", workflow="b")) == [("b", "x", 3)]
     assert tuples(store.read("others")) == tuples(first)
 
 
@@ -56,11 +57,11 @@ def test_a_reader_keeps_its_view_and_no_file_is_ever_removed(store, rows, tmp_pa
     assert files <= set(tmp_path.rglob("*"))
 
 
-def test_a_table_of_many_releases_is_compacted(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_RELEASES_PER_READ", 2)
+def test_a_table_of_many_releases_is_compacted(store, rows):
     for value in range(5):
         with store.release() as release:
             release.append("results", rows(("a", "x", value)))
+        store.compact("results", max_releases=2)
     table = store.read("results")
     assert tuples(table, "value") == [(value,) for value in range(5)]
     assert len({Path(path).parent for path in table.inputFiles()}) <= 2
@@ -69,9 +70,12 @@ def test_a_table_of_many_releases_is_compacted(store, rows, monkeypatch):
 def test_each_workflow_can_get_a_folder_of_its_own(spark, rows, tmp_path):
     session, table = spark.newSession(), rows(("a", "x", 1), ("b", "y", 2))
     session.conf.set(store_module.FOLDER_PER_WORKFLOW_SETTING, True)
-    stored = ResultStore(session, str(tmp_path)).replace(table, results=table).read("results")
+    store = ResultStore(session, str(tmp_path))
+    stored = store.replace(table, results=table).read("results")
     assert tuples(stored) == tuples(table)
     assert {Path(path).parent.name for path in stored.inputFiles()} == {"workflow=a", "workflow=b"}
+    store.replace(rows(("a", "", 0)), results=rows())
+    assert tuples(store.read("results")) == [("b", "y", 2)]
 
 
 def test_a_table_cannot_change_its_keys(store, rows):

@@ -1,12 +1,14 @@
 """Streams that are fed by hand: late input, copies, restarts and batches that run twice."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from gridhaul.filesystem import Folder
 from gridhaul.plans import plain_sql
 from gridhaul.streaming import feeds, streams
+from gridhaul.streaming.backfill import DEFAULT_DELIVERIES, replay
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
@@ -42,7 +44,7 @@ class Feed:
 
     def forget_last_commit(self) -> None:
         """As after a crash between writing a batch and recording it, which makes it run again."""
-        commits = self.folder / "out" / "progress" / self.stream.name / "commits"
+        commits = Path(self.stream.home(f"{self.folder}/out")) / "progress" / "commits"
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -71,7 +73,8 @@ def test_an_old_log_that_arrives_late_is_counted_but_describes_nothing(feed):
     assert tuples(registry.deliver(job_logs=[log(3, start=20)]), *columns) == [(3, 10, 20, "SITE3")]
 
 
-def test_a_late_log_with_a_smaller_name_moves_its_se_to_the_front(feed):
+def test_a_late_log_with_a_smaller_name_moves_its_se_to_the_front(feed, monkeypatch):
+    monkeypatch.setattr(streams, "MAX_RELEASES", 1)
     catalog, columns = feed(streams.LIVE_CATALOG), ("file_size", "locations")
     early = [log(5, se="a.xa", size=5), log(7, se="b.xa", size=7)]
     assert tuples(catalog.deliver(job_logs=early), *columns) == [(5, "a.xa:b.xa")]
@@ -112,10 +115,10 @@ def test_an_interrupted_replay_resumes_and_leaves_the_session_as_it_was(
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Folder, "hand_over", stop_at_second_delivery)
-        stream.replay(session, awkward_dir, str(tmp_path))
+        replay(stream, session, awkward_dir, str(tmp_path))
 
     expected = run_sql(plain_sql.statement("stream_phase_bins"), awkward_dir)
     for _ in range(2):
-        assert_same_rows(stream.replay(session, awkward_dir, str(tmp_path)), expected)
-    assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) == feeds.DEFAULT_DELIVERIES
+        assert_same_rows(replay(stream, session, awkward_dir, str(tmp_path)), expected)
+    assert len(list(tmp_path.glob("streams/*/progress/commits/[0-9]*"))) == DEFAULT_DELIVERIES
     assert session.conf.getAll == settings

@@ -61,7 +61,7 @@ def test_a_name_cannot_lead_out_of_the_output_folder(spark, tmp_path):
 
 def test_the_exported_archive_loads_back_whole(spark, sample_dir, tmp_path):
     listed = loading.export_result_folders(spark, sample_dir, str(tmp_path))
-    (root,) = tmp_path.glob("releases/*/result_folders")
+    (root,) = tmp_path.glob("result_folders/release=*")
     on_disk = [(path.parent.name, path.name, path.stat().st_size) for path in root.glob("*/*")]
     assert tuples(listed) == sorted(on_disk)
 
