@@ -62,7 +62,7 @@ def site_reliability(jobs_raw: DataFrame) -> DataFrame:
     )
     counts = [
         F.count("*").alias("jobs"),
-        F.count_if(F.col("status") == jobs.COMPLETED).alias("completed"),
+        F.count_if(jobs.is_completed()).alias("completed"),
         F.count_if(F.col("status").isin(*FAILED)).alias("failed"),
     ]
     weeks = quantiles(queued, ["site", "week"], "waited", {"median_queuing": 0.5}, counts)

@@ -16,6 +16,10 @@ NULL_TEXTS = ("null", "NULL")
 TOLERATED_SECONDS = 1
 
 
+def is_completed() -> Column:
+    return F.col("status") == COMPLETED
+
+
 def is_gate() -> Column:
     return F.col("command").contains("gate")
 
@@ -58,7 +62,7 @@ def timeline(jobs_raw: DataFrame) -> DataFrame:
         "upload_duration": ("upload_at", "end_at"),
         "total_duration": ("download_at", "end_at"),
     }
-    return lookup(jobs_raw.where(F.col("status") == COMPLETED), origins, ["workflow"]).select(
+    return lookup(jobs_raw.where(is_completed()), origins, ["workflow"]).select(
         "workflow",
         "job_id",
         "command",
@@ -103,6 +107,17 @@ def dump(repaired: DataFrame) -> DataFrame:
     return repaired.where("outcome <> 'discarded'").select(*JOB_DUMPS)
 
 
+def worker_names(jobs_raw: DataFrame, parsed_logs: DataFrame) -> DataFrame:
+    """Only the workflow and name of `dump`, for which the logs' durations need not be parsed."""
+    completed = jobs_raw.where(is_completed()).select(
+        "workflow",
+        log_name("file_name").alias("file_name"),
+        scheduler_text("node_name").alias("name"),
+    )
+    with_logs = lookup(completed, parsed_logs.select(*LOG, "hostname"), LOG)
+    return with_logs.selectExpr("workflow", "coalesce(name, hostname) AS name").dropna()
+
+
 def repair_report(repaired: DataFrame) -> DataFrame:
     """The jobs of `repair` that were repaired or discarded."""
     return repaired.where("outcome <> 'intact'").select("workflow", "job_id", "log_file", "outcome")

@@ -20,13 +20,13 @@ from gridhaul.operators.groups import explode_range, lookup, numbered
 from gridhaul.operators.quantiles import quantiles
 from gridhaul.operators.transfers import TRANSFER, complete, of_workers, once
 from gridhaul.schemas import DOWNLOAD, UPLOAD
-from gridhaul.workspace import stage
+from gridhaul.workspace import background_jobs, stage
 
 MIN_TRANSFERS_PER_FIT = 10
 # Below this size a download says more about latency than about bandwidth.
 LARGE_FILE_BYTES = 50_000_000
 WORKER_CLASSES = 8
-KMEANS_SEED = 1
+KMEANS_SEEDS = (1, 2, 3, 4)
 
 TRANSFER_TIME_LEVELS = (
     ("size_class",),
@@ -178,14 +178,7 @@ def worker_classes(worker_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     weighted = machines.groupBy(*CONFIGURATION).agg(F.count("*").alias("weight"))
     axes = _standardised_logarithms(machines)
     points = weighted.withColumns(axes).withColumn("features", array_to_vector(F.array(*axes)))
-    points = stage(points.orderBy(*CONFIGURATION))
-
-    if points.isEmpty():
-        labelled = points.withColumn("worker_class", F.lit(0))
-    else:
-        # The block solver fails on fewer distinct points than classes.
-        kmeans = KMeans(k=WORKER_CLASSES, seed=KMEANS_SEED, weightCol="weight", solver="row")
-        labelled = kmeans.setPredictionCol("worker_class").fit(points).transform(points)
+    labelled = _classified(stage(points.orderBy(*CONFIGURATION)))
 
     centres = [F.expr(f"sum({axis} * weight) / sum(weight) AS centre_{axis}") for axis in axes]
     typical = [
@@ -200,6 +193,19 @@ def worker_classes(worker_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lookup(machines, placed, CONFIGURATION), classes
 
 
+def _classified(points: DataFrame) -> DataFrame:
+    """K-means can settle on a poor split, so the best of a few starts is kept."""
+    if points.isEmpty():
+        return points.withColumn("worker_class", F.lit(0))
+    # The block solver fails on a single distinct point.
+    kmeans = KMeans(k=WORKER_CLASSES, weightCol="weight", predictionCol="worker_class")
+    kmeans.setSolver("row")
+    with background_jobs(points.sparkSession) as start:
+        fits = [start(kmeans.copy().setSeed(seed).fit, points) for seed in KMEANS_SEEDS]
+    best = min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(points)
+
+
 def _standardised_logarithms(machines: DataFrame) -> dict[str, Column]:
     moments = machines.selectExpr(
         *(

@@ -63,7 +63,7 @@ def machine_section() -> dict[str, Column]:
         "cores": F.size(log_text.lines_with("lines", "processor")),
         "mips": F.concat_ws("", token(log_text.line_with("lines", "bogomips"), -1), F.lit("Mf")),
         "net_speed": F.when(speed.rlike("[A-Za-z]bps"), speed).otherwise(ASSUMED_NET_SPEED),
-        "site_name": _site_name(),
+        **_environment(),
         "country": non_empty(hosts.last_label(name)),
         "close_se": F.coalesce(default_se, log_text.variable("lines", "DPM_HOST")),
     }
@@ -76,8 +76,7 @@ def phase_section() -> dict[str, Column]:
         return integer(token(log_text.line_with("lines", marker), -2))
 
     return {
-        "hostname": log_text.variable("lines", "HOSTNAME"),
-        "site_name": _site_name(),
+        **_environment(),
         **{name: seconds(marker) for name, marker in PHASE_LINES.items()},
         "running_seconds": seconds(FINISHED),
     }
@@ -208,8 +207,11 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _site_name() -> Column:
-    return F.upper(log_text.variable("lines", "SITE_NAME"))
+def _environment() -> dict[str, Column]:
+    return {
+        "hostname": log_text.variable("lines", "HOSTNAME"),
+        "site_name": F.upper(log_text.variable("lines", "SITE_NAME")),
+    }
 
 
 def _transfer_line(line: Column, index: Column) -> Column:

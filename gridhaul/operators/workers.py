@@ -99,6 +99,7 @@ def with_cluster(rows: DataFrame, workers: DataFrame) -> DataFrame:
             "name",
             hosts.first_label("name").alias("hostname"),
             _cluster_name().alias("cluster"),
+            # Flipping the bits reverses the order, without the overflow of a negation.
             F.struct(F.isnull("ts"), F.bitwise_not("ts")).alias("age"),
         )
     )

@@ -14,8 +14,8 @@ from gridhaul.workspace import background_jobs, scratch_folder, stage
 class Extraction:
     """The steps from logs and job table to the extracted tables, for jobs that need several.
 
-    The logs are read and parsed once. The machine and phase sections are always kept, since host
-    names are completed from both; `sections` are the further ones that the job will use.
+    The logs are read and parsed once. The machine section is always kept; `sections` are the
+    further ones that the job will use.
     """
 
     def __init__(
@@ -24,7 +24,7 @@ class Extraction:
         self._job_logs = job_logs
         self._jobs_raw = jobs_raw
         self._suffixes = suffixes
-        self._sections = (logs.machine_section, logs.phase_section, *sections)
+        self._sections = (logs.machine_section, *sections)
 
     @classmethod
     def of(cls, tables: Tables, *sections: logs.Section) -> "Extraction":
@@ -40,8 +40,9 @@ class Extraction:
 
     @cached_property
     def completions(self) -> DataFrame:
-        facts, dumps = logs.machine_facts(self.parsed), jobs.dump(self.repaired_jobs)
-        return stage(extraction.host_completions(facts, dumps, self._suffixes))
+        facts = logs.machine_facts(self.parsed)
+        dumped_names = jobs.worker_names(self._jobs_raw, self.parsed)
+        return stage(extraction.host_completions(facts, dumped_names, self._suffixes))
 
     def workers(self) -> DataFrame:
         return extraction.worker_nodes(logs.machine_facts(self.parsed), self.completions)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhaul.operators import deployment, documents, platform, scenarios, transfers
 from gridhaul.plans.network import measurements
-from gridhaul.sources import text_files
+from gridhaul.sources import result_folders, text_files
 from gridhaul.sources.store import Release, ResultStore, by_workflow
 from gridhaul.sources.tables import Tables
 from gridhaul.workspace import background_jobs, stage
@@ -121,9 +121,10 @@ def export_model_xml(
 ) -> DataFrame:
     """Write each workflow's platforms and deployments as XML files, and list the files.
 
-    They are named ``platform_<scenario>.xml`` and ``deployment_<version>.xml``; the stored tables
-    ``platform_files`` and ``deployment_files`` have their paths. `dtd` is the address of a
-    document type to declare.
+    They are named ``platform_<scenario>.xml`` and ``deployment_<version>.xml``, and lie beside the
+    ``catalog.csv`` that deployments refer to. The stored tables ``platform_files``,
+    ``deployment_files`` and ``catalog_files`` have their paths. `dtd` is the address of a document
+    type to declare.
     """
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
     wanted = scenarios.ALL if all_scenarios else scenarios.MAIN
@@ -133,7 +134,12 @@ def export_model_xml(
         files = text_files.write_pieces(pieces, release.folder("models"), documents.ORDER)
         release.replace(table, files, arranged=True)
 
-    with store.release(_modelled_workflows(tables)) as release, background_jobs(spark) as start:
+    workflows = _modelled_workflows(tables).union(tables.input_catalog.select("workflow"))
+    with store.release(workflows) as release, background_jobs(spark) as start:
+        catalogs = result_folders.write_result_files(
+            tables.input_catalog, result_folders.CATALOG, workflows, release.folder("models")
+        )
+        start(release.replace, "catalog_files", catalogs)
         start(write, "deployment_files", _processes(tables), documents.of_deployments)
         write("platform_files", _platforms(tables, wanted), documents.of_platforms)
     return store.read("platform_files").union(store.read("deployment_files")).drop("path")

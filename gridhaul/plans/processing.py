@@ -43,7 +43,8 @@ def process(
     """`process_workflows` for input from anywhere, such as log folders and a job database."""
     job_logs, jobs_raw = _restricted(workflow, job_logs, jobs_raw)
     workflows = job_logs.select("workflow").union(jobs_raw.select("workflow"))
-    steps = Extraction(job_logs, jobs_raw, suffixes, logs.transfer_section, logs.sighting_section)
+    sections = (logs.phase_section, logs.transfer_section, logs.sighting_section)
+    steps = Extraction(job_logs, jobs_raw, suffixes, *sections)
 
     with store.release(workflows) as release, background_jobs(store.spark) as start:
         parsed, repaired = steps.parsed, steps.repaired_jobs

@@ -6,6 +6,8 @@ matters. Spark's CSV source allows for none of that, so lines are split and type
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,30 +137,14 @@ def parse(csv_lines: DataFrame, layout: Layout) -> DataFrame:
         first_title = layout.header.split(layout.separator)[0]
         data = data.where(~line.startswith(first_title + layout.separator))
 
-    nulls = ", ".join(f"'{text}'" for text in layout.null_texts)
-    texts = {
-        name: F.expr(f"IF(get(fields, {index}) IN ({nulls}), NULL, get(fields, {index}))")
-        for index, name in enumerate(layout.columns)
-    }
-    unreadable = [
-        f"{name} IS NULL AND ({name in layout.counts} OR fields[{index}] NOT IN ({nulls}))"
-        for index, (name, data_type) in enumerate(layout.columns.items())
-        if data_type != "string"
-    ]
-    status = f"""CASE
-        WHEN size(fields) <> {len(layout.columns)} THEN 'field_count'
-        WHEN {" OR ".join(unreadable)} THEN 'bad_number'
-        WHEN {" OR ".join(f"{name} IS NULL" for name in layout.required) or "FALSE"}
-            THEN 'missing_field'
-        WHEN {layout.bad_kind} THEN 'bad_kind'
-        ELSE '{OK}'
-    END"""
+    texts = {name: F.get("fields", index) for index, name in enumerate(layout.columns)}
+    texts = {name: F.when(~text.isin(*layout.null_texts), text) for name, text in texts.items()}
     readable = "status NOT IN ('field_count', 'bad_number')"
     return (
         data.withColumn("fields", F.split(line, layout.separator))
         .withColumns({name: _typed(text, name, layout) for name, text in texts.items()})
         # Filters on the status stop at the generator; further down they would repeat the parsing.
-        .withColumn("status", F.explode(F.array(F.expr(status))))
+        .withColumn("status", F.explode(F.array(_status(texts, layout))))
         .selectExpr(
             "workflow",
             "line_no",
@@ -206,3 +192,22 @@ def _typed(text: Column, name: str, layout: Layout) -> Column:
     if data_type not in ("int", "bigint"):
         return text.try_cast(data_type)
     return unsigned(text, data_type) if name in layout.counts else integer(text, data_type)
+
+
+def _status(texts: dict[str, Column], layout: Layout) -> Column:
+    """The first fault of a line whose typed fields are columns already."""
+    bad_number = reduce(
+        or_,
+        (
+            F.isnull(name) if name in layout.counts else F.isnull(name) & texts[name].isNotNull()
+            for name, data_type in layout.columns.items()
+            if data_type != "string"
+        ),
+    )
+    return (
+        F.when(F.size("fields") != len(layout.columns), "field_count")
+        .when(bad_number, "bad_number")
+        .when(reduce(or_, map(F.isnull, layout.required), F.lit(False)), "missing_field")
+        .when(F.expr(layout.bad_kind), "bad_kind")
+        .otherwise(OK)
+    )

@@ -5,11 +5,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhaul.filesystem import Folder
+from gridhaul.operators.groups import lookup
 from gridhaul.schemas import TABLES, ddl
 
 # Spark gives no task less than this much of a file.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# What identifies a piece of raw input: a file, a job, a suffix.
+IMPORT_KEYS = {
+    "job_logs": ["workflow", "file_name"],
+    "csv_lines": ["workflow", "file_name"],
+    "jobs_raw": ["workflow", "job_id"],
+    "host_suffixes": ["suffix"],
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
@@ -23,7 +32,10 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def add_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Append rows to an input table that is kept as a folder."""
+    """Append raw input to its table, which is a folder; what the table has already is skipped."""
+    spark, keys = rows.sparkSession, IMPORT_KEYS[name]
+    if f"{name}.parquet" in Folder(spark, data_dir):
+        rows = lookup(rows, read_table(spark, data_dir, name)[keys].distinct(), keys, "left_anti")
     rows.select(*TABLES[name]).write.mode("append").parquet(_path(data_dir, name))
 
 

@@ -1,5 +1,8 @@
 """The streams. They use the operators of the batch jobs, so both give the same answers."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +66,7 @@ def _merge_sightings(store: ResultStore, table: str, sightings: DataFrame) -> No
 def _phase_windows(jobs_raw: DataFrame) -> DataFrame:
     download = F.unix_seconds("download_at"), F.unix_seconds("running_at")
     upload = F.unix_seconds("upload_at"), F.unix_seconds("end_at")
-    completed = jobs_raw.where(F.col("status") == jobs.COMPLETED)
+    completed = jobs_raw.where(jobs.is_completed())
     return (
         schedule.covered_bins(completed.withColumn("site", jobs.grid_site()), download, upload)
         .withColumn("window_start", F.timestamp_seconds("bin_start"))
@@ -72,13 +75,30 @@ def _phase_windows(jobs_raw: DataFrame) -> DataFrame:
     )
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Thin out copies before a shuffle.
+
+    Unlike a batch job, a stream sends every copy of a row to the one task that remembers it.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _link_hours(file_transfers: DataFrame) -> DataFrame:
     hour_start = F.timestamp_seconds(clock.floor_to(F.col("ts"), clock.HOUR_S))
     bandwidth = units.bits_per_second(F.col("file_size"), units.centiseconds(F.col("time_ms")))
-    return (
+    measured = (
         transfers.of_workers(file_transfers)
         .withColumn("hour_start", hour_start)
         .select(*transfers.TRANSFER, *LINK_HOUR, "file_size", bandwidth.alias("bandwidth"))
+    )
+    return (
+        _without_nearby_copies(measured)
         .dropDuplicates(transfers.TRANSFER)
         .groupBy(*LINK_HOUR)
         .agg(
@@ -92,7 +112,7 @@ def _link_hours(file_transfers: DataFrame) -> DataFrame:
 
 def _repairs(jobs_raw: DataFrame, job_logs: DataFrame) -> DataFrame:
     """Whichever of job and log comes first waits for the other, the log without its text."""
-    is_lost = (F.col("status") == jobs.COMPLETED) & jobs.scheduler_text("node_name").isNull()
+    is_lost = jobs.is_completed() & jobs.scheduler_text("node_name").isNull()
     lost = jobs_raw.where(is_lost).select(
         "workflow", "job_id", jobs.log_name("file_name").alias("file_name")
     )

@@ -15,14 +15,15 @@ def test_the_help_lists_every_job(capsys):
     assert all(name in printed for name in all_jobs())
 
 
-def test_imported_log_folders_can_be_counted(spark, tmp_path):
+def test_log_folders_that_are_imported_twice_count_once(spark, tmp_path):
     folder, data_dir = tmp_path / "logs" / "w" / "out", str(tmp_path / "data")
     folder.mkdir(parents=True)
     # Both logs are made up for the test; the second is cut off.
     (folder / "gate.sh-1.sh.out").write_text("[t] Total running time: 9 seconds\n")
     (folder / "gate.sh-2.sh.out").write_text("[t] Tot")
 
-    assert main(["import", "logs", str(tmp_path / "logs"), data_dir], spark) == 0
+    for _ in range(2):
+        assert main(["import", "logs", str(tmp_path / "logs"), data_dir], spark) == 0
     assert main(["run", "log_inventory", data_dir, "--save", f"{tmp_path}/counts"], spark) == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/counts")) == [("w", 2, 1, 1, 0, 0, 41)]
 

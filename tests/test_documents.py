@@ -6,10 +6,12 @@ from xml.etree import ElementTree
 import pytest
 
 from gridhaul.operators import documents
+from gridhaul.operators.groups import union_all
 from gridhaul.plans import models, plain_sql
 from gridhaul.sources.store import ResultStore
 from tests.support import frame, run_sql, text_of_files, tuples
 
+FILE_TABLES = ["platform_files", "deployment_files", "catalog_files"]
 KINDS = {"link": "link", "cluster": "cluster", "ASroute": "route", "bypassASroute": "bypass"}
 
 
@@ -17,7 +19,7 @@ KINDS = {"link": "link", "cluster": "cluster", "ASroute": "route", "bypassASrout
 def texts(spark, awkward_dir, tmp_path_factory) -> dict[tuple[str, str], str]:
     store = ResultStore(spark, str(tmp_path_factory.mktemp("models")))
     models.export_model_xml(spark, awkward_dir, store.root, all_scenarios=True, dtd="grid.dtd")
-    return text_of_files(store.read("platform_files").union(store.read("deployment_files")))
+    return text_of_files(union_all(map(store.read, FILE_TABLES)))
 
 
 def parsed(texts, prefix: str):
@@ -83,6 +85,7 @@ def test_a_site_holds_its_clusters_and_things_are_defined_before_they_are_routed
 def test_every_listed_run_finds_its_files(spark, texts, awkward_dir):
     runs = models.simulation_runs(spark, awkward_dir, all_scenarios=True)
     for workflow, *names in tuples(runs, "workflow", "platform_file", "deployment_file"):
+        assert (workflow, "catalog.csv") in texts
         for name in names:
             assert '<!DOCTYPE platform SYSTEM "grid.dtd">' in texts[workflow, name]
 

@@ -62,6 +62,7 @@ def steps(spark) -> Extraction:
         frame(spark, files, "job_logs"),
         frame(spark, table, "jobs_raw"),
         frame(spark, [("xa",), ("xb",)], "host_suffixes"),
+        logs.phase_section,
         logs.transfer_section,
         logs.sighting_section,
     )
