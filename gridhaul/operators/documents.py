@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions import names, xml
-from gridhaul.operators.deployment import DEFAULT_HOSTS, VERSIONS, CentralHosts
+from gridhaul.operators.deployment import VERSIONS, CentralHosts
 from gridhaul.operators.groups import union_all
 
 # Rows are written by section, site and step. Simulators want things defined before they are used.
@@ -33,9 +33,7 @@ SERVER_LINK = {"bandwidth": "10Gbps", "latency": "500us"}
 SERVICES_BACKBONE = {"id": "Services_backbone", "bandwidth": "100Gbps", "latency": "750us"}
 
 
-def of_platforms(
-    platforms: DataFrame, central: CentralHosts = DEFAULT_HOSTS, dtd: str | None = None
-) -> DataFrame:
+def of_platforms(platforms: DataFrame, central: CentralHosts, dtd: str | None = None) -> DataFrame:
     """The pieces of one document per workflow and scenario of `platform.elements`."""
     elements = platforms.selectExpr("*", f"{PLATFORM_FILE} AS file_name")
     documents = _documents(elements, dtd).withColumn("services", F.lit(_services_zone(central)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhaul.operators import catalog, extraction, jobs, logs
 from gridhaul.sources import log_folders, result_folders
-from gridhaul.sources.store import Release, ResultStore, by_workflow
+from gridhaul.sources.store import Release, ResultStore
 from gridhaul.sources.tables import Tables
 from gridhaul.workspace import background_jobs, scratch_folder, stage
 
@@ -178,11 +178,12 @@ def extract_real_times(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def ingest_lines(spark: SparkSession, log_root: str, out_dir: str | None = None) -> DataFrame:
     """Read the logs in the workflow folders below `log_root` into the table ``log_lines``."""
-    files = log_folders.read_log_folders(spark, log_root)
+    files = stage(log_folders.read_log_folders(spark, log_root))
     store = ResultStore(spark, out_dir)
     with store.release(files) as release:
         # Whole logs are arranged, not their lines, which would each repeat the log's name.
-        release.replace("log_lines", logs.numbered_lines(by_workflow(files)), arranged=True)
+        in_order = files.repartitionByRange(*logs.LOG).sortWithinPartitions(*logs.LOG)
+        release.replace("log_lines", logs.numbered_lines(in_order), arranged=True)
     return store.read("log_lines")
 
 

@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhaul.operators import deployment, documents, platform, scenarios, transfers
+from gridhaul.operators.deployment import CentralHosts
 from gridhaul.plans.network import measurements
 from gridhaul.sources import result_folders, text_files
 from gridhaul.sources.store import Release, ResultStore, by_workflow
@@ -36,17 +38,18 @@ def write_models(
     input_catalog: DataFrame,
 ) -> None:
     """Write ``deployments``, ``run_parameters`` and the tables of `write_platforms`."""
+    central = CentralHosts.of(file_transfers.sparkSession)
     with background_jobs(file_transfers.sparkSession) as start:
         start(write_platforms, release, file_transfers, job_dumps, worker_nodes)
         start(release.replace, "run_parameters", deployment.run_parameters(job_dumps))
-        processes = deployment.processes(file_transfers, job_dumps, input_catalog)
+        processes = deployment.processes(file_transfers, job_dumps, input_catalog, central)
         release.replace("deployments", processes)
 
 
 def storage_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the SEs that each workflow needs, and mark those that hold its input files."""
-    tables = Tables(spark, data_dir)
-    return deployment.storage_roles(tables.file_transfers, tables.input_catalog)
+    tables, central = Tables(spark, data_dir), CentralHosts.of(spark)
+    return deployment.storage_roles(tables.file_transfers, tables.input_catalog, central)
 
 
 def job_processes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,12 +144,14 @@ def export_model_xml(
         )
         start(release.replace, "catalog_files", catalogs)
         start(write, "deployment_files", _processes(tables), documents.of_deployments)
-        write("platform_files", _platforms(tables, wanted), documents.of_platforms)
+        of_platforms = partial(documents.of_platforms, central=CentralHosts.of(spark))
+        write("platform_files", _platforms(tables, wanted), of_platforms)
     return store.read("platform_files").union(store.read("deployment_files")).drop("path")
 
 
 def _processes(tables: Tables) -> DataFrame:
-    return deployment.processes(tables.file_transfers, tables.job_dumps, tables.input_catalog)
+    archive = tables.file_transfers, tables.job_dumps, tables.input_catalog
+    return deployment.processes(*archive, CentralHosts.of(tables.spark))
 
 
 def _platforms(tables: Tables, wanted: Iterable[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that compute the data behind the statistics report of each archived workflow."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +57,12 @@ def size_time_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def individual_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the bandwidth of every upload and download as its SE saw it."""
-    return statistics.individual_bandwidth(Tables(spark, data_dir).file_transfers)
+    return _bandwidths(Tables(spark, data_dir).file_transfers)
 
 
 def bandwidth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the transfers of each SE and direction in thirty logarithmic bandwidth bins."""
-    return statistics.bandwidth_histogram(Tables(spark, data_dir).file_transfers)
+    return statistics.bandwidth_histogram(_bandwidths(Tables(spark, data_dir).file_transfers))
 
 
 def queuing_boxplot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +86,8 @@ def bandwidth_boxplot(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Describe log bandwidths per SE and direction; stores ``bandwidth_outliers`` too."""
     transfers = Tables(spark, data_dir).file_transfers
     with ResultStore(spark, out_dir).release(transfers) as release:
-        plots = statistics.log_bandwidths(transfers)
+        readings = statistics.bandwidth_readings(transfers)
+        plots = statistics.log_bandwidths(readings.distinct(), sizing=readings)
         return _write_boxplots(release, "bandwidth", plots).drop("mean")
 
 
@@ -94,7 +96,7 @@ def se_bandwidth_summary(
 ) -> DataFrame:
     """Give the mean and top bandwidth from and to each SE; stores the wide ``se_bandwidth``."""
     transfers, store = Tables(spark, data_dir).file_transfers, ResultStore(spark, out_dir)
-    store.replace(transfers, se_bandwidth=statistics.se_bandwidth_wide(transfers))
+    store.replace(transfers, se_bandwidth=statistics.se_bandwidth_wide(_bandwidths(transfers)))
     return statistics.se_bandwidth_long(store.read("se_bandwidth"))
 
 
@@ -105,28 +107,22 @@ def workflow_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
     transfers, dumps, workers = tables.file_transfers, tables.job_dumps, tables.worker_nodes
-    charts = {
-        "gate_download_lanes": lambda: schedule.download_lanes(transfers, dumps),
-        "job_gantt": lambda: schedule.gantt(dumps),
-        "concurrent_phase_bins": lambda: schedule.phase_bins(dumps),
-        "worker_census": lambda: statistics.worker_census(workers),
-        "declared_vs_used_se": lambda: statistics.declared_vs_used(transfers, workers),
-        "upload_test_frequency": lambda: statistics.upload_test_frequency(transfers),
-        "bandwidth_histogram": lambda: statistics.bandwidth_histogram(transfers),
-    }
-    boxplots = {
-        "bandwidth": lambda: statistics.log_bandwidths(transfers),
-        "download_time": lambda: statistics.download_times(transfers),
-        "queuing": lambda: statistics.queuing_times(dumps),
-    }
     workflows = union_all(rows.select("workflow") for rows in (transfers, dumps, workers))
+
+    def chart(name: str, operator: Callable[..., DataFrame], *inputs: DataFrame) -> None:
+        release.replace(name, operator(*inputs))
+
     with store.release(workflows) as release, background_jobs(spark) as start:
         start(_write_series, release, transfers, dumps)
-        start(_write_se_bandwidth, release, transfers)
-        for subject in boxplots:
-            start(lambda name: _write_boxplots(release, name, boxplots[name]()), subject)
-        for chart in charts:
-            start(lambda name: release.replace(name, charts[name]()), chart)
+        start(_write_bandwidths, release, transfers)
+        start(chart, "gate_download_lanes", schedule.download_lanes, transfers, dumps)
+        start(chart, "job_gantt", schedule.gantt, dumps)
+        start(chart, "concurrent_phase_bins", schedule.phase_bins, dumps)
+        start(chart, "worker_census", statistics.worker_census, workers)
+        start(chart, "declared_vs_used_se", statistics.declared_vs_used, transfers, workers)
+        start(chart, "upload_test_frequency", statistics.upload_test_frequency, transfers)
+        start(_write_boxplots, release, "download_time", statistics.download_times(transfers))
+        start(_write_boxplots, release, "queuing", statistics.queuing_times(dumps))
     return store.read("summaries")
 
 
@@ -143,6 +139,14 @@ def _write_series(release: Release, transfers: DataFrame, dumps: DataFrame) -> N
     release.replace("size_time_points", statistics.size_time_points(series))
 
 
-def _write_se_bandwidth(release: Release, transfers: DataFrame) -> None:
-    wide = release.replace("se_bandwidth", statistics.se_bandwidth_wide(transfers))
-    release.replace("se_bandwidth_summary", statistics.se_bandwidth_long(wide))
+def _write_bandwidths(release: Release, transfers: DataFrame) -> None:
+    bandwidths = stage(_bandwidths(transfers))
+    with background_jobs(transfers.sparkSession) as start:
+        start(release.replace, "bandwidth_histogram", statistics.bandwidth_histogram(bandwidths))
+        start(_write_boxplots, release, "bandwidth", statistics.log_bandwidths(bandwidths))
+        wide = release.replace("se_bandwidth", statistics.se_bandwidth_wide(bandwidths))
+        release.replace("se_bandwidth_summary", statistics.se_bandwidth_long(wide))
+
+
+def _bandwidths(transfers: DataFrame) -> DataFrame:
+    return statistics.bandwidth_readings(transfers).distinct()

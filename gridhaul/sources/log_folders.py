@@ -6,13 +6,17 @@ from gridhaul.operators.logs import LOG_SUFFIX
 from gridhaul.sources import text_files
 
 OUTPUT_FOLDER = "out"
+# Left alone, Spark starts a task for every 32 logs, which takes longer than reading them.
+TASKS_PER_CORE = 4
 
 
 def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
     """The logs below `root`, which may also be one workflow's folder, as a ``job_logs`` table.
 
-    Each file is read by one task. Spark passes over files of no bytes.
+    Spark passes over files of no bytes.
     """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = TASKS_PER_CORE * max(spark.sparkContext.defaultParallelism, shuffle_partitions)
     return (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter=f"*{LOG_SUFFIX}")
@@ -24,6 +28,7 @@ def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
             "modificationTime AS modified_at",
             "make_valid_utf8(string(content)) AS content",
         )
+        .coalesce(tasks)
     )
 
 

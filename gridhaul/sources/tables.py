@@ -43,7 +43,7 @@ class Tables:
     """The tables of a data folder. Only those that a job uses need to exist."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
+        self.spark = spark
         self._data_dir = data_dir
 
     @cached_property
@@ -53,8 +53,8 @@ class Tables:
         Logs compress tenfold and are costly to parse. A table too small to give most cores a split
         is therefore dealt out to them; a larger one is parsed where it is read.
         """
-        logs, cores = self._read("job_logs"), self._spark.sparkContext.defaultParallelism
-        size = Folder(self._spark, _path(self._data_dir, "job_logs")).size()
+        logs, cores = self._read("job_logs"), self.spark.sparkContext.defaultParallelism
+        size = Folder(self.spark, _path(self._data_dir, "job_logs")).size()
         return logs.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES // 2 else logs
 
     @cached_property
@@ -93,7 +93,7 @@ class Tables:
         return self._read("host_suffixes")
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name)
+        return read_table(self.spark, self._data_dir, name)
 
 
 def _path(data_dir: str, name: str) -> str:
