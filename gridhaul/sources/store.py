@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul.filesystem import Folder
-from gridhaul.operators.groups import lookup
+from gridhaul.operators.groups import lookup, max_group_rows
 from gridhaul.schemas import Columns, ddl
 from gridhaul.workspace import background_jobs, result_folder
 
@@ -55,10 +55,16 @@ class Change:
 
 
 def by_workflow(rows: DataFrame) -> DataFrame:
-    """Bring each workflow's rows together, in files of even size; a large one gets several."""
+    """Bring each workflow's rows together, in files of even size.
+
+    A large workflow is cut into runs of its transfers, jobs or lines. Where the rows have no such
+    number, adaptive execution splits it by size.
+    """
     if "workflow" not in rows.columns:
         return rows
-    return rows.hint("rebalance", "workflow").sortWithinPartitions("workflow")
+    number = next((name for name in ("seq", "line_no", "job_id") if name in rows.columns), "0L")
+    runs = rows.withColumn("_run", F.expr(f"{number} div {max_group_rows(rows.sparkSession)}"))
+    return runs.hint("rebalance", "workflow", "_run").drop("_run").sortWithinPartitions("workflow")
 
 
 class ResultStore:

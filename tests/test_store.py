@@ -78,6 +78,16 @@ def test_each_workflow_can_get_a_folder_of_its_own(spark, rows, tmp_path):
     assert tuples(store.read("results")) == [("b", "y", 2)]
 
 
+def test_a_small_workflow_lies_in_one_file_and_a_large_one_in_several(splitting_spark, tmp_path):
+    numbers = [("large", seq) for seq in range(200)] + [("small", seq) for seq in range(5)]
+    table = frame(splitting_spark, numbers, "workflow string, seq long")
+    stored = ResultStore(splitting_spark, str(tmp_path)).overwrite(results=table).read("results")
+    assert tuples(stored) == numbers
+    files = stored.selectExpr("workflow", "input_file_name()").distinct()
+    counts = dict(files.groupBy("workflow").count().collect())
+    assert counts["small"] == 1 and counts["large"] > 1
+
+
 def test_a_table_cannot_change_its_keys(store, rows):
     store.replace(rows(("a", "x", 1)), results=rows(("a", "x", 1)))
     with pytest.raises(ValueError, match="other keys"), store.release() as release:
