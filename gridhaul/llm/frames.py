@@ -37,7 +37,9 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """As `texts_of`, with the columns `DOCUMENT_KEY`."""
-    return texts_of(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    # Without a generator of its own, the hash is computed anew for each row of a later generator.
+    text_hash = F.explode(F.array(F.xxhash64("text")))
+    return texts_of(docs).select("doc_id", text_hash.alias("text_hash"), "text")
 
 
 def join_documents(docs: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
