@@ -6,24 +6,31 @@ here count the groups first and send the *heavy* ones down a second, equally exa
 spreads them over the cluster.
 """
 
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridhaul.functions.clock import quotient
-from gridhaul.workspace import stage
+from gridhaul.workspace import stage, stage_if_costly
 
 MAX_GROUP_ROWS_SETTING = "spark.gridhaul.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 # With more heavy groups than this they are no longer listed, and all rows take the heavy path.
 MAX_LISTED_GROUPS = 10_000
 RANGE_CHUNK = 10_000
+# `roughly_among` broadcasts at most this many numbers, however many keys there are.
+FILTER_SLOTS = 1 << 22
 
 Transformation = Callable[[DataFrame], DataFrame]
 Order = Sequence[Column | str]
 
+# What has been counted of each frame that is still in use, and a lock for counting it.
+_counted: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a task may hold together."""
@@ -45,26 +52,44 @@ def by_group_size(
 
     `sizing` is counted in place of `rows` when these are costly to compute; it must have the same
     key columns and at least as many rows for each key. Groups are recognised by the hash of their
-    key, so a collision merely sends one more group down the heavy path.
+    key, so a collision merely sends one more group down the heavy path. Where both paths are taken,
+    costly rows are computed once for the two.
     """
     limit = limit or max_group_rows(rows.sparkSession)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    found = (
-        (rows if sizing is None else sizing)
-        .groupBy(F.expr(key_hash).alias("key_hash"))
-        .count()
-        .where(f"count > {limit}")
-        .orderBy("key_hash")
-        .take(MAX_LISTED_GROUPS + 1)
-    )
+    found = _heavy_groups(rows if sizing is None else sizing, tuple(keys), limit, sizing is not None)
     if not found:
         return light(rows)
+    rows = stage_if_costly(rows)
     if len(found) > MAX_LISTED_GROUPS:
         return heavy(rows)
-    is_heavy = F.expr(f"{key_hash} IN ({', '.join(f'{group.key_hash}L' for group in found)})")
+    is_heavy = _is_among(keys, found)
     return light(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy)))
 
 
+def _heavy_groups(rows: DataFrame, keys: tuple[str, ...], limit: int, shared: bool) -> list[int]:
+    """The hashes of the keys with more than `limit` rows, counted once per frame.
+
+    A frame that is `shared` by several operators is first counted by its leading key alone. Where
+    no workflow is heavy, that one count answers for its jobs, links and sites as well.
+    """
+    coarse = _heavy_groups(rows, keys[:1], limit, False) if shared and keys[1:] else None
+    if coarse == []:
+        return []
+    lock, known = _counted.setdefault(rows, (threading.Lock(), {}))
+    with lock:
+        if (keys, limit) not in known:
+            if coarse and len(coarse) <= MAX_LISTED_GROUPS:
+                rows = rows.where(_is_among(keys[:1], coarse))
+            counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+            found = counts.where(f"count > {limit}").orderBy("key_hash").take(MAX_LISTED_GROUPS + 1)
+            known[keys, limit] = [group.key_hash for group in found]
+        return known[keys, limit]
+
+
+def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join per-group figures back to their rows; null keys match each other.
 
@@ -78,6 +103,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
+def roughly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are `wanted`, and a few others, without shuffling them.
+
+    This is a Bloom filter with one hash function, for thinning out wide rows before costly work.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_SLOTS)).alias("_slot")
+    taken = F.broadcast(wanted.select(slot).distinct())
+    return rows.select("*", slot).join(taken, "_slot", "left_semi").drop("_slot")
+
+
+def stage_distinct(rows: DataFrame, key: str) -> DataFrame:
+    """Stage rows without their copies, and note that on the column `key` for `without_copies`."""
+    return stage(rows.distinct()).withMetadata(key, {"has_copies": False})
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows; those that come from `stage_distinct` need no shuffle for that."""
+    return rows.distinct() if rows.schema[key].metadata.get("has_copies", True) else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -136,7 +181,6 @@ def dense_ranked(
         return groups.withColumn(name, rank.cast("bigint"))
 
     def in_blocks(groups: DataFrame) -> DataFrame:
-        groups = stage(groups)
         values = groups.select(*keys, *order).distinct()
         ranks = totals_in_blocks(values, keys, order, {name: F.lit(1)})
         return lookup(groups, ranks, [*keys, *order])

@@ -95,7 +95,6 @@ def _in_one_pass(intervals: DataFrame, keys: Sequence[str], scopes: Scopes) -> D
 def _scope_by_scope(
     intervals: DataFrame, keys: Sequence[str], scopes: Scopes, row_id: Sequence[str]
 ) -> DataFrame:
-    intervals = stage(intervals)
     resource = sorted({name for columns in scopes.values() for name in columns})
 
     def use_of(scope: str, columns: Sequence[str]) -> Column:

@@ -42,6 +42,19 @@ def test_groups_take_the_path_for_their_size(splitting_spark, rows):
     ]
 
 
+def test_costly_rows_are_computed_once_for_both_paths(splitting_spark, rows):
+    table, computed = frame(splitting_spark, rows, SCHEMA), splitting_spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    costly = table.mapInArrow(counting, SCHEMA)
+    assert groups.numbered(costly, ["key"], ["position"], "n", sizing=table).count() == len(rows)
+    assert computed.value == len(rows)
+
+
 def test_all_rows_take_the_heavy_path_when_heavy_groups_are_too_many_to_list(
     splitting_spark, rows, monkeypatch
 ):
