@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions.clock import seconds_between
-from gridhaul.operators.groups import lookup, numbered, union_all
+from gridhaul.operators.groups import lookup, numbered, roughly_among, union_all, without_copies
 from gridhaul.operators.logs import LOG, PHASE_LINES, log_name
 from gridhaul.schemas import JOB_DUMPS
 
@@ -33,6 +33,11 @@ def scheduler_text(name: str) -> Column:
     return F.when(~F.col(name).isin(*NULL_TEXTS), F.col(name))
 
 
+def is_lost() -> Column:
+    """Whether a job of the job table completed on a worker that the scheduler does not know."""
+    return is_completed() & scheduler_text("node_name").isNull()
+
+
 def grid_site() -> Column:
     """The site of a job, however its case was typed; null if the job never got one."""
     return F.nullif(F.upper("node_site"), F.lit("NULL"))
@@ -40,7 +45,7 @@ def grid_site() -> Column:
 
 def distinct_jobs(dumps: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per dumped job, with its key and the given columns."""
-    return dumps.select("workflow", "job_id", *columns).distinct()
+    return without_copies(dumps.select("workflow", "job_id", *columns), "job_id")
 
 
 def job_sequence(dumps: DataFrame) -> DataFrame:
@@ -73,6 +78,12 @@ def timeline(jobs_raw: DataFrame) -> DataFrame:
     )
 
 
+def logs_of_lost_jobs(job_logs: DataFrame, jobs_raw: DataFrame) -> DataFrame:
+    """The logs that `repair` needs, and few others."""
+    lost = jobs_raw.where(is_lost()).withColumn("file_name", log_name("file_name"))
+    return roughly_among(job_logs, lost, LOG)
+
+
 def repair(timed_jobs: DataFrame, parsed_logs: DataFrame) -> DataFrame:
     """Take worker, site and durations from the log for jobs whose worker the scheduler lost.
 
@@ -86,20 +97,14 @@ def repair(timed_jobs: DataFrame, parsed_logs: DataFrame) -> DataFrame:
             F.col("hostname").alias("name"), F.col("site_name").alias("site"), *PHASE_LINES
         ).alias("log"),
     )
-    lost = F.col("name").isNull()
     mended = {name: F.col(f"log.{name}") for name in ("name", "site", *PHASE_LINES)}
     mended["compute_start"] = F.try_add("download_start", mended["download_duration"])
     mended["upload_start"] = F.try_add(mended["compute_start"], mended["compute_duration"])
-    outcome = F.when(~lost, "intact").when(mended["name"].isNull(), "discarded")
-    return (
-        timed_jobs.withColumn("log_name", log_name("log_file"))
-        .join(from_log, ["workflow", "log_name"], "left")
-        .withColumn("outcome", outcome.otherwise("repaired"))
-        .withColumns(
-            {name: F.when(lost, new).otherwise(F.col(name)) for name, new in mended.items()}
-        )
-        .select(*JOB_DUMPS, "outcome")
-    )
+    mended["outcome"] = F.when(mended["name"].isNull(), "discarded").otherwise("repaired")
+    lost = timed_jobs.where("name IS NULL").withColumn("log_name", log_name("log_file"))
+    intact = timed_jobs.where("name IS NOT NULL").withColumn("outcome", F.lit("intact"))
+    found = lost.join(from_log, ["workflow", "log_name"], "left").withColumns(mended)
+    return union_all([intact, found]).select(*JOB_DUMPS, "outcome")
 
 
 def dump(repaired: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def download_lanes(transfers: DataFrame, dumps: DataFrame) -> DataFrame:
     placed = running_totals(downloads, JOB, ["seq"], elapsed, transfers, drop_copies=True)
     lane_order = ["download_start", "no_duration", "download_duration", "job_id"]
     placed = placed.join(started, JOB).withColumn("no_duration", F.isnull("download_duration"))
-    return dense_ranked(placed, ["workflow", "se_site"], lane_order, "lane", downloads).selectExpr(
+    return dense_ranked(placed, ["workflow", "se_site"], lane_order, "lane", transfers).selectExpr(
         "workflow",
         "seq",
         "job_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridhaul.functions import hosts
 from gridhaul.functions.names import FROM_SE, TO_SE
-from gridhaul.operators.groups import lookup
+from gridhaul.operators.groups import lookup, without_copies
 from gridhaul.operators.jobs import distinct_jobs, is_merge
 from gridhaul.schemas import DOWNLOAD, FILE_TRANSFERS, REPLICATION, UPLOAD, UPLOAD_TEST
 
@@ -49,7 +49,7 @@ def with_payload(transfers: DataFrame, *kinds: int) -> DataFrame:
 
 def once(transfers: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per transfer, with its key and the given columns."""
-    return transfers.select(*TRANSFER, *columns).distinct()
+    return without_copies(transfers.select(*TRANSFER, *columns), "seq")
 
 
 def seconds() -> Column:

@@ -6,7 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhaul.operators import schedule, statistics
-from gridhaul.operators.groups import union_all
+from gridhaul.operators.groups import stage_distinct, union_all, without_copies
+from gridhaul.operators.transfers import with_payload
+from gridhaul.schemas import FILE_TRANSFERS
 from gridhaul.sources.store import Release, ResultStore
 from gridhaul.sources.tables import Tables
 from gridhaul.workspace import background_jobs, stage
@@ -103,11 +105,16 @@ def se_bandwidth_summary(
 def workflow_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the data of every chart in the report, and return its six-number summaries.
 
-    Each chart's table is named like the job that computes it alone.
+    Each chart's table is named like the job that computes it alone. The usable transfers and the
+    jobs are rid of their copies and counted once, for all charts.
     """
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
     transfers, dumps, workers = tables.file_transfers, tables.job_dumps, tables.worker_nodes
     workflows = union_all(rows.select("workflow") for rows in (transfers, dumps, workers))
+    with background_jobs(spark) as start:
+        distinct_jobs = start(stage_distinct, dumps, "job_id")
+        transfers = stage_distinct(with_payload(transfers).select(*FILE_TRANSFERS), "seq")
+    dumps = distinct_jobs.result()
 
     def chart(name: str, operator: Callable[..., DataFrame], *inputs: DataFrame) -> None:
         release.replace(name, operator(*inputs))
@@ -135,18 +142,19 @@ def _write_boxplots(release: Release, subject: str, plots: statistics.Boxplots)
 
 def _write_series(release: Release, transfers: DataFrame, dumps: DataFrame) -> None:
     series = stage(statistics.series(transfers, dumps))
-    release.replace("summaries", statistics.summaries(series))
+    release.replace("summaries", statistics.summaries(series, transfers))
     release.replace("size_time_points", statistics.size_time_points(series))
 
 
 def _write_bandwidths(release: Release, transfers: DataFrame) -> None:
-    bandwidths = stage(_bandwidths(transfers))
+    bandwidths = _bandwidths(transfers)
     with background_jobs(transfers.sparkSession) as start:
         start(release.replace, "bandwidth_histogram", statistics.bandwidth_histogram(bandwidths))
-        start(_write_boxplots, release, "bandwidth", statistics.log_bandwidths(bandwidths))
+        plots = statistics.log_bandwidths(bandwidths, sizing=transfers)
+        start(_write_boxplots, release, "bandwidth", plots)
         wide = release.replace("se_bandwidth", statistics.se_bandwidth_wide(bandwidths))
         release.replace("se_bandwidth_summary", statistics.se_bandwidth_long(wide))
 
 
 def _bandwidths(transfers: DataFrame) -> DataFrame:
-    return statistics.bandwidth_readings(transfers).distinct()
+    return without_copies(statistics.bandwidth_readings(transfers), "seq")
