@@ -41,7 +41,7 @@ class Stream:
     Without `update`, rows are appended by Spark's file sink, which writes each batch exactly once.
     With it, the changed rows of a batch are handed to that function, along with the store and the
     table's name. A batch may be handed over again after a failure, which must do no harm.
-    `columns` are those of the table where `update` makes them differ from those of the rows.
+    `columns` are those of the table, where `transform` works on streams only.
     """
 
     name: str

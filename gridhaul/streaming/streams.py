@@ -2,21 +2,22 @@
 
 from collections.abc import Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridhaul.functions import clock, units
 from gridhaul.operators import catalog, jobs, logs, schedule, transfers
-from gridhaul.operators.groups import lookup
-from gridhaul.schemas import INPUT_CATALOG
-from gridhaul.sources.store import ResultStore
-from gridhaul.streaming.feeds import MAX_RELEASES, Stream, upsert_by
-from gridhaul.workspace import stage
+from gridhaul.schemas import INPUT_CATALOG, ddl
+from gridhaul.streaming.feeds import Stream, upsert_by
 
 REGISTERED = ["cores", "mips", "net_speed", "site_name", "close_se"]
 PHASE_WINDOW = ["site", "step", "window_start"]
 LINK_HOUR = ["hour_start", "se", "site_name", "direction"]
+# Lost jobs that share a log name are spread over this many partitions of the state.
+REPAIR_SALTS = 8
 
 
 def _logged_transfers(job_logs: DataFrame) -> DataFrame:
@@ -40,27 +41,45 @@ def _machines(job_logs: DataFrame) -> DataFrame:
     )
 
 
-def _sightings(job_logs: DataFrame) -> DataFrame:
-    parsed = logs.parse_logs(job_logs, logs.machine_section, logs.sighting_section)
-    return logs.input_sightings(parsed)
+def _catalog_entries(job_logs: DataFrame) -> DataFrame:
+    """The entries that a batch changes.
 
+    A file's state is its first sighting on each SE, since a late log can turn out to be the first.
+    A batch thus reads only the state of its own files, and nothing of the stored catalog.
+    """
+    replica, sighting = catalog.REPLICA, ["file_name", "line_no", "file_size"]
+    separator = catalog.LOCATION_SEPARATOR
 
-def _merge_sightings(store: ResultStore, table: str, sightings: DataFrame) -> None:
-    """Rebuild the entries of the files in a batch from the first sighting of each on each SE.
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every job fetches the release, so only a batch's first sightings go to its one task."""
+        for batch in batches:
+            in_order = pa.table(batch).sort_by([(name, "ascending") for name in sighting])
+            groups = in_order.group_by(replica, use_threads=False)
+            firsts = groups.aggregate([(name, "first") for name in sighting])
+            yield from firsts.rename_columns([*replica, *sighting]).to_batches()
+
+    def update(file: tuple, new: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        known = list(zip(*state.get, strict=True)) if state.exists else []
+        seen = [row for rows in new for row in zip(*(rows[n].tolist() for n in [*sighting, "se"]))]
+        firsts = {}
+        for row in sorted(known + seen, key=lambda row: row[:-1]):
+            firsts.setdefault(row[-1], row)
+        if list(firsts.values()) != known:
+            names, lines, sizes, ses = map(list, zip(*firsts.values(), strict=True))
+            state.update((names, lines, sizes, ses))
+            locations = separator.join(filter(None, ses)) or None
+            yield pd.DataFrame([(*file, sizes[0], locations)], columns=list(INPUT_CATALOG))
 
-    Those sightings are stored too, since a late log can turn out to be the first.
-    """
-    replicas = catalog.first_sightings(sightings)
-    if f"{table}_sightings" in store:
-        replicas = stage(replicas)
-        touched = replicas.select(*catalog.FILE)
-        earlier = lookup(store.read(f"{table}_sightings"), touched, catalog.FILE, "left_semi")
-        replicas = catalog.first_sightings(earlier.unionByName(replicas))
-    with store.release() as release:
-        replicas = release.upsert(f"{table}_sightings", replicas, catalog.FILE)
-        release.upsert(table, catalog.build(replicas), catalog.FILE)
-    for written in release.changes:
-        store.compact(written, MAX_RELEASES)
+    parsed = logs.parse_logs(job_logs, logs.machine_section, logs.sighting_section)
+    sightings = logs.input_sightings(parsed).select(*replica, *sighting)
+    remembered = "names array<string>, lines array<int>, sizes array<bigint>, ses array<string>"
+    return (
+        sightings.mapInArrow(thin_out, ddl(dict(sightings.dtypes)))
+        .groupBy(*catalog.FILE)
+        .applyInPandasWithState(
+            update, ddl(INPUT_CATALOG), remembered, "update", GroupStateTimeout.NoTimeout
+        )
+    )
 
 
 def _phase_windows(jobs_raw: DataFrame) -> DataFrame:
@@ -111,10 +130,16 @@ def _link_hours(file_transfers: DataFrame) -> DataFrame:
 
 
 def _repairs(jobs_raw: DataFrame, job_logs: DataFrame) -> DataFrame:
-    """Whichever of job and log comes first waits for the other, the log without its text."""
-    is_lost = jobs.is_completed() & jobs.scheduler_text("node_name").isNull()
-    lost = jobs_raw.where(is_lost).select(
-        "workflow", "job_id", jobs.log_name("file_name").alias("file_name")
+    """Whichever of job and log comes first waits for the other, the log without its text.
+
+    Spark does not split a hot key of a join between streams. So jobs are salted by their id, and
+    the few fields of a log wait under every salt.
+    """
+    lost = jobs_raw.where(jobs.is_lost()).select(
+        "workflow",
+        "job_id",
+        jobs.log_name("file_name").alias("file_name"),
+        F.pmod(F.hash("job_id"), F.lit(REPAIR_SALTS)).alias("salt"),
     )
     evidence = (
         logs.parse_logs(job_logs, logs.phase_section)
@@ -122,13 +147,16 @@ def _repairs(jobs_raw: DataFrame, job_logs: DataFrame) -> DataFrame:
         .selectExpr(
             "workflow", "file_name", "hostname AS name", "site_name AS site", *logs.PHASE_LINES
         )
+        .withColumn("salt", F.explode(F.lit(list(range(REPAIR_SALTS)))))
     )
-    return lost.join(evidence, ["workflow", "file_name"]).drop("file_name")
+    return lost.join(evidence, [*logs.LOG, "salt"]).drop("file_name", "salt")
 
 
 LOG_TRANSFERS = Stream("log_transfers", ["job_logs"], _logged_transfers)
 WORKER_REGISTRY = Stream("worker_registry", ["job_logs"], _machines, upsert_by("name"))
-LIVE_CATALOG = Stream("live_catalog", ["job_logs"], _sightings, _merge_sightings, INPUT_CATALOG)
+LIVE_CATALOG = Stream(
+    "live_catalog", ["job_logs"], _catalog_entries, upsert_by(*catalog.FILE), INPUT_CATALOG
+)
 PHASE_BINS = Stream("phase_bins", ["jobs_raw"], _phase_windows, upsert_by(*PHASE_WINDOW))
 LINK_BANDWIDTH = Stream("link_bandwidth", ["file_transfers"], _link_hours, upsert_by(*LINK_HOUR))
 REPAIRED_JOBS = Stream("repaired_jobs", ["jobs_raw", "job_logs"], _repairs)

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from gridhaul import workspace
 from gridhaul.filesystem import Folder
 from gridhaul.plans import plain_sql
+from gridhaul.sources.store import ResultStore
 from gridhaul.streaming import feeds, streams
 from gridhaul.streaming.backfill import DEFAULT_DELIVERIES, replay
 from tests.support import assert_same_rows, frame, run_sql, tuples
@@ -74,7 +76,7 @@ def test_an_old_log_that_arrives_late_is_counted_but_describes_nothing(feed):
 
 
 def test_a_late_log_with_a_smaller_name_moves_its_se_to_the_front(feed, monkeypatch):
-    monkeypatch.setattr(streams, "MAX_RELEASES", 1)
+    monkeypatch.setattr(feeds, "MAX_RELEASES", 1)
     catalog, columns = feed(streams.LIVE_CATALOG), ("file_size", "locations")
     early = [log(5, se="a.xa", size=5), log(7, se="b.xa", size=7)]
     assert tuples(catalog.deliver(job_logs=early), *columns) == [(5, "a.xa:b.xa")]
@@ -82,6 +84,24 @@ def test_a_late_log_with_a_smaller_name_moves_its_se_to_the_front(feed, monkeypa
     assert tuples(catalog.deliver(job_logs=[log(1, se="b.xa")]), *columns) == [(1, "b.xa:a.xa")]
 
 
+def test_a_catalog_batch_reads_nothing_stored_and_stages_nothing(feed, monkeypatch):
+    catalog = feed(streams.LIVE_CATALOG)
+    catalog.deliver(job_logs=[log(5, se="a.xa")])
+    with monkeypatch.context() as patch:
+        patch.setattr(ResultStore, "_load", None)
+        patch.setattr(workspace, "scratch_folder", None)
+        patch.setattr(feeds.Stream, "read", lambda *_: None)
+        catalog.deliver(job_logs=[log(1, se="b.xa")])
+    assert tuples(catalog.deliver(), "locations") == [("b.xa:a.xa",)]
+
+
+def test_lost_jobs_that_share_a_log_meet_it_in_several_partitions(feed):
+    lost = [("w", n, "gate.sh", None, None, *[NOON] * 5, "COMPLETED", "gate.sh-1") for n in range(64)]
+    found = feed(streams.REPAIRED_JOBS).deliver(jobs_raw=lost, job_logs=[log(1)])
+    assert tuples(found, "job_id", "name") == [(n, "wn1.xa") for n in range(64)]
+    assert found.selectExpr("input_file_name()").distinct().count() == 2
+
+
 def test_a_copy_in_a_later_batch_counts_once_and_a_late_row_counts(feed):
     def transfer(seq: int, ts: int) -> tuple:
         return "w", seq, ts, 1, "se.xa", "wn.xa", 100, 2000, "gate", "A", 2
