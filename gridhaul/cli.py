@@ -11,13 +11,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul.plans import all_jobs
-from gridhaul.plans.processing import UnknownWorkflowError
+from gridhaul.plans.models import export_stored_models
 from gridhaul.session import build_session
 from gridhaul.sources.job_database import read_job_database
 from gridhaul.sources.log_folders import read_log_folders
 from gridhaul.sources.result_folders import read_result_folders
 from gridhaul.sources.store import ResultStore, UnknownTableError
-from gridhaul.sources.tables import add_to_table, read_suffix_list
+from gridhaul.sources.tables import UnknownWorkflowError, add_to_table, read_suffix_list
 from gridhaul.streaming import streams
 
 # The raw input that can be read from a path, and the table it becomes.
@@ -62,6 +62,10 @@ def _follow(spark: SparkSession, stream: str, inbox: str, out_dir: str, every: s
     STREAMS[stream].start(spark, inbox, out_dir, every).awaitTermination()
 
 
+def _export(spark: SparkSession, out_dir: str, workflow: str | None, dtd: str | None) -> None:
+    export_stored_models(ResultStore(spark, out_dir), workflow, dtd).show(truncate=False)
+
+
 def _show(spark: SparkSession, out_dir: str, table: str, workflow: str | None) -> None:
     if table in STREAMS:
         rows = STREAMS[table].read(spark, out_dir)
@@ -103,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("out_dir")
     follow.add_argument("--every", help='keep running, at an interval such as "1 minute"')
 
+    export = add("export", _export, "write the stored models as XML into the result folders")
+    export.add_argument("out_dir")
+    export.add_argument("--workflow")
+    export.add_argument("--dtd", help="the address of a document type to declare")
+
     show = add("show", _show, "print the first rows of a stored table")
     show.add_argument("out_dir")
     show.add_argument("table")

@@ -7,22 +7,33 @@ is a row of text with a position; writing the rows in that order gives the nesti
 from collections.abc import Iterable
 from xml.etree import ElementTree
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions import names, xml
-from gridhaul.operators.deployment import VERSIONS, CentralHosts
+from gridhaul.operators.deployment import CATALOG_FILE, VERSIONS, CentralHosts
 from gridhaul.operators.groups import union_all
 
-# Rows are written by section, site and step. Simulators want things defined before they are used.
-ORDER = ["section", "site", "step", "text"]
+# Rows are written by section, label (their site) and step. Simulators want things defined before
+# they are used.
+ORDER = ["section", "label", "step", "text"]
 HEAD, DEFINITIONS, BODY, TAIL = range(4)
 STEPS = ("open", "cluster", "gateway", "se", "link", "route", "bypass", "process", "close")
 
-PLATFORM_FILE = "'platform_' || scenario || '.xml'"
-DEPLOYMENT_FILE = "'deployment_' || string(version) || '.xml'"
+MODEL_FOLDER = "simgrid_files"
+PLATFORM_FILE = f"'{MODEL_FOLDER}/platform_' || scenario || '.xml'"
+DEPLOYMENT_FILE = f"'{MODEL_FOLDER}/deployment_' || string(version) || '.xml'"
 # The run parameters in the order in which a simulator takes them, after the two files.
-RUN_ARGUMENTS = "particles, gate_jobs, sos_time, merge_jobs, cpu_merge_time, events_per_second"
+RUN_ARGUMENTS = (
+    "particles",
+    "gate_jobs",
+    "sos_time",
+    "merge_jobs",
+    "cpu_merge_time",
+    "events_per_second",
+)
+# The two arguments that follow them: the version of the simulator, and a constant that it expects.
+SIMULATOR_VERSION, CLOSING_ARGUMENT = 3, 10_000_000
 
 PROLOGUE = '<?xml version="1.0" encoding="UTF-8"?>\n{doctype}<platform version="4">'
 EPILOGUE = "</platform>"
@@ -48,30 +59,39 @@ def of_platforms(platforms: DataFrame, central: CentralHosts, dtd: str | None =
         _piece(documents, HEAD, "'open'", f"concat_ws('\n', prologue, {root}, services)"),
         _piece(sites, DEFINITIONS, "'open'", site),
         _piece(sites, DEFINITIONS, "'gateway'", xml.element("AS", gateway)),
-        _piece(elements, section, "kind", _platform_element()),
+        _piece(elements, section, "kind", _platform_element(), is_record=True),
         _piece(sites, DEFINITIONS, "'close'", "'</AS>'"),
         _piece(documents, TAIL, "'close'", f"'</AS>\n{EPILOGUE}'"),
     ]
     return union_all(pieces)
 
 
-def of_deployments(processes: DataFrame, dtd: str | None = None) -> DataFrame:
-    """The pieces of one document per workflow and version of `deployment.processes`."""
+def of_deployments(
+    processes: DataFrame, dtd: str | None = None, catalog_path: Column | None = None
+) -> DataFrame:
+    """The pieces of one document per workflow and version of `deployment.processes`.
+
+    `catalog_path` is where the processes that need the catalog are told to find it.
+    """
     named = processes.selectExpr("*", f"{DEPLOYMENT_FILE} AS file_name")
+    if catalog_path is not None:
+        located = F.when(F.col("arguments") == F.lit([CATALOG_FILE]), F.array(catalog_path))
+        named = named.withColumn("arguments", F.coalesce(located, "arguments"))
     arguments = {"argument": f"transform(arguments, given -> {xml.node(value='given')})"}
     process = xml.node(arguments, host="host", function="role", start_time="start_time")
     section = f"IF(role IN ('Gate', 'Merge'), {BODY}, {DEFINITIONS})"
     documents = _documents(named, dtd)
     pieces = [
         _piece(documents, HEAD, "'open'", "prologue"),
-        _piece(named, section, "'process'", xml.element("process", process)),
+        _piece(named, section, "'process'", xml.element("process", process), is_record=True),
         _piece(documents, TAIL, "'close'", f"'{EPILOGUE}'"),
     ]
     return union_all(pieces)
 
 
-def replays(run_parameters: DataFrame, wanted: Iterable[str]) -> DataFrame:
+def replays(run_parameters: DataFrame, wanted: Iterable[str], *last_arguments: int) -> DataFrame:
     """The documents and arguments for replaying each workflow in each wanted scenario."""
+    arguments = ", ".join([*RUN_ARGUMENTS, *(f"{value:d}" for value in last_arguments)])
     return (
         run_parameters.where("replay")
         .withColumns({"scenario": F.explode(F.lit(list(wanted))), "version": F.lit(max(VERSIONS))})
@@ -80,7 +100,7 @@ def replays(run_parameters: DataFrame, wanted: Iterable[str]) -> DataFrame:
             "scenario",
             f"{PLATFORM_FILE} AS platform_file",
             f"{DEPLOYMENT_FILE} AS deployment_file",
-            f"CAST(array({RUN_ARGUMENTS}) AS ARRAY<STRING>) AS arguments",
+            f"CAST(array({arguments}) AS ARRAY<STRING>) AS arguments",
         )
     )
 
@@ -90,15 +110,18 @@ def _documents(rows: DataFrame, dtd: str | None) -> DataFrame:
     return rows.select("workflow", "file_name").distinct().withColumn("prologue", F.lit(prologue))
 
 
-def _piece(rows: DataFrame, section: int | str, step: str, text: str) -> DataFrame:
+def _piece(
+    rows: DataFrame, section: int | str, step: str, text: str, is_record: bool = False
+) -> DataFrame:
     """Each row as a piece of its document, from SQL expressions for the position and the text."""
     return rows.selectExpr(
         "workflow",
         "file_name",
         f"{section} AS section",
-        "site" if "site" in rows.columns else "string(NULL) AS site",
+        "site AS label" if "site" in rows.columns else "string(NULL) AS label",
         f"array_position(array{STEPS}, {step}) AS step",
         f"{text} || '\n' AS text",
+        f"{is_record} AS is_record",
     )
 
 

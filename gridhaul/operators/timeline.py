@@ -79,12 +79,16 @@ def with_link_labels(rows: DataFrame) -> DataFrame:
 
 
 def corrected(
-    timed_transfers: DataFrame, scopes: Iterable[str] = SCOPES, sizing: DataFrame | None = None
+    timed_transfers: DataFrame,
+    scopes: Iterable[str] = SCOPES,
+    sizing: DataFrame | None = None,
+    carried: Iterable[str] = (),
 ) -> DataFrame:
     """Per scope, each transfer's overlap count, its concurrency, and its bandwidth times that.
 
     A transfer competes from the end of its latency to its own end. The cluster scopes need the
     column ``cluster``. `sizing` may be the transfer table itself, which is cheaper to count.
+    `carried` names further columns to keep.
     """
     chosen = {scope: ("direction", *SCOPES[scope]) for scope in scopes}
     resources = [name for name in ("se", "site_name", "cluster") if name in timed_transfers.columns]
@@ -94,6 +98,7 @@ def corrected(
         "file_type",
         "direction",
         *resources,
+        *carried,
         "bandwidth",
         f"start_cs + {units.LATENCY_CS} AS begin",
         "end_cs AS `end`",

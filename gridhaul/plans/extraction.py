@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhaul.operators import catalog, extraction, jobs, logs
 from gridhaul.sources import log_folders, result_folders
-from gridhaul.sources.store import Release, ResultStore
+from gridhaul.sources.store import ResultStore
 from gridhaul.sources.tables import Tables
-from gridhaul.workspace import background_jobs, scratch_folder, stage
+from gridhaul.workspace import scratch_folder, stage
 
 
 class Extraction:
@@ -36,7 +36,7 @@ class Extraction:
 
     @cached_property
     def repaired_jobs(self) -> DataFrame:
-        return jobs.repair(jobs.timeline(self._jobs_raw), self.parsed)
+        return stage(jobs.repair(jobs.timeline(self._jobs_raw), self.parsed))
 
     @cached_property
     def completions(self) -> DataFrame:
@@ -59,11 +59,14 @@ def catalog_of(parsed: DataFrame) -> DataFrame:
     return catalog.build(catalog.first_sightings(logs.input_sightings(parsed)))
 
 
-def write_as_text(release: Release, table: str, rows: DataFrame, workflows: DataFrame) -> DataFrame:
-    """Write a table as one text file per workflow, and list these in ``<table>_files``."""
-    layout, folder = result_folders.LAYOUTS[table], release.folder("result_folders")
-    files = result_folders.write_result_files(rows, layout, workflows, folder)
-    return release.replace(f"{table}_files", files, arranged=True)
+def write_as_text(store: ResultStore, workflows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Write tables into the result folders of `workflows`, beside the store, and list the files.
+
+    Jobs do this after they have published the tables. Each file replaces its earlier version, so a
+    job that stopped in between is simply run again.
+    """
+    contents = [result_folders.as_text(workflows, **tables)]
+    return result_folders.write_result_folders(store.root, contents)
 
 
 def log_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +116,13 @@ def extract_job_dump(spark: SparkSession, data_dir: str, out_dir: str | None = N
     repaired or discarded.
     """
     tables = Tables(spark, data_dir)
-    parsed = logs.parse_logs(tables.job_logs, logs.phase_section)
+    needed = jobs.logs_of_lost_jobs(tables.job_logs, tables.jobs_raw)
+    parsed = logs.parse_logs(needed, logs.phase_section)
     repaired = stage(jobs.repair(jobs.timeline(tables.jobs_raw), parsed))
-    store = ResultStore(spark, out_dir)
-    with store.release(tables.jobs_raw) as release, background_jobs(spark) as start:
-        start(write_as_text, release, "job_dumps", jobs.dump(repaired), tables.jobs_raw)
-        start(release.replace, "job_dumps", jobs.dump(repaired))
-        start(release.replace, "job_repairs", jobs.repair_report(repaired))
+    store = ResultStore(spark, out_dir).replace(
+        tables.jobs_raw, job_dumps=jobs.dump(repaired), job_repairs=jobs.repair_report(repaired)
+    )
+    write_as_text(store, tables.jobs_raw, job_dumps=jobs.dump(repaired))
     return store.read("job_dumps")
 
 
@@ -133,10 +136,10 @@ def extract_worker_nodes(
     """
     tables = Tables(spark, data_dir)
     store = ResultStore(spark, out_dir)
-    with store.release(tables.job_logs) as release, background_jobs(spark) as start:
+    with store.release(tables.job_logs) as release:
         workers = release.replace("worker_nodes", Extraction.of(tables).workers())
-        start(write_as_text, release, "worker_nodes", workers, tables.job_logs)
         release.replace("redescribed_machines", extraction.redescribed_machines(workers))
+    write_as_text(store, tables.job_logs, worker_nodes=workers)
     return store.read("worker_nodes")
 
 
@@ -172,13 +175,13 @@ def extract_real_times(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     parsed = logs.parse_logs(tables.job_logs, logs.machine_section, logs.transfer_section)
-    times = logs.real_times(parsed)
+    times = stage(logs.real_times(parsed))
     return _store_with_text(ResultStore(spark, out_dir), "real_times", times, tables)
 
 
 def ingest_lines(spark: SparkSession, log_root: str, out_dir: str | None = None) -> DataFrame:
     """Read the logs in the workflow folders below `log_root` into the table ``log_lines``."""
-    files = stage(log_folders.read_log_folders(spark, log_root))
+    files = stage(log_folders.read_log_folders(spark, log_root).where(logs.is_log()))
     store = ResultStore(spark, out_dir)
     with store.release(files) as release:
         # Whole logs are arranged, not their lines, which would each repeat the log's name.
@@ -196,5 +199,6 @@ def ingest_log_folders(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _store_with_text(store: ResultStore, table: str, rows: DataFrame, tables: Tables) -> DataFrame:
     with store.release(tables.job_logs) as release:
-        write_as_text(release, table, release.replace(table, rows), tables.job_logs)
+        written = release.replace(table, rows)
+    write_as_text(store, tables.job_logs, **{table: written})
     return store.read(table)

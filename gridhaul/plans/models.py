@@ -1,17 +1,27 @@
 """Jobs that turn the archive into what a simulation needs: deployments, platforms, parameters."""
 
 import logging
-from collections.abc import Callable, Iterable
-from functools import partial
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhaul.operators import deployment, documents, platform, scenarios, transfers
+from gridhaul.operators import (
+    bandwidth,
+    deployment,
+    documents,
+    platform,
+    scenarios,
+    timeline,
+    transfers,
+    validation,
+    workers,
+)
 from gridhaul.operators.deployment import CentralHosts
-from gridhaul.plans.network import measurements
-from gridhaul.sources import result_folders, text_files
-from gridhaul.sources.store import Release, ResultStore, by_workflow
-from gridhaul.sources.tables import Tables
+from gridhaul.operators.groups import lookup, union_all
+from gridhaul.plans.network import corrected_transfers, measurements
+from gridhaul.sources import result_folders
+from gridhaul.sources.store import Release, ResultStore
+from gridhaul.sources.tables import Tables, restricted
 from gridhaul.workspace import background_jobs, stage
 
 log = logging.getLogger(__name__)
@@ -46,6 +56,24 @@ def write_models(
         release.replace("deployments", processes)
 
 
+def model_documents(
+    platforms: DataFrame, deployments: DataFrame, dtd: str | None = None
+) -> list[DataFrame]:
+    """The XML files of a result folder, for `result_folders.write_result_folders`."""
+    return [
+        documents.of_platforms(platforms, CentralHosts.of(platforms.sparkSession), dtd),
+        documents.of_deployments(deployments, dtd, result_folders.CATALOG.path()),
+    ]
+
+
+def export_stored_models(
+    store: ResultStore, workflow: str | None = None, dtd: str | None = None
+) -> DataFrame:
+    """Write the platforms and deployments of a store as XML into its result folders."""
+    stored = restricted(workflow, store.read("platforms"), store.read("deployments"))
+    return result_folders.write_result_folders(store.root, model_documents(*stored, dtd))
+
+
 def storage_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the SEs that each workflow needs, and mark those that hold its input files."""
     tables, central = Tables(spark, data_dir), CentralHosts.of(spark)
@@ -59,12 +87,13 @@ def job_processes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_deployment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, workflow: str | None = None
 ) -> DataFrame:
-    """Produce both versions of each workflow's deployment; stores ``deployments``."""
-    tables = Tables(spark, data_dir)
-    store = ResultStore(spark, out_dir)
-    return store.replace(tables.file_transfers, deployments=_processes(tables)).read("deployments")
+    """Produce both versions of each workflow's deployment, or of one's; stores ``deployments``."""
+    tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
+    archive = restricted(workflow, tables.file_transfers, tables.job_dumps, tables.input_catalog)
+    store.replace(archive[0], deployments=deployment.processes(*archive, CentralHosts.of(spark)))
+    return store.read("deployments", workflow)
 
 
 def generate_run_parameters(
@@ -77,15 +106,21 @@ def generate_run_parameters(
     return store.read("run_parameters")
 
 
-def generate_platform(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def generate_platform(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, workflow: str | None = None
+) -> DataFrame:
     """Produce each workflow's two network models, from average and from corrected bandwidths.
 
-    Stores ``platforms``, with all attributes of the elements, and ``nonlocal_uploads``.
+    Runs for all workflows or the one named. Stores ``platforms``, with all attributes of the
+    elements, and ``nonlocal_uploads``.
     """
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
-    with store.release(_modelled_workflows(tables)) as release:
-        write_platforms(release, tables.file_transfers, tables.job_dumps, tables.worker_nodes)
-    return platform.outline(store.read("platforms"))
+    moved, dumps, nodes = restricted(
+        workflow, tables.file_transfers, tables.job_dumps, tables.worker_nodes
+    )
+    with store.release(_workflows(moved, nodes)) as release:
+        write_platforms(release, moved, dumps, nodes)
+    return platform.outline(store.read("platforms", workflow))
 
 
 def platform_study_scenarios(
@@ -93,7 +128,7 @@ def platform_study_scenarios(
 ) -> DataFrame:
     """Produce the ten simpler network models of each workflow; stores ``study_platforms``."""
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
-    with store.release(_modelled_workflows(tables)) as release:
+    with store.release(_workflows(tables.file_transfers, tables.worker_nodes)) as release:
         release.replace("study_platforms", _platforms(tables, scenarios.STUDY))
     return platform.outline(store.read("study_platforms"))
 
@@ -109,10 +144,49 @@ def route_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform.route_capacities(stage(platforms))
 
 
-def simulation_runs(spark: SparkSession, data_dir: str, all_scenarios: bool = False) -> DataFrame:
-    """List the replays to launch: per workflow and scenario, its two files and its arguments."""
-    parameters = deployment.run_parameters(Tables(spark, data_dir).job_dumps)
-    return documents.replays(parameters, scenarios.ALL if all_scenarios else scenarios.MAIN)
+def rank_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each workflow's twelve network models by how well they explain its transfer times."""
+    tables = Tables(spark, data_dir)
+    archive = tables.file_transfers, tables.job_dumps, tables.worker_nodes
+    corrected = stage(corrected_transfers(*archive, carried=["file_size", "duration_cs"]))
+    cluster_sites = workers.cluster_sites(workers.described(tables.worker_nodes))
+    estimates = stage(bandwidth.estimates(corrected))
+    return validation.ranked_scenarios(corrected, estimates, cluster_sites)
+
+
+def replay_readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the jobs that cannot be replayed on their workflow's platform and catalog, and why."""
+    tables = Tables(spark, data_dir)
+    timeable = timeline.timeable(tables.file_transfers, tables.job_dumps)
+    with background_jobs(spark) as start:
+        ends = timeable.select("workflow", "worker", "site_name", "se").distinct()
+        observed = start(stage, workers.with_cluster(ends, tables.worker_nodes))
+        processes = stage(job_processes(spark, data_dir))
+    roles = storage_roles(spark, data_dir)
+    return validation.replay_problems(processes, observed.result(), tables.worker_nodes, roles)
+
+
+def simulation_runs(
+    spark: SparkSession,
+    data_dir: str,
+    all_scenarios: bool = False,
+    simulator_version: int = documents.SIMULATOR_VERSION,
+    closing_argument: int = documents.CLOSING_ARGUMENT,
+) -> DataFrame:
+    """List the replays to launch: per workflow and scenario, its two files and eight arguments.
+
+    The files are those of `export_model_xml`, named from within the workflow's folder. A workflow
+    without a transfer that can be timed has no network to model, and so no run.
+    """
+    tables = Tables(spark, data_dir)
+    modelled = timeline.timeable(tables.file_transfers, tables.job_dumps).select("workflow")
+    parameters = deployment.run_parameters(tables.job_dumps)
+    return documents.replays(
+        lookup(parameters, modelled.distinct(), ["workflow"], "left_semi"),
+        scenarios.ALL if all_scenarios else scenarios.MAIN,
+        simulator_version,
+        closing_argument,
+    )
 
 
 def export_model_xml(
@@ -121,37 +195,26 @@ def export_model_xml(
     out_dir: str | None = None,
     all_scenarios: bool = False,
     dtd: str | None = None,
+    workflow: str | None = None,
 ) -> DataFrame:
     """Write each workflow's platforms and deployments as XML files, and list the files.
 
-    They are named ``platform_<scenario>.xml`` and ``deployment_<version>.xml``, and lie beside the
-    ``catalog.csv`` that deployments refer to. The stored tables ``platform_files``,
-    ``deployment_files`` and ``catalog_files`` have their paths. `dtd` is the address of a document
-    type to declare.
+    Runs for all workflows or the one named. ``platform_<scenario>.xml`` and
+    ``deployment_<version>.xml`` lie in the workflow's result folder, beside the catalog that
+    deployments refer to. `dtd` is the address of a document type to declare.
     """
-    tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
+    tables = Tables(spark, data_dir)
+    moved, dumps, nodes, inputs = restricted(
+        workflow, tables.file_transfers, tables.job_dumps, tables.worker_nodes, tables.input_catalog
+    )
     wanted = scenarios.ALL if all_scenarios else scenarios.MAIN
-
-    def write(table: str, rows: DataFrame, render: Callable[..., DataFrame]) -> None:
-        pieces = render(stage(by_workflow(rows)), dtd=dtd)
-        files = text_files.write_pieces(pieces, release.folder("models"), documents.ORDER)
-        release.replace(table, files, arranged=True)
-
-    workflows = _modelled_workflows(tables).union(tables.input_catalog.select("workflow"))
-    with store.release(workflows) as release, background_jobs(spark) as start:
-        catalogs = result_folders.write_result_files(
-            tables.input_catalog, result_folders.CATALOG, workflows, release.folder("models")
-        )
-        start(release.replace, "catalog_files", catalogs)
-        start(write, "deployment_files", _processes(tables), documents.of_deployments)
-        of_platforms = partial(documents.of_platforms, central=CentralHosts.of(spark))
-        write("platform_files", _platforms(tables, wanted), of_platforms)
-    return store.read("platform_files").union(store.read("deployment_files")).drop("path")
-
-
-def _processes(tables: Tables) -> DataFrame:
-    archive = tables.file_transfers, tables.job_dumps, tables.input_catalog
-    return deployment.processes(*archive, CentralHosts.of(tables.spark))
+    with background_jobs(spark) as start:
+        processes = start(stage, deployment.processes(moved, dumps, inputs, CentralHosts.of(spark)))
+        platforms = stage(platform.elements(measurements(moved, dumps, nodes), wanted))
+    catalogs = result_folders.as_text(_workflows(moved, nodes, inputs), input_catalog=inputs)
+    contents = [catalogs, *model_documents(platforms, processes.result(), dtd)]
+    files = result_folders.write_result_folders(ResultStore(spark, out_dir).root, contents)
+    return files.where("file_name LIKE '%.xml'")
 
 
 def _platforms(tables: Tables, wanted: Iterable[str]) -> DataFrame:
@@ -159,8 +222,8 @@ def _platforms(tables: Tables, wanted: Iterable[str]) -> DataFrame:
     return platform.elements(measured, wanted)
 
 
-def _modelled_workflows(tables: Tables) -> DataFrame:
-    return tables.file_transfers.select("workflow").union(tables.worker_nodes.select("workflow"))
+def _workflows(*tables: DataFrame) -> DataFrame:
+    return union_all(rows.select("workflow") for rows in tables)
 
 
 def _warn_of_nonlocal_uploads(release: Release, *archive: DataFrame) -> None:

@@ -28,12 +28,13 @@ def corrected_transfers(
     job_dumps: DataFrame,
     worker_nodes: DataFrame | None = None,
     scopes: Iterable[str] = SCOPES,
+    carried: Iterable[str] = (),
 ) -> DataFrame:
     """From the archive to `timeline.corrected`. Only the cluster scopes need the workers."""
     timed = timeline.timed(file_transfers, job_dumps)
     if worker_nodes is not None:
         timed = workers.with_cluster(timed, worker_nodes)
-    return timeline.corrected(timed, scopes, sizing=file_transfers)
+    return timeline.corrected(timed, scopes, file_transfers, carried)
 
 
 def measurements(

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gridhaul.operators import jobs, logs
 from gridhaul.operators.groups import lookup, union_all
 from gridhaul.plans.extraction import Extraction, catalog_of, write_as_text
-from gridhaul.plans.models import write_models
+from gridhaul.plans.models import model_documents, write_models
 from gridhaul.sources import result_folders
 from gridhaul.sources.store import Release, ResultStore
-from gridhaul.sources.tables import Tables
+from gridhaul.sources.tables import Tables, restricted
 from gridhaul.workspace import background_jobs, stage
 
 log = logging.getLogger(__name__)
@@ -26,10 +26,7 @@ COUNTED_TABLES = {
     "processes": "deployments",
     "platform_elements": "platforms",
 }
-
-
-class UnknownWorkflowError(LookupError):
-    """A job was asked for a workflow that its input does not hold."""
+EXTRACTED_TABLES = ("job_dumps", "worker_nodes", "file_transfers", "input_catalog", "real_times")
 
 
 def process(
@@ -38,32 +35,27 @@ def process(
     suffixes: DataFrame,
     store: ResultStore,
     workflow: str | None = None,
-    tables_only: bool = False,
-) -> DataFrame:
-    """`process_workflows` for input from anywhere, such as log folders and a job database."""
-    job_logs, jobs_raw = _restricted(workflow, job_logs, jobs_raw)
-    workflows = job_logs.select("workflow").union(jobs_raw.select("workflow"))
+) -> Release:
+    """Publish the tables of `process_workflows` for input from anywhere, such as log folders."""
+    job_logs, jobs_raw = restricted(workflow, job_logs, jobs_raw)
     sections = (logs.phase_section, logs.transfer_section, logs.sighting_section)
     steps = Extraction(job_logs, jobs_raw, suffixes, *sections)
-
-    with store.release(workflows) as release, background_jobs(store.spark) as start:
-        parsed, repaired = steps.parsed, steps.repaired_jobs
-        start(_write_reports, release, workflows, parsed, repaired)
-        writing = {
-            "job_dumps": start(release.replace, "job_dumps", jobs.dump(repaired)),
-            "input_catalog": start(release.replace, "input_catalog", catalog_of(parsed)),
-            "real_times": start(release.replace, "real_times", logs.real_times(parsed)),
-            "worker_nodes": start(release.replace, "worker_nodes", steps.workers()),
-            "file_transfers": start(release.replace, "file_transfers", steps.transfers()),
-        }
-        stored = {table: job.result() for table, job in writing.items()}
-        if not tables_only:
-            for table, rows in stored.items():
-                start(write_as_text, release, table, rows, workflows)
-        del stored["real_times"]
-        write_models(release, **stored)
-
-    return _restricted(workflow, overview(store))[0]
+    with background_jobs(store.spark) as start:
+        workflows = start(stage, _log_counts(job_logs, jobs_raw))
+        parsed = steps.parsed
+
+    with store.release(workflows.result()) as release, background_jobs(store.spark) as start:
+        start(release.replace, "processed_workflows", workflows.result())
+        start(release.replace, "incomplete_logs", parsed.where("NOT complete").select(*logs.LOG))
+        start(release.replace, "real_times", logs.real_times(parsed))
+        dumps = start(lambda: release.replace("job_dumps", jobs.dump(steps.repaired_jobs)))
+        inputs = start(release.replace, "input_catalog", catalog_of(parsed))
+        nodes = start(release.replace, "worker_nodes", steps.workers())
+        transfers = release.replace("file_transfers", steps.transfers())
+        extracted = transfers, dumps.result(), nodes.result(), inputs.result()
+        start(release.replace, "job_repairs", jobs.repair_report(steps.repaired_jobs))
+        write_models(release, *extracted)
+    return release
 
 
 def overview(store: ResultStore) -> DataFrame:
@@ -84,7 +76,7 @@ def overview(store: ResultStore) -> DataFrame:
 
 def regenerate(csv_lines: DataFrame, store: ResultStore, workflow: str | None = None) -> DataFrame:
     """`regenerate_from_csv` for lines from anywhere, such as `read_result_folders`."""
-    (csv_lines,) = _restricted(workflow, csv_lines)
+    (csv_lines,) = restricted(workflow, csv_lines)
     folders = stage(result_folders.missing_files(csv_lines))
     ready = folders.where("size(missing) = 0").select("workflow")
     ready_lines = lookup(csv_lines, ready, ["workflow"], "left_semi")
@@ -120,8 +112,37 @@ def process_workflows(
     Unless `tables_only`, each workflow also gets a result folder with its extracted tables as text.
     """
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
-    inputs = tables.job_logs, tables.jobs_raw, tables.host_suffixes
-    return process(*inputs, store, workflow, tables_only)
+    release = process(tables.job_logs, tables.jobs_raw, tables.host_suffixes, store, workflow)
+    if not tables_only:
+        extracted = {table: release.written(table) for table in EXTRACTED_TABLES}
+        write_as_text(store, release.written("processed_workflows"), **extracted)
+    return restricted(workflow, overview(store))[0]
+
+
+def build_result_folders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    workflow: str | None = None,
+    dtd: str | None = None,
+) -> DataFrame:
+    """Go from logs to all that a simulator reads: one result folder per workflow, models included.
+
+    Does what `process_workflows` does, and adds the platforms and deployments as XML and the run
+    parameters to ``<out_dir>/<workflow>/``. A second run replaces the files under the same paths.
+    Returns the ``path`` within `out_dir` of each table's and model's file, and its ``records``.
+    """
+    tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
+    release = process(tables.job_logs, tables.jobs_raw, tables.host_suffixes, store, workflow)
+    in_text = {table: release.written(table) for table in result_folders.LAYOUTS}
+    contents = [
+        result_folders.as_text(release.written("processed_workflows"), **in_text),
+        *model_documents(release.written("platforms"), release.written("deployments"), dtd),
+    ]
+    files = result_folders.write_result_folders(store.root, contents)
+    return files.where(F.col("file_name") != result_folders.RUN_PARAMETERS.path()).selectExpr(
+        "workflow", "workflow || '/' || file_name AS path", "records"
+    )
 
 
 def regenerate_from_csv(
@@ -135,24 +156,9 @@ def regenerate_from_csv(
     return regenerate(Tables(spark, data_dir).csv_lines, ResultStore(spark, out_dir), workflow)
 
 
-def _restricted(workflow: str | None, *tables: DataFrame) -> tuple[DataFrame, ...]:
-    if workflow is None:
-        return tables
-    chosen = tuple(rows.where(F.col("workflow") == workflow) for rows in tables)
-    if all(rows.isEmpty() for rows in chosen):
-        raise UnknownWorkflowError(f"there is no workflow {workflow!r}")
-    return chosen
-
-
-def _write_reports(
-    release: Release, workflows: DataFrame, parsed: DataFrame, repaired: DataFrame
-) -> None:
-    per_log = union_all([workflows, parsed.select("workflow", "file_name")])
-    log_counts = per_log.groupBy("workflow").agg(F.count("file_name").alias("logs"))
-    release.replace("processed_workflows", log_counts)
-    cut_short = parsed.where("NOT complete").select("workflow", "file_name")
-    release.replace("incomplete_logs", cut_short)
-    release.replace("job_repairs", jobs.repair_report(repaired))
+def _log_counts(job_logs: DataFrame, jobs_raw: DataFrame) -> DataFrame:
+    named = union_all([job_logs.select(*logs.LOG), jobs_raw.select("workflow")])
+    return named.groupBy("workflow").agg(F.count_if(logs.is_log()).alias("logs"))
 
 
 def _report_incomplete_folders(store: ResultStore, folders: DataFrame) -> None:

@@ -1,8 +1,10 @@
--- The arguments of one replay per workflow and scenario.
--- uses: generate_run_parameters
+-- The arguments of one replay per modelled workflow and scenario.
+-- uses: generate_run_parameters, transfer_timeline
 SELECT workflow, unnest(['Avg_cluster_bypass', 'Corr_Max_cluster_bypass']) AS scenario,
-    'platform_' || scenario || '.xml' AS platform_file, 'deployment_2.xml' AS deployment_file,
-    [particles, gate_jobs, sos_time, merge_jobs, cpu_merge_time, events_per_second]::VARCHAR[]
-        AS arguments
+    'simgrid_files/platform_' || scenario || '.xml' AS platform_file,
+    'simgrid_files/deployment_2.xml' AS deployment_file,
+    [
+        particles, gate_jobs, sos_time, merge_jobs, cpu_merge_time, events_per_second, 3, 10000000
+    ]::VARCHAR[] AS arguments
 FROM generate_run_parameters
-WHERE replay
+WHERE replay AND workflow IN (SELECT workflow FROM transfer_timeline)

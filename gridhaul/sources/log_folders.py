@@ -1,34 +1,34 @@
 """Logs as the grid leaves them: one UTF-8 file per job, in ``<root>/<workflow>/out/``."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridhaul.operators.logs import LOG_SUFFIX
+from gridhaul.filesystem import Folder
 from gridhaul.sources import text_files
 
 OUTPUT_FOLDER = "out"
-# Left alone, Spark starts a task for every 32 logs, which takes longer than reading them.
-TASKS_PER_CORE = 4
 
 
 def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The logs below `root`, which may also be one workflow's folder, as a ``job_logs`` table.
+    """The output folders below `root`, which may also be one workflow's, as a ``job_logs`` table.
 
-    Spark passes over files of no bytes.
+    Every file is a row, also an empty one and one that is no log. Executors list the folders, deal
+    out the names and read the files.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = TASKS_PER_CORE * max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-    return (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{LOG_SUFFIX}")
-        .load(root)
-        .where(f"split_part(path, '/', -2) = '{OUTPUT_FOLDER}'")
-        .selectExpr(
-            "split_part(path, '/', -3) AS workflow",
-            "split_part(path, '/', -1) AS file_name",
-            "modificationTime AS modified_at",
-            "make_valid_utf8(string(content)) AS content",
-        )
-        .coalesce(tasks)
+    top = text_files.list_entries(spark, root).where("NOT is_file")
+    inner = f"name || '/{OUTPUT_FOLDER}'"
+    outputs = top.selectExpr(
+        f"explode(IF(name = '{OUTPUT_FOLDER}', array(name, {inner}), array({inner}))) AS name"
+    )
+    files = text_files.list_entries(spark, root, outputs).where("is_file")
+    path = F.concat_ws("/", F.lit(posixpath.basename(Folder(spark, root).path)), "name")
+    return text_files.read_whole(files.select("name", "modified_at"), root).select(
+        F.split_part(path, F.lit("/"), F.lit(-3)).alias("workflow"),
+        F.substring_index("name", "/", -1).alias("file_name"),
+        "modified_at",
+        "content",
     )
 
 
@@ -37,4 +37,4 @@ def write_log_folders(job_logs: DataFrame, root: str) -> int:
     files = job_logs.selectExpr(
         "workflow", f"'{OUTPUT_FOLDER}/' || file_name AS file_name", "content AS text"
     )
-    return text_files.write_whole(files, root).count()
+    return text_files.write_whole(files, root)

@@ -1,10 +1,14 @@
-"""Result folders: the extracted tables of a workflow as text files, in ``<root>/<workflow>/``.
+"""Result folders: the tables and models of a workflow as text files that other tools read::
+
+    <root>/<workflow>/csv_files/        db_dump.csv, worker_nodes.csv, file_transfer.csv
+    <root>/<workflow>/timings/          real_times.csv
+    <root>/<workflow>/simgrid_files/    LfcCatalog_<workflow>.csv, run_parameters.csv, XML models
 
 Nothing in these files is quoted or trimmed, headers can recur in mid-file and the order of lines
 matters. Spark's CSV source allows for none of that, so lines are split and typed here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,32 +17,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul import schemas
+from gridhaul.filesystem import Folder
 from gridhaul.functions.text import integer, pieces, unsigned
 from gridhaul.operators.catalog import LOCATION_SEPARATOR
+from gridhaul.operators.documents import BODY, HEAD, MODEL_FOLDER, ORDER, RUN_ARGUMENTS
 from gridhaul.operators.groups import numbered, union_all
 from gridhaul.sources import text_files
+from gridhaul.workspace import stage
 
 OK = "ok"
+SPLIT_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How one table is written as text, its lines sorted by the columns `order`.
+    """How one table is written as text, its lines sorted by the column `order`.
 
     A field that reads as one of `null_texts` is null; the first is how a null is written. A line
     lacking a `required` field is set aside, as is one that meets the SQL condition `bad_kind`.
-    `counts` are numbers that can be neither negative nor left out.
+    `counts` are numbers that can be neither negative nor left out. The file lies in `folder`; with
+    a `prefix`, it is named there by that and the workflow.
     """
 
     file_name: str
     columns: schemas.Columns
-    order: Sequence[str]
+    order: str
     header: str | None = None
     separator: str = ","
     null_texts: Sequence[str] = ("",)
     required: Sequence[str] = ()
     counts: Sequence[str] = ()
     bad_kind: str = "FALSE"
+    folder: str = "csv_files"
+    prefix: str | None = None
+
+    def path(self) -> Column:
+        """Where the file lies within the folder of a row's ``workflow``."""
+        if self.prefix:
+            return F.concat(F.lit(f"{self.folder}/{self.prefix}"), "workflow", F.lit(".csv"))
+        return F.lit(f"{self.folder}/{self.file_name}")
 
 
 def _fields(table: schemas.Columns) -> dict[str, str]:
@@ -48,7 +65,7 @@ def _fields(table: schemas.Columns) -> dict[str, str]:
 TRANSFERS = Layout(
     "file_transfer.csv",
     _fields(schemas.FILE_TRANSFERS),
-    order=("seq",),
+    order="seq",
     header="Timestamp,JobId,Source,Destination,FileSize,Time,JobType,SiteName,UpDown",
     required=tuple(_fields(schemas.FILE_TRANSFERS)),
     bad_kind=f"up_down NOT BETWEEN {schemas.UPLOAD_TEST} AND {schemas.REPLICATION}",
@@ -56,13 +73,13 @@ TRANSFERS = Layout(
 WORKERS = Layout(
     "worker_nodes.csv",
     _fields(schemas.WORKER_NODES),
-    order=("ts",),
+    order="ts",
     header="Timestamp,Name,Core,MIPS,NetSpeed,SiteName,Country,CloseSE",
 )
 JOB_DUMP = Layout(
     "db_dump.csv",
     _fields(schemas.JOB_DUMPS),
-    order=("job_id",),
+    order="job_id",
     header=(
         "JobId Command Name Site CreationTime QueuingDuration DownloadStartTime DownloadDuration "
         "ComputeStartTime ComputeDuration UploadStartTime UploadDuration TotalDuration logFile"
@@ -74,15 +91,25 @@ JOB_DUMP = Layout(
 CATALOG = Layout(
     "catalog.csv",
     _fields(schemas.INPUT_CATALOG),
-    order=("file_path",),
+    order="file_path",
     required=("file_path",),
     counts=("file_size",),
+    folder=MODEL_FOLDER,
+    prefix="LfcCatalog_",
 )
 REAL_TIMES = Layout(
     "real_times.csv",
     {"job_id": "bigint", "download_seconds": "double", "upload_seconds": "double"},
-    order=("job_id",),
+    order="job_id",
     header="JobId,DownloadDuration_File,UploadDuration_File",
+    folder="timings",
+)
+RUN_PARAMETERS = Layout(
+    "run_parameters.csv",
+    {"replay": "boolean", **dict.fromkeys(RUN_ARGUMENTS, "bigint")},
+    order="replay",
+    header=",".join(["replay", *RUN_ARGUMENTS]),
+    folder=MODEL_FOLDER,
 )
 
 LAYOUTS = {
@@ -91,39 +118,71 @@ LAYOUTS = {
     "file_transfers": TRANSFERS,
     "input_catalog": CATALOG,
     "real_times": REAL_TIMES,
+    "run_parameters": RUN_PARAMETERS,
 }
 # The files from which a workflow's models can be rebuilt.
 MODEL_INPUTS = (JOB_DUMP, WORKERS, TRANSFERS, CATALOG)
 
 
-def read_result_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files below `root` as a ``csv_lines`` table. Large files are read by many tasks."""
-    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv*")
-    located = lines.select(
-        F.expr("split_part(_metadata.file_path, '/', -2) AS workflow"),
-        F.regexp_replace("_metadata.file_name", text_files.PART_SUFFIX, "").alias("file_name"),
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    counted = numbered(located, text_files.FILE, ["part", "split", "place"], "line_no")
+def read_result_folders(
+    spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The CSV files of the result folders in `root` as a ``csv_lines`` table.
+
+    The folder right below `root` names the workflow. A file that is not in its usual place may lie
+    at the top of that folder under its plain name. Large files are read by many tasks.
+    """
+    places = F.lit(["", *sorted({f"/{layout.folder}" for layout in LAYOUTS.values()})])
+    folders = text_files.list_entries(spark, root).where("NOT is_file")
+    folders = folders.withColumn("place", F.explode(places)).selectExpr("name || place AS name")
+    entries = text_files.list_entries(spark, root, folders).where("is_file")
+    deepest = F.max_by(F.struct("name", "bytes"), F.length("name")).alias("file")
+    files = _recognised(entries).groupBy(*text_files.FILE).agg(deepest).select("file.*")
+    lines = stage(_recognised(text_files.read_lines(files, root, split_bytes)).drop("name"))
+    counted = numbered(lines, text_files.FILE, ["start", "place"], "line_no")
     return counted.select(*schemas.CSV_LINES)
 
 
-def write_result_files(
-    rows: DataFrame, layout: Layout, workflows: DataFrame, root: str
-) -> DataFrame:
-    """Write a file for each of `workflows`, with rows or without; see `text_files.write_pieces`."""
-    null_text = F.lit(layout.null_texts[0])
-    fields = (F.coalesce(F.col(name).cast("string"), null_text) for name in layout.columns)
-    line = F.concat(F.concat_ws(layout.separator, *fields), F.lit("\n")).alias("text")
-    header = F.lit(f"{layout.header}\n" if layout.header else "").alias("text")
-    file_name = F.lit(layout.file_name).alias("file_name")
-    heads = workflows.select("workflow", file_name, header, F.lit(0).alias("section")).distinct()
-    body = rows.select("workflow", file_name, line, F.lit(1).alias("section"), *layout.order)
-    order = ["section", *layout.order, "text"]
-    return text_files.write_pieces(union_all([heads, body]), root, order, sizing=body)
+def write_result_folders(root: str, contents: Iterable[DataFrame]) -> DataFrame:
+    """Write what `as_text` and `documents` give, in one job; see `text_files.write_pieces`."""
+    return text_files.write_pieces(union_all(contents), root, ORDER)
+
+
+def as_text(workflows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """The pieces of each table's file for each of `workflows`, with rows or without."""
+
+    def head(layout: Layout) -> Column:
+        header = F.lit(f"{layout.header}\n" if layout.header else "")
+        return F.struct(layout.path().alias("file_name"), header.alias("text"))
+
+    def body(rows: DataFrame, layout: Layout) -> DataFrame:
+        null_text = F.lit(layout.null_texts[0])
+        fields = (F.coalesce(F.col(name).cast("string"), null_text) for name in layout.columns)
+        is_text = layout.columns.get(layout.order) == "string"
+        key = F.col(layout.order)
+        place = key.alias("label") if is_text else key.cast("bigint").alias("step")
+        return _lines(rows, layout.path(), place, F.concat_ws(layout.separator, *fields))
+
+    heads = workflows.select("workflow").distinct().select(
+        "workflow",
+        F.inline(F.array(*(head(LAYOUTS[table]) for table in tables))),
+        F.lit(HEAD).alias("section"),
+        F.lit(False).alias("is_record"),
+        F.lit(None).cast("string").alias("label"),
+        F.lit(None).cast("bigint").alias("step"),
+    )
+    return union_all([heads, *(body(rows, LAYOUTS[table]) for table, rows in tables.items())])
+
+
+def unpack_lines(csv_lines: DataFrame, root: str) -> DataFrame:
+    """Lay the model inputs of a ``csv_lines`` table out as result folders, a row to a line."""
+    Folder(csv_lines.sparkSession, root).create()
+    path = F.coalesce(
+        *(F.when(F.col("file_name") == kind.file_name, kind.path()) for kind in MODEL_INPUTS)
+    )
+    line = F.replace("line", F.lit("\n"))
+    lines = _lines(csv_lines.where(path.isNotNull()), path, F.col("line_no"), line)
+    return text_files.write_pieces(lines, root, ["line_no"])
 
 
 def parse(csv_lines: DataFrame, layout: Layout) -> DataFrame:
@@ -171,11 +230,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).select("workflow", "line_no", "status", "line")
 
 
-def first_lines(rows: DataFrame, key: str) -> DataFrame:
-    """Of the rows of a workflow that agree on `key`, the one from the earliest line."""
-    others = [name for name in rows.columns if name not in ("workflow", key)]
+def first_lines(rows: DataFrame, *keys: str) -> DataFrame:
+    """Of the rows of a workflow that agree on `keys`, the one from the earliest line."""
+    others = [name for name in rows.columns if name not in ("workflow", *keys)]
     first = F.min_by(F.struct(*others), "line_no").alias("first")
-    return rows.groupBy("workflow", key).agg(first).select("workflow", key, "first.*")
+    return rows.groupBy("workflow", *keys).agg(first).select("workflow", *keys, "first.*")
 
 
 def missing_files(csv_lines: DataFrame) -> DataFrame:
@@ -187,6 +246,31 @@ def missing_files(csv_lines: DataFrame) -> DataFrame:
     return csv_lines.groupBy("workflow").agg(F.array_compact(F.array(*absent)).alias("missing"))
 
 
+def _lines(rows: DataFrame, path: Column, place: Column, line: Column) -> DataFrame:
+    return rows.select(
+        "workflow",
+        path.alias("file_name"),
+        F.lit(BODY).alias("section"),
+        place,
+        F.concat(line, F.lit("\n")).alias("text"),
+        F.lit(True).alias("is_record"),
+    )
+
+
+def _recognised(entries: DataFrame) -> DataFrame:
+    """The rows whose ``name`` is that of a table's file, with its workflow and plain file name."""
+    within = F.expr("substring(name, instr(name, '/') + 1)")
+    plain_names = (
+        F.when(within.isin(layout.path(), layout.file_name), layout.file_name)
+        for layout in LAYOUTS.values()
+    )
+    return (
+        entries.withColumn("workflow", F.substring_index("name", "/", 1))
+        .withColumn("file_name", F.coalesce(*plain_names))
+        .where("file_name IS NOT NULL")
+    )
+
+
 def _typed(text: Column, name: str, layout: Layout) -> Column:
     data_type = layout.columns[name]
     if data_type not in ("int", "bigint"):

@@ -4,16 +4,18 @@ Overwriting in place cannot offer that: a job that stops halfway leaves some tab
 and one torn. So a run writes a new partition of each table, a *release*, and ends by adding one
 small file::
 
-    <root>/<table>/release=<id>/part-*.parquet
-    <root>/published/00000001.json
+    <root>/_tables/<table>/release=<id>/part-*.parquet
+    <root>/_tables/published/00000001.json
 
 Readers follow the published files only. Nothing is ever changed or removed, so a stop at any point
 loses nothing and a restart doubles nothing. One job at a time may write to a store.
 
-Results are written, replaced and read per workflow. The rows of a workflow lie together and files
-are sorted by workflow, so reading one skips nearly all row groups. A folder for each would mean
-millions of files of a few kilobytes; where workflows are few and large, the setting
-``spark.gridhaul.folderPerWorkflow`` gives each its own.
+Results are written, replaced and read per workflow. Each file holds a range of workflows, so reading
+one skips the other files by their statistics. A folder for each would mean millions of files of a
+few kilobytes; where workflows are few and large, the setting ``spark.gridhaul.folderPerWorkflow``
+gives each its own.
+
+No workflow's name starts with an underscore, so result folders can lie beside the tables.
 """
 
 import json
@@ -33,6 +35,7 @@ from gridhaul.workspace import background_jobs, result_folder
 
 FOLDER_PER_WORKFLOW_SETTING = "spark.gridhaul.folderPerWorkflow"
 COVERED_WORKFLOWS = "covered_workflows"
+TABLES_FOLDER = "_tables"
 
 
 class UnknownTableError(LookupError):
@@ -54,17 +57,21 @@ class Change:
     is_whole: bool = False
 
 
-def by_workflow(rows: DataFrame) -> DataFrame:
+def by_workflow(rows: DataFrame, in_ranges: bool = True) -> DataFrame:
     """Bring each workflow's rows together, in files of even size.
 
-    A large workflow is cut into runs of its transfers, jobs or lines. Where the rows have no such
-    number, adaptive execution splits it by size.
+    A large workflow is cut into runs of its transfers, jobs or lines, or else at random. Finding
+    ranges of workflows computes the last step of the rows twice; without `in_ranges`, workflows are
+    dealt to the files by hash instead.
     """
     if "workflow" not in rows.columns:
         return rows
-    number = next((name for name in ("seq", "line_no", "job_id") if name in rows.columns), "0L")
-    runs = rows.withColumn("_run", F.expr(f"{number} div {max_group_rows(rows.sparkSession)}"))
-    return runs.hint("rebalance", "workflow", "_run").drop("_run").sortWithinPartitions("workflow")
+    number = next((name for name in ("seq", "line_no", "job_id") if name in rows.columns), None)
+    run = f"{number} div {max_group_rows(rows.sparkSession)}" if number else "xxhash64(*)"
+    runs = rows.withColumn("_run", F.expr(run if number or in_ranges else "0"))
+    keys = ("workflow", "_run")
+    dealt = runs.repartitionByRange(*keys) if in_ranges else runs.hint("rebalance", *keys)
+    return dealt.drop("_run").sortWithinPartitions("workflow")
 
 
 class ResultStore:
@@ -73,7 +80,8 @@ class ResultStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root or result_folder(spark)).path
-        self._published = Folder(spark, f"{self.root}/published")
+        self.tables_folder = f"{self.root}/{TABLES_FOLDER}"
+        self._published = Folder(spark, f"{self.tables_folder}/published")
 
     def __contains__(self, table: str) -> bool:
         return bool(self._changes(table))
@@ -83,15 +91,15 @@ class ResultStore:
         changes = self._changes(table)
         if not changes:
             raise UnknownTableError(f"no table {table!r} is published in {self.root}")
-        rows = self._load(table, changes)
+        is_wanted = F.lit(True) if workflow is None else F.col("workflow") == workflow
+        rows = self._load(table, changes).where(is_wanted)
         if superseding := [change for change in changes[:-1] if change.keys]:
             keys, keys_table = superseding[0].keys, superseding[0].keys_table
             age = F.array_position(F.lit([change.release for change in changes]), F.col("release"))
             claims = self._load(keys_table, superseding)
+            claims = claims.where(is_wanted) if "workflow" in keys else claims
             newest = claims.groupBy(*keys).agg(F.min(age).alias("_newest"))
             rows = lookup(rows, newest, keys).where(age <= F.coalesce("_newest", age))
-        if workflow is not None:
-            rows = rows.where(F.col("workflow") == workflow)
         return rows.select(*changes[0].columns)
 
     @contextmanager
@@ -129,8 +137,8 @@ class ResultStore:
 
     def _load(self, table: str, changes: Sequence[Change]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**changes[0].columns, "release": "string"}))
-        folders = (f"{self.root}/{table}/release={change.release}" for change in changes)
-        return reader.option("basePath", f"{self.root}/{table}").parquet(*folders)
+        folders = (f"{self.tables_folder}/{table}/release={change.release}" for change in changes)
+        return reader.option("basePath", f"{self.tables_folder}/{table}").parquet(*folders)
 
     def _publish(self, changes: dict[str, Change]) -> None:
         for table, new in changes.items():
@@ -167,7 +175,7 @@ class Release:
 
     def __init__(self, store: ResultStore, covers_workflows: bool):
         self.changes: dict[str, Change] = {}
-        self._spark, self._root = store.spark, store.root
+        self._spark, self._root = store.spark, store.tables_folder
         self._covers_workflows = covers_workflows
         self._id = uuid.uuid4().hex
 
@@ -185,9 +193,15 @@ class Release:
         rows = rows if arranged else by_workflow(rows)
         return self._write(table, rows, keys=["workflow"], keys_table=COVERED_WORKFLOWS)
 
+    def replace_in(self, table: str, rows: DataFrame, workflows: DataFrame) -> DataFrame:
+        """As `replace`, for a table that has `workflows` of its own to be replaced."""
+        covered = f"{table}_workflows"
+        workflows.select("workflow").distinct().write.parquet(self.folder(covered))
+        return self._write(table, by_workflow(rows), keys=["workflow"], keys_table=covered)
+
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add rows, in place of the stored ones with the same keys."""
-        return self._write(table, by_workflow(rows), keys=keys, keys_table=table)
+        """Add rows, which are computed only once, in place of the stored ones with their keys."""
+        return self._write(table, by_workflow(rows, in_ranges=False), keys=keys, keys_table=table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to the stored ones."""

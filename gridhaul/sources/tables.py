@@ -1,15 +1,24 @@
-"""The input tables, as Parquet files or folders named ``<table>.parquet`` in one data folder."""
+"""The input tables, as Parquet files or folders named ``<table>.parquet`` in one data folder.
+
+A table that raw input was imported into is kept in the folder's `ResultStore` from then on, where
+newer rows can take the place of older ones.
+"""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridhaul.filesystem import Folder
 from gridhaul.operators.groups import lookup
 from gridhaul.schemas import TABLES, ddl
+from gridhaul.sources.store import TABLES_FOLDER, ResultStore
+from gridhaul.workspace import stage
 
 # Spark gives no task less than this much of a file.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# After this many imports that changed a table, it is rewritten as one release.
+MAX_IMPORTS = 16
 
 # What identifies a piece of raw input: a file, a job, a suffix.
 IMPORT_KEYS = {
@@ -20,9 +29,25 @@ IMPORT_KEYS = {
 }
 
 
+class UnknownWorkflowError(LookupError):
+    """A job was asked for a workflow that its input does not hold."""
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(_path(data_dir, name))
+    if _is_imported(spark, data_dir, name):
+        return ResultStore(spark, data_dir).read(name)
+    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
+def restricted(workflow: str | None, *tables: DataFrame) -> tuple[DataFrame, ...]:
+    """The tables, or their rows of one workflow, which at least one of them must have."""
+    if workflow is None:
+        return tables
+    chosen = tuple(rows.where(F.col("workflow") == workflow) for rows in tables)
+    if all(rows.isEmpty() for rows in chosen):
+        raise UnknownWorkflowError(f"there is no workflow {workflow!r}")
+    return chosen
 
 
 def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
@@ -32,11 +57,20 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def add_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Append raw input to its table, which is a folder; what the table has already is skipped."""
+    """Add raw input to its table. A file or job that has changed replaces its earlier version."""
     spark, keys = rows.sparkSession, IMPORT_KEYS[name]
-    if f"{name}.parquet" in Folder(spark, data_dir):
-        rows = lookup(rows, read_table(spark, data_dir, name)[keys].distinct(), keys, "left_anti")
-    rows.select(*TABLES[name]).write.mode("append").parquet(_path(data_dir, name))
+    store, rows = ResultStore(spark, data_dir), rows.select(*TABLES[name])
+    if name not in store and f"{name}.parquet" in Folder(spark, data_dir):
+        store.overwrite(**{name: read_table(spark, data_dir, name)})
+    if name in store:
+        rows = stage(rows)
+        changed = stage(_versions(rows, keys).subtract(_versions(store.read(name), keys))[keys])
+        if changed.isEmpty():
+            return
+        rows = lookup(rows, changed, keys, "left_semi")
+    with store.release() as release:
+        release.upsert(name, rows, keys)
+    store.compact(name, MAX_IMPORTS)
 
 
 class Tables:
@@ -54,7 +88,9 @@ class Tables:
         is therefore dealt out to them; a larger one is parsed where it is read.
         """
         logs, cores = self._read("job_logs"), self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, _path(self._data_dir, "job_logs")).size()
+        is_imported = _is_imported(self.spark, self._data_dir, "job_logs")
+        place = f"{TABLES_FOLDER}/job_logs" if is_imported else "job_logs.parquet"
+        size = Folder(self.spark, f"{self._data_dir}/{place}").size()
         return logs.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES // 2 else logs
 
     @cached_property
@@ -96,5 +132,11 @@ class Tables:
         return read_table(self.spark, self._data_dir, name)
 
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _is_imported(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return TABLES_FOLDER in Folder(spark, data_dir) and name in ResultStore(spark, data_dir)
+
+
+def _versions(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A digest of the rows of each key."""
+    values = (part for name in rows.columns for part in (F.col(name), F.isnull(name)))
+    return rows.groupBy(*keys).agg(F.bit_xor(F.xxhash64(*values)), F.count("*"))

@@ -72,11 +72,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def text_of_files(files: DataFrame) -> dict[tuple[str, str], str]:
-    """The text of each file in a stored list of files, by workflow and name."""
+def text_of_files(out_dir: Path) -> dict[tuple[str, str], str]:
+    """The text of every file in the result folders on disk, by workflow and path within."""
+    files = (path for path in out_dir.glob("[!_]*/**/*") if path.is_file())
     return {
-        (file.workflow, file.file_name): Path(file.path.removeprefix("file:")).read_bytes().decode()
-        for file in files.collect()
+        tuple(path.relative_to(out_dir).as_posix().split("/", 1)): path.read_bytes().decode()
+        for path in files
     }
 
 

@@ -4,8 +4,8 @@ import pytest
 
 from gridhaul.cli import main
 from gridhaul.plans import all_jobs
-from gridhaul.sources.tables import read_table
-from tests.support import tuples
+from gridhaul.sources.tables import add_to_table, read_table
+from tests.support import frame, tuples, write_data_folder
 
 
 def test_the_help_lists_every_job(capsys):
@@ -15,17 +15,33 @@ def test_the_help_lists_every_job(capsys):
     assert all(name in printed for name in all_jobs())
 
 
-def test_log_folders_that_are_imported_twice_count_once(spark, tmp_path):
+def test_imported_logs_count_once_and_in_their_latest_state(spark, tmp_path):
     folder, data_dir = tmp_path / "logs" / "w" / "out", str(tmp_path / "data")
     folder.mkdir(parents=True)
-    # Both logs are made up for the test; the second is cut off.
-    (folder / "gate.sh-1.sh.out").write_text("[t] Total running time: 9 seconds\n")
-    (folder / "gate.sh-2.sh.out").write_text("[t] Tot")
+    # The files are made up for the test; the second log is still being written.
+    finished = "[t] Total running time: 9 seconds\n"
+    files = {"1.sh.out": finished, "2.sh.out": "[t] Tot", "3.sh.out": "", "1.sh.err": "oops"}
+    for name, text in files.items():
+        (folder / f"gate.sh-{name}").write_text(text)
 
-    for _ in range(2):
+    def imported(saved: str) -> list[tuple]:
         assert main(["import", "logs", str(tmp_path / "logs"), data_dir], spark) == 0
-    assert main(["run", "log_inventory", data_dir, "--save", f"{tmp_path}/counts"], spark) == 0
-    assert tuples(spark.read.parquet(f"{tmp_path}/counts")) == [("w", 2, 1, 1, 0, 0, 41)]
+        assert main(["run", "log_inventory", data_dir, "--save", f"{tmp_path}/{saved}"], spark) == 0
+        return tuples(spark.read.parquet(f"{tmp_path}/{saved}"))
+
+    assert imported("first") == imported("second") == [("w", 3, 1, 2, 1, 1, 41)]
+    (folder / "gate.sh-2.sh.out").write_text(finished)
+    assert imported("grown") == [("w", 3, 2, 1, 1, 1, 68)]
+
+
+def test_a_job_whose_status_changed_replaces_the_one_in_the_data_folder(spark, tmp_path):
+    def job(job_id: int, status: str) -> tuple:
+        return "w", job_id, "gate.sh", *[None] * 7, status, "log"
+
+    data_dir = write_data_folder(tmp_path, jobs_raw=[job(1, "RUNNING"), job(2, "ERROR")])
+    add_to_table(frame(spark, [job(1, "COMPLETED"), job(3, "QUEUED")], "jobs_raw"), data_dir, "jobs_raw")
+    found = tuples(read_table(spark, data_dir, "jobs_raw"), "job_id", "status")
+    assert found == [(1, "COMPLETED"), (2, "ERROR"), (3, "QUEUED")]
 
 
 def test_an_imported_suffix_list_is_tidied(spark, tmp_path):

@@ -6,23 +6,25 @@ from xml.etree import ElementTree
 import pytest
 
 from gridhaul.operators import documents
-from gridhaul.operators.groups import union_all
 from gridhaul.plans import models, plain_sql
-from gridhaul.sources.store import ResultStore
 from tests.support import frame, run_sql, text_of_files, tuples
 
-FILE_TABLES = ["platform_files", "deployment_files", "catalog_files"]
 KINDS = {"link": "link", "cluster": "cluster", "ASroute": "route", "bypassASroute": "bypass"}
 
 
 @pytest.fixture(scope="module")
 def texts(spark, awkward_dir, tmp_path_factory) -> dict[tuple[str, str], str]:
-    store = ResultStore(spark, str(tmp_path_factory.mktemp("models")))
-    models.export_model_xml(spark, awkward_dir, store.root, all_scenarios=True, dtd="grid.dtd")
-    return text_of_files(union_all(map(store.read, FILE_TABLES)))
+    out_dir = tmp_path_factory.mktemp("models")
+    models.export_model_xml(spark, awkward_dir, str(out_dir), all_scenarios=True, dtd="grid.dtd")
+    return text_of_files(out_dir)
 
 
-def parsed(texts, prefix: str):
+def catalog_path(workflow: str) -> str:
+    return f"simgrid_files/LfcCatalog_{workflow}.csv"
+
+
+def parsed(texts, kind: str):
+    prefix = f"simgrid_files/{kind}"
     for (workflow, name), text in texts.items():
         if name.startswith(prefix):
             yield workflow, name[len(prefix) : -len(".xml")], ElementTree.fromstring(text)
@@ -61,6 +63,8 @@ def test_deployment_files_read_back_as_the_deployments(texts, awkward_dir):
         for process in document:
             start = process.get("start_time") and int(process.get("start_time"))
             arguments = tuple(argument.get("value") for argument in process)
+            assert "catalog.csv" not in arguments
+            arguments = ("catalog.csv",) if arguments == (catalog_path(workflow),) else arguments
             role, host = process.get("function"), process.get("host")
             found[workflow, int(version), role, host, start, arguments] += 1
     assert found == stated("generate_deployment", awkward_dir)
@@ -85,7 +89,7 @@ def test_a_site_holds_its_clusters_and_things_are_defined_before_they_are_routed
 def test_every_listed_run_finds_its_files(spark, texts, awkward_dir):
     runs = models.simulation_runs(spark, awkward_dir, all_scenarios=True)
     for workflow, *names in tuples(runs, "workflow", "platform_file", "deployment_file"):
-        assert (workflow, "catalog.csv") in texts
+        assert (workflow, catalog_path(workflow)) in texts
         for name in names:
             assert '<!DOCTYPE platform SYSTEM "grid.dtd">' in texts[workflow, name]
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from gridhaul.operators import jobs
 from gridhaul.plans import all_jobs
+from gridhaul.sources.tables import Tables
 
 # The most shuffles that each job may take, those of its small side tables included.
 SHUFFLES = {
@@ -48,3 +50,32 @@ def test_a_log_is_split_into_lines_once_and_not_shuffled_by_key(plan_of):
     plan = plan_of("log_transfer_records")
     assert plan.count("split(content") == 1
     assert "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    "job, table", [("workflow_report", "file_transfers"), ("process_workflows", "job_logs")]
+)
+def test_a_job_with_many_outputs_scans_its_largest_table_twice(
+    spark, sample_dir, monkeypatch, job, table
+):
+    frame_type, scans = type(spark.range(0)), []
+
+    def noted(rows):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                scans.append(leaf.relation().location().rootPaths().toString())
+        return rows
+
+    write, collect = frame_type.write.fget, frame_type.collect
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frame_type, "collect", lambda rows: collect(noted(rows)))
+    all_jobs()[job](spark, sample_dir).collect()
+    assert sum(f"{table}.parquet" in path for path in scans) == 2
+
+
+def test_a_job_dump_parses_little_more_than_the_logs_of_lost_jobs(spark, larger_sample_dir):
+    tables = Tables(spark, larger_sample_dir)
+    lost = tables.jobs_raw.where(jobs.is_lost()).count()
+    assert 0 < jobs.logs_of_lost_jobs(tables.job_logs, tables.jobs_raw).count() <= lost + 1
+    assert lost < tables.job_logs.count() / 10

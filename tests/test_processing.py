@@ -1,11 +1,15 @@
 """The main entry points: what they store, replace, refuse and leave alone."""
 
+from pathlib import Path
+from xml.etree import ElementTree
+
 import pytest
 
 from gridhaul.plans import models, plain_sql, processing, report
 from gridhaul.sources.store import ResultStore
+from gridhaul.sources.tables import UnknownWorkflowError
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, run_sql, tuples, write_data_folder
+from tests.support import assert_same_rows, run_sql, text_of_files, tuples, write_data_folder
 
 EXTRACTED = {
     "job_dumps": "extract_job_dump",
@@ -35,6 +39,10 @@ def contents(store: ResultStore, tables) -> dict[str, list[str]]:
     return {table: sorted(map(repr, store.read(table).collect())) for table in tables}
 
 
+def files_of(store: ResultStore) -> dict[tuple[str, str], str]:
+    return text_of_files(Path(store.root.removeprefix("file:")))
+
+
 @pytest.fixture(scope="module")
 def processed(spark, awkward_dir, tmp_path_factory) -> ResultStore:
     store = ResultStore(spark, str(tmp_path_factory.mktemp("processed")))
@@ -46,7 +54,7 @@ def test_the_extracted_tables_are_stored_and_written_as_text(processed, awkward_
     workflows = processing.overview(processed).count()
     for table, job in EXTRACTED.items():
         assert_same_rows(processed.read(table), run_sql(plain_sql.statement(job), awkward_dir))
-        assert processed.read(f"{table}_files").count() == workflows
+    assert len(files_of(processed)) == len(EXTRACTED) * workflows
 
 
 def test_incomplete_logs_and_lost_jobs_are_reported(processed, awkward_dir):
@@ -65,7 +73,7 @@ def test_incomplete_logs_and_lost_jobs_are_reported(processed, awkward_dir):
 def test_a_stop_and_a_rerun_for_one_workflow_leave_the_same_rows(
     spark, processed, tmp_path, monkeypatch
 ):
-    before = contents(processed, [*EXTRACTED, *MODELS])
+    before, files = contents(processed, [*EXTRACTED, *MODELS]), files_of(processed)
     backwards = {table: rows[::-1] for table, rows in awkward_tables().items()}
     data_dir = write_data_folder(tmp_path, **backwards)
 
@@ -75,16 +83,43 @@ def test_a_stop_and_a_rerun_for_one_workflow_leave_the_same_rows(
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(processing, "write_models", stop)
         processing.process_workflows(spark, data_dir, processed.root)
-    assert contents(processed, before) == before
+    assert (contents(processed, before), files_of(processed)) == (before, files)
 
     counts = processing.process_workflows(spark, data_dir, processed.root, workflow="busy")
     assert tuples(counts, "workflow") == [("busy",)]
-    assert contents(processed, before) == before
-
-
-@pytest.mark.parametrize("job", [processing.process_workflows, processing.regenerate_from_csv])
+    assert (contents(processed, before), files_of(processed)) == (before, files)
+
+
+def test_the_models_of_a_processed_workflow_can_be_exported(processed):
+    before = files_of(processed)
+    listed = tuples(models.export_stored_models(processed, "calm"), "workflow", "file_name")
+    added = {file: text for file, text in files_of(processed).items() if file not in before}
+    assert sorted(added) == listed and len(listed) == 4
+    deployment = ElementTree.fromstring(added["calm", "simgrid_files/deployment_1.xml"])
+    assert len(deployment) == processed.read("deployments", "calm").count() // 2
+    assert all(ElementTree.fromstring(text).tag == "platform" for text in added.values())
+
+
+@pytest.mark.parametrize("job", [models.generate_platform, models.generate_deployment])
+def test_a_model_can_be_made_for_one_workflow(spark, awkward_dir, tmp_path, job):
+    own = f"FROM ({plain_sql.statement(job.__name__)}) WHERE workflow = 'calm'"
+    found = job(spark, awkward_dir, str(tmp_path), workflow="calm")
+    assert_same_rows(found, run_sql(own, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        processing.process_workflows,
+        processing.build_result_folders,
+        processing.regenerate_from_csv,
+        models.generate_platform,
+        models.generate_deployment,
+        models.export_model_xml,
+    ],
+)
 def test_an_unknown_workflow_is_refused_and_nothing_written(spark, awkward_dir, tmp_path, job):
-    with pytest.raises(processing.UnknownWorkflowError, match="BUSY"):
+    with pytest.raises(UnknownWorkflowError, match="BUSY"):
         job(spark, awkward_dir, str(tmp_path), workflow="BUSY")
     assert not list(tmp_path.iterdir())
 

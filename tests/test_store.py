@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from gridhaul import workspace
@@ -88,6 +89,15 @@ def test_a_small_workflow_lies_in_one_file_and_a_large_one_in_several(splitting_
     assert counts["small"] == 1 and counts["large"] > 1
 
 
+def test_the_statistics_of_most_files_rule_a_workflow_out(splitting_spark, tmp_path):
+    table = splitting_spark.range(600).selectExpr("'w' || string(id % 200) AS workflow", "id")
+    ResultStore(splitting_spark, str(tmp_path)).replace(table, results=table)
+    files = list(tmp_path.glob("_tables/results/*/*.parquet"))
+    ranges = [pq.read_metadata(file).row_group(0).column(0).statistics for file in files]
+    assert len(files) == 3
+    assert sum(found.min <= f"w{n}" <= found.max for found in ranges for n in range(200)) <= 202
+
+
 def test_a_table_cannot_change_its_keys(store, rows):
     store.replace(rows(("a", "x", 1)), results=rows(("a", "x", 1)))
     with pytest.raises(ValueError, match="other keys"), store.release() as release:

@@ -5,13 +5,26 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from gridhaul.operators import logs
-from gridhaul.plans import extraction, loading
+from gridhaul.plans import extraction, loading, models, plain_sql, processing
 from gridhaul.sources import log_folders, result_folders, text_files
 from gridhaul.sources.store import ResultStore
 from gridhaul.sources.tables import Tables, read_table
-from tests.conftest import TINY_GROUP_LIMIT
-from tests.support import assert_same_rows, frame, text_of_files, tuples
+from tests.support import assert_same_rows, frame, run_sql, text_of_files, tuples
+
+EXTRACTIONS = [
+    (extraction.extract_job_dump, "job_dumps", "csv_files/db_dump.csv"),
+    (extraction.extract_worker_nodes, "worker_nodes", "csv_files/worker_nodes.csv"),
+    (extraction.extract_file_transfers, "file_transfers", "csv_files/file_transfer.csv"),
+    (extraction.extract_input_catalog, "input_catalog", "simgrid_files/LfcCatalog_{}.csv"),
+    (extraction.extract_real_times, "real_times", "timings/real_times.csv"),
+]
+
+
+def write_files(root, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
 
 
 def test_logs_survive_a_trip_through_folders(spark, awkward_dir, tmp_path):
@@ -20,52 +33,62 @@ def test_logs_survive_a_trip_through_folders(spark, awkward_dir, tmp_path):
     for row in job_logs.collect():
         assert (root / row.workflow / "out" / row.file_name).read_bytes() == row.content.encode()
 
-    expected = job_logs.where(logs.is_log()).where("content <> ''").drop("modified_at")
+    expected = job_logs.drop("modified_at")
     assert_same_rows(log_folders.read_log_folders(spark, str(root)).drop("modified_at"), expected)
     one_workflow = log_folders.read_log_folders(spark, str(root / "calm")).drop("modified_at")
     assert_same_rows(one_workflow, expected.where("workflow = 'calm'"))
 
 
-def test_a_long_file_is_written_in_bounded_parts_that_join_in_order(splitting_spark, tmp_path):
-    rows = [("big" if n < 50 else "small", "f.csv", -n, f"{n}\n") for n in range(53)]
-    pieces = frame(splitting_spark, rows, "workflow string, file_name string, at long, text string")
-    files = text_files.write_pieces(pieces, str(tmp_path), ["at"]).collect()
+def test_a_file_that_many_tasks_render_is_written_whole(splitting_spark, tmp_path):
+    rows = [("big" if n < 50 else "small", "a/f.csv", -n, f"{n}\n", n > 0) for n in range(53)]
+    schema = "workflow string, file_name string, at long, text string, is_record boolean"
+    files = text_files.write_pieces(frame(splitting_spark, rows, schema), str(tmp_path), ["at"])
+    assert text_of_files(tmp_path) == {
+        ("big", "a/f.csv"): "".join(f"{n}\n" for n in reversed(range(50))),
+        ("small", "a/f.csv"): "52\n51\n50\n",
+    }
+    assert tuples(files, "workflow", "bytes", "records") == [("big", 140, 49), ("small", 9, 3)]
 
-    parts = [path.read_text().split() for path in sorted((tmp_path / "big").iterdir())]
-    assert max(map(len, parts)) == TINY_GROUP_LIMIT
-    assert sum(parts, []) == [str(n) for n in reversed(range(50))]
-    assert (tmp_path / "small" / "f.csv").read_text() == "52\n51\n50\n"
-    assert sum(file.bytes for file in files) == sum(len(row[3]) for row in rows)
 
-    lines = result_folders.read_result_folders(splitting_spark, str(tmp_path))
-    big = lines.where("workflow = 'big'")
-    assert tuples(big, "line_no", "line") == [(n + 1, str(49 - n)) for n in range(50)]
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path, split_bytes):
+    lines = [f"{n}é\r" * (n % 5) if n % 3 else "" for n in range(300)]
+    root = write_files(tmp_path, {"w/catalog.csv": "\n".join(lines)})
+    found = result_folders.read_result_folders(spark, root, split_bytes)
+    assert tuples(found, "line_no", "line") == list(enumerate(lines, start=1))
 
 
-def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path):
-    lines = [f"{n}\r" if n % 3 else "" for n in range(3000)]
-    (tmp_path / "w").mkdir()
-    (tmp_path / "w" / "catalog.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    found = result_folders.read_result_folders(session, str(tmp_path))
-    assert tuples(found, "line_no", "line") == list(enumerate(lines, start=1))
+def test_nested_result_folders_are_named_by_their_top_folder(spark, tmp_path):
+    files = {
+        "wa/csv_files/file_transfer.csv": "a\n",
+        "wb/csv_files/file_transfer.csv": "b\n",
+        "wb/file_transfer.csv": "left over\n",
+        "wb/simgrid_files/LfcCatalog_wb.csv": "",
+        "wb/csv_files/notes.csv": "not a table\n",
+    }
+    assert tuples(result_folders.read_result_folders(spark, write_files(tmp_path, files))) == [
+        ("wa", "file_transfer.csv", 1, "a"),
+        ("wb", "catalog.csv", 1, ""),
+        ("wb", "file_transfer.csv", 1, "b"),
+    ]
 
 
 def test_a_name_cannot_lead_out_of_the_output_folder(spark, tmp_path):
     pieces = frame(spark, [("..", "f", "x")], "workflow string, file_name string, text string")
     with pytest.raises(Exception, match="leads out of the output folder"):
-        text_files.write_whole(pieces, str(tmp_path / "inner")).collect()
+        text_files.write_whole(pieces, str(tmp_path / "inner"))
     assert not (tmp_path / "f").exists()
 
 
 def test_the_exported_archive_loads_back_whole(spark, sample_dir, tmp_path):
     listed = loading.export_result_folders(spark, sample_dir, str(tmp_path))
-    (root,) = tmp_path.glob("result_folders/release=*")
-    on_disk = [(path.parent.name, path.name, path.stat().st_size) for path in root.glob("*/*")]
-    assert tuples(listed) == sorted(on_disk)
+    assert tuples(listed, "path", "bytes") == sorted(
+        (f"file:{tmp_path}/{workflow}/{name}", len(text.encode()))
+        for (workflow, name), text in text_of_files(tmp_path).items()
+    )
 
-    lines = result_folders.read_result_folders(spark, str(root))
+    loading.export_result_folders(spark, sample_dir, str(tmp_path))
+    lines = result_folders.read_result_folders(spark, str(tmp_path))
     for table in loading.ARCHIVE:
         layout = result_folders.LAYOUTS[table]
         archived = read_table(spark, sample_dir, table).distinct()
@@ -73,46 +96,97 @@ def test_the_exported_archive_loads_back_whole(spark, sample_dir, tmp_path):
         assert_same_rows(result_folders.parse(lines, layout).select(columns), archived[columns])
 
 
-@pytest.mark.parametrize(
-    "job, table",
-    [
-        (extraction.extract_job_dump, "job_dumps"),
-        (extraction.extract_worker_nodes, "worker_nodes"),
-        (extraction.extract_file_transfers, "file_transfers"),
-        (extraction.extract_input_catalog, "input_catalog"),
-        (extraction.extract_real_times, "real_times"),
-    ],
-)
+@pytest.mark.parametrize("job, table, path", EXTRACTIONS)
 def test_an_extraction_writes_each_workflow_in_order_and_again_the_same(
-    spark, sample_dir, tmp_path, job, table
+    spark, splitting_spark, sample_dir, tmp_path, job, table, path
 ):
-    layout, store = result_folders.LAYOUTS[table], ResultStore(spark, str(tmp_path))
-    rows = job(spark, sample_dir, store.root)
-    written = text_of_files(store.read(f"{table}_files"))
+    layout = result_folders.LAYOUTS[table]
+    rows = job(spark, sample_dir, str(tmp_path))
+    written = text_of_files(tmp_path)
 
     expected = defaultdict(list)
     for row in rows.collect():
         values = (row[name] for name in layout.columns)
         fields = (layout.null_texts[0] if value is None else value for value in values)
-        place = [(row[name] is not None, row[name]) for name in layout.order]
+        place = row[layout.order] is not None, row[layout.order]
         expected[row.workflow].append((place, layout.separator.join(map(str, fields))))
     assert set(expected) <= {workflow for workflow, _ in written}
     for (workflow, file_name), text in written.items():
         header = [layout.header] if layout.header else []
-        assert file_name == layout.file_name
+        assert file_name == path.format(workflow)
         assert text.split("\n") == [*header, *(line for _, line in sorted(expected[workflow])), ""]
 
-    assert_same_rows(job(spark, sample_dir, store.root), rows)
-    assert text_of_files(store.read(f"{table}_files")) == written
+    assert_same_rows(job(splitting_spark, sample_dir, str(tmp_path)), rows)
+    assert text_of_files(tmp_path) == written
 
 
-def test_every_line_is_either_loaded_or_set_aside_with_its_text(spark, awkward_dir, tmp_path):
-    parsed = loading.load_transfer_csv(spark, awkward_dir, str(tmp_path))
+@pytest.mark.parametrize("job", [loading.export_result_folders, models.export_model_xml])
+def test_an_export_leaves_the_same_files_at_any_size(
+    spark, splitting_spark, sample_dir, tmp_path, job
+):
+    job(spark, sample_dir, str(tmp_path / "light"))
+    job(splitting_spark, sample_dir, str(tmp_path / "heavy"))
+    assert text_of_files(tmp_path / "heavy") == text_of_files(tmp_path / "light") != {}
+
+
+def test_a_second_build_restores_one_folder_and_leaves_the_others(spark, awkward_dir, tmp_path):
+    listed = processing.build_result_folders(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(listed, run_sql(plain_sql.statement("build_result_folders"), awkward_dir))
+    written = text_of_files(tmp_path)
+    on_disk = {"/".join(file) for file in written if not file[1].endswith("run_parameters.csv")}
+    assert on_disk == {path for (path,) in tuples(listed, "path")}
+    assert written["busy", "simgrid_files/run_parameters.csv"].count("\n") == 3
+    assert "simgrid_files/LfcCatalog_busy.csv" in written["busy", "simgrid_files/deployment_2.xml"]
+
+    # Stands for a file that a stopped run did not get to replace.
+    (tmp_path / "busy/csv_files/db_dump.csv").write_text("stale")
+    others = {path: path.stat().st_mtime_ns for path in (tmp_path / "calm").rglob("*")}
+    again = processing.build_result_folders(spark, awkward_dir, str(tmp_path), workflow="busy")
+    assert_same_rows(again, listed.where("workflow = 'busy'"))
+    assert text_of_files(tmp_path) == written
+    assert others == {path: path.stat().st_mtime_ns for path in (tmp_path / "calm").rglob("*")}
+
+
+def test_a_corrected_file_replaces_the_rows_of_its_earlier_version(spark, empty_dir, tmp_path):
+    catalog, store = "w/simgrid_files/LfcCatalog_w.csv", ResultStore(spark, str(tmp_path / "out"))
+    # Made up for the test; the third line of the catalog is broken on purpose.
+    files = {catalog: "a,1,x\na,2,y\nb,many,x\n", "w/csv_files/worker_nodes.csv": "1,n,2,m,s,A,xa,x\n"}
+    root = write_files(tmp_path / "in", files)
+    assert tuples(loading.import_result_folders(spark, empty_dir, store.root, root)) == [
+        ("w", "input_catalog", True, 1, 1, 1),
+        ("w", "worker_nodes", True, 1, 0, 0),
+    ]
+    assert tuples(store.read("archived_input_catalog")) == [("w", "a", 1, "x")]
+    assert tuples(store.read("quarantined_input_catalog")) == [("w", 3, "bad_number", "b,many,x")]
+    assert tuples(store.read("incomplete_folders")) == [("w", ["db_dump.csv", "file_transfer.csv"])]
+
+    root = write_files(tmp_path / "corrected", {catalog: "b,3,x\n"})
+    assert tuples(loading.import_result_folders(spark, empty_dir, store.root, root)) == [
+        ("w", "input_catalog", True, 1, 0, 0),
+        ("w", "worker_nodes", False, 1, 0, 0),
+    ]
+    assert tuples(store.read("archived_input_catalog")) == [("w", "b", 3, "x")]
+    assert store.read("quarantined_input_catalog").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job, subject, file_name",
+    [
+        (loading.load_transfer_csv, "transfers", "file_transfer.csv"),
+        (loading.load_worker_csv, "workers", "worker_nodes.csv"),
+        (loading.load_job_dump_csv, "jobs", "db_dump.csv"),
+        (loading.load_catalog_csv, "catalog", "catalog.csv"),
+    ],
+)
+def test_every_line_is_either_loaded_or_set_aside_with_its_text(
+    spark, awkward_dir, tmp_path, job, subject, file_name
+):
+    parsed = job(spark, awkward_dir, str(tmp_path))
     store, is_sound = ResultStore(spark, str(tmp_path)), F.col("status") == "ok"
-    assert_same_rows(store.read("loaded_transfers"), parsed.where(is_sound).drop("status"))
+    assert_same_rows(store.read(f"loaded_{subject}"), parsed.where(is_sound).drop("status"))
 
-    lines = Tables(spark, awkward_dir).csv_lines.where("file_name = 'file_transfer.csv'")
+    lines = Tables(spark, awkward_dir).csv_lines.where(F.col("file_name") == file_name)
     faulty = parsed.where(~is_sound).join(lines, ["workflow", "line_no"])
-    assert_same_rows(
-        store.read("rejected_transfers"), faulty.select("workflow", "line_no", "status", "line")
-    )
+    rejected = store.read(f"rejected_{subject}")
+    assert not rejected.isEmpty()
+    assert_same_rows(rejected, faulty.select("workflow", "line_no", "status", "line"))
