@@ -40,10 +40,13 @@ def shard_documents(
     )
     sized = stage_numbered(sized, "number")
     groups = sized.groupBy("group").agg(F.sum("size").alias("weight"))
-    placed = sized.join(stage(balance_groups(groups, shards, chunk_groups)), "group")
-    scattered = placed.withColumn("draw", F.xxhash64("row.doc_id", "group"))
-    counted = totals_in_blocks(scattered, ["shard"], ["draw", "number"], {"slots": F.lit(1)})
-    return counted.select("row.*", "size", "shard", (F.col("slots") - 1).alias("slot"))
+    drawn = sized.select("number", "group", F.xxhash64("row.doc_id", "group").alias("draw"))
+    placed = drawn.join(stage(balance_groups(groups, shards, chunk_groups)), "group")
+    counted = totals_in_blocks(
+        placed["number", "shard", "draw"], ["shard"], ["draw", "number"], {"slots": F.lit(1)}
+    )
+    places = counted.select("number", "shard", (F.col("slots") - 1).alias("slot"))
+    return sized.join(places, "number").select("row.*", "size", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
