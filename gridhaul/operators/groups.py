@@ -50,44 +50,39 @@ def by_group_size(
 ) -> DataFrame:
     """Apply `light` to the groups of at most `limit` rows and `heavy` to the others.
 
-    `sizing` is counted in place of `rows` when these are costly to compute; it must have the same
-    key columns and at least as many rows for each key. Groups are recognised by the hash of their
-    key, so a collision merely sends one more group down the heavy path. Where both paths are taken,
-    costly rows are computed once for the two.
+    `sizing` is counted in place of `rows` when these are costly to compute. It must have the first
+    key column or all of them, and no fewer rows for a key than any group has. Its counts are shared
+    by all operators: where no workflow is heavy, one count answers for its jobs and links as well.
+
+    Groups are recognised by the hash of their key, so a collision merely sends one more group down
+    the heavy path. Where both paths are taken, costly rows are computed once for the two.
     """
     limit = limit or max_group_rows(rows.sparkSession)
-    found = _heavy_groups(rows if sizing is None else sizing, tuple(keys), limit, sizing is not None)
-    if not found:
+    if sizing is None:
+        sizing = rows
+    elif not _heavy_groups(sizing, keys[:1], limit):
+        return light(rows)
+    elif not set(keys) <= set(sizing.columns):
+        sizing = rows = stage_if_costly(rows)
+    if not (found := _heavy_groups(sizing, keys, limit)):
         return light(rows)
     rows = stage_if_costly(rows)
     if len(found) > MAX_LISTED_GROUPS:
         return heavy(rows)
-    is_heavy = _is_among(keys, found)
+    hashes = ", ".join(f"{key_hash}L" for key_hash in found)
+    is_heavy = F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
     return light(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy)))
 
 
-def _heavy_groups(rows: DataFrame, keys: tuple[str, ...], limit: int, shared: bool) -> list[int]:
-    """The hashes of the keys with more than `limit` rows, counted once per frame.
-
-    A frame that is `shared` by several operators is first counted by its leading key alone. Where
-    no workflow is heavy, that one count answers for its jobs, links and sites as well.
-    """
-    coarse = _heavy_groups(rows, keys[:1], limit, False) if shared and keys[1:] else None
-    if coarse == []:
-        return []
+def _heavy_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> list[int]:
+    """The hashes of the keys with more than `limit` rows, counted once per frame."""
     lock, known = _counted.setdefault(rows, (threading.Lock(), {}))
     with lock:
-        if (keys, limit) not in known:
-            if coarse and len(coarse) <= MAX_LISTED_GROUPS:
-                rows = rows.where(_is_among(keys[:1], coarse))
+        if (limit, *keys) not in known:
             counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
             found = counts.where(f"count > {limit}").orderBy("key_hash").take(MAX_LISTED_GROUPS + 1)
-            known[keys, limit] = [group.key_hash for group in found]
-        return known[keys, limit]
-
-
-def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")
+            known[limit, *keys] = [group.key_hash for group in found]
+        return known[limit, *keys]
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
