@@ -181,12 +181,11 @@ def extract_real_times(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def ingest_lines(spark: SparkSession, log_root: str, out_dir: str | None = None) -> DataFrame:
     """Read the logs in the workflow folders below `log_root` into the table ``log_lines``."""
-    files = stage(log_folders.read_log_folders(spark, log_root).where(logs.is_log()))
+    files = log_folders.list_files(spark, log_root).where(logs.is_log())
     store = ResultStore(spark, out_dir)
     with store.release(files) as release:
-        # Whole logs are arranged, not their lines, which would each repeat the log's name.
-        in_order = files.repartitionByRange(*logs.LOG).sortWithinPartitions(*logs.LOG)
-        release.replace("log_lines", logs.numbered_lines(in_order), arranged=True)
+        lines = logs.numbered_lines(log_folders.read_listed(files, log_root))
+        release.replace("log_lines", lines, arranged=True)
     return store.read("log_lines")
 
 

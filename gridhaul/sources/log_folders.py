@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridhaul.filesystem import Folder
 from gridhaul.sources import text_files
+from gridhaul.workspace import stage
 
 OUTPUT_FOLDER = "out"
 
@@ -17,6 +18,16 @@ def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
     Every file is a row, also an empty one and one that is no log. Executors list the folders, deal
     out the names and read the files.
     """
+    return read_listed(list_files(spark, root), root)
+
+
+def read_listed(files: DataFrame, root: str) -> DataFrame:
+    """The ``job_logs`` rows of some of `list_files`, in ranges of workflows without a shuffle."""
+    return text_files.read_whole(files, root).drop("name")
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``workflow``, ``file_name`` and ``modified_at`` of all files in the output folders."""
     top = text_files.list_entries(spark, root).where("NOT is_file")
     inner = f"name || '/{OUTPUT_FOLDER}'"
     outputs = top.selectExpr(
@@ -24,12 +35,9 @@ def read_log_folders(spark: SparkSession, root: str) -> DataFrame:
     )
     files = text_files.list_entries(spark, root, outputs).where("is_file")
     path = F.concat_ws("/", F.lit(posixpath.basename(Folder(spark, root).path)), "name")
-    return text_files.read_whole(files.select("name", "modified_at"), root).select(
-        F.split_part(path, F.lit("/"), F.lit(-3)).alias("workflow"),
-        F.substring_index("name", "/", -1).alias("file_name"),
-        "modified_at",
-        "content",
-    )
+    workflow = F.split_part(path, F.lit("/"), F.lit(-3)).alias("workflow")
+    file_name = F.substring_index("name", "/", -1).alias("file_name")
+    return stage(files.select("name", workflow, file_name, "modified_at"))
 
 
 def write_log_folders(job_logs: DataFrame, root: str) -> int:

@@ -10,10 +10,10 @@ small file::
 Readers follow the published files only. Nothing is ever changed or removed, so a stop at any point
 loses nothing and a restart doubles nothing. One job at a time may write to a store.
 
-Results are written, replaced and read per workflow. Each file holds a range of workflows, so reading
-one skips the other files by their statistics. A folder for each would mean millions of files of a
-few kilobytes; where workflows are few and large, the setting ``spark.gridhaul.folderPerWorkflow``
-gives each its own.
+Results are written, replaced and read per workflow. Each file holds a range of workflows, so
+reading one skips the other files by their statistics. A folder for each would mean millions of
+files of a few kilobytes; where workflows are few and large, the setting
+``spark.gridhaul.folderPerWorkflow`` gives each its own.
 
 No workflow's name starts with an underscore, so result folders can lie beside the tables.
 """
@@ -24,6 +24,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,8 @@ class ResultStore:
         self.root = Folder(spark, root or result_folder(spark)).path
         self.tables_folder = f"{self.root}/{TABLES_FOLDER}"
         self._published = Folder(spark, f"{self.tables_folder}/published")
+        # A published file never changes, so each is read once.
+        self._manifest = cache(lambda n: json.loads(self._published.read_text(_file_name(n))))
 
     def __contains__(self, table: str) -> bool:
         return bool(self._changes(table))
@@ -152,7 +155,7 @@ class ResultStore:
         """The changes that make up a table, newest first."""
         found: list[Change] = []
         for number in range(self._count(), 0, -1):
-            if entry := json.loads(self._published.read_text(_file_name(number))).get(table):
+            if entry := self._manifest(number).get(table):
                 found.append(Change(**entry))
                 if found[-1].is_whole:
                     break
