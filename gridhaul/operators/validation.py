@@ -38,7 +38,7 @@ def ranked_scenarios(
     usable = corrected.where(
         "file_type <> 'Upload Test' AND cluster IS NOT NULL AND file_size > 0 AND duration_cs > 0"
     )
-    ways = lookup(usable.select(*PATH).distinct(), cluster_sites, cluster_sites.columns, "left_semi")
+    ways = lookup(usable[PATH].distinct(), cluster_sites, cluster_sites.columns, "left_semi")
     scopes = dict.fromkeys(SHARED_BY.values())
     offer = F.least("unshared_bps", *(F.expr(f"{s}_bps / concurrency_{s}") for s in scopes))
     measured = F.col("duration_cs") / 100
@@ -76,7 +76,7 @@ def replay_problems(
     ``cluster`` of the transfers that platforms are built from.
     """
     host, process = ["workflow", "host"], ["workflow", "seq", "job_id"]
-    modelled = workers.described(worker_nodes).where("radical IS NOT NULL AND site_name IS NOT NULL")
+    modelled = workers.described(worker_nodes).dropna(subset=["radical", "site_name"])
     measured = observed.select("workflow", "cluster").distinct()
     homes = lookup(modelled, measured, measured.columns, "left_semi")
     # The sets hold one entry per site of the grid at most.
@@ -118,7 +118,8 @@ def _narrowest_links(ways: DataFrame, estimates: DataFrame) -> DataFrame:
         for scenario, choices in scenarios.ALL.items()
         for link in _crossed_links(choices)
     ]
-    hops = ways.selectExpr("*", f"stack({len(crossings)}, {', '.join(crossings)}) AS (scenario, id)")
+    stacked = f"stack({len(crossings)}, {', '.join(crossings)}) AS (scenario, id)"
+    hops = ways.selectExpr("*", stacked)
     least = [
         F.min(F.when(F.col("shared_by") == scope, F.col("bandwidth_bps"))).alias(f"{scope}_bps")
         for scope in dict.fromkeys([*SHARED_BY.values(), "unshared"])

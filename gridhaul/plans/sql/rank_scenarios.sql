@@ -20,7 +20,8 @@ ways AS (
         ON b.workflow = m.workflow AND b.scenario = g.scenario
         AND b.links[(len(b.links) + 1) // 2] = if(
             m.direction = 'from',
-            concat_ws('-', m.site_name, m.se, m.cluster), concat_ws('-', m.cluster, m.site_name, m.se)
+            concat_ws('-', m.site_name, m.se, m.cluster),
+            concat_ws('-', m.cluster, m.site_name, m.se)
         )
 ),
 definitions AS (

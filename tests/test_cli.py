@@ -39,7 +39,8 @@ def test_a_job_whose_status_changed_replaces_the_one_in_the_data_folder(spark, t
         return "w", job_id, "gate.sh", *[None] * 7, status, "log"
 
     data_dir = write_data_folder(tmp_path, jobs_raw=[job(1, "RUNNING"), job(2, "ERROR")])
-    add_to_table(frame(spark, [job(1, "COMPLETED"), job(3, "QUEUED")], "jobs_raw"), data_dir, "jobs_raw")
+    imported = frame(spark, [job(1, "COMPLETED"), job(3, "QUEUED")], "jobs_raw")
+    add_to_table(imported, data_dir, "jobs_raw")
     found = tuples(read_table(spark, data_dir, "jobs_raw"), "job_id", "status")
     assert found == [(1, "COMPLETED"), (2, "ERROR"), (3, "QUEUED")]
 

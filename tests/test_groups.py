@@ -43,7 +43,8 @@ def test_groups_take_the_path_for_their_size(splitting_spark, rows):
 
 
 def test_costly_rows_are_computed_once_for_both_paths(splitting_spark, rows):
-    table, computed = frame(splitting_spark, rows, SCHEMA), splitting_spark.sparkContext.accumulator(0)
+    table = frame(splitting_spark, rows, SCHEMA)
+    computed = splitting_spark.sparkContext.accumulator(0)
 
     def counting(batches):
         for batch in batches:

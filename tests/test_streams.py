@@ -96,7 +96,8 @@ def test_a_catalog_batch_reads_nothing_stored_and_stages_nothing(feed, monkeypat
 
 
 def test_lost_jobs_that_share_a_log_meet_it_in_several_partitions(feed):
-    lost = [("w", n, "gate.sh", None, None, *[NOON] * 5, "COMPLETED", "gate.sh-1") for n in range(64)]
+    record = "gate.sh", None, None, *[NOON] * 5, "COMPLETED", "gate.sh-1"
+    lost = [("w", job_id, *record) for job_id in range(64)]
     found = feed(streams.REPAIRED_JOBS).deliver(jobs_raw=lost, job_logs=[log(1)])
     assert tuples(found, "job_id", "name") == [(n, "wn1.xa") for n in range(64)]
     assert found.selectExpr("input_file_name()").distinct().count() == 2

@@ -150,7 +150,8 @@ def test_a_second_build_restores_one_folder_and_leaves_the_others(spark, awkward
 def test_a_corrected_file_replaces_the_rows_of_its_earlier_version(spark, empty_dir, tmp_path):
     catalog, store = "w/simgrid_files/LfcCatalog_w.csv", ResultStore(spark, str(tmp_path / "out"))
     # Made up for the test; the third line of the catalog is broken on purpose.
-    files = {catalog: "a,1,x\na,2,y\nb,many,x\n", "w/csv_files/worker_nodes.csv": "1,n,2,m,s,A,xa,x\n"}
+    files = {catalog: "a,1,x\na,2,y\nb,many,x\n"}
+    files["w/csv_files/worker_nodes.csv"] = "1,n,2,m,s,A,xa,x\n"
     root = write_files(tmp_path / "in", files)
     assert tuples(loading.import_result_folders(spark, empty_dir, store.root, root)) == [
         ("w", "input_catalog", True, 1, 1, 1),
