@@ -45,7 +45,9 @@ def drop_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return kept_documents(docs, _verdicts(docs, block_bytes))
 
 
-def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES, buckets: int = BUCKETS) -> DataFrame:
+def identities(
+    docs: DataFrame, block_bytes: int = BLOCK_BYTES, buckets: int = BUCKETS
+) -> DataFrame:
     """One row per document key with its ``repeats`` and an ``identity`` that only copies share."""
     sample = _blocks(keyed_texts(docs.sample(SAMPLE_SHARE, seed=0)), block_bytes)
     frequent = sample.freqItems(["route"], FREQUENT_SHARE).first()[0]
@@ -79,7 +81,7 @@ def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Each block with its ``position`` and that of its document's ``last``; empty texts have one."""
+    """Each block with its ``position`` and that of its text's ``last``; an empty text has one."""
     last = f"greatest(length(bytes) - 1, 0) div {block_bytes}"
     return (
         texts.select(*DOCUMENT_KEY, ascii_lower(F.col("text")).cast("binary").alias("bytes"))

@@ -103,7 +103,7 @@ def map_slices(
     columns: Sequence[str] = ("text",),
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply `kernel`, which returns columns by name, to about `limit` bytes of `columns` at a time."""
+    """Apply `kernel`, which returns columns by name, to `limit` bytes of `columns` at a time."""
 
     def apply(batches: Batches) -> Batches:
         for batch in slices(batches, columns, limit):

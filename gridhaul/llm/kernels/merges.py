@@ -37,7 +37,7 @@ class MergeTable:
     def merge(self, words: Ragged) -> Ragged:
         """Merge each word's pair of lowest rank, round by round. No word may be empty.
 
-        ``ranks[i]`` is that of the symbols at ``i`` and ``i + 1``, so only the pairs next to a merge
+        ``ranks[i]`` is that of the symbols at ``i`` and ``i + 1``, so only pairs next to a merge
         are looked up again. A word leaves the arrays when nothing in it merges.
         """
         symbols, lengths = words.values.astype(np.int32), words.lengths

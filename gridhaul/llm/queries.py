@@ -145,7 +145,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", checksum)
     return sharding.shard_documents(docs, SHARDS, with_text=False).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

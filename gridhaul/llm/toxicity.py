@@ -160,7 +160,7 @@ def _columns(cells: Sparse, row_names: np.ndarray) -> dict:
 
 
 def _collected(cells: DataFrame, row_names: np.ndarray | None = None) -> Sparse:
-    """The cells as a matrix, with a row for each of the sorted `row_names`, or else of their own."""
+    """The cells as a matrix, with a row for each of the sorted `row_names` or of their own."""
     table = cells.toArrow().sort_by([("row", "ascending"), ("feature", "ascending")])
     rows, columns, values = (column.to_numpy() for column in table.columns)
     names = np.unique(rows) if row_names is None else row_names

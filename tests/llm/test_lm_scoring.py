@@ -24,7 +24,8 @@ def chant(rng: random.Random) -> str:
 @pytest.fixture(scope="module")
 def training_rows():
     rng = random.Random(15)
-    return [*((n, chant(rng)) for n in range(600)), (600, None), (None, "É w1 W1"), (1, ""), (1, "")]
+    odd_rows = [(600, None), (None, "É w1 W1"), (1, ""), (1, "")]
+    return [*((n, chant(rng)) for n in range(600)), *odd_rows]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,7 @@ def model(shuffling_spark, training_rows):
     return lm_scoring.train_language_model(docs, own_tokens=40, listed_words=40)
 
 
-def test_scores_are_those_of_plain_counts_and_a_plain_softmax(shuffling_spark, training_rows, model):
+def test_scores_are_those_of_plain_counts_and_a_softmax(shuffling_spark, training_rows, model):
     counts = Counter(word for _, text in training_rows for word in [*words_of(text), END])
     assert (model.train_tokens, model.distinct_tokens) == (counts.total(), len(counts))
     inputs, outputs, positions = model.network.parts(model.network.parameters.astype(float))

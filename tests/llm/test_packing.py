@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,12 +37,12 @@ def sequences_of(rows: list, capacity: int) -> dict[int, list]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(1, 24).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), max_size=7))))
-def test_the_optimum_lies_between_the_bound_and_best_fit(case):
-    capacity, lengths = case[0], np.array(case[1], int)
+@given(capacity=st.integers(1, 24), data=st.data())
+def test_the_optimum_lies_between_the_bound_and_best_fit(capacity, data):
+    lengths = np.array(data.draw(st.lists(st.integers(1, capacity), max_size=7)), int)
     bins, _ = best_fit_decreasing(lengths, capacity)
     bound = lower_bound(*np.unique(lengths, return_counts=True), capacity)
-    assert bound <= fewest_bins(case[1], capacity) <= len(set(bins))
+    assert bound <= fewest_bins(lengths.tolist(), capacity) <= len(set(bins))
     assert np.bincount(bins, lengths).max(initial=0) <= capacity
 
 
@@ -74,10 +73,10 @@ def test_the_sequences_hold_exactly_the_documents(shuffling_spark, library_token
         for piece, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
             start = max(0, end - capacity)
             expected[doc_id, piece, start, tuple(ids[start:end])] += 1
-    found = Counter(
-        (p.doc_id, p.piece, p.start, tuple(np.frombuffer(built[p.sequence_id], "<u4", p.length, 4 * p.offset)))
-        for p in pieces
-    )
+    found = Counter()
+    for row in pieces:
+        ids = np.frombuffer(built[row.sequence_id], "<u4", row.length, 4 * row.offset)
+        found[row.doc_id, row.piece, row.start, tuple(ids)] += 1
     assert found == expected
 
 
@@ -94,8 +93,8 @@ def test_exchanges_between_partitions_with_gaps_save_sequences(spark):
 
 
 def test_a_partition_that_meets_its_bound_is_certified(spark):
-    pieces = with_clashes(spark.range(10).toDF("doc_id")).drop("length").selectExpr("*", "35 AS length")
-    packed = packing.pack_pieces(pieces, 100).collect()
+    pieces = with_clashes(spark.range(10).toDF("doc_id")).drop("length")
+    packed = packing.pack_pieces(pieces.selectExpr("*", "35 AS length"), 100).collect()
     assert len(sequences_of(packed, 100)) == 5
     assert all(row.certified and row["_item"] == "extra" for row in packed)
 

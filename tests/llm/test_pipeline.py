@@ -15,8 +15,16 @@ from tests.support import tuples
 CLEAN = range(1, 60)
 STORY = " ".join(prose(random.Random(19), 5000))
 PLANTED = [
-    (200, STORY), (201, STORY.replace("a", "A")), (202, STORY + " the end"), (203, STORY + " idiot"),
-    (204, None), (205, ""), (206, " "), (207, "said twice"), (207, "said twice"), (None, "no id"),
+    (200, STORY),
+    (201, STORY.replace("a", "A")),
+    (202, STORY + " the end"),
+    (203, STORY + " idiot"),
+    (204, None),
+    (205, ""),
+    (206, " "),
+    (207, "said twice"),
+    (207, "said twice"),
+    (None, "no id"),
 ]
 
 

@@ -67,8 +67,8 @@ def test_shards_are_nearly_equal(spark, sample_dir, texts):
 
 
 def test_toxicity_is_predicted_on_held_out_documents(spark, larger_sample_dir):
-    scores = queries.toxicity_scores(spark, larger_sample_dir)
-    rows = scores.join(queries.read_corpus_table(spark, larger_sample_dir, "labels"), "doc_id").collect()
+    labels = queries.read_corpus_table(spark, larger_sample_dir, "labels")
+    rows = queries.toxicity_scores(spark, larger_sample_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     outcomes = Counter((row.toxic, row.predicted) for row in rows if row.held_out)
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.75

@@ -21,17 +21,21 @@ def best_by_brute_force(queries: dict, vectors: dict, k: int) -> list[tuple]:
             for vec_id, vector in vectors.items()
             if vec_id != query_id
         ]
-        found += [(query_id, n, vec_id, -score) for n, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
+        ranked = enumerate(sorted(scores)[:k], 1)
+        found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in ranked]
     return found
 
 
-@pytest.mark.parametrize("low, high", [(-1, 2), (0, 2), (-90, 90), (-10**6, 10**6), (-10**9, 10**9)])
+@pytest.mark.parametrize(
+    "low, high", [(-1, 2), (0, 2), (-90, 90), (-(10**6), 10**6), (-(10**9), 10**9)]
+)
 @pytest.mark.parametrize("k", [1, 5, 50])
 def test_a_shard_gives_the_exact_best_at_any_magnitude(low, high, k):
     vectors = np.random.default_rng(k).integers(low, high, (300, 8))
     queries = np.vstack([vectors[:130], -np.abs(vectors[:5]), np.zeros((1, 8), int)])
     hits = search_shard(np.arange(len(queries)), queries, np.arange(300), vectors, k)
-    expected = best_by_brute_force(dict(enumerate(queries.tolist())), dict(enumerate(vectors.tolist())), k)
+    both = (dict(enumerate(side.tolist())) for side in (queries, vectors))
+    expected = best_by_brute_force(*both, k)
     assert list(zip(*hits)) == [(query, vector, score) for query, _, vector, score in expected]
 
 

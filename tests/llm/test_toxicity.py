@@ -1,4 +1,4 @@
-"""The classifier finds insults, and the penalty on swaps keeps it from flagging groups of people."""
+"""The classifier finds insults, and the penalty on swaps keeps it from flagging groups."""
 
 import random
 
@@ -48,13 +48,15 @@ def test_swaps_change_identity_terms_and_nothing_else():
     swaps = list(counterfactuals("It rains. The Hindu temple is open!", IDENTITY_TERMS, 3))
     assert len(swaps) == 3
     for sentence, swapped in swaps:
-        (old, new), *others = [pair for pair in zip(sentence.split(), swapped.split()) if len(set(pair)) > 1]
+        words = zip(sentence.split(), swapped.split(), strict=True)
+        (old, new), *others = [(old, new) for old, new in words if old != new]
         assert (old, others) == ("hindu", []) and new in IDENTITY_TERMS[0]
 
 
 def test_odd_rows_are_scored_and_an_insult_is_found_at_the_end_of_a_long_text(spark, model):
     calm = "the weather is mild today " * 200_000
-    rows = [(1, None), (2, ""), (3, calm), (4, calm + "idiot"), (None, "moron"), (5, "hi"), (5, "hi")]
+    rows = [(1, None), (2, ""), (3, calm), (4, calm + "idiot"), (None, "moron")]
+    rows += [(5, "hi"), (5, "hi")]
     docs = with_clashes(documents(spark, rows))
     scores = tuples(toxicity.score_toxicity(docs, model), "doc_id", "score")
     assert [score >= toxicity.THRESHOLD for _, score in scores] == [1, 0, 0, 0, 1, 0, 0]

@@ -15,6 +15,7 @@ LISTED = [
     ("com", "de/", "block"), ("b.com", "/d", "allow"), ("net", None, "allow"), ("net", "", "block"),
     (None, "/", "block"), ("", "", "block"), ("info", "/", None), ("org", "/", "allow"),
 ]
+LONG_HOST, LONG_PATH = "a." * 5000 + "com", "/de/" + "x" * 50_000
 CASES = [
     ("http://a.EXAMPLE.org/es/1?x#y", "a.example.org", "/es/1", "example.org/es/", "block"),
     ("https://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
@@ -26,7 +27,7 @@ CASES = [
     ("http://b.com/de/", "b.com", "/de/", "b.com/d", "allow"),
     ("://net", "net", "", "net", "block"),
     ("http://a.info/\nx", "a.info", "/\nx", None, "allow"),
-    ("http://" + "a." * 5000 + "com/de/" + "x" * 50_000, "a." * 5000 + "com", "/de/" + "x" * 50_000, "com/de/", "block"),
+    (f"http://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "com/de/", "block"),
     ("example.org/es/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
@@ -35,7 +36,7 @@ CASES = [
 
 
 def test_urls_are_judged_by_their_longest_rule_without_a_join(spark):
-    pages = spark.createDataFrame([(n, case[0]) for n, case in enumerate(CASES)], "n int, url string")
+    pages = spark.createDataFrame(enumerate(case[0] for case in CASES), "n int, url string")
     judged = url_filter.judge_urls(with_clashes(pages), spark.createDataFrame(LISTED, RULES))
     found = tuples(judged, "n", "url", "host", "path", "rule", "verdict")
     assert [row[1:] for row in found] == CASES
