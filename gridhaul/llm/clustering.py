@@ -8,27 +8,32 @@ of them per round. Every candidate pair ends up tried or connected, so no link i
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.llm.frames import broadcast_if_small
-from gridhaul.operators.groups import lookup
+from gridhaul.operators.groups import lookup, max_group_rows
 from gridhaul.workspace import stage
 
 FIRST_PIVOTS, PIVOT_GROWTH = 64, 16
 
 
-def cluster_candidates(entries: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def cluster_candidates(
+    entries: DataFrame, confirm: Callable[[DataFrame], DataFrame], condition: Column | None = None
+) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for all nodes where these differ.
 
     `entries` is a staged table of ``list``, ``node``, ``size`` and ``reach``. Two nodes are
-    candidates if in some list neither's size exceeds the other's reach. `confirm` takes a staged
-    table of candidates ``pivot`` and ``node`` and returns those that are linked.
+    candidates if in some list neither's size exceeds the other's reach, and `condition` holds of
+    one entry's columns and the other's as the struct ``pivot``. `confirm` takes a staged table of
+    candidates ``pivot`` and ``node`` and returns those that are linked.
     """
+    columns, alone = entries.columns, entries.withColumn("component", F.col("node"))
     slack = (F.col("reach") - F.col("size")).alias("slack")
-    hubs = entries.groupBy("list").agg(F.max(F.struct(slack, "node", "size", "reach")).alias("hub"))
-    pivots = hubs.select("list", "hub.*").withColumn("component", F.col("node"))
-    pairs = stage(_pairs(pivots, entries.withColumn("component", F.col("node"))))
+    hub = F.max(F.struct(slack, *alone.drop("list").columns)).alias("hub")
+    pairs = stage(_pairs(alone.groupBy("list").agg(hub).select("list", "hub.*"), alone, condition))
     components = connected_components(confirm(pairs))
 
     width, waiting = FIRST_PIVOTS, True
@@ -36,11 +41,11 @@ def cluster_candidates(entries: DataFrame, confirm: Callable[[DataFrame], DataFr
         entries = stage(_unsettled(entries, components, width))
         pivots = entries.where("is_pivot")
         outsiders, chosen = entries.select(F.count_if("is_outside"), F.count_if("is_pivot")).first()
-        if chosen and not (pairs := stage(_pairs(pivots, entries))).isEmpty():
+        if chosen and not (pairs := stage(_pairs(pivots, entries, condition))).isEmpty():
             links = stage(confirm(pairs))
             if not links.isEmpty():
                 components = connected_components(components.union(links))
-        entries = entries.where("NOT is_pivot").select("list", "node", "size", "reach")
+        entries = entries.where("NOT is_pivot").select(*columns)
         width, waiting = width * PIVOT_GROWTH, outsiders > chosen
     return components
 
@@ -55,7 +60,7 @@ def with_both(pairs: DataFrame, values: DataFrame, among: DataFrame) -> DataFram
     for side in ("node", "pivot"):
         wanted = broadcast_if_small(among.select(side), count)
         renamed = values.selectExpr(f"node AS {side}", f"value AS {side}_value")
-        pairs = pairs.join(renamed.join(wanted, side, "left_semi"), side)
+        pairs = lookup(pairs, renamed.join(wanted, side, "left_semi"), [side], "inner")
     return pairs
 
 
@@ -63,10 +68,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for a table of two linked nodes, but for each smallest node.
 
     Alternates the large-star and small-star steps of Kiveris and others until the graph is a set of
-    stars. Neighbours are reduced to their minimum before any shuffle, so hubs do no harm.
+    stars. Neighbours are reduced to their minimum before any shuffle, so hubs do no harm. A graph
+    with no more links than one task may hold is labelled there at once.
     """
     ends = links.toDF("a", "b").where("a <> b")
     edges = stage(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    if edges.count() <= max_group_rows(edges.sparkSession):
+        return stage(edges.groupBy().applyInArrow(_labelled, "node long, component long"))
     while not _is_stars(edges):
         onward = _lowest(edges).withColumnRenamed("high", "low")
         edges = lookup(edges, onward, ["low"]).selectExpr("high", "coalesce(lowest, low) AS low")
@@ -78,6 +86,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+def _labelled(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([column.to_numpy() for column in edges.columns], return_inverse=True)
+    labels = np.arange(len(nodes))
+    while (labels[ends[0]] != labels[ends[1]]).any():
+        np.minimum.at(labels, labels[ends].max(axis=0), labels[ends].min(axis=0))
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
+    moved = labels != np.arange(len(nodes))
+    return pa.table({"node": nodes[moved], "component": nodes[labels[moved]]})
+
+
 def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
@@ -89,11 +108,12 @@ def _is_stars(edges: DataFrame) -> bool:
     return not ends.groupBy("node").agg(is_unsettled).where("is_unsettled").count()
 
 
-def _pairs(pivots: DataFrame, entries: DataFrame) -> DataFrame:
-    pivots = pivots.select("list", F.struct("node", "size", "reach", "component").alias("pivot"))
+def _pairs(pivots: DataFrame, entries: DataFrame, condition: Column | None) -> DataFrame:
+    pivots = pivots.select("list", F.struct(*pivots.drop("list").columns).alias("pivot"))
     return (
         lookup(entries, pivots, ["list"], "inner")
         .where("pivot.component <> component AND pivot.size <= reach AND size <= pivot.reach")
+        .where(F.lit(True) if condition is None else condition)
         .selectExpr("pivot.node AS pivot", "node")
         .distinct()
     )

@@ -4,18 +4,23 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
-from gridhaul.llm.kernels.arrays import Ragged, mixed
+from gridhaul.llm.kernels.arrays import Ragged, code_points, mixed, slices
 
 # Any large odd number would do; this one is 2^64 divided by the golden ratio.
 BASE = 0x9E3779B97F4A7C15
 # The band of 2 * edits + 1 diagonals must fit into one machine word.
 MOST_EDITS = 31
+# Characters are hashed in stretches that fit into the processor's cache.
+STRETCH_BYTES = 1 << 17
+# An edit removes at most two pairs of adjacent characters and adds at most two.
+SIGNATURE_BITS_PER_EDIT = 4
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Strings match within one edit per `chars_per_edit` of the shorter, and at most `max_edits`."""
+    """Strings match within one edit per `chars_per_edit` of the shorter, up to `max_edits`."""
 
     max_edits: int = 2
     chars_per_edit: int = 16
@@ -41,23 +46,30 @@ class Tolerance:
             if abs(extra - shift) <= edits - segment
         ]
 
-    def segment_keys(self, strings: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def segment_keys(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of (length, segment number, content), their strings, and which are own segments.
 
         The others are probes: substrings that a matching string, no longer than this one, would
-        have as a segment.
+        have as a segment. Prefix sums of a polynomial hash give any substring's in constant time.
         """
-        sums = np.zeros(len(strings.values) + 1, np.uint64)
-        np.cumsum(_powers(BASE, len(strings.values)) * strings.values, out=sums[1:])
-        inverse_powers = _powers(pow(BASE, -1, 1 << 64), len(strings.values))
+        edits, extra, segment, shift = np.array(self.probes(), np.int64).reshape(-1, 4).T
         found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool))]
-        for edits, extra, segment, shift in self.probes():
-            rows = np.flatnonzero(self.edits(strings.lengths - extra) == edits)
-            length, origin = strings.lengths[rows] - extra, strings.offsets[rows] + shift
-            start, end = (origin + length * cut // (edits + 1) for cut in (segment, segment + 1))
-            content = (sums[end] - sums[start]) * inverse_powers[start]
-            index = mixed((length * (MOST_EDITS + 1) + segment).astype(np.uint64))
-            found.append((content ^ index, rows, np.full(len(rows), extra == shift == 0)))
+        powers, done = (), 0
+        for stretch in slices([pa.record_batch({"text": strings})], limit=STRETCH_BYTES):
+            letters = code_points(stretch["text"])
+            if len(powers) < (count := len(letters.values)):
+                powers, inverses = (_powers(pow(BASE, n, 1 << 64), 2 * count) for n in (1, -1))
+            rows, probe = np.nonzero(self.edits(letters.lengths[:, None] - extra) == edits)
+            if len(rows):
+                sums = np.zeros(count + 1, np.uint64)
+                np.cumsum(powers[:count] * letters.values, out=sums[1:])
+                length, number = letters.lengths[rows] - extra[probe], segment[probe]
+                origin, parts = letters.offsets[rows] + shift[probe], edits[probe] + 1
+                start, end = (origin + length * cut // parts for cut in (number, number + 1))
+                index = mixed((length * (MOST_EDITS + 1) + number).astype(np.uint64))
+                keys = (sums[end] - sums[start]) * inverses[start] ^ index
+                found.append((keys, rows + done, ((extra == 0) & (shift == 0))[probe]))
+            done += len(stretch)
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def matches(self, strings: Ragged, others: Ragged) -> np.ndarray:
@@ -65,12 +77,20 @@ class Tolerance:
         return banded_distances(strings, others, self.max_edits) <= allowed
 
 
+def signatures(strings: Ragged) -> np.ndarray:
+    """64 bits for each string that is not empty; every pair of adjacent characters flips one."""
+    before = np.roll(strings.values, 1).astype(np.uint64)
+    before[strings.offsets[:-1]] = 0
+    bits = np.uint64(1) << (mixed(before << 32 | strings.values) & 63)
+    return np.bitwise_xor.reduceat(bits, strings.offsets[:-1]).view(np.int64)
+
+
 def banded_distances(strings: Ragged, others: Ragged, band: int) -> np.ndarray:
     """The Levenshtein distance of each pair, or ``band + 1`` where it is larger than `band`.
 
     This is Hyyrö's form of the bit-vector algorithm: one word holds the vertical differences of the
     diagonals within `band`, and slides down by a row for each character of `others`. Values on a
-    diagonal never fall, so a pair is dropped as soon as the diagonal of its last cell exceeds `band`.
+    diagonal never fall, so a pair is dropped once the diagonal of its last cell exceeds `band`.
     """
     surplus = strings.lengths - others.lengths
     distances = np.minimum(np.abs(surplus), band + 1)

@@ -2,16 +2,19 @@
 
 A line that may take ``t`` edits is cut into ``t + 1`` segments, one of which any matching line
 must contain. Segments are indexed by the line's length and their number, and each line probes the
-indexes of its own and slightly shorter lengths at the few places where a segment can lie. Banded
-bit-parallel edit distance confirms the candidates.
+indexes of its own and slightly shorter lengths at the few places where a segment can lie. A 64-bit
+signature rules most strangers out as they meet, and banded bit-parallel edit distance decides.
 
-Equal lines are recognised by a 128-bit digest, so only the text of candidates is ever shuffled.
+Equal lines are recognised by a 128-bit digest, so only candidates travel as lines. The documents
+are shuffled once, to meet the numbers of the lines that they lose.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +29,14 @@ from gridhaul.llm.frames import (
     map_slices,
     stage_numbered,
 )
-from gridhaul.llm.kernels.arrays import code_points, slices
-from gridhaul.llm.kernels.edits import Tolerance
+from gridhaul.llm.kernels.arrays import code_points, offsets_of, slices
+from gridhaul.llm.kernels.edits import SIGNATURE_BITS_PER_EDIT, Tolerance, signatures
 from gridhaul.llm.postings import shared_postings
 from gridhaul.operators.groups import lookup
 from gridhaul.workspace import stage
 
 DIGEST = ["digest_high", "digest_low"]
+DIGEST_TYPES = "digest_high long, digest_low long"
 REMOVED = "array<struct<line_no: int, keep_id: bigint, keep_line_no: int>>"
 
 
@@ -46,13 +50,14 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
     Blank lines always stay, and null and empty texts are left as they are. Repeated rows count as
     one document and get the same answer. A column named ``removed`` is replaced.
     """
-    lines = _lines(docs)
-    places = stage(lines.drop("line"))
-    classes = _near_classes(lines, places.count(), tolerance)
-    repeats = stage(_repeats(places, classes))
+    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    places = stage(_places(texts))
+    postings = stage(_shared_segments(texts, places.count(), tolerance))
+    classes = _classes(postings, stage_numbered(_candidates(texts, postings), "node"), tolerance)
     removed = F.array_sort(F.collect_set(F.struct("line_no", "keep_id", "keep_line_no")))
-    removals = repeats.groupBy(*DOCUMENT_KEY).agg(removed.alias("removed"))
-    marked = join_documents(docs, broadcast_if_small(removals, repeats.count()), "left")
+    removals = _repeats(places, classes).groupBy(*DOCUMENT_KEY).agg(removed.alias("removed"))
+    # Most documents lose a line, so this is no table to broadcast. Hashing it spares sorting texts.
+    marked = join_documents(docs, removals.hint("shuffle_hash"), "left")
 
     pieces = free_name(marked, "lines")
     staying = f"array_except(sequence(0, size({pieces}) - 1), removed.line_no)"
@@ -65,30 +70,66 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(texts: pa.Array) -> pa.RecordBatch:
     """The lines that are not blank. The high half of a digest is even, leaving room for a mark."""
-    return (
-        keyed_texts(docs)
-        .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .withColumn("digest_high", F.xxhash64("line").bitwiseAND(-2))
-        .withColumn("digest_low", F.xxhash64(F.octet_length("line"), "line"))
-        .withColumn("line", F.make_valid_utf8("line"))
-    )
+    lists = pc.split_pattern(texts, "\n")
+    lines, owners = lists.flatten(), lists.value_parent_indices().to_numpy()
+    numbers = np.arange(len(lines)) - offsets_of(lists.value_lengths().to_numpy())[owners]
+    spelled = lines.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spelled)), np.int64)
+    found = {"owner": owners, "line_no": numbers.astype(np.int32), "line": lines}
+    found |= {"digest_high": digests[0::2] & -2, "digest_low": digests[1::2]}
+    is_blank = pc.or_(pc.equal(lines, ""), pc.ascii_is_space(lines))
+    return pa.record_batch(found).filter(pc.invert(is_blank))
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    def locate(batch: pa.RecordBatch) -> dict:
+        lines = _lines(batch["text"])
+        keys = {name: batch[name].take(lines["owner"]) for name in DOCUMENT_KEY}
+        return keys | {name: lines[name] for name in ("line_no", *DIGEST)}
 
+    return map_slices(texts, locate, f"doc_id long, text_hash long, line_no int, {DIGEST_TYPES}")
 
-def _near_classes(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:
-    """The digest and ``component`` of each distinct line that shares a segment with another."""
+
+def _shared_segments(texts: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:
+    """The segments that several of about `count` distinct lines own or probe for."""
 
     def segments(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         seen = set()
-        for batch in slices(batches, ["line"]):
-            digests = batch["digest_high"].to_pylist()
+        for lines in (_lines(batch["text"]) for batch in slices(batches)):
+            digests = lines["digest_high"].to_numpy().tolist()
             new = {digest: row for row, digest in enumerate(digests) if digest not in seen}
             seen.update(new)
-            batch = batch.take(pa.array(new.values(), pa.int64()))
-            keys, rows, is_own = tolerance.segment_keys(code_points(batch["line"]))
-            yield keys, batch["digest_high"].to_numpy()[rows] | is_own
+            lines = lines.take(pa.array(new.values(), pa.int64()))
+            keys, rows, is_own = tolerance.segment_keys(lines["line"])
+            yield keys, lines["digest_high"].to_numpy()[rows] | is_own
+
+    shared = shared_postings(texts.select("text"), segments, count * len(tolerance.probes()))
+    unmarked = ("key AS list", "owner & -2 AS digest_high", "owner & 1 AS is_own")
+    return shared.distinct().selectExpr(*unmarked)
+
+
+def _candidates(texts: DataFrame, postings: DataFrame) -> DataFrame:
+    """The distinct lines that have postings, with their text and ``signature``."""
+
+    def spell(batch: pa.RecordBatch) -> dict:
+        lines = _lines(batch["text"])
+        return {name: lines[name] for name in columns}
+
+    def sign(batch: pa.RecordBatch) -> dict:
+        signed = {"signature": signatures(code_points(batch["line"]))}
+        return {name: batch[name] for name in columns} | signed
+
+    columns, schema = [*DIGEST, "line"], f"{DIGEST_TYPES}, line string"
+    wanted = broadcast_if_small(stage(postings.select("digest_high").distinct()))
+    lines = map_slices(texts.select("text"), spell, schema)
+    distinct = lookup(lines, wanted, ["digest_high"], "left_semi").distinct()
+    return map_slices(distinct, sign, f"{schema}, signature long", ["line"])
+
+
+def _classes(postings: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The digest and ``component`` of each candidate that matches another."""
 
     def verify(batch: pa.RecordBatch) -> dict:
         matches = tolerance.matches(*(code_points(batch[side]) for side in sides))
@@ -99,20 +140,15 @@ def _near_classes(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFra
         return map_slices(both, verify, "pivot long, node long", sides)
 
     sides = ("pivot_value", "node_value")
-    shared = shared_postings(lines["digest_high", "line"], segments, count * len(tolerance.probes()))
-    postings = stage(
-        shared.selectExpr("key AS list", "owner & -2 AS digest_high", "owner & 1 AS is_own").distinct()
-    )
-    wanted = broadcast_if_small(stage(postings.select("digest_high").distinct()))
-    candidates = lines.join(wanted, "digest_high", "left_semi").select(*DIGEST, "line")
-    nodes = stage_numbered(candidates.distinct(), "node")
     # Sizes and reaches are chosen so that two probes are no candidates for each other.
     entries = postings.join(nodes, "digest_high").selectExpr(
-        "list", "node", "1 - is_own AS size", "is_own AS reach"
+        "list", "node", "1 - is_own AS size", "is_own AS reach", "signature"
     )
-    components = cluster_candidates(stage(entries), confirm)
-    classes = nodes.join(components, "node", "left")
-    return stage(classes.select(*DIGEST, F.coalesce("component", "node").alias("component")))
+    most_flips = SIGNATURE_BITS_PER_EDIT * tolerance.max_edits
+    may_match = F.expr(f"bit_count(signature ^ pivot.signature) <= {most_flips}")
+    components = cluster_candidates(stage(entries), confirm, may_match)
+    members = components.selectExpr("explode(array(node, component)) AS node", "component")
+    return stage(nodes.join(members.distinct(), "node").select(*DIGEST, "component"))
 
 
 def _repeats(places: DataFrame, classes: DataFrame) -> DataFrame:

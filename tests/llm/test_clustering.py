@@ -12,14 +12,14 @@ from tests.llm.support import classes_of
 from tests.support import tuples
 
 
-def test_chains_hubs_and_random_links_get_their_smallest_node(spark):
+def test_chains_hubs_and_random_links_get_their_smallest_node(either_spark):
     rng = random.Random(6)
     nodes = rng.sample(range(300), 300)
     links = list(zip(nodes[:40], nodes[1:41])) + [(nodes[50], node) for node in nodes[50:150]]
     links += [tuple(rng.sample(nodes[150:], 2)) for _ in range(90)]
     pairs = set(map(frozenset, links))
     labels = classes_of(range(300), lambda a, b: frozenset((a, b)) in pairs)
-    found = clustering.connected_components(spark.createDataFrame(links, "a long, b long"))
+    found = clustering.connected_components(either_spark.createDataFrame(links, "a long, b long"))
     assert tuples(found) == [(node, label) for node, label in enumerate(labels) if node != label]
 
 

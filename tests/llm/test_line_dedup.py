@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridhaul.llm.kernels.arrays import code_points
-from gridhaul.llm.kernels.edits import Tolerance, banded_distances
+from gridhaul.llm.kernels.edits import Tolerance, banded_distances, signatures
 from gridhaul.llm.line_dedup import drop_repeated_lines
 from tests.llm.support import classes_of, documents, levenshtein, prose, with_clashes
 
@@ -38,8 +38,10 @@ def test_matching_lines_always_meet_in_a_segment(tolerance):
         line = "".join(rng.choices("abcdefghij", k=rng.randint(1, 45)))
         pair = [line, edited(rng, line, rng.randint(1, 4))]
         if 0 < levenshtein(*pair) <= tolerance.edits(min(map(len, pair))):
-            keys, rows, is_own = tolerance.segment_keys(code_points(pa.array(pair)))
+            keys, rows, is_own = tolerance.segment_keys(pa.array(pair))
             assert any(set(keys[is_own & (rows == n)]) & set(keys[rows != n]) for n in (0, 1))
+            first, second = signatures(code_points(pa.array(pair))).view("u8").tolist()
+            assert (first ^ second).bit_count() <= 4 * levenshtein(*pair)
             matched += 1
     assert matched > 50
 
@@ -76,7 +78,8 @@ def test_the_first_line_of_each_class_stays(request, session):
 
     docs = with_clashes(documents(request.getfixturevalue(session), [*rows, rows[5]]))
     found = drop_repeated_lines(docs, tolerance).collect()
-    assert Counter((row.doc_id, row.text, tuple(map(tuple, row.removed))) for row in found) == expected
+    answers = ((row.doc_id, row.text, tuple(map(tuple, row.removed))) for row in found)
+    assert Counter(answers) == expected
 
 
 def test_very_long_lines_and_texts_are_compared_to_their_ends(spark):
