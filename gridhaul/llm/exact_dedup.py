@@ -26,7 +26,8 @@ from gridhaul.workspace import stage
 BLOCK_BYTES = 1024
 # Values are sorted in so many buckets; a name is a bucket and a rank in it.
 BUCKETS = 1 << 24
-# A block that makes up this share of a sample is spread over SALTS buckets of its own.
+# A block that makes up this share of a sample is spread over SALTS buckets of its own. The sample
+# only steers where blocks are sorted; every block of every row is named.
 FREQUENT_SHARE, SAMPLE_SHARE, SALTS = 1e-4, 1 / 16, 1 << 10
 
 

@@ -61,6 +61,11 @@ def test_components_are_those_of_all_pairs(request, session, long_list):
     assert Counter(map(tuple, found)) == expected
 
 
+def test_an_empty_table_stays_empty(spark):
+    marked = near_dedup.mark_near_copies(documents(spark, []))
+    assert (marked.columns[2:], marked.count()) == (["n_shingles", "component_id", "kept"], 0)
+
+
 def test_the_estimate_passes_links_at_the_threshold_and_stops_distant_pairs():
     rng, resemblance = random.Random(5), Resemblance()
     for _ in range(100):
