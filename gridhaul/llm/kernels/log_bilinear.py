@@ -49,7 +49,9 @@ class LogBilinear:
         self, examples: Iterable[np.ndarray], rate: float, random: np.random.Generator
     ) -> tuple[np.ndarray, int]:
         """The parameters after one pass of AdaGrad over arrays of trigrams, and their number."""
-        parameters, squares = self.parameters.copy(), np.ones_like(self.parameters)
+        # An unpickled array has a copy of its dtype, with which `np.add.at` is far slower.
+        parameters = self.parameters.view(np.float32).copy()
+        squares = np.ones_like(parameters)
         # Every example moves the position matrices, so they take smaller steps.
         rates = np.full((len(parameters), 1), rate, np.float32)
         self.parts(rates)[2][:] = rate / 10
