@@ -39,7 +39,7 @@ def test_a_job_stopped_at_every_release_ends_as_if_it_never_was(
     expected = run_sql(plain_sql.statement(job.__name__), sample_dir)
     for _ in range(2):
         assert_same_rows(job(spark, sample_dir, str(tmp_path)), expected)
-        assert len(list(tmp_path.glob("published/*.json"))) == releases
+        assert len(list(tmp_path.glob("_tables/published/*.json"))) == releases
 
 
 def test_logs_that_arrive_later_continue_the_sequence_of_their_workflow(spark, tmp_path):
