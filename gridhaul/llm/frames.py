@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridhaul.llm.kernels.arrays import SLICE_BYTES, slices
+from gridhaul.llm.kernels.arrays import SLICE_BYTES, release_memory, slices
 from gridhaul.workspace import stage
 
 MAX_BROADCAST_ROWS_SETTING = "spark.gridhaul.maxBroadcastRows"
@@ -116,7 +116,13 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
     """`DataFrame.mapInArrow` for tasks that make many large and short-lived arrays.
 
     Unless the session says otherwise, numpy is kept from asking for huge pages: a virtual machine
-    can take ten times longer to supply them than the arithmetic on them takes.
+    can take ten times longer to supply them than the arithmetic on them takes. A task hands its
+    memory back as it ends, since its worker may then lie idle beside others that need it.
     """
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        release_memory()
+
     rows.sparkSession.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run, schema)

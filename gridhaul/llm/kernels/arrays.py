@@ -117,6 +117,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def release_memory() -> None:
+    """Return what Arrow's allocator and the system's, which numpy uses, keep for reuse."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("text",), limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

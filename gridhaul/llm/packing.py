@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.llm.frames import free_name, map_slices, stage_numbered, texts_of
-from gridhaul.llm.kernels.arrays import SLICE_BYTES, Ragged, offsets_of
+from gridhaul.llm.kernels.arrays import Ragged, offsets_of
 from gridhaul.llm.kernels.bins import best_fit_decreasing, lower_bound
 from gridhaul.llm.kernels.tokenizer import Tokenizer
 from gridhaul.operators.groups import union_all
@@ -64,8 +64,7 @@ def cut_documents(
         }
 
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    # The larger a slice, the more of its words repeat and are merged only once.
-    return map_slices(texts, cut, PIECES, limit=2 * SLICE_BYTES)
+    return map_slices(texts, cut, PIECES)
 
 
 def pack_pieces(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.llm.frames import broadcast_if_small, free_name, map_slices, text_or_empty, texts_of
-from gridhaul.llm.kernels.arrays import SLICE_BYTES, hashes_of, slices
+from gridhaul.llm.kernels.arrays import SLICE_BYTES, hashes_of, release_memory, slices
 from gridhaul.llm.kernels.identity_terms import IDENTITY_TERMS, counterfactuals
 from gridhaul.llm.kernels.lexical_model import (
     LexicalModel,
@@ -68,8 +68,10 @@ def score_toxicity(docs: DataFrame, model: LexicalModel, column: str = "score")
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in parts)]))
+        parts = slices([pa.record_batch({"text": texts})], limit=SLICE_BYTES // 2)
+        scores = np.concatenate([[], *(model.scores(part["text"]) for part in parts)])
+        release_memory()
+        return pa.array(scores)
 
     return docs.withColumn(column, score(F.make_valid_utf8(text_or_empty())))
 
