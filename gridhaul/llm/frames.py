@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridhaul.llm.kernels.arrays import SLICE_BYTES, release_memory, slices
+from gridhaul.llm.kernels.arrays import SLICE_BYTES, slices, thrifty_memory
 from gridhaul.workspace import stage
 
 MAX_BROADCAST_ROWS_SETTING = "spark.gridhaul.maxBroadcastRows"
@@ -71,10 +71,13 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return singles.union(firsts.drop(text))
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark a staged table of short rows for broadcast, if it has few; else a join shuffles it."""
-    setting = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, None)
-    limit = DEFAULT_MAX_BROADCAST_ROWS if setting is None else int(setting)
+    limit = max_broadcast_rows(rows.sparkSession)
     return F.broadcast(rows) if (rows.count() if count is None else count) <= limit else rows
 
 
@@ -113,16 +116,10 @@ def map_slices(
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`DataFrame.mapInArrow` for tasks that make many large and short-lived arrays.
-
-    Unless the session says otherwise, numpy is kept from asking for huge pages: a virtual machine
-    can take ten times longer to supply them than the arithmetic on them takes. A task hands its
-    memory back as it ends, since its worker may then lie idle beside others that need it.
-    """
+    """`DataFrame.mapInArrow` for tasks that make many large and short-lived arrays."""
 
     def run(batches: Batches) -> Batches:
-        yield from task(batches)
-        release_memory()
+        with thrifty_memory():
+            yield from task(batches)
 
-    rows.sparkSession.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
     return rows.mapInArrow(run, schema)

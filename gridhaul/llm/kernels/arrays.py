@@ -1,6 +1,7 @@
 """Many short sequences held as one flat array, and their exchange with Arrow."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -66,6 +67,18 @@ def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def expanded(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position of `counts` as often as it says, and beside it the numbers up to that count."""
+    rows = np.repeat(np.arange(len(counts)), counts)
+    return rows, np.arange(len(rows)) - offsets_of(counts)[rows]
+
+
+def stretches(costs: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive positions whose costs together exceed `limit` by the last one at most."""
+    cuts = np.flatnonzero(run_starts(offsets_of(costs)[:-1] // limit)).tolist()
+    return (slice(start, end) for start, end in pairwise([*cuts, len(costs)]))
+
+
 def ragged_of(rows: list[np.ndarray], dtype: type) -> Ragged:
     values = np.concatenate([np.empty(0, dtype), *rows], dtype=dtype)
     return Ragged(values, offsets_of([len(row) for row in rows]))
@@ -123,12 +136,25 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+@contextmanager
+def thrifty_memory() -> Iterator[None]:
+    """Within the block numpy asks for no huge pages, and after it unused memory is handed back.
+
+    A virtual machine can take ten times longer to supply huge pages than the arithmetic on them
+    takes, and a worker may lie idle after a task, beside others that need its memory.
+    """
+    was_on = np._core.multiarray._set_madvise_hugepage(False)
+    try:
+        yield
+    finally:
+        np._core.multiarray._set_madvise_hugepage(was_on)
+        release_memory()
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("text",), limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that `columns` exceed `limit` bytes by one row at most."""
     for batch in filter(len, batches):
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns)
-        cuts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit)).tolist()
-        for start, end in pairwise([*cuts, len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from (batch[rows] for rows in stretches(sizes, limit))

@@ -15,6 +15,7 @@ CLASHING_NAMES = (
     "row", "node", "count", "name", "group", "number", "position", "repeats", "line", "key",
     "KEPT", "keep_id", "component_id", "n_shingles", "score", "size", "shard", "slot", "removed",
     "host", "rule", "verdict", "length", "offset", "ids", "n_tokens", "rank", "a.b",
+    "n_links", "lot", "links", "runs", "collapsed", "groups", "id_pairs", "_row", "block", "weight",
 )
 
 
@@ -57,3 +58,36 @@ def levenshtein(a: str, b: str) -> int:
         for j, other in enumerate(b):
             row.append(min(row[j] + 1, above[j + 1] + 1, above[j] + (letter != other)))
     return row[-1]
+
+
+def shingles_of(text: str | None, width: int = 5) -> set[tuple]:
+    words = words_of(text)
+    starts = range(max(1, len(words) - width + 1) if words else 0)
+    return {tuple(words[start : start + width]) for start in starts}
+
+
+def from_template(rng: random.Random, count: int, slots: int = 13, values: int = 6) -> list[str]:
+    """Texts that differ only in a few slots, so that all are alike and few are alike enough."""
+    fixed = [" ".join(prose(rng, 12)) for _ in range(slots)]
+    return [
+        " ".join(f"{words} slot{n}-{rng.randrange(values)}" for n, words in enumerate(fixed))
+        for _ in range(count)
+    ]
+
+
+def runs_of(words: Sequence, min_length: int = 6, min_exponent: int = 4) -> list[tuple]:
+    """Start, length and period of every run, found by walking through the words for each period."""
+    found = {}
+    for period in range(1, len(words) // min_exponent + 1):
+        start = 0
+        for end in range(period, len(words) + 1):
+            if end == len(words) or words[end] != words[end - period]:
+                if end - start >= max(min_length, min_exponent * period):
+                    found.setdefault((start, end - start), period)
+                start = end - period + 1
+    return sorted(((*span, period) for span, period in found.items()), key=lambda run: run[::2])
+
+
+def without_runs(words: Sequence[str], runs: Sequence[tuple]) -> str:
+    dropped = {n for start, length, period in runs for n in range(start + period, start + length)}
+    return " ".join(word for n, word in enumerate(words) if n not in dropped)
