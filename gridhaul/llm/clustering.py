@@ -1,67 +1,55 @@
 """Connected components of similar things, without trying all pairs of a candidate list.
 
 A list of a million near copies has half a trillion pairs, but a million links connect it. So each
-list is first compared with one hub. After that, a pair within one component tells nothing new, and
-only the members outside a list's largest component are compared with the rest, a growing number
-of them per round. Every candidate pair ends up tried or connected, so no link is lost.
+node first meets only its own block and the first block of each of its lists; see `tiles`. After
+that, a pair within one component tells nothing new, and only the members outside a list's largest
+component visit its other blocks. Every candidate pair ends up tried or connected, so no link is
+lost, and a tile returns no more links than it has nodes.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridhaul.llm import tiles
 from gridhaul.llm.frames import broadcast_if_small
+from gridhaul.llm.kernels.meetings import Test, connected, new_links
 from gridhaul.operators.groups import lookup, max_group_rows
 from gridhaul.workspace import stage
 
-FIRST_PIVOTS, PIVOT_GROWTH = 64, 16
+LINKS = "node long, other long"
 
 
 def cluster_candidates(
-    entries: DataFrame, confirm: Callable[[DataFrame], DataFrame], condition: Column | None = None
+    entries: DataFrame, values: DataFrame, prepare: Callable[[pa.RecordBatch], Test]
 ) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for all nodes where these differ.
 
-    `entries` is a staged table of ``list``, ``node``, ``size`` and ``reach``. Two nodes are
-    candidates if in some list neither's size exceeds the other's reach, and `condition` holds of
-    one entry's columns and the other's as the struct ``pivot``. `confirm` takes a staged table of
-    candidates ``pivot`` and ``node`` and returns those that are linked.
+    `entries` names the candidates as for `tiles.place_in_blocks`. `prepare` takes a tile, which has
+    the columns of `values`, and returns the test that tells which pairs of its rows are linked.
     """
-    columns, alone = entries.columns, entries.withColumn("component", F.col("node"))
-    slack = (F.col("reach") - F.col("size")).alias("slack")
-    hub = F.max(F.struct(slack, *alone.drop("list").columns)).alias("hub")
-    pairs = stage(_pairs(alone.groupBy("list").agg(hub).select("list", "hub.*"), alone, condition))
-    components = connected_components(confirm(pairs))
-
-    width, waiting = FIRST_PIVOTS, True
-    while waiting:
-        entries = stage(_unsettled(entries, components, width))
-        pivots = entries.where("is_pivot")
-        outsiders, chosen = entries.select(F.count_if("is_outside"), F.count_if("is_pivot")).first()
-        if chosen and not (pairs := stage(_pairs(pivots, entries, condition))).isEmpty():
-            links = stage(confirm(pairs))
-            if not links.isEmpty():
-                components = connected_components(components.union(links))
-        entries = entries.where("NOT is_pivot").select(*columns)
-        width, waiting = width * PIVOT_GROWTH, outsiders > chosen
-    return components
-
-
-def with_both(pairs: DataFrame, values: DataFrame, among: DataFrame) -> DataFrame:
-    """Add ``pivot_value`` and ``node_value`` from `values`, a table of ``node`` and ``value``.
-
-    `among` is a staged table of pairs that includes `pairs`; only the values of its nodes are
-    shuffled. A pivot's value is joined last, so it crosses the network once and not per partner.
-    """
-    count = among.count()
-    for side in ("node", "pivot"):
-        wanted = broadcast_if_small(among.select(side), count)
-        renamed = values.selectExpr(f"node AS {side}", f"value AS {side}_value")
-        pairs = lookup(pairs, renamed.join(wanted, side, "left_semi"), [side], "inner")
-    return pairs
+    nodes, link = tiles.place_in_blocks(entries), partial(new_links, prepare)
+    listed = tiles.listings(nodes)
+    leads = listed.groupBy("list").agg(F.min("block").alias("target"), F.max("block").alias("last"))
+    spread = lookup(listed, leads.where("target < last").drop("last"), ["list"], "inner")
+    away = stage(spread.where("block <> target"))
+    alone = nodes.withColumn("component", F.col("node"))
+    visits = stage(away.select("node", "weight", "target").distinct())
+    components = connected_components(tiles.compare_in_tiles(alone, values, visits, link, LINKS))
+    if away.isEmpty():
+        return components
+
+    known = broadcast_if_small(components)
+    visits = tiles.visits_of(_unsettled(_placed(away.drop("target"), known)))
+    if visits.isEmpty():
+        return components
+    placed = _placed(nodes, known)
+    links = tiles.compare_in_tiles(placed, values, visits, link, LINKS, at_home=False)
+    return connected_components(components.union(links))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -88,11 +76,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _labelled(edges: pa.Table) -> pa.Table:
     nodes, ends = np.unique([column.to_numpy() for column in edges.columns], return_inverse=True)
-    labels = np.arange(len(nodes))
-    while (labels[ends[0]] != labels[ends[1]]).any():
-        np.minimum.at(labels, labels[ends].max(axis=0), labels[ends].min(axis=0))
-        while (labels != labels[labels]).any():
-            labels = labels[labels]
+    labels = connected(np.arange(len(nodes)), ends)
     moved = labels != np.arange(len(nodes))
     return pa.table({"node": nodes[moved], "component": nodes[labels[moved]]})
 
@@ -108,36 +92,17 @@ def _is_stars(edges: DataFrame) -> bool:
     return not ends.groupBy("node").agg(is_unsettled).where("is_unsettled").count()
 
 
-def _pairs(pivots: DataFrame, entries: DataFrame, condition: Column | None) -> DataFrame:
-    pivots = pivots.select("list", F.struct(*pivots.drop("list").columns).alias("pivot"))
-    return (
-        lookup(entries, pivots, ["list"], "inner")
-        .where("pivot.component <> component AND pivot.size <= reach AND size <= pivot.reach")
-        .where(F.lit(True) if condition is None else condition)
-        .selectExpr("pivot.node AS pivot", "node")
-        .distinct()
-    )
+def _placed(rows: DataFrame, components: DataFrame) -> DataFrame:
+    placed = rows.join(components, "node", "left")
+    return placed.withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled(entries: DataFrame, components: DataFrame, width: int) -> DataFrame:
-    """The entries that may still find a partner, with about `width` pivots in each list."""
-    placed = entries.join(broadcast_if_small(components), "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("list", "component").agg(
-        F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
+def _unsettled(listed: DataFrame) -> DataFrame:
+    """The entries of lists with several components; one outside the largest ``travels``."""
+    parts = listed.groupBy("list", "component").count()
     lists = parts.groupBy("list").agg(
-        F.max(F.struct("members", "component"))["component"].alias("largest"),
-        (F.sum("members") - F.max("members")).alias("outsiders"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
-    )
-    # A node draws one number for all its lists, so that it meets its partners in one round.
-    draw = F.pmod(F.xxhash64("node"), F.lit(1 << 52)) / (1 << 52)
-    return (
-        lookup(placed, lists.where("outsiders > 0"), ["list"], "inner")
-        .where("least_size <= reach AND size <= most_reach")
-        .withColumn("is_outside", F.col("component") != F.col("largest"))
-        .withColumn("is_pivot", F.col("is_outside") & (draw * F.col("outsiders") < width))
-        .select(*placed.columns, "is_outside", "is_pivot")
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.count("*").alias("parts"),
     )
+    mixed = lookup(listed, lists.where("parts > 1"), ["list"], "inner")
+    return stage(mixed.selectExpr(*listed.columns, "component <> largest AS travels"))

@@ -1,12 +1,15 @@
 """Finding and confirming strings within a few edits of each other, many at a time."""
 
+from collections import Counter
 from dataclasses import dataclass
-from itertools import product
+from itertools import pairwise, product
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 
 from gridhaul.llm.kernels.arrays import Ragged, code_points, mixed, slices
+from gridhaul.llm.kernels.meetings import Test
 
 # Any large odd number would do; this one is 2^64 divided by the golden ratio.
 BASE = 0x9E3779B97F4A7C15
@@ -16,6 +19,10 @@ MOST_EDITS = 31
 STRETCH_BYTES = 1 << 17
 # An edit removes at most two pairs of adjacent characters and adds at most two.
 SIGNATURE_BITS_PER_EDIT = 4
+# New cuts are worth another pass if they leave at most this share of a list's pairs.
+MOST_STILL_MEETING = 0.6
+# Up to so many pairs, plain integers are faster than arrays.
+FEW_PAIRS = 32
 
 
 @dataclass(frozen=True)
@@ -46,11 +53,16 @@ class Tolerance:
             if abs(extra - shift) <= edits - segment
         ]
 
-    def segment_keys(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def segment_keys(
+        self, strings: pa.Array, cuts: Ragged | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of (length, segment number, content), their strings, and which are own segments.
 
         The others are probes: substrings that a matching string, no longer than this one, would
         have as a segment. Prefix sums of a polynomial hash give any substring's in constant time.
+
+        Segments are equally long, unless each string comes with `cuts` from `telling_cuts`. It then
+        probes only for strings of the length that these end at.
         """
         edits, extra, segment, shift = np.array(self.probes(), np.int64).reshape(-1, 4).T
         found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool))]
@@ -59,22 +71,59 @@ class Tolerance:
             letters = code_points(stretch["text"])
             if len(powers) < (count := len(letters.values)):
                 powers, inverses = (_powers(pow(BASE, n, 1 << 64), 2 * count) for n in (1, -1))
-            rows, probe = np.nonzero(self.edits(letters.lengths[:, None] - extra) == edits)
+            lengths = letters.lengths[:, None] - extra
+            applies = self.edits(lengths) == edits
+            if cuts is not None:
+                ends = cuts.offsets[done + 1 :][: len(stretch), None]
+                applies &= lengths == cuts.values[ends - 1]
+            rows, probe = np.nonzero(applies)
             if len(rows):
                 sums = np.zeros(count + 1, np.uint64)
                 np.cumsum(powers[:count] * letters.values, out=sums[1:])
-                length, number = letters.lengths[rows] - extra[probe], segment[probe]
-                origin, parts = letters.offsets[rows] + shift[probe], edits[probe] + 1
-                start, end = (origin + length * cut // parts for cut in (number, number + 1))
+                length, number = lengths[rows, probe], segment[probe]
+                if cuts is None:
+                    bounds = (length * cut // (edits[probe] + 1) for cut in (number, number + 1))
+                else:
+                    bounds = (cuts.values[cuts.offsets[rows + done] + number + n] for n in (0, 1))
+                start, end = (letters.offsets[rows] + shift[probe] + bound for bound in bounds)
                 index = mixed((length * (MOST_EDITS + 1) + number).astype(np.uint64))
                 keys = (sums[end] - sums[start]) * inverses[start] ^ index
                 found.append((keys, rows + done, ((extra == 0) & (shift == 0))[probe]))
             done += len(stretch)
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
-    def matches(self, strings: Ragged, others: Ragged) -> np.ndarray:
-        allowed = self.edits(np.minimum(strings.lengths, others.lengths))
-        return banded_distances(strings, others, self.max_edits) <= allowed
+    def telling_cuts(self, sample: pa.Array) -> list[int] | None:
+        """Bounds of segments, from 0 to the end, that tell distinct strings of one length apart.
+
+        Any cuts find every match. These give each segment an equal share of the places where
+        strings differ from their neighbours in sorted order, so they fall into a template's slots.
+        None if too many pairs of the sample would still share a segment.
+        """
+        if len(sample) < 2:
+            return None
+        letters = code_points(sample.sort()).values.reshape(len(sample), -1)
+        length, differs = letters.shape[1], letters[1:] != letters[:-1]
+        parts = int(self.edits(length)) + 1
+        weights = sum(row / np.count_nonzero(row) for row in differs) / len(differs)
+        inner = np.searchsorted(np.cumsum(weights) - weights / 2, np.arange(1, parts) / parts)
+        cuts = [0, *inner.tolist(), length]
+        segments = (map(bytes, letters[:, start:end]) for start, end in pairwise(cuts))
+        meeting = sum(comb(n, 2) for found in segments for n in Counter(found).values())
+        return cuts if meeting <= MOST_STILL_MEETING * comb(len(sample), 2) else None
+
+    def test(self, strings: Ragged) -> Test:
+        """Tells which pairs of `strings` match: by their signatures, and then by edit distance."""
+        signed, lengths = signatures(strings).view(np.uint64), strings.lengths
+
+        def matches(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            allowed = self.edits(np.minimum(lengths[one], lengths[other]))
+            flips = np.bitwise_count(signed[one] ^ signed[other])
+            passes = flips <= SIGNATURE_BITS_PER_EDIT * allowed
+            distances = banded_distances(strings, one[passes], other[passes], self.max_edits)
+            passes[passes] = distances <= allowed[passes]
+            return passes
+
+        return matches
 
 
 def signatures(strings: Ragged) -> np.ndarray:
@@ -85,35 +134,54 @@ def signatures(strings: Ragged) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, strings.offsets[:-1]).view(np.int64)
 
 
-def banded_distances(strings: Ragged, others: Ragged, band: int) -> np.ndarray:
-    """The Levenshtein distance of each pair, or ``band + 1`` where it is larger than `band`.
+def banded_distances(strings: Ragged, one: np.ndarray, other: np.ndarray, band: int) -> np.ndarray:
+    """The Levenshtein distance of each pair of rows, or ``band + 1`` where it exceeds `band`.
 
     This is Hyyrö's form of the bit-vector algorithm: one word holds the vertical differences of the
-    diagonals within `band`, and slides down by a row for each character of `others`. Values on a
+    diagonals within `band`, and slides down by a row for each character of `other`. Values on a
     diagonal never fall, so a pair is dropped once the diagonal of its last cell exceeds `band`.
+    Pairs advance together while they are many; the last few, the longest, finish one by one.
     """
-    surplus = strings.lengths - others.lengths
+    widths, surplus = strings.lengths[other], strings.lengths[one] - strings.lengths[other]
     distances = np.minimum(np.abs(surplus), band + 1)
-    pairs = np.flatnonzero((distances <= band) & (others.lengths > 0))
+    pairs = np.flatnonzero((distances <= band) & (widths > 0))
+    if not len(pairs):
+        return distances
     padded = np.pad(strings.values, 2 * band + 1)
     windows = np.lib.stride_tricks.sliding_window_view(padded, 2 * band + 1)
     bits = np.uint64(1) << np.arange(2 * band + 1, dtype=np.uint64)
-    inside, above = bits.sum(), bits[:band].sum()
-    rises, falls = np.full(len(pairs), inside ^ above), np.full(len(pairs), above)
-    widths, column = others.lengths, 0
-    while len(pairs):
-        letters = others.values[others.offsets[pairs] + column]
-        equal = (windows[strings.offsets[pairs] + band + 1 + column] == letters[:, None]) @ bits
-        equal &= ~(above >> np.uint64(min(column, band)))
-        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & inside
-        grows, shrinks = falls | ~(level | rises), level & rises
-        rises, falls = (shrinks | ~(level >> 1 | grows)) & inside, level >> 1 & grows
+    inside, above = int(bits.sum()), bits[:band].sum()
+
+    def equal_letters(pairs, columns) -> np.ndarray:
+        letters = strings.values[strings.offsets[other[pairs]] + columns]
+        rows = windows[strings.offsets[one[pairs]] + band + 1 + columns]
+        return (rows == letters[:, None]) @ bits & ~(above >> np.uint64(np.minimum(columns, band)))
+
+    rises, falls, column = np.full(len(pairs), inside ^ above), np.full(len(pairs), above), 0
+    while len(pairs) > FEW_PAIRS:
+        level, rises, falls = _advance(equal_letters(pairs, column), rises, falls, inside)
         distances[pairs] += level & bits[band + surplus[pairs]] == 0
         column += 1
         goes_on = (distances[pairs] <= band) & (column < widths[pairs])
         pairs, rises, falls = pairs[goes_on], rises[goes_on], falls[goes_on]
+
+    for pair, rise, fall in zip(pairs.tolist(), rises.tolist(), falls.tolist(), strict=True):
+        diagonal = int(bits[band + surplus[pair]])
+        for equal in equal_letters(pair, np.arange(column, widths[pair])).tolist():
+            level, rise, fall = _advance(equal, rise, fall, inside)
+            if not level & diagonal:
+                distances[pair] += 1
+                if distances[pair] > band:
+                    break
     return distances
 
 
+def _advance(equal, rises, falls, inside: int) -> tuple:
+    """One column, for arrays or plain integers: the level diagonals and the new differences."""
+    level = ((((equal & rises) + rises) ^ rises) | equal | falls) & inside
+    grows, shrinks = falls | ~(level | rises), level & rises
+    return level, (shrinks | ~(level >> 1 | grows)) & inside, level >> 1 & grows
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))

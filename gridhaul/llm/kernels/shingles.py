@@ -8,10 +8,41 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridhaul.llm.kernels.arrays import hashes_of, mixed, run_starts, split_words
+from gridhaul.llm.kernels.arrays import (
+    Ragged,
+    expanded,
+    hashes_of,
+    mixed,
+    run_starts,
+    split_words,
+    stretches,
+)
+from gridhaul.llm.kernels.bitmaps import Bitmaps
+from gridhaul.llm.kernels.meetings import Test
 
 # Any large odd number would do; this one is 2^64 divided by the golden ratio.
 WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+SKETCH_BATCH = 1 << 17
+
+
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Each text's distinct shingles of `width` words, A to Z lower-cased, as sorted 64-bit hashes.
+
+    A text of fewer words is one shingle, and one without words has none.
+    """
+    distinct, codes = split_words(pc.ascii_lower(texts))
+    gap = width - 1
+    starts = codes.offsets + gap * np.arange(len(texts) + 1)
+    words = np.zeros(starts[-1] + gap, np.uint64)
+    words[np.arange(len(codes.values)) + gap * codes.owners] = hashes_of(distinct)[codes.values]
+    shingles = np.zeros(starts[-1], np.uint64)
+    for shift in range(width):
+        shingles *= WORD_MULTIPLIER
+        shingles += words[shift : shift + len(shingles)]
+    shingles = mixed(shingles)
+    ends = starts[:-1] + np.maximum(codes.lengths - gap, np.minimum(codes.lengths, 1))
+    ordered = (np.sort(shingles[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
+    return [values[run_starts(values)] for values in ordered]
 
 
 @dataclass
@@ -37,33 +68,40 @@ class Resemblance:
             raise ValueError("the sketch is too small for this threshold and miss probability")
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's distinct shingles as sorted 64-bit hashes; their head is its sketch.
+        """The `shingle_sets` of texts; the head of each is its sketch."""
+        return shingle_sets(texts, self.words)
+
+    def estimator(self, sets: Ragged) -> Test:
+        """Passes the pairs of `sets` in whose union's sketch enough values come from both.
 
-        A text of fewer words is one shingle, and one without words has none.
+        Two sets that fill no sketch pass unseen, as there is nothing to estimate.
         """
-        distinct, codes = split_words(pc.ascii_lower(texts))
-        gap = self.words - 1
-        starts = codes.offsets + gap * np.arange(len(texts) + 1)
-        words = np.zeros(starts[-1] + gap, np.uint64)
-        words[np.arange(len(codes.values)) + gap * codes.owners] = hashes_of(distinct)[codes.values]
-        shingles = np.zeros(starts[-1], np.uint64)
-        for shift in range(self.words):
-            shingles *= WORD_MULTIPLIER
-            shingles += words[shift : shift + len(shingles)]
-        shingles = mixed(shingles)
-        ends = starts[:-1] + np.maximum(codes.lengths - gap, np.minimum(codes.lengths, 1))
-        ordered = (np.sort(shingles[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
-        return [values[run_starts(values)] for values in ordered]
-
-    def may_hold(self, sketch: np.ndarray, other: np.ndarray) -> bool:
-        """Estimate from the sketch of the union, which is exact where that is not full."""
-        merged = np.sort(np.concatenate([sketch, other]))
-        is_new = run_starts(merged)
-        if is_new.sum() < self.sketch_size:
-            return self.holds(sketch, other)
-        agreement = np.count_nonzero(~is_new & (np.cumsum(is_new) <= self.sketch_size))
-        return agreement >= self.least_agreement
-
-    def holds(self, shingles: np.ndarray, other: np.ndarray) -> bool:
-        union = np.count_nonzero(run_starts(np.sort(np.concatenate([shingles, other]))))
-        return 100 * (len(shingles) + len(other) - union) >= self.percent * union
+        size, needed = self.sketch_size, self.least_agreement
+        rows, places = expanded(np.minimum(sets.lengths, size))
+        ranks = np.unique(sets.values[sets.offsets[rows] + places], return_inverse=True)[1]
+        sketches = np.tile(np.arange(size, dtype=np.int32) + len(ranks), (len(sets.lengths), 1))
+        sketches[rows, places], is_short = ranks, sets.lengths < size
+
+        def may_hold(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            passes = is_short[one] & is_short[other]
+            for some in stretches(np.full(len(one), size), SKETCH_BATCH):
+                merged = np.sort(np.hstack([sketches[one[some]], sketches[other[some]]]))
+                # With `needed` values from both sets, the union's sketch takes so many places here.
+                head = merged[:, : size + needed]
+                passes[some] |= np.count_nonzero(head[:, 1:] == head[:, :-1], axis=1) >= needed
+            return passes
+
+        return may_hold
+
+    def test(self, sets: Ragged) -> Test:
+        """Tells which pairs of `sets` resemble each other: by the estimate, and then exactly."""
+        may_hold, bitmaps, sizes = self.estimator(sets), Bitmaps(sets), sets.lengths
+
+        def holds(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            passes = may_hold(one, other)
+            one, other = one[passes], other[passes]
+            common = bitmaps.overlaps(one, other)
+            passes[passes] = 100 * common >= self.percent * (sizes[one] + sizes[other] - common)
+            return passes
+
+        return holds

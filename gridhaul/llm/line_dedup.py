@@ -5,6 +5,10 @@ must contain. Segments are indexed by the line's length and their number, and ea
 indexes of its own and slightly shorter lengths at the few places where a segment can lie. A 64-bit
 signature rules most strangers out as they meet, and banded bit-parallel edit distance decides.
 
+Lines made from one template all share a segment. Their list is not expanded: its members are cut
+into ``t + 1`` segments again, this time where they differ, which finds the same matches. What stays
+crowded after that is compared in tiles; see `clustering`.
+
 Equal lines are recognised by a 128-bit digest, so only candidates travel as lines. The documents
 are shuffled once, to meet the numbers of the lines that they lose.
 """
@@ -18,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhaul.llm.clustering import cluster_candidates, with_both
+from gridhaul.llm.clustering import cluster_candidates
 from gridhaul.llm.frames import (
     DOCUMENT_KEY,
     Batches,
@@ -29,18 +33,24 @@ from gridhaul.llm.frames import (
     map_slices,
     stage_numbered,
 )
-from gridhaul.llm.kernels.arrays import code_points, offsets_of, slices
-from gridhaul.llm.kernels.edits import SIGNATURE_BITS_PER_EDIT, Tolerance, signatures
+from gridhaul.llm.kernels.arrays import SLICE_BYTES, Ragged, code_points, mixed, offsets_of, slices
+from gridhaul.llm.kernels.edits import Tolerance
+from gridhaul.llm.kernels.meetings import Test
 from gridhaul.llm.postings import shared_postings
-from gridhaul.operators.groups import lookup
+from gridhaul.operators.groups import lookup, union_all
 from gridhaul.workspace import stage
 
+LONG_LIST, SAMPLE_LINES = 256, 64
+ENTRY = ["list", "node", "is_own"]
+CUTS = pa.list_(pa.int64())
 DIGEST = ["digest_high", "digest_low"]
 DIGEST_TYPES = "digest_high long, digest_low long"
 REMOVED = "array<struct<line_no: int, keep_id: bigint, keep_line_no: int>>"
 
 
-def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, tolerance: Tolerance = Tolerance(), long_list: int = LONG_LIST
+) -> DataFrame:
     """Every row, with repeated lines taken out of ``text`` and listed in ``removed``.
 
     Lines end at a line feed and count from 0. Those connected by matches under `tolerance` form a
@@ -48,12 +58,14 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
     ``removed`` has the ``line_no`` and, as ``keep_id`` and ``keep_line_no``, the line that stays.
 
     Blank lines always stay, and null and empty texts are left as they are. Repeated rows count as
-    one document and get the same answer. A column named ``removed`` is replaced.
+    one document and get the same answer. A column named ``removed`` is replaced. `long_list`
+    changes the work, not the result.
     """
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     places = stage(_places(texts))
     postings = stage(_shared_segments(texts, places.count(), tolerance))
-    classes = _classes(postings, stage_numbered(_candidates(texts, postings), "node"), tolerance)
+    nodes = stage_numbered(_candidates(texts, postings), "node")
+    classes = _classes(postings, nodes, tolerance, long_list)
     removed = F.array_sort(F.collect_set(F.struct("line_no", "keep_id", "keep_line_no")))
     removals = _repeats(places, classes).groupBy(*DOCUMENT_KEY).agg(removed.alias("removed"))
     # Most documents lose a line, so this is no table to broadcast. Hashing it spares sorting texts.
@@ -111,42 +123,87 @@ def _shared_segments(texts: DataFrame, count: int, tolerance: Tolerance) -> Data
 
 
 def _candidates(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The distinct lines that have postings, with their text and ``signature``."""
+    """The distinct lines that have postings, with their text."""
 
     def spell(batch: pa.RecordBatch) -> dict:
         lines = _lines(batch["text"])
-        return {name: lines[name] for name in columns}
-
-    def sign(batch: pa.RecordBatch) -> dict:
-        signed = {"signature": signatures(code_points(batch["line"]))}
-        return {name: batch[name] for name in columns} | signed
+        return {name: lines[name] for name in (*DIGEST, "line")}
 
-    columns, schema = [*DIGEST, "line"], f"{DIGEST_TYPES}, line string"
     wanted = broadcast_if_small(stage(postings.select("digest_high").distinct()))
-    lines = map_slices(texts.select("text"), spell, schema)
-    distinct = lookup(lines, wanted, ["digest_high"], "left_semi").distinct()
-    return map_slices(distinct, sign, f"{schema}, signature long", ["line"])
+    lines = map_slices(texts.select("text"), spell, f"{DIGEST_TYPES}, line string")
+    return lookup(lines, wanted, ["digest_high"], "left_semi").distinct()
 
 
-def _classes(postings: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The digest and ``component`` of each candidate that matches another."""
+def _split_long_lists(
+    entries: DataFrame, lines: DataFrame, tolerance: Tolerance, long_list: int
+) -> Iterator[DataFrame]:
+    """Tables of ``list``, ``node`` and ``is_own`` in which the same matches meet as in `entries`.
 
-    def verify(batch: pa.RecordBatch) -> dict:
-        matches = tolerance.matches(*(code_points(batch[side]) for side in sides))
-        return {name: batch[name].filter(pa.array(matches)) for name in ("pivot", "node")}
+    The members of a long list are cut anew, into lists of their own, for as long as that helps.
+    """
+
+    def segments(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in slices(batches, ["line"], SLICE_BYTES // 4):
+            cuts = batch["cuts"]
+            cuts = Ragged(cuts.flatten().to_numpy(), offsets_of(cuts.value_lengths().to_numpy()))
+            keys, rows, is_own = tolerance.segment_keys(batch["line"], cuts)
+            parents, nodes, were_own = (batch[name].to_numpy()[rows] for name in ENTRY)
+            yield mixed(keys ^ mixed(parents.view(np.uint64))), 2 * nodes + (were_own & is_own)
+
+    owner = F.min(F.when(F.col("is_own") == 1, F.col("node"))).alias("owner")
+    while True:
+        sizes = entries.groupBy("list").agg(F.count("*").alias("members"), owner)
+        long_lists = stage(sizes.where(F.col("members") > long_list))
+        cuts = _new_cuts(entries, long_lists.where("owner IS NOT NULL"), lines, tolerance)
+        spent = long_lists.where("owner IS NULL").select("list").union(cuts.select("list"))
+        yield lookup(entries, broadcast_if_small(spent), ["list"], "left_anti")
+        if cuts.isEmpty():
+            return
+        crowded = lookup(entries, broadcast_if_small(cuts), ["list"], "inner")
+        expected = crowded.count() * len(tolerance.probes())
+        shared = shared_postings(crowded.join(lines, "node"), segments, expected)
+        entries = stage(shared.selectExpr("key", "owner div 2", "owner & 1").toDF(*ENTRY))
+
+
+def _new_cuts(
+    entries: DataFrame, long_lists: DataFrame, lines: DataFrame, tolerance: Tolerance
+) -> DataFrame:
+    """``list`` and ``cuts`` for the long lists that have telling ones, placed by a sample.
+
+    The sample includes an ``owner``. All of these have one length, and no probe is shorter.
+    """
+
+    def choose(sample: pa.Table) -> pa.Table:
+        length = pc.min(pc.utf8_length(sample["line"])).as_py()
+        cuts = tolerance.telling_cuts(pc.utf8_slice_codeunits(sample["line"], 0, length).unique())
+        return sample.select(["list"])[:1].append_column("cuts", pa.array([cuts], CUTS))
+
+    if long_lists.isEmpty():
+        return long_lists
+    drawn = lookup(entries, broadcast_if_small(long_lists), ["list"], "inner").where(
+        f"node = owner OR pmod(xxhash64(list, node), members) < {SAMPLE_LINES}"
+    )
+    samples = drawn.join(lines, "node").groupBy("list")
+    return stage(samples.applyInArrow(choose, "list long, cuts array<long>").dropna())
+
+
+def _classes(
+    postings: DataFrame, nodes: DataFrame, tolerance: Tolerance, long_list: int
+) -> DataFrame:
+    """The digest and ``component`` of each candidate that matches another."""
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        both = with_both(pairs, nodes.selectExpr("node", "line AS value"), pairs)
-        return map_slices(both, verify, "pivot long, node long", sides)
+    def test(tile: pa.RecordBatch) -> Test:
+        return tolerance.test(code_points(tile["line"]))
 
-    sides = ("pivot_value", "node_value")
+    lines, listed = nodes["node", "line"], stage(postings.join(nodes, "digest_high")[ENTRY])
+    weights = nodes.select("node", F.octet_length("line").alias("weight"))
     # Sizes and reaches are chosen so that two probes are no candidates for each other.
-    entries = postings.join(nodes, "digest_high").selectExpr(
-        "list", "node", "1 - is_own AS size", "is_own AS reach", "signature"
+    entries = (
+        union_all(_split_long_lists(listed, lines, tolerance, long_list))
+        .join(weights, "node")
+        .selectExpr("list", "node", "1 - is_own AS size", "is_own AS reach", "weight")
     )
-    most_flips = SIGNATURE_BITS_PER_EDIT * tolerance.max_edits
-    may_match = F.expr(f"bit_count(signature ^ pivot.signature) <= {most_flips}")
-    components = cluster_candidates(stage(entries), confirm, may_match)
+    components = cluster_candidates(stage(entries), lines, test)
     members = components.selectExpr("explode(array(node, component)) AS node", "component")
     return stage(nodes.join(members.distinct(), "node").select(*DIGEST, "component"))
 

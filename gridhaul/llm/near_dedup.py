@@ -4,7 +4,7 @@
 2. The retained values are inverted into lists. Linked documents must share a known number of
    values, so one that shares fewer with the whole corpus drops out here, as nearly all do.
 3. Nodes that overlap in a list are candidates. The sketch of their union filters them, and exact
-   Jaccard similarity on the full sets decides; see `clustering` for the order of trials.
+   Jaccard similarity on the full sets decides; `clustering` brings them together in tiles.
 
 A long list mostly comes from boilerplate and would bring many candidates in vain, so it is not
 used. That loses nothing: two documents that need long lists to reach their number of shared values
@@ -12,15 +12,13 @@ are both *crowded*, and crowded documents also meet by the exact prefix filter o
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridhaul.llm.clustering import cluster_candidates, with_both
+from gridhaul.llm.clustering import cluster_candidates
 from gridhaul.llm.frames import (
     DOCUMENT_KEY,
     Batches,
@@ -29,17 +27,18 @@ from gridhaul.llm.frames import (
     kept_documents,
     keyed_texts,
     map_slices,
-    stage_numbered,
     texts_of,
 )
 from gridhaul.llm.kernels.arrays import ragged_of, slices, unpacked
+from gridhaul.llm.kernels.meetings import Test
 from gridhaul.llm.kernels.shingles import Resemblance
 from gridhaul.llm.postings import shared_postings
+from gridhaul.llm.set_classes import SET_COLUMNS, described, elect, entries_of, stage_classes
 from gridhaul.operators.groups import lookup
 from gridhaul.workspace import stage
 
 LONG_LIST = 32
-SET_DIGEST = ["digest_high", "digest_low"]
+SHINGLE_BYTES = 8
 
 
 def mark_near_copies(
@@ -53,7 +52,7 @@ def mark_near_copies(
     `long_list` changes the work, not the result.
     """
     verdicts = _verdicts(docs, resemblance or Resemblance(), long_list)
-    return join_documents(docs, verdicts.drop("repeats"))
+    return join_documents(docs, verdicts.drop("repeats", "node"))
 
 
 def drop_near_copies(docs: DataFrame, resemblance: Resemblance | None = None) -> DataFrame:
@@ -62,51 +61,44 @@ def drop_near_copies(docs: DataFrame, resemblance: Resemblance | None = None) ->
 
 
 def _verdicts(docs: DataFrame, resemblance: Resemblance, long_list: int) -> DataFrame:
-    sketched = stage_numbered(_sketches(docs, resemblance), "row")
-    nodes = sketched.groupBy(*SET_DIGEST).agg(F.min("row").alias("node"))
-    members = stage(lookup(sketched.drop("sketch"), nodes, SET_DIGEST, "inner").drop(*SET_DIGEST))
+    sketched, members = stage_classes(_sketches(docs, resemblance))
     copies = broadcast_if_small(members.where("row <> node").select("row"))
     sketches = sketched.join(copies, "row", "left_anti").selectExpr("row AS node", "sketch")
 
     postings = _inverted(sketches, members.count() * resemblance.sketch_size, long_list)
     suspects = stage(_suspects(postings, members.where("row = node"), resemblance))
     wanted = broadcast_if_small(suspects)
-    texts = stage(join_documents(texts_of(docs), wanted).drop("doc_id").dropDuplicates(["node"]))
+    texts = join_documents(texts_of(docs), wanted).drop("doc_id").dropDuplicates(["node"])
+    sets = stage(_full_sets(texts, resemblance))
+
+    def test(tile: pa.RecordBatch) -> Test:
+        return resemblance.test(unpacked(tile["shingles"], "u8"))
 
     short_lists = postings.where("NOT is_long").join(wanted, "node")
     entries = _entries(short_lists, F.col("n_shingles"), resemblance).union(
-        _prefix_entries(texts.where("is_crowded"), resemblance)
-    )
-    confirm = partial(
-        _confirmed,
-        sketches=sketched.selectExpr("row AS node", "sketch AS value"),
-        texts=texts.selectExpr("node", "text AS value"),
-        resemblance=resemblance,
+        _prefix_entries(sets.where("is_crowded"), resemblance)
     )
-    return _winners(members, cluster_candidates(stage(entries), confirm))
+    return elect(members, cluster_candidates(stage(entries), sets["node", "shingles"], test))
 
 
 def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Each row's sketch and a 128-bit digest of its set, which for an empty set is its own key."""
-
     def sketch(batch: pa.RecordBatch) -> dict:
         sets = resemblance.sets(batch["text"])
-        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
         heads = ragged_of([values[: resemblance.sketch_size] for values in sets], np.uint64)
-        return {name: batch[name] for name in DOCUMENT_KEY} | {
-            "n_shingles": np.array([len(values) for values in sets]),
-            "digest_high": digests[0::2],
-            "digest_low": digests[1::2],
-            "sketch": heads.to_binary(),
-        }
-
-    numbers = ", ".join(f"{name} long" for name in [*DOCUMENT_KEY, "n_shingles", *SET_DIGEST])
-    return map_slices(keyed_texts(docs), sketch, f"{numbers}, sketch binary").withColumns(
-        {
-            half: F.expr(f"IF(n_shingles = 0, {own}, {half})")
-            for half, own in zip(SET_DIGEST, DOCUMENT_KEY, strict=True)
-        }
-    )
+        return described(batch, sets) | {"sketch": heads.to_binary()}
+
+    return map_slices(keyed_texts(docs), sketch, f"{SET_COLUMNS}, sketch binary")
+
+
+def _full_sets(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The rows with their ``shingles`` in place of their text."""
+
+    def shingle(batch: pa.RecordBatch) -> dict:
+        sets = ragged_of(resemblance.sets(batch["text"]), np.uint64)
+        return {name: batch[name] for name in others.names} | {"shingles": sets.to_binary()}
+
+    others = texts.drop("text").schema
+    return map_slices(texts, shingle, f"{others.toDDL()}, shingles binary")
 
 
 def _inverted(sketches: DataFrame, expected: int, long_list: int) -> DataFrame:
@@ -145,17 +137,18 @@ def _suspects(postings: DataFrame, nodes: DataFrame, resemblance: Resemblance) -
     )
 
 
-def _prefix_entries(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _prefix_entries(crowded: DataFrame, resemblance: Resemblance) -> DataFrame:
     """List each node under its rarest shingles, as far as the others could still make a link."""
 
     def all_shingles(batch: pa.RecordBatch) -> dict:
-        sets = ragged_of(resemblance.sets(batch["text"]), np.uint64)
+        sets = unpacked(batch["shingles"], "u8")
         owners = sets.owners
         # Inverted bits keep these lists apart from those of the sketches.
         lists = {"list": (~sets.values).view(np.int64)}
         return lists | {name: batch[name].take(owners) for name in ("node", "n_shingles")}
 
-    shingles = map_slices(texts, all_shingles, "list long, node long, n_shingles long")
+    schema = "list long, node long, n_shingles long"
+    shingles = map_slices(crowded, all_shingles, schema, ["shingles"])
     shared = shingles.groupBy("list").count().where("count > 1")
     from_commonest = Window.partitionBy("node").orderBy(F.desc("count"), "list")
     prefixes = (
@@ -167,50 +160,4 @@ def _prefix_entries(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _entries(listed: DataFrame, overlap: Column, resemblance: Resemblance) -> DataFrame:
-    """Entries whose reach is the largest set that at most `overlap` shared shingles can link."""
-    both_sizes = F.floor(overlap * (100 + resemblance.percent) / resemblance.percent)
-    size = F.col("n_shingles")
-    return listed.select("list", "node", size.alias("size"), (both_sizes - size).alias("reach"))
-
-
-def _confirmed(
-    pairs: DataFrame, sketches: DataFrame, texts: DataFrame, resemblance: Resemblance
-) -> DataFrame:
-    sides = ("pivot_value", "node_value")
-
-    def passing(batch: pa.RecordBatch, passes: Iterator[bool]) -> dict:
-        mask = pa.array(np.fromiter(passes, bool))
-        return {name: batch[name].filter(mask) for name in ("pivot", "node")}
-
-    def estimate(batch: pa.RecordBatch) -> dict:
-        both = (unpacked(batch[side], "u8").rows() for side in sides)
-        return passing(batch, map(resemblance.may_hold, *both))
-
-    def full_sets(column: pa.Array) -> Iterator[np.ndarray]:
-        distinct = column.dictionary_encode()
-        return map(resemblance.sets(distinct.dictionary).__getitem__, distinct.indices.to_numpy())
-
-    def verify(batch: pa.RecordBatch) -> dict:
-        return passing(batch, map(resemblance.holds, *(full_sets(batch[side]) for side in sides)))
-
-    schema = "pivot long, node long"
-    likely = map_slices(with_both(pairs, sketches, pairs), estimate, schema, sides)
-    return map_slices(with_both(likely, texts, pairs), verify, schema, sides)
-
-
-def _winners(members: DataFrame, components: DataFrame) -> DataFrame:
-    placed = stage(
-        members.groupBy(*DOCUMENT_KEY, "n_shingles", "node")
-        .agg(F.count("*").alias("repeats"))
-        .join(broadcast_if_small(components), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    rank = F.struct(F.isnull("doc_id").alias("is_nameless"), *DOCUMENT_KEY)
-    winners = placed.groupBy("component").agg(F.min(rank).alias("winner"))
-    return lookup(placed, winners, ["component"], "inner").select(
-        *DOCUMENT_KEY,
-        "repeats",
-        "n_shingles",
-        F.col("winner.doc_id").alias("component_id"),
-        (rank == F.col("winner")).alias("kept"),
-    )
+    return entries_of(listed, overlap, F.col("n_shingles") * SHINGLE_BYTES, resemblance.percent)

@@ -7,6 +7,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from gridhaul.llm.frames import MAX_BROADCAST_ROWS_SETTING
+from gridhaul.llm.tiles import BLOCK_BYTES_SETTING
 from gridhaul.operators.groups import MAX_GROUP_ROWS_SETTING
 
 
@@ -15,6 +16,7 @@ def shuffling_spark(spark) -> SparkSession:
     """A session that behaves as with large data: several partitions, and nothing is broadcast."""
     session = spark.newSession()
     session.conf.set(MAX_BROADCAST_ROWS_SETTING, -1)
+    session.conf.set(BLOCK_BYTES_SETTING, 16 << 10)
     session.conf.set(MAX_GROUP_ROWS_SETTING, 8)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -1,9 +1,12 @@
 """Components are complete, although only a small part of the candidate pairs is tried."""
 
 import random
+from collections import Counter
 
 import numpy as np
-from pyspark.sql import functions as F
+import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 
 from gridhaul.llm import clustering
 from gridhaul.llm.postings import shared_postings
@@ -23,25 +26,34 @@ def test_chains_hubs_and_random_links_get_their_smallest_node(either_spark):
     assert tuples(found) == [(node, label) for node, label in enumerate(labels) if node != label]
 
 
-def test_a_list_of_copies_takes_linear_work_and_its_strangers_still_meet(spark):
-    entries = spark.range(2000).selectExpr("0L AS list", "id AS node", "1L AS size", "1L AS reach")
-    tried = []
+def clustered(spark, count: int, is_linked) -> tuple[list[tuple], int, set]:
+    """The components of one list of `count` nodes, the pairs tried, and the tasks that tried."""
+    nodes = spark.range(count).selectExpr("id AS node")
+    entries = nodes.selectExpr("0L AS list", "node", "1L AS size", "1L AS reach", "0 AS weight")
+    tried = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
 
-    def confirm(pairs):
-        tried.append(pairs.count())
-        return pairs.where((F.col("pivot") < 3) == (F.col("node") < 3))
+    def prepare(tile):
+        def test(one, other):
+            tried.add(Counter({TaskContext.get().partitionId(): len(one)}))
+            return is_linked(tile["node"].to_numpy()[one], tile["node"].to_numpy()[other])
 
-    found = clustering.cluster_candidates(stage(entries), confirm)
-    assert tuples(found) == [(1, 0), (2, 0), *((node, 3) for node in range(4, 2000))]
-    assert sum(tried) < 5 * 2000
+        return test
 
+    found = tuples(clustering.cluster_candidates(stage(entries), nodes, prepare))
+    return found, tried.value.total(), set(tried.value)
 
-def test_a_lone_link_in_a_list_longer_than_one_round_is_found(spark):
-    entries = spark.range(400).selectExpr("0L AS list", "id AS node", "1L AS size", "1L AS reach")
-    found = clustering.cluster_candidates(
-        stage(entries), lambda pairs: pairs.where("pivot div 2 = node div 2")
-    )
-    assert tuples(found) == [(node, node - 1) for node in range(1, 400, 2)]
+
+@pytest.mark.parametrize(("count", "trials_each"), [(2000, 5), (20_000, 8)])
+def test_a_list_of_copies_takes_linear_work_and_its_strangers_still_meet(spark, count, trials_each):
+    found, tried, _ = clustered(spark, count, lambda a, b: (a < 3) == (b < 3))
+    assert found == [(1, 0), (2, 0), *((node, 3) for node in range(4, count))]
+    assert tried < trials_each * count
+
+
+def test_lone_links_in_a_list_of_many_blocks_are_found_by_many_tasks(spark):
+    found, tried, tasks = clustered(spark, 6000, lambda a, b: a // 2 == b // 2)
+    assert found == [(node, node - 1) for node in range(1, 6000, 2)]
+    assert len(tasks) > 4 and tried < 6000**2 * 0.6
 
 
 def test_only_postings_that_meet_another_owner_are_left(shuffling_spark):

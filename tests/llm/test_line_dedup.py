@@ -2,14 +2,17 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridhaul.llm.kernels.arrays import code_points
-from gridhaul.llm.kernels.edits import Tolerance, banded_distances, signatures
+from gridhaul.llm import line_dedup
+from gridhaul.llm.kernels.arrays import code_points, ragged_of
+from gridhaul.llm.kernels.edits import FEW_PAIRS, Tolerance, banded_distances, signatures
 from gridhaul.llm.line_dedup import drop_repeated_lines
 from tests.llm.support import classes_of, documents, levenshtein, prose, with_clashes
 
@@ -26,9 +29,11 @@ def edited(rng: random.Random, line: str, edits: int) -> str:
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.tuples(SHORT, SHORT), min_size=1, max_size=8), st.sampled_from([0, 1, 2, 5, 31]))
 def test_the_banded_distance_is_the_textbook_one_within_the_band(pairs, band):
-    strings, others = (code_points(pa.array(side)) for side in zip(*pairs))
+    strings = code_points(pa.array([text for pair in pairs for text in pair]))
     expected = [min(levenshtein(*pair), band + 1) for pair in pairs]
-    assert banded_distances(strings, others, band).tolist() == expected
+    for copies in (1, FEW_PAIRS // 2, FEW_PAIRS + 1):
+        firsts = np.tile(np.arange(0, 2 * len(pairs), 2), copies)
+        assert banded_distances(strings, firsts, firsts + 1, band).tolist() == expected * copies
 
 
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(4, 3)])
@@ -46,8 +51,40 @@ def test_matching_lines_always_meet_in_a_segment(tolerance):
     assert matched > 50
 
 
-@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
-def test_the_first_line_of_each_class_stays(request, session):
+def test_matching_lines_meet_wherever_the_cuts_are_placed():
+    rng, tolerance = random.Random(21), Tolerance(3, 4)
+    for _ in range(400):
+        line = "".join(rng.choices("abcdefghij", k=rng.randint(16, 30)))
+        pair = sorted([line, edited(rng, line, 3)], key=len)
+        cuts = np.array([0, *sorted(rng.sample(range(1, len(pair[0])), 3)), len(pair[0])])
+        keys, rows, is_own = tolerance.segment_keys(pa.array(pair), ragged_of([cuts, cuts], int))
+        assert set(keys[is_own & (rows == 0)]) & set(keys[rows == 1])
+
+
+def signed_lines(rng: random.Random, count: int) -> list[str]:
+    names = ("".join(rng.choices(ascii_lowercase, k=17)) for _ in range(count))
+    return [f"This entry was posted in the general forum by {n[:8]} {n[8:]}" for n in names]
+
+
+def test_lines_of_one_template_are_cut_anew_and_not_paired(spark, monkeypatch):
+    rng, pairs, cluster = random.Random(22), [], line_dedup.cluster_candidates
+
+    def counting(entries, *others):
+        sizes = entries.groupBy("list").sum("reach", "size").toDF("list", "owners", "probes")
+        pairs.append(sizes.selectExpr("sum(owners * ((owners - 1) / 2 + probes))").first()[0])
+        return cluster(entries, *others)
+
+    lines = signed_lines(rng, 6000)
+    copies = {edited(rng, line, 2) for line in lines[:200]} - set(lines)
+    monkeypatch.setattr(line_dedup, "cluster_candidates", counting)
+    found = drop_repeated_lines(documents(spark, list(enumerate([*lines, *copies]))))
+    gone = [row.doc_id for row in found.where("text = ''").collect()]
+    assert sorted(gone) == list(range(len(lines), len(lines) + len(copies)))
+    assert pairs[0] < len(lines)
+
+
+@pytest.mark.parametrize(("session", "long_list"), [("spark", 256), ("shuffling_spark", 12)])
+def test_the_first_line_of_each_class_stays(request, session, long_list):
     rng, tolerance = random.Random(9), Tolerance()
     bases = [" ".join(prose(rng, rng.randint(1, 9))) for _ in range(25)] + ["", "  "]
     rows = [
@@ -55,6 +92,8 @@ def test_the_first_line_of_each_class_stays(request, session):
         for n in range(1, 40)
     ]
     rows += [(40 + n, f"Posted in the general forum by user {n * 37}") for n in range(30)]
+    signed = signed_lines(rng, 30)
+    rows += [(80, "\n".join([*signed, *(edited(rng, line, 2) for line in signed[:15])]))]
     rows += [(70, None), (71, ""), (72, "\n\n"), (None, bases[0] + "\nonly here")]
     lines = [
         (doc_id, n, line)
@@ -77,13 +116,13 @@ def test_the_first_line_of_each_class_stays(request, session):
         expected[doc_id, cleaned, removed] += 1
 
     docs = with_clashes(documents(request.getfixturevalue(session), [*rows, rows[5]]))
-    found = drop_repeated_lines(docs, tolerance).collect()
+    found = drop_repeated_lines(docs, tolerance, long_list).collect()
     answers = ((row.doc_id, row.text, tuple(map(tuple, row.removed))) for row in found)
     assert Counter(answers) == expected
 
 
 def test_very_long_lines_and_texts_are_compared_to_their_ends(spark):
-    line = " ".join(prose(random.Random(10), 4000))
+    line = " ".join(prose(random.Random(10), 200_000))
     rows = [(1, line + "abc"), (2, "x" + line + "abd"), (3, line + "xyz"), (4, "again\n" * 20_000)]
     texts = dict(drop_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect())
     assert texts == {1: line + "abc", 2: "", 3: line + "xyz", 4: "again\n"}

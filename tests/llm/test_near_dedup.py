@@ -3,17 +3,21 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from gridhaul.llm import near_dedup
+from gridhaul.llm.kernels.arrays import ragged_of
 from gridhaul.llm.kernels.shingles import Resemblance
-from tests.llm.support import classes_of, documents, prose, with_clashes, words_of
-
-
-def shingles_of(text: str | None) -> set[tuple]:
-    words = words_of(text)
-    return {tuple(words[n : n + 5]) for n in range(max(1, len(words) - 4))} if words else set()
+from tests.llm.support import (
+    classes_of,
+    documents,
+    from_template,
+    prose,
+    shingles_of,
+    with_clashes,
+)
 
 
 def is_linked(a: set, b: set) -> bool:
@@ -38,6 +42,7 @@ def hard_corpus() -> list[tuple]:
     texts += [at_threshold, at_threshold[:304], below, below[:303]]
     opening = prose(rng, 8000)
     texts += [opening + prose(rng, 8000), opening + prose(rng, 8000), opening, opening[50:]]
+    texts += [text.split() for text in from_template(rng, 150, values=4)]
     rng.shuffle(texts)
     rows = list(enumerate(map(" ".join, texts), 100))
     rows += [(1, None), (2, ""), (3, " \n"), (4, ""), (5, "Few words"), (6, "few\t WORDS ")]
@@ -71,8 +76,21 @@ def test_the_estimate_passes_links_at_the_threshold_and_stops_distant_pairs():
     for _ in range(100):
         words = prose(rng, 804)
         texts = [" ".join(words[:end]) for end in (804, 604, 100)]
-        whole, most, little = (found[:64] for found in resemblance.sets(pa.array(texts)))
-        assert resemblance.may_hold(whole, most) and not resemblance.may_hold(whole, little)
+        may_hold = resemblance.estimator(ragged_of(resemblance.sets(pa.array(texts)), np.uint64))
+        assert may_hold(np.array([0, 0]), np.array([1, 2])).tolist() == [True, False]
+
+
+def test_the_estimate_counts_the_shared_values_in_the_sketch_of_the_union():
+    resemblance, texts = Resemblance(), from_template(random.Random(6), 40, slots=20)
+    sets = resemblance.sets(pa.array(texts))
+    one, other = np.triu_indices(len(sets), 1)
+    agreements = [
+        len(set(np.union1d(sets[a], sets[b])[:64]) & set(sets[a]) & set(sets[b]))
+        for a, b in zip(one, other, strict=True)
+    ]
+    passes = resemblance.estimator(ragged_of(sets, np.uint64))(one, other)
+    assert passes.tolist() == [count >= resemblance.least_agreement for count in agreements]
+    assert 0 < passes.sum() < len(passes)
 
 
 def test_a_sketch_too_small_to_be_safe_is_refused():
