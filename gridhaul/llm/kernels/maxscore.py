@@ -26,7 +26,7 @@ def search_shard(
 
     Postings are taken in growing windows. The k-th score so far is the threshold for the next.
     """
-    extremes = [np.abs(side).max(axis=0, initial=1).astype(float) for side in (queries, vectors)]
+    extremes = [np.abs(side).max(axis=0, initial=1).astype(object) for side in (queries, vectors)]
     most = 2 * int(extremes[0] @ extremes[1]) + 1
     exact_type = np.int32 if most < 1 << 30 else np.int64 if most < 1 << 62 else object
     postings = np.ascontiguousarray(vectors.T).astype(exact_type)
@@ -85,7 +85,7 @@ def _competitive(weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarr
 
 
 def _leading(hits: Hits, k: int) -> tuple[Hits, np.ndarray]:
-    order = np.lexsort([hits.vectors, -hits.scores.astype(np.int64), hits.queries])
+    order = np.lexsort([hits.vectors, -hits.scores, hits.queries])
     queries = hits.queries[order]
     ranks = np.arange(len(order)) - np.searchsorted(queries, queries)
     return Hits(*(column[order[ranks < k]] for column in hits)), ranks[ranks < k]

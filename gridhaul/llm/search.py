@@ -4,6 +4,7 @@ Neither side is broadcast, since both may grow. Vectors are cut into shards and
 blocks, each of bounded size, and a task searches one shard for one block.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -16,16 +17,21 @@ from gridhaul.operators.groups import explode_range
 from gridhaul.workspace import stage
 
 SHARD_ROWS, BLOCK_ROWS = 8192, 8192
-# No two vectors below this squared length have an inner product beyond 64 bits.
-MAX_SQUARED_LENGTH = 9.2e18
+SCORES = np.iinfo(np.int64)
+# A score that does not fit is given as the nearest that does, with the sign of its `excess`.
+HITS = ["query_id", "vec_id", "score", "excess"]
 
 
 def quantised(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null where that is no finite 64-bit number."""
+    """``floor(scale * x)`` of each component, null where ``x`` is not finite.
+
+    The results are doubles, which hold them exactly also beyond 64 bits.
+    """
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        whole = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+        return F.when(F.abs(value) < math.inf, whole)
 
     return F.transform(vector, component)
 
@@ -39,11 +45,13 @@ def top_k(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's `k` best vectors.
 
-    Both tables have ``vec_id`` and an integer ``vector``; other columns are ignored. A query never
-    finds its own id, ties go to the smaller id, and a query with fewer candidates gets them all.
-    Components missing at the end of a shorter vector count as 0. Of rows with one id, the smallest
-    vector stands for all. A row takes no part if its id, its vector or a component is null, or if
-    the vector is so long that a score might not fit into 64 bits.
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers of any magnitude, as integers or
+    doubles; other columns are ignored. A query never finds its own id, ties go to the smaller id,
+    and a query with fewer candidates gets them all. Components missing at the end of a shorter
+    vector count as 0. Of rows with one id, the smallest vector stands for all. A row takes no part
+    if its id, its vector or a component is null.
+
+    All scores are computed exactly. The job fails only if one to be returned exceeds 64 bits.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
@@ -55,17 +63,19 @@ def top_k(
         _dealt(queries, "block", blocks, "shard", shards)
         .groupBy(*cell)
         .cogroup(_dealt(vectors, "shard", shards, "block", blocks).groupBy(*cell))
-        .applyInArrow(partial(_search, k), "query_id long, vec_id long, score long")
+        .applyInArrow(partial(_search, k), ", ".join(f"{name} long" for name in HITS))
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id")
+    too_large = "format_string('the score of %d for query %d exceeds 64 bits', vec_id, query_id)"
+    score = f"IF(excess = 0, score, raise_error({too_large})) AS score"
+    ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.selectExpr("query_id", "rank", "vec_id", score)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * double(x))"
     return (
-        rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-        .where(f"vec_id IS NOT NULL AND {squared_length} < {MAX_SQUARED_LENGTH}")
+        rows.selectExpr("bigint(vec_id) AS vec_id", "vector")
+        .where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
@@ -80,19 +90,25 @@ def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
 
 def _search(k: int, queries: pa.Table, vectors: pa.Table) -> pa.Table:
     if not len(queries) or not len(vectors):
-        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
+        return pa.table(dict.fromkeys(HITS, np.empty(0, np.int64)))
     vectors = vectors.sort_by("vec_id")
     lists = [side["vector"].combine_chunks() for side in (queries, vectors)]
     width = max(side.value_lengths().to_numpy().max(initial=1) for side in lists)
     query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
     hits = search_shard(query_ids, _matrix(lists[0], width), ids, _matrix(lists[1], width), k)
-    scores = hits.scores.astype(np.int64)
-    return pa.table(
-        {"query_id": query_ids[hits.queries], "vec_id": ids[hits.vectors], "score": scores}
-    )
+    scores, excess = hits.scores, np.zeros(len(hits.scores), np.int64)
+    if scores.dtype == object:
+        scores = np.clip(hits.scores, SCORES.min, SCORES.max)
+        excess[:] = np.sign(hits.scores - scores)
+    found = [query_ids[hits.queries], ids[hits.vectors], scores.astype(np.int64), excess]
+    return pa.table(found, HITS)
 
 
 def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
+    """The vectors as 64-bit integers, or as Python's where these are too narrow."""
+    values = lists.flatten().to_numpy()
+    fits = np.abs(values, dtype=float).max(initial=0) < 2.0**62
+    matrix = np.zeros((len(lists), width), np.int64 if fits else object)
+    is_given = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[is_given] = values if fits else np.array(list(map(int, values.tolist())), object)
     return matrix

@@ -43,7 +43,8 @@ def test_shards_and_blocks_merge_to_the_exact_best_among_odd_rows(shuffling_spar
     rng = random.Random(11)
     usable = {n: [rng.randint(-3, 3) for _ in range(6)] for n in range(-5, 120)}
     usable |= {200: [], 201: [9], 202: [0] * 6, 203: [1] * 9, 204: [2_000_000_000, 1]}
-    unusable = [(300, None), (301, [1, None]), (None, [9] * 6), (302, [4_000_000_000])]
+    usable |= {205: [4_000_000_000]}
+    unusable = [(300, None), (301, [1, None]), (None, [9] * 6)]
     rows = [*usable.items(), *unusable, (0, usable[0]), (201, [10])]
     vectors = with_clashes(shuffling_spark.createDataFrame(rows, VECTORS))
     found = search.top_k(vectors, vectors, 5, shard_rows=40, block_rows=70)
@@ -58,6 +59,17 @@ def test_a_query_gets_all_candidates_if_there_are_few(spark):
 
 
 def test_components_are_rounded_down_and_those_not_finite_become_null(spark):
-    values = [0.5, -0.001, float("nan"), float("inf"), None, 1e30]
+    values = [0.5, -0.001, float("nan"), float("inf"), None, 2.0**100]
     rows = spark.createDataFrame([(values,)], "embedding array<float>")
-    assert rows.select(search.quantised("embedding")).first()[0] == [128, -1, *[None] * 4]
+    (found,) = rows.select(search.quantised("embedding")).first()
+    assert found == [128, -1, *[None] * 3, 2**108]
+
+
+def test_every_finite_vector_takes_part_and_only_a_returned_score_must_fit(spark):
+    rows = [[1.0, 0.0], [2e7, 0.0], [0.5, 0.0], [0.25, 2.0**100], [-(2.0**100), 0.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+    vectors = table.select("vec_id", search.quantised("embedding").alias("vector"))
+    found = search.top_k(vectors.where("vec_id = 0"), vectors, k=3, shard_rows=2)
+    assert tuples(found) == [(0, 1, 1, 1_310_720_000_000), (0, 2, 2, 32_768), (0, 3, 3, 16_384)]
+    with pytest.raises(Exception, match="score of 4 for query 0 exceeds 64 bits"):
+        search.top_k(vectors.where("vec_id = 0"), vectors, k=4).collect()
