@@ -6,7 +6,6 @@ it is likelier here than its share of the corpus. Noise-contrastive estimation w
 the noise learns the lifts without ever summing over the tokens.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,28 +44,23 @@ class LogBilinear:
     def parts(self, stacked: np.ndarray) -> list[np.ndarray]:
         return np.split(stacked, [len(self.shares), 2 * len(self.shares)])
 
-    def trained(
-        self, examples: Iterable[np.ndarray], rate: float, random: np.random.Generator
-    ) -> tuple[np.ndarray, int]:
-        """The parameters after one pass of AdaGrad over arrays of trigrams, and their number."""
+    def trained(self, examples: np.ndarray, rate: float, random: np.random.Generator) -> np.ndarray:
+        """The parameters after one pass of AdaGrad over trigrams, in random order."""
         # An unpickled array has a copy of its dtype, with which `np.add.at` is far slower.
         parameters = self.parameters.view(np.float32).copy()
         squares = np.ones_like(parameters)
         # Every example moves the position matrices, so they take smaller steps.
         rates = np.full((len(parameters), 1), rate, np.float32)
         self.parts(rates)[2][:] = rate / 10
-        count = 0
-        for found in examples:
-            count += len(found)
-            groups = -(-len(found) // GROUP)
-            order = np.resize(random.permutation(len(found)), (groups, GROUP))
-            noise = random.choice(len(self.shares), (groups, NOISE), p=self.shares)
-            for first in range(0, groups, GROUPS):
-                step = slice(first, first + GROUPS)
-                slope = self._slope(parameters, found.take(order[step].ravel(), 0), noise[step])
-                squares += slope * slope
-                parameters += rates * slope / np.sqrt(squares)
-        return parameters, count
+        groups = -(-len(examples) // GROUP)
+        order = np.resize(random.permutation(len(examples)), (groups, GROUP))
+        noise = random.choice(len(self.shares), (groups, NOISE), p=self.shares)
+        for first in range(0, groups, GROUPS):
+            step = slice(first, first + GROUPS)
+            slope = self.slope(parameters, examples.take(order[step].ravel(), 0), noise[step])
+            squares += slope * slope
+            parameters += rates * slope / np.sqrt(squares)
+        return parameters
 
     def normaliser(self) -> "Normalised":
         """Sum over all tokens for every context at once.
@@ -82,7 +76,7 @@ class LogBilinear:
         totals = (np.exp(far) * self.shares.astype(np.float32)) @ np.exp(near).T
         return Normalised(far, near, np.log(totals))
 
-    def _slope(self, parameters: np.ndarray, batch: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    def slope(self, parameters: np.ndarray, batch: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the log-likelihood of telling each true token from its group's noise."""
         inputs, outputs, positions = self.parts(parameters)
         dimensions, odds = parameters.shape[1], np.float32(np.log(NOISE))

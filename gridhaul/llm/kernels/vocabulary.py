@@ -50,6 +50,11 @@ class Vocabulary:
     counts: np.ndarray
     own_tokens: int
 
+    @property
+    def token_type(self) -> np.dtype:
+        """The narrowest type that holds every token."""
+        return np.min_scalar_type(START_TOKEN + self.own_tokens)
+
     def read(self, texts: pa.Array) -> Reading:
         words, codes = words_and_ends(texts)
         ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()

@@ -5,21 +5,22 @@ end like it, and takes its part of that token's probability by its exact count i
 probabilities sum to 1 over the same events as those of the plain word counts: all known words and
 one unknown. The two scores of a text can be compared directly.
 
-All training texts are counted and all are learnt from. Each task trains on its own texts, and Spark
-averages the tasks' parameters after every round. The table of counts grows with the corpus and
-stays distributed; only a bounded head of it travels with the tasks.
+All training texts are counted and all are learnt from. They are encoded once and dealt, by a hash
+of their content, into rounds and into lots of about a million tokens. A task trains on one lot, and
+Spark averages the lots' parameters after every round, in integers. So the model depends on the
+rows alone, not on their order, their files or the cluster. The table of counts grows with the
+corpus and stays distributed; only a bounded head of it travels with the tasks.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.llm.frames import Batches, map_batches, map_slices, stage_numbered, texts_of
-from gridhaul.llm.kernels.arrays import SLICE_BYTES, Ragged, slices
+from gridhaul.llm.kernels.arrays import SLICE_BYTES, Ragged, slices, thrifty_memory, unpacked
 from gridhaul.llm.kernels.log_bilinear import LogBilinear, trigrams
 from gridhaul.llm.kernels.vocabulary import (
     ENDINGS,
@@ -28,10 +29,13 @@ from gridhaul.llm.kernels.vocabulary import (
     ending_tokens,
     words_and_ends,
 )
-from gridhaul.workspace import stage
+from gridhaul.operators.groups import explode_range
+from gridhaul.workspace import scratch_folder, stage
 
 SMOOTHING = 0.5
 LEARNING_RATE = 0.3
+# Parameters are summed as multiples of this, so that the order of the terms cannot matter.
+RESOLUTION = 2.0**-24
 PARTIAL_SCORES = (
     "doc_id long, n_tokens long, n_known long, count_gain double, context_gain double,"
     " rare array<struct<word: string, lift: float>>"
@@ -56,12 +60,14 @@ def train_language_model(
     epochs: int = 1,
     rounds: int = 3,
     listed_words: int = 1 << 18,
+    lot_tokens: int = 1 << 20,
 ) -> LanguageModel:
     """Learn from every word of every row, `epochs` times, averaging `rounds` times per epoch.
 
     Words are runs of anything but ASCII white space, with A to Z lower-cased, and each text closes
     with an end token, which is all that a null or empty one has. A repeated row counts each time.
     `listed_words` bounds the counts that travel with the tasks and does not change any score.
+    A task learns from about `lot_tokens` between two averagings, however large the corpus is.
     """
     texts = texts_of(docs)
     counts = stage(_word_counts(texts))
@@ -73,10 +79,11 @@ def train_language_model(
     shares = masses / masses.sum() if masses.any() else np.full(len(masses), 1 / len(masses))
 
     network = LogBilinear.untrained(shares, dimensions)
-    turn_of_text = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(rounds))
+    lots = max(1, -(-int(totals[:, 0].sum()) // (rounds * lot_tokens)))
+    encoded = _staged_by_round(texts, vocabulary.modelled(), rounds)
     for turn in range(epochs * rounds):
-        share = texts.where(turn_of_text == turn % rounds)
-        network = _averaged_round(share, network, vocabulary.modelled(), turn)
+        share = encoded.where(F.col("round") == turn % rounds)
+        network = _averaged_round(share, network, vocabulary.token_type, lots, turn)
     return LanguageModel(network, vocabulary, rare_counts, *totals.sum(axis=0).tolist())
 
 
@@ -145,23 +152,46 @@ def _split_by_count(counts: DataFrame, own_tokens: int, most: int) -> tuple[Voca
     return vocabulary, counts.where(~is_listed).select("word", "count")
 
 
+def _staged_by_round(texts: DataFrame, vocabulary: Vocabulary, rounds: int) -> DataFrame:
+    """Each row's ``tokens``, its ``round`` and a random ``draw`` that follows from its content.
+
+    Repeated rows are numbered, so that they draw apart. A round reads only its own files.
+    """
+
+    def encode(batch: pa.RecordBatch) -> dict:
+        values, offsets = vocabulary.read(batch["text"]).tokens
+        tokens = Ragged(values.astype(vocabulary.token_type), offsets)
+        return {"doc_id": batch["doc_id"], "tokens": tokens.to_binary()}
+
+    rows = map_slices(texts, encode, "doc_id long, tokens binary")
+    counted = rows.groupBy(*rows.columns).count()
+    drawn = (
+        explode_range(counted, "copy", F.lit(1).cast("long"), F.col("count"))
+        .select("tokens", F.xxhash64(*rows.columns, "copy").alias("draw"))
+        .withColumn("round", F.pmod("draw", F.lit(rounds)))
+    )
+    drawn.write.parquet(path := scratch_folder(texts.sparkSession), partitionBy="round")
+    return texts.sparkSession.read.schema(drawn.schema).parquet(path)
+
+
 def _averaged_round(
-    texts: DataFrame, network: LogBilinear, vocabulary: Vocabulary, turn: int
+    encoded: DataFrame, network: LogBilinear, token_type: np.dtype, lots: int, turn: int
 ) -> LogBilinear:
-    """The mean of what the tasks learn from `network`, weighted by their numbers of tokens."""
-
-    def learn(batches: Batches) -> Batches:
-        readings = (vocabulary.read(batch["text"]) for batch in slices(batches))
-        examples = (trigrams(reading.tokens, START_TOKEN) for reading in readings)
-        random = np.random.default_rng([turn, TaskContext.get().partitionId()])
-        parameters, count = network.trained(examples, LEARNING_RATE / np.sqrt(1 + turn), random)
-        if count:
-            values = parameters.ravel().astype(float) * count
-            weights = np.full(len(values), count)
-            yield pa.record_batch({"cell": np.arange(len(values)), "sum": values, "count": weights})
-
-    sums = map_batches(texts, learn, "cell long, sum double, count long").groupBy("cell")
-    means = sums.agg((F.sum("sum") / F.sum("count")).alias("mean")).toArrow()
+    """The mean of what the lots of a round learn from `network`."""
+
+    def learn(lot: pa.Table) -> pa.Table:
+        with thrifty_memory():
+            tokens = unpacked(lot.sort_by("draw")["tokens"].combine_chunks(), token_type)
+            random = np.random.default_rng([turn, lot["lot"][0].as_py()])
+            rate = LEARNING_RATE / np.sqrt(1 + turn)
+            parameters = network.trained(trigrams(tokens, START_TOKEN), rate, random)
+        steps = np.rint(parameters.ravel() / RESOLUTION).astype(np.int64)
+        return pa.table({"cell": np.arange(len(steps)), "steps": steps})
+
+    dealt = encoded.withColumn("lot", F.pmod(F.xxhash64("draw"), F.lit(lots)).cast("int"))
+    by_lot = dealt.repartitionById(lots, "lot").groupBy("lot")
+    cells = by_lot.applyInArrow(learn, "cell long, steps long").groupBy("cell")
+    means = cells.agg((F.sum("steps") / F.count("*") * RESOLUTION).alias("mean")).toArrow()
     parameters = network.parameters.copy()
     parameters.reshape(-1)[means["cell"].to_numpy()] = means["mean"].to_numpy()
     return LogBilinear(network.shares, parameters)

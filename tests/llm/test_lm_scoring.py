@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from gridhaul.llm import lm_scoring
-from gridhaul.llm.kernels.log_bilinear import trigrams
+from gridhaul.llm.kernels.log_bilinear import GROUP, NOISE, LogBilinear, trigrams
 from gridhaul.llm.kernels.vocabulary import END, START_TOKEN
 from tests.llm.support import documents, prose, with_clashes, words_of
 
@@ -79,6 +79,44 @@ def test_unseen_text_in_order_beats_word_counts_and_shuffled_text(shuffling_spar
     assert ordered.score > ordered.base_score / 2 and shuffled.score < shuffled.base_score
 
 
+def test_the_model_is_the_same_however_the_rows_are_stored(spark, training_rows, tmp_path):
+    rows, found = training_rows + training_rows[:5] * 3, []
+    for files in (1, 16, 64):
+        random.Random(files).shuffle(rows)
+        documents(spark, rows, files).write.parquet(path := f"{tmp_path}/{files}")
+        docs = spark.read.parquet(path)
+        model = lm_scoring.train_language_model(docs, own_tokens=40, rounds=2, lot_tokens=10_000)
+        found.append((model.vocabulary.words.to_pylist(), model.network.parameters.tobytes()))
+    assert found[0] == found[1] == found[2]
+
+
+def test_the_gradient_is_that_of_the_noise_contrastive_objective():
+    rng = np.random.default_rng(26)
+    network = LogBilinear.untrained(np.full(7, 1 / 7), dimensions=3)
+    point = rng.normal(0, 0.5, network.parameters.shape)
+    batch, noise = rng.integers(0, 7, (2 * GROUP, 3)), rng.integers(0, 7, (2, NOISE))
+
+    def objective(parameters: np.ndarray) -> float:
+        inputs, outputs, positions = network.parts(parameters)
+        total = 0
+        for n, (*context, token) in enumerate(batch):
+            logits = outputs @ (inputs[context].ravel() @ positions) - np.log(NOISE)
+            total -= np.logaddexp(0, [-logits[token], *logits[noise[n // GROUP]]]).sum()
+        return total
+
+    steps = 1e-5 * np.eye(point.size).reshape(-1, *point.shape)
+    differences = [(objective(point + step) - objective(point - step)) / 2e-5 for step in steps]
+    assert np.allclose(network.slope(point, batch, noise).ravel(), differences, atol=1e-4)
+
+
+def test_a_text_larger_than_a_slice_is_scored_whole(shuffling_spark, model):
+    rows = [(n, " ".join(CYCLE * n)) for n in (1, 2, 70_001)]
+    scores = lm_scoring.score_documents(documents(shuffling_spark, rows), model)
+    once, twice, often = sorted(scores.collect())
+    assert often.n_tokens == 20 * 70_001 + 1
+    assert math.isclose(often.score, once.score + 70_000 * (twice.score - once.score), rel_tol=1e-6)
+
+
 def test_a_model_of_nothing_knows_nothing(spark):
     model = lm_scoring.train_language_model(documents(spark, []), rounds=1)
     scored = lm_scoring.score_documents(documents(spark, [(1, "a b")]), model)
