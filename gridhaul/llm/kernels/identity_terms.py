@@ -37,3 +37,22 @@ def counterfactuals(
             for _ in range(swaps):
                 swapped = (choose(others[word]) if word in others else word for word in words)
                 yield " ".join(words), " ".join(swapped)
+
+
+def mentions(
+    text: str, is_toxic: bool, terms: Sequence[Sequence[str]], count: int
+) -> Iterator[tuple[str, str]]:
+    """Pairs that should score alike, made by naming groups in `count` sentences of a text.
+
+    Labelled texts name few groups, or none. So one word of a sentence gives way to either of two
+    terms. A harmless sentence stays harmless by that, and is paired with its original as well.
+    """
+    rows, draw = [row for row in terms if row[1:]], random.Random(text)
+    sentences = list(filter(WORD.search, SENTENCE.findall(text.lower())))
+    for sentence in draw.choices(sentences, k=count) if rows and sentences else ():
+        words = WORD.findall(sentence)
+        place, swapped = draw.randrange(len(words)), draw.sample(draw.choice(rows), 2)
+        one, other = (" ".join([*words[:place], term, *words[place + 1 :]]) for term in swapped)
+        yield one, other
+        if not is_toxic:
+            yield " ".join(words), one

@@ -1,5 +1,6 @@
 """A logistic model on the words of a text and on their beginnings and endings."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +12,6 @@ from gridhaul.llm.kernels.arrays import Ragged, run_starts, split_words
 
 # Stems and endings of these lengths let the model recognise forms that it has never seen.
 PREFIX_LENGTHS, SUFFIX_LENGTHS = (4, 5, 6), (5,)
-STEPS = 400
 
 
 class Sparse(NamedTuple):
@@ -60,46 +60,52 @@ def feature_values(texts: pa.Array, features: pa.Array) -> Sparse:
     return counts._replace(values=np.log2(1 + counts.values))
 
 
+def feature_changes(pairs: Sequence[tuple[str, str]], features: pa.Array) -> Sparse:
+    """A row for each pair of texts: the `feature_values` of the first less those of the second."""
+    texts = pa.array([text for pair in pairs for text in pair], pa.string())
+    rows, columns, values = feature_values(texts, features)
+    cells, places = np.unique(rows // 2 << 32 | columns, return_inverse=True)
+    changes = np.bincount(places, np.where(rows % 2, -values, values))
+    cells, changes = cells[changes != 0], changes[changes != 0]
+    return Sparse(cells >> 32, cells & 0xFFFFFFFF, changes)
+
+
 @dataclass(frozen=True)
 class LexicalModel:
-    """No weight is negative, so harmless text around an insult cannot hide it."""
+    """No weight is negative, so harmless text around an insult cannot hide it.
+
+    `pairs` is the number of counterfactual pairs that it was trained on.
+    """
 
     features: pa.Array
     weights: np.ndarray
     bias: float
+    pairs: int
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         evidence = feature_values(texts, self.features).times(self.weights, len(texts))
         return _sigmoid(evidence + self.bias)
 
 
-def fit_weights(
-    texts: Sparse, labels: np.ndarray, changes: Sparse, doubts: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Weights ``w`` and bias that minimise log loss + ``(|changes @ w|² + doubts @ w²) / 2``.
+def losses(rows: pa.RecordBatch, point: np.ndarray, fairness: float) -> np.ndarray:
+    """The loss of rows at `point` (weights, then bias), its gradient and its Hessian's diagonal.
 
-    A row of `changes` is what swapping identity terms does to the features of a sentence, so that
-    term penalises every change of score. The descent is accelerated and projected, and each step
-    size comes from a bound on the curvature, so there is nothing to tune.
+    A row has sparse ``indices`` and ``values``, a ``label`` and a ``count``. One without a label is
+    a pair: it has no bias, and costs what a text would whose label is one half.
     """
-    count, width, pairs = len(labels), len(doubts), changes.rows.max(initial=-1) + 1
-    sizes, ones = changes._replace(values=np.abs(changes.values)), np.ones(width)
-    curvature = texts.transposed().times(texts.times(ones, count) + 1, width) / 4 + doubts
-    curvature = curvature + sizes.transposed().times(sizes.times(ones, pairs), width)
-    steps = 1 / (np.append(curvature, (texts.values.sum() + count + 1) / 4) + 1e-9)
-    floor = np.append(np.zeros(width), -np.inf)
-
-    point = ahead = np.zeros(width + 1)
-    for step in range(STEPS):
-        weights, bias = ahead[:-1], ahead[-1]
-        errors = _sigmoid(texts.times(weights, count) + bias) - labels
-        slope = texts.transposed().times(errors, width) + doubts * weights
-        slope += changes.transposed().times(changes.times(weights, pairs), width)
-        # One imagined harmless text without features keeps the bias low where labels are lacking.
-        slope = np.append(slope, errors.sum() + _sigmoid(bias))
-        last, point = point, np.maximum(ahead - steps * slope, floor)
-        ahead = point + step / (step + 3) * (point - last)
-    return point[:-1], float(point[-1])
+    labels, indices = rows["label"].fill_null(0.5).to_numpy(), rows["indices"]
+    is_text = np.asarray(rows["label"].is_valid())
+    cells = Sparse(
+        np.append(indices.value_parent_indices(), np.arange(len(rows))),
+        np.append(indices.flatten(), np.full(len(rows), len(point) - 1)),
+        np.append(rows["values"].flatten(), is_text),
+    )
+    counts = rows["count"].to_numpy() * np.where(is_text, 1, 2 * fairness)
+    chances = _sigmoid(logits := cells.times(point, len(rows)))
+    loss = counts @ (np.logaddexp(0, logits) - labels * logits - ~is_text * np.log(2))
+    slope = cells.transposed().times(counts * (chances - labels), len(point))
+    squares = cells._replace(values=cells.values**2).transposed()
+    return np.hstack([loss, slope, squares.times(counts * chances * (1 - chances), len(point))])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -1,30 +1,41 @@
 """A toxicity classifier that is penalised for judging by which group of people a text names.
 
 Abuse often names groups, so a plain classifier learns to flag their names, also in harmless texts.
-Here the identity terms in each labelled sentence are swapped for others, and any change of score
-that this causes is added to the loss.
+Here the identity terms in each labelled sentence are swapped for others, more pairs are made by
+setting terms into sentences, and any change of score within a pair is added to the loss.
 
-Spark counts the features of the labelled texts, picks those that speak for toxicity and turns
-texts and swaps into sparse rows of them. Only these rows are collected to fit the weights. Scoring
-then reads each text whole, where it is stored.
+Spark counts the features of the labelled texts, picks all that speak for toxicity and turns texts
+and pairs into sparse rows of them. The rows stay on the executors, which sum the gradients; only
+the features and their weights are collected. Scoring reads each text whole, where it is stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhaul.llm.frames import broadcast_if_small, free_name, map_slices, text_or_empty, texts_of
-from gridhaul.llm.kernels.arrays import SLICE_BYTES, hashes_of, release_memory, slices
-from gridhaul.llm.kernels.identity_terms import IDENTITY_TERMS, counterfactuals
+from gridhaul.llm.frames import (
+    Batches,
+    broadcast_if_small,
+    free_name,
+    map_batches,
+    map_slices,
+    text_or_empty,
+    texts_of,
+)
+from gridhaul.llm.kernels.arrays import SLICE_BYTES, Ragged, slices, thrifty_memory
+from gridhaul.llm.kernels.descent import Evaluation, minimise
+from gridhaul.llm.kernels.identity_terms import IDENTITY_TERMS, counterfactuals, mentions
 from gridhaul.llm.kernels.lexical_model import (
     LexicalModel,
     Sparse,
     count_features,
+    feature_changes,
     feature_values,
-    fit_weights,
+    losses,
 )
 from gridhaul.workspace import stage
 
@@ -32,7 +43,13 @@ THRESHOLD = 0.3
 SWAPS = 4
 # Log-likelihood ratios: what a feature needs to be used, and where its prior has variance 1.
 LEAST_EVIDENCE, FIRM_EVIDENCE = 4.0, 10.0
-CELLS = "row long, feature int, value float"
+# The standard deviation of the prior on the bias.
+BIAS_SPREAD = 100.0
+PAIR_BATCH = 4096
+# A task sums the gradient over so many rows, or over more where there would be too many tasks.
+TASK_ROWS, MOST_TASKS = 20_000, 64
+# A text with its label, or a pair without one.
+ROW = "indices array<int>, values array<double>, label double"
 
 
 def train_classifier(
@@ -41,23 +58,24 @@ def train_classifier(
     fairness: float = 10.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 40_000,
-    max_features: int = 2048,
 ) -> LexicalModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in `labels`.
 
-    `fairness` weighs the penalty on swaps; 0 turns it off. At most `max_examples` labelled
-    documents are used, chosen by a hash of their id; with `max_features`, that bounds what is
-    collected. Null ids and labels are ignored. Of rows with one id, the largest label and the
+    A pair whose logits differ by ``d`` adds ``2 * fairness * ln(cosh(d / 2))`` to the log loss;
+    0 turns that off. At most `max_examples` labelled documents are used, whole and chosen by a hash
+    of their id. Null ids and labels are ignored. Of rows with one id, the largest label and the
     largest text count, once. Without toxic examples the model rejects nothing.
     """
     examples = stage(_examples(docs, labels, max_examples))
-    features, evidence = _telling_features(examples, max_features)
-    known = examples.select("doc_id", "toxic").toArrow().sort_by("doc_id")
-    texts = _collected(_text_cells(examples, features), known["doc_id"].to_numpy())
-    changes = _collected(_swap_cells(examples, features, identity_terms))
-    changes = changes._replace(values=changes.values * np.sqrt(fairness / SWAPS))
-    doubts = (FIRM_EVIDENCE / evidence) ** 2
-    return LexicalModel(features, *fit_weights(texts, known["toxic"].to_numpy(), changes, doubts))
+    evidence = {term: LEAST_EVIDENCE for row in identity_terms for term in row}
+    evidence |= _telling_features(examples)
+    features = pa.array(evidence, pa.string())
+    rows = _training_rows(examples, features, identity_terms)
+    rows = stage(rows.groupBy(*rows.columns).count())
+    count, pairs = rows.selectExpr("count(*)", "sum(IF(label IS NULL, count, 0))").first()
+    spreads = np.append(np.array(list(evidence.values())) / FIRM_EVIDENCE, BIAS_SPREAD)
+    weights = _fitted(rows.coalesce(min(1 + count // TASK_ROWS, MOST_TASKS)), spreads, fairness)
+    return LexicalModel(features, weights[:-1], float(weights[-1]), pairs or 0)
 
 
 def score_toxicity(docs: DataFrame, model: LexicalModel, column: str = "score") -> DataFrame:
@@ -69,9 +87,8 @@ def score_toxicity(docs: DataFrame, model: LexicalModel, column: str = "score")
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})], limit=SLICE_BYTES // 2)
-        scores = np.concatenate([[], *(model.scores(part["text"]) for part in parts)])
-        release_memory()
-        return pa.array(scores)
+        with thrifty_memory():
+            return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in parts)]))
 
     return docs.withColumn(column, score(F.make_valid_utf8(text_or_empty())))
 
@@ -97,8 +114,8 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return labelled.groupBy("doc_id", "toxic").agg(F.make_valid_utf8(F.max("text")).alias("text"))
 
 
-def _telling_features(examples: DataFrame, most: int) -> tuple[pa.Array, np.ndarray]:
-    """The features most clearly commoner in toxic texts, and the log-likelihood ratio for that."""
+def _telling_features(examples: DataFrame) -> dict[str, float]:
+    """The features that are clearly commoner in toxic texts, with their log-likelihood ratio."""
 
     def tally(batch: pa.RecordBatch) -> dict:
         features, counts = count_features(batch["text"])
@@ -119,51 +136,49 @@ def _telling_features(examples: DataFrame, most: int) -> tuple[pa.Array, np.ndar
         sums.where(f"toxic > total * {share}D")
         .selectExpr("feature", f"round({evidence}, 6) AS evidence")
         .where(F.col("evidence") >= LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(most)
-        .toArrow()
     )
-    return best["feature"].combine_chunks().cast(pa.string()), best["evidence"].to_numpy()
+    return dict(sorted(best.collect()))
 
 
-def _text_cells(examples: DataFrame, features: pa.Array) -> DataFrame:
-    def cells(batch: pa.RecordBatch) -> dict:
-        return _columns(feature_values(batch["text"], features), batch["doc_id"].to_numpy())
+def _training_rows(
+    examples: DataFrame, features: pa.Array, terms: Sequence[Sequence[str]]
+) -> DataFrame:
+    """A `ROW` of features for each text, and of their changes for each pair."""
 
-    return map_slices(examples, cells, CELLS)
+    def as_rows(cells: Sparse, labels: pa.Array) -> pa.RecordBatch:
+        offsets = np.searchsorted(cells.rows, np.arange(len(labels) + 1))
+        indices = Ragged(cells.columns.astype(np.int32), offsets).to_lists()
+        values = Ragged(cells.values.astype(float), offsets).to_lists()
+        return pa.record_batch({"indices": indices, "values": values, "label": labels})
 
+    def pairs_of(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
+        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+            yield from counterfactuals(text, terms, SWAPS)
+            yield from mentions(text, toxic, terms, SWAPS)
 
-def _swap_cells(
-    examples: DataFrame, features: pa.Array, terms: Sequence[Sequence[str]]
-) -> DataFrame:
-    """A row for each swap in a document: its sentence's features less those of the new one."""
-
-    def cells(batch: pa.RecordBatch) -> dict:
-        swaps = {
-            f"{doc_id} {number}": pair
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-            for number, pair in enumerate(counterfactuals(text, terms, SWAPS))
-        }
-        sentences = pa.array([text for pair in swaps.values() for text in pair], pa.string())
-        rows, columns, values = feature_values(sentences, features)
-        signed = Sparse(rows // 2, columns, np.where(rows % 2, -values, values))
-        return _columns(signed, hashes_of(pa.array(swaps, pa.string())).view(np.int64))
-
-    both = map_slices(examples, cells, CELLS).groupBy("row", "feature")
-    return both.agg(F.sum("value").alias("value")).where("value <> 0")
-
-
-def _columns(cells: Sparse, row_names: np.ndarray) -> dict:
-    return {
-        "row": row_names[cells.rows],
-        "feature": cells.columns.astype(np.int32),
-        "value": cells.values.astype(np.float32),
-    }
-
-
-def _collected(cells: DataFrame, row_names: np.ndarray | None = None) -> Sparse:
-    """The cells as a matrix, with a row for each of the sorted `row_names` or of their own."""
-    table = cells.toArrow().sort_by([("row", "ascending"), ("feature", "ascending")])
-    rows, columns, values = (column.to_numpy() for column in table.columns)
-    names = np.unique(rows) if row_names is None else row_names
-    return Sparse(np.searchsorted(names, rows), columns.astype(np.int64), values.astype(float))
+    def rows(batches: Batches) -> Batches:
+        for batch in slices(batches, limit=SLICE_BYTES // 2):
+            yield as_rows(feature_values(batch["text"], features), batch["toxic"].cast("double"))
+            for pairs in batched(pairs_of(batch), PAIR_BATCH):
+                yield as_rows(feature_changes(pairs, features), pa.nulls(len(pairs), "double"))
+
+    return map_batches(examples, rows, ROW)
+
+
+def _fitted(rows: DataFrame, spreads: np.ndarray, fairness: float) -> np.ndarray:
+    """The weights, none below 0, and then the bias; `spreads` are those of their normal priors."""
+    # One imagined harmless text without features keeps the bias low where labels are lacking.
+    imagined = pa.record_batch({"indices": [[0]], "values": [[0.0]], "label": [0.0], "count": [1]})
+
+    def evaluate(point: np.ndarray) -> Evaluation:
+        def task_sums(batches: Batches) -> Batches:
+            sums = sum((losses(batch, point, fairness) for batch in batches), np.zeros_like(prior))
+            yield pa.record_batch({"sums": [sums.tobytes()]})
+
+        prior = np.hstack([np.sum((point / spreads) ** 2) / 2, point / spreads**2, spreads**-2])
+        found = rows.mapInArrow(task_sums, "sums binary").collect()
+        sums = sum(np.frombuffer(row.sums) for row in found) + prior
+        sums += losses(imagined, point, fairness)
+        return Evaluation(sums[0], *np.split(sums[1:], 2))
+
+    return minimise(evaluate, floor=np.append(np.zeros(len(spreads) - 1), -np.inf))

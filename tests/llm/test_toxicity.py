@@ -1,12 +1,16 @@
 """The classifier finds insults, and the penalty on swaps keeps it from flagging groups."""
 
+import pickle
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from gridhaul.llm import toxicity
-from gridhaul.llm.kernels.identity_terms import IDENTITY_TERMS, counterfactuals
+from gridhaul.llm.kernels.identity_terms import IDENTITY_TERMS, counterfactuals, mentions
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import tuples
 
@@ -44,6 +48,78 @@ def test_the_penalty_removes_false_alarms_on_neutral_mentions(biased_corpus, mod
     assert max(model.scores(neutral)) < 0.1 and min(model.scores(abusive)) > 0.8
 
 
+def plain_features(text: str | None) -> dict[str, float]:
+    counts = Counter()
+    for word in re.findall(r"[^\W_]+", (text or "").lower()):
+        counts.update([word, *(f"{word[:n]}-" for n in (4, 5, 6) if len(word) >= n)])
+        counts.update([f"-{word[-5:]}"] * (len(word) >= 5))
+    return {feature: np.log2(1 + count) for feature, count in counts.items()}
+
+
+def test_the_weights_minimise_the_loss_as_plainly_computed(biased_corpus, model):
+    texts = dict(biased_corpus[0].select("doc_id", "text").collect())
+    labels = dict(biased_corpus[1].select("doc_id", "toxic").dropna().collect())
+    examples = [(texts[n] or "", toxic) for n, toxic in labels.items() if n in texts]
+
+    masses = {0: Counter(), 1: Counter()}
+    for text, toxic in examples:
+        masses[toxic].update(plain_features(text))
+    shares = np.array([masses[0].total(), masses[1].total()]) / (masses[0] + masses[1]).total()
+    evidence = {term: toxicity.LEAST_EVIDENCE for row in IDENTITY_TERMS for term in row}
+    for feature in masses[1]:
+        found = np.array([masses[0][feature], masses[1][feature]])
+        ratio = sum(n * np.log(n / usual) for n, usual in zip(found, found.sum() * shares) if n)
+        if found[1] > found.sum() * shares[1] and ratio >= toxicity.LEAST_EVIDENCE:
+            evidence[feature] = ratio
+    names = model.features.to_pylist()
+    assert set(names) == set(evidence)
+
+    def matrix(texts) -> np.ndarray:
+        return np.array([[found.get(n, 0) for n in names] for found in map(plain_features, texts)])
+
+    pairs = [pair for text, _ in examples for pair in counterfactuals(text, IDENTITY_TERMS, 4)]
+    pairs += [pair for text, toxic in examples for pair in mentions(text, toxic, IDENTITY_TERMS, 4)]
+    texts, toxic = zip(*examples, ("", 0))
+    values, changes = matrix(texts), matrix(a for a, _ in pairs) - matrix(b for _, b in pairs)
+    spreads = np.append([evidence[n] / toxicity.FIRM_EVIDENCE for n in names], toxicity.BIAS_SPREAD)
+
+    def loss(point: np.ndarray) -> float:
+        logits = values @ point[:-1] + point[-1]
+        penalty = 2 * 10 * np.log(np.cosh(changes @ point[:-1] / 2)).sum()
+        prior = ((point / spreads) ** 2).sum() / 2
+        return (np.logaddexp(0, logits) - logits * toxic).sum() + penalty + prior
+
+    point = np.append(model.weights, model.bias)
+    steps = np.vstack([np.eye(len(point)), -np.eye(len(point))]) / 20
+    assert min(loss(near) for near in point + steps if near[:-1].min() >= 0) > loss(point) - 0.01
+    assert model.pairs == len(pairs)
+    scores = 1 / (1 + np.exp(-values @ model.weights - model.bias))
+    assert np.allclose(model.scores(pa.array(texts)), scores)
+
+
+def test_what_is_collected_does_not_grow_with_the_texts(spark, monkeypatch):
+    frame_type, largest = type(spark.range(0)), Counter()
+
+    def noted(fetch):
+        def fetching(rows):
+            found = fetch(rows)
+            largest[sentences] = max(largest[sentences], len(pickle.dumps(found)))
+            return found
+
+        return fetching
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(frame_type, name, noted(getattr(frame_type, name)))
+    labels, pairs = spark.createDataFrame([(n, n % 2) for n in range(30)], LABELS), []
+    for sentences in (50, 2000):
+        # Made up for the test.
+        rows = [(n, f"A man is {'an idiot' if n % 2 else 'here'}. " * sentences) for n in range(30)]
+        model = toxicity.train_classifier(documents(spark, rows), labels, max_examples=8)
+        pairs.append(model.pairs)
+    assert pairs[1] - pairs[0] == 8 * toxicity.SWAPS * (2000 - 50)
+    assert largest[2000] == largest[50] < 2000
+
+
 def test_swaps_change_identity_terms_and_nothing_else():
     swaps = list(counterfactuals("It rains. The Hindu temple is open!", IDENTITY_TERMS, 3))
     assert len(swaps) == 3
