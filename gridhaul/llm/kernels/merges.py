@@ -1,5 +1,6 @@
 """BPE merges for many words at once, in rounds over one flat array of symbols."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,6 +9,8 @@ import pyarrow as pa
 from gridhaul.llm.kernels.arrays import Ragged, offsets_of, run_starts
 
 NO_MERGE = np.iinfo(np.int32).max
+# From so many symbols on, it pays to merge in many places of a word at once.
+LONG_WORD = 256
 
 
 class MergeTable:
@@ -25,6 +28,10 @@ class MergeTable:
         self._keys = np.append((left << 32 | right)[order], np.iinfo(np.int64).max)
         self._ranks = np.append(ranks[order], NO_MERGE).astype(np.int32)
         self._merged = merged.astype(np.int32)
+        heights = Counter()
+        for one, other, both in merges:
+            heights[both] = max(heights[both], heights[one] + 1, heights[other] + 1)
+        self._horizon = max(heights.values(), default=0) + 2
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of symbols; a pair that repeats is searched once."""
@@ -52,7 +59,10 @@ class MergeTable:
             finished = np.flatnonzero(~stays)
             result[homes[finished]] = symbols[finished]
 
-            places = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            is_due = stays & (ranks == lowest)
+            if lengths.max() >= LONG_WORD:
+                is_due |= (ranks == self._lowest_nearby(ranks)) & (ranks != NO_MERGE)
+            places = _without_overlaps(np.flatnonzero(is_due), ranks)
             symbols[places] = self._merged[ranks[places]]
             is_last[places] = is_last[places + 1]
             ranks[places] = -1
@@ -68,9 +78,25 @@ class MergeTable:
             lengths = np.diff(np.flatnonzero(is_last), prepend=-1)
         return Ragged(result, words.offsets).where(result >= 0)
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """The lowest rank within the horizon of each place, or a little further.
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Every other one of consecutive places, from the left: ``aaaaa`` becomes ``aa aa a``."""
+        Only a token that grows out of a pair of lower rank can take a symbol away from a pair, and
+        it comes one symbol closer with each level of its merges. So a pair with no lower rank
+        within the greatest height of a token merges whatever happens elsewhere, and need not wait.
+        """
+        blocks = np.minimum.reduceat(ranks, np.arange(0, len(ranks), self._horizon))
+        around = np.pad(blocks, 1, "edge")
+        lowest = np.minimum.reduce([around[:-2], blocks, around[2:]])
+        return np.repeat(lowest, self._horizon)[: len(ranks)]
+
+
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Every other one of consecutive places, from the left: ``aaaaa`` becomes ``aa aa a``.
+
+    Places in a run of one pair wait while the start of that run is not among them.
+    """
     counter = np.arange(len(places))
     run_start = np.maximum.accumulate(np.where(run_starts(places - counter), counter, 0))
-    return places[(counter - run_start) & 1 == 0]
+    is_whole = (ranks[places - 1] != ranks[places])[run_start]
+    return places[is_whole & ((counter - run_start) & 1 == 0)]

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,16 @@ def test_odd_and_long_documents_go_there_and_back(spark, both):
     assert decoded == Counter((n, library.decode(ids, False)) for n, ids in expected)
 
 
+def test_very_long_words_of_varied_letters_and_of_runs_are_merged_exactly(both):
+    own, library = both
+    rng = random.Random(27)
+    words = ["".join(rng.choices(ascii_lowercase, k=300_000))]
+    for units in (["a", "o", "ha", "the", "s"], "-=*._"):
+        words.append("".join(rng.choice(units) * rng.randint(1, 200) for _ in range(700)))
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert [ids.tolist() for ids in own.encode(pa.array(words)).rows()] == expected
+
+
 def test_an_empty_table_stays_empty(spark, both):
     encoded = bpe.encode_documents(documents(spark, []), both[0], round_trip=True)
     assert (encoded.columns, encoded.count()) == (["doc_id", "n_tokens", "ids", "decoded"], 0)
