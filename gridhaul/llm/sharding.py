@@ -26,7 +26,8 @@ def shard_documents(
     The size is the text's UTF-8 bytes plus one for a separator; a null text equals an empty one.
     Slots count from 0 in each shard, in an order that scatters copies. Repeated rows and null ids
     get slots of their own. Columns with the new names are replaced. Without `with_text` the text is
-    left out, which spares shuffling it.
+    left out, which spares shuffling it. A group larger than a fair share gets a shard to itself,
+    and the others balance among the rest. Which of equally heavy groups goes where is left open.
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, not {shards}")

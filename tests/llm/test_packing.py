@@ -102,3 +102,16 @@ def test_a_partition_that_meets_its_bound_is_certified(spark):
 def test_no_documents_give_no_pieces(spark):
     packed = packing.pack_documents(documents(spark, []), bpe.load_tokenizer("byte_bpe_50k.json"))
     assert packed.count() == 0
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 30), max_size=40))
+def test_best_fit_decreasing_fills_bins_as_the_plain_loop_does(lengths):
+    loads = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((load for load in loads if load + length <= 30), default=0)
+        if fullest:
+            loads.remove(fullest)
+        loads.append(fullest + length)
+    bins, _ = best_fit_decreasing(np.array(lengths, int), 30)
+    assert sorted(np.bincount(bins, lengths)) == sorted(loads)

@@ -53,6 +53,8 @@ def test_each_filter_drops_its_own_cases_and_keeps_all_columns(spark, data_dir):
         docs = stage(step(spark, docs, data_dir))
         assert docs.dtypes == columns
         assert [doc_id for (doc_id,) in tuples(docs, "doc_id")] == [None, *CLEAN, *planted]
+    packed = corpus_pipeline.pack(spark, docs, data_dir)
+    assert {row.doc_id for row in packed.collect()} == {None, *CLEAN, *planted}
 
 
 def test_what_stays_is_packed(spark, data_dir):

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -23,6 +24,28 @@ def test_differencing_gives_the_textbook_results():
     assert loads_of([], [1, 2]) == [1, 2]
 
 
+@pytest.mark.parametrize("parts", [2, 3, 4])
+def test_differencing_is_the_plain_method_and_within_its_bound_of_the_best(parts):
+    rng = random.Random(parts)
+    choices = np.array(list(product(range(parts), repeat=7)))
+    for _ in range(40):
+        weights = rng.sample(range(1, 10**9), 7)
+        partitions = [np.array([weight, *[0] * (parts - 1)]) for weight in weights]
+        while len(partitions) > 1:
+            *partitions, second, widest = sorted(partitions, key=np.ptp)
+            partitions.append(np.sort(widest) + np.sort(second)[::-1])
+        best = np.max([(choices == part) @ weights for part in range(parts)], axis=0).min()
+        loads = sorted(loads_of(weights, [0] * parts))
+        assert loads == sorted(partitions[0])
+        assert best <= loads[-1] <= best * (4 - 1 / parts) / 3
+
+
+def test_a_group_beyond_the_fair_share_has_a_shard_to_itself(spark):
+    rows = [(n, "copy" if n < 300 else f"{n}") for n in range(390)]
+    sharded = sharding.shard_documents(documents(spark, rows), 4).groupBy("shard").sum("size")
+    assert sorted(load for _, load in sharded.collect()) == [120, 120, 120, 1500]
+
+
 def test_differencing_is_tighter_than_always_filling_the_lightest_shard():
     weights = random.Random(12).choices(range(1, 10**6), k=1000)
     greedy = [0] * 8

@@ -1,5 +1,7 @@
 """The cascade is exact on its universe, and the longest fitting rule decides."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -44,6 +46,24 @@ def test_urls_are_judged_by_their_longest_rule_without_a_join(spark):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_random_urls_get_the_verdict_of_trying_every_rule(spark):
+    rng = random.Random(28)
+
+    def place(most: int) -> tuple[str, str]:
+        labels, path = (rng.choices("ab/"[:n], k=rng.randint(1, most)) for n in (2, 3))
+        return ".".join(labels), "/" + "".join(path)
+
+    rules = {place(3): rng.choice(["allow", "block"]) for _ in range(60)}
+    expected = set()
+    for host, path in (place(5) for _ in range(2000)):
+        fits = [r for r in rules if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1])]
+        rule = max(fits, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        expected.add((f"http://{host}{path}", rule and "".join(rule), rules.get(rule, "allow")))
+    pages = spark.createDataFrame([row[:1] for row in expected], "url string")
+    listed = spark.createDataFrame([(*rule, verdict) for rule, verdict in rules.items()], RULES)
+    assert set(tuples(url_filter.judge_urls(pages, listed), "url", "rule", "verdict")) == expected
+
+
 def test_no_pages_and_no_rules_are_no_trouble(spark):
     pages = spark.createDataFrame([("http://a.org/",)], "url string")
     rules = spark.createDataFrame(LISTED, RULES)
