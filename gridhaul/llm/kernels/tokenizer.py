@@ -29,6 +29,7 @@ class Tokenizer:
 
     Two families of files are understood, both over bytes: those that keep white space inside their
     tokens, and those that normalise, drop it and mark word ends. Others raise `ValueError`.
+    ``spellings`` holds the bytes of each id.
     """
 
     def __init__(self, path: str):
@@ -53,14 +54,14 @@ class Tokenizer:
             return bytes(map(byte_of.get, token)) if in_bytes else token.encode()
 
         spellings = (spelling(tokens[n]) if n in tokens else None for n in range(max(tokens) + 2))
-        self._spellings = pa.array(spellings, pa.binary())
+        self.spellings = pa.array(spellings, pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of valid, non-null texts. The string of a special token gives that token."""
         pieces, offsets = self._cut_at_special_tokens(texts)
         special = pc.index_in(pieces, pa.array(list(self._special_ids), pieces.type))
         is_special = special.is_valid()
-        ids = self._encode_plain(pc.if_else(is_special, pa.scalar("", pieces.type), pieces))
+        ids = self.encode_plain(pc.if_else(is_special, pa.scalar("", pieces.type), pieces))
         if is_special.true_count:
             is_special = is_special.to_numpy(zero_copy_only=False)
             numbers = np.array(list(self._special_ids.values()))[special.drop_null().to_numpy()]
@@ -68,11 +69,24 @@ class Tokenizer:
             ids = Ragged(values, ids.offsets + offsets_of(is_special))
         return Ragged(ids.values.astype(ID_TYPE), ids.offsets[offsets])
 
+    def encode_plain(self, texts: pa.Array) -> Ragged:
+        """As `encode`, but the string of a special token is plain text."""
+        if not self._drops_spaces:
+            return self._encode_words(*spaced_words(unpacked(texts)))
+        # No normaliser looks across ASCII white space, so each distinct chunk is normalised once.
+        chunks, codes = split_words(texts)
+        normalizer = normalizers.Sequence([getattr(normalizers, n)() for n in self._normalizers])
+        is_plain = pc.and_(pc.string_is_ascii(chunks), pc.equal(chunks, pc.ascii_lower(chunks)))
+        others = chunks.filter(pc.invert(is_plain)).to_pylist()
+        normalised = pa.array(map(normalizer.normalize_str, others), chunks.type)
+        chunks = pc.replace_with_mask(chunks, pc.invert(is_plain), normalised)
+        return self._encode_words(*bare_words(unpacked(chunks))).spell(codes)
+
     def decode(self, ids: Ragged) -> pa.Array:
         """The texts of ids. Unknown ids are passed over, and broken UTF-8 becomes U+FFFD."""
-        ids = Ragged(np.minimum(ids.values, len(self._spellings) - 1), ids.offsets)
-        ids = ids.where(self._spellings.is_valid().to_numpy(zero_copy_only=False)[ids.values])
-        tokens = Ragged(self._spellings.take(ids.values), ids.offsets).to_lists()
+        ids = Ragged(np.minimum(ids.values, len(self.spellings) - 1), ids.offsets)
+        ids = ids.where(self.spellings.is_valid().to_numpy(zero_copy_only=False)[ids.values])
+        tokens = Ragged(self.spellings.take(ids.values), ids.offsets).to_lists()
         joined = pc.binary_join(tokens, b"" if self._joins_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
@@ -84,18 +98,6 @@ class Tokenizer:
         pieces = pa.array([re.split(pattern, text) for text in texts.to_pylist()])
         return pieces.flatten(), pieces.offsets.to_numpy()
 
-    def _encode_plain(self, texts: pa.Array) -> Ragged:
-        if not self._drops_spaces:
-            return self._encode_words(*spaced_words(unpacked(texts)))
-        # No normaliser looks across ASCII white space, so each distinct chunk is normalised once.
-        chunks, codes = split_words(texts)
-        normalizer = normalizers.Sequence([getattr(normalizers, n)() for n in self._normalizers])
-        is_plain = pc.and_(pc.string_is_ascii(chunks), pc.equal(chunks, pc.ascii_lower(chunks)))
-        others = chunks.filter(pc.invert(is_plain)).to_pylist()
-        normalised = pa.array(map(normalizer.normalize_str, others), chunks.type)
-        chunks = pc.replace_with_mask(chunks, pc.invert(is_plain), normalised)
-        return self._encode_words(*bare_words(unpacked(chunks))).spell(codes)
-
     def _encode_words(self, words: pa.Array, codes: Ragged) -> Ragged:
         data, offsets = unpacked(words)
         symbols = self._byte_ids[data]

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul.llm import (
+    alignment,
     bpe,
     exact_dedup,
     line_dedup,
     lm_scoring,
     near_dedup,
     packing,
+    periodic_runs,
     search,
     sharding,
     toxicity,
@@ -21,8 +23,12 @@ from gridhaul.llm import (
 )
 from gridhaul.llm.frames import ascii_lower, text_or_empty
 from gridhaul.llm.kernels.lexical_model import LexicalModel
+from gridhaul.llm.kernels.prefixes import Similarity
+from gridhaul.llm.ngram_join import NgramJoin
 
 PACKING_VOCABULARY, ENCODING_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
+ALIGNED_VOCABULARY, ALIGNED_PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+JOIN_SIMILARITY = Similarity(words=3, percent=90)
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
 NEIGHBOURS, QUERY_SPACING = 5, 50
@@ -44,13 +50,14 @@ FROM (SELECT doc_id, {_TEXT} AS lowered FROM documents)
 WINDOW copies AS (PARTITION BY lowered)
 """
 
-NEAR_DUPLICATES_SQL = rf"""
+_LINKS = r"""
 WITH RECURSIVE words AS (
-    SELECT doc_id, regexp_extract_all({_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all({text}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
-    ) AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + {words} - 1], ' ')
+        FOR i IN range(1, greatest(len(words) - {words}, 0) + 2)
+    ]) AS shingle
     FROM words WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -59,15 +66,23 @@ WITH RECURSIVE words AS (
     FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
-    WHERE 100 * shared.n >= 75 * (x.n + y.n - shared.n)
+    WHERE 100 * shared.n >= {percent} * (x.n + y.n - shared.n)
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM sizes
     UNION SELECT doc_id, b FROM reached JOIN links ON a = other
-)
+)""".format
+
+NEAR_DUPLICATES_SQL = f"""{_LINKS(text=_TEXT, words=5, percent=75)}
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
 
+SIMILAR_DOCUMENTS_SQL = f"""{_LINKS(text=_TEXT, words=3, percent=90)}
+SELECT doc_id, n AS n_shingles, min(other) AS component_id,
+       (SELECT count(*) FROM links WHERE a = doc_id AND b <> a) AS n_links
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
+"""
+
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
@@ -184,6 +199,36 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and number of links, where a link shares 90 % of its 3-grams."""
+    marked = NgramJoin(read_corpus_table(spark, data_dir), JOIN_SIMILARITY).marked()
+    return marked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how usual their links are."""
+    a, b = bpe.load_tokenizer(ALIGNED_VOCABULARY), alignment.load_pieces(ALIGNED_PIECES)
+    aligned = alignment.align_tokens(read_corpus_table(spark, data_dir), a, b, with_tokens=False)
+    digested = aligned.withColumn("groups", F.expr("IF(n_groups = 0, '', sha2(groups, 256))"))
+    return alignment.rate_links(digested).selectExpr(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", *alignment.RATINGS, "groups AS groups_sha256"
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's count of periodic runs, the strongest, and digests of runs and rest."""
+    listed = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    found = periodic_runs.find_runs(docs).withColumn("best", periodic_runs.strongest_run())
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from gridhaul.llm import queries
+from gridhaul.llm import queries, toxicity
+from gridhaul.llm.kernels.identity_terms import IDENTITY_TERMS
 from tests.support import assert_same_rows
 
 
@@ -26,6 +27,7 @@ def texts(sample_dir) -> dict[int, str]:
         (queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL),
         (queries.near_duplicates, queries.NEAR_DUPLICATES_SQL),
         (queries.nearest_vectors, queries.NEAREST_VECTORS_SQL),
+        (queries.similar_documents, queries.SIMILAR_DOCUMENTS_SQL),
         (queries.url_verdicts, queries.URL_VERDICTS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
@@ -74,6 +76,15 @@ def test_toxicity_is_predicted_on_held_out_documents(spark, larger_sample_dir):
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.75
 
 
+def test_the_penalty_acts_although_the_sample_names_no_groups(spark, larger_sample_dir):
+    names = "documents", "labels"
+    tables = [queries.read_corpus_table(spark, larger_sample_dir, name) for name in names]
+    fair, plain = toxicity.train_classifier(*tables), toxicity.train_classifier(*tables, fairness=0)
+    assert fair.pairs > 1000 and np.abs(fair.weights - plain.weights).max() > 0.05
+    neutral = pa.array([f"I met a {term} there." for row in IDENTITY_TERMS for term in row])
+    assert fair.scores(neutral).max() < toxicity.THRESHOLD
+
+
 def test_the_model_beats_word_counts_on_held_out_documents(spark, larger_sample_dir):
     rows = queries.language_model_scores(spark, larger_sample_dir).collect()
     held_out = [row for row in rows if zlib.crc32(b"%d" % row.doc_id) % 5 == 1]
