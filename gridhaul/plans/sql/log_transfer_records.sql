@@ -1,37 +1,17 @@
 -- The transfer lines of the complete logs.
--- uses: ingest_log_folders, log_machine_facts
+-- uses: log_transfer_lines, log_machine_facts
 SELECT workflow, file_name, line_no, ts, job_id,
     CASE kind
         WHEN 'upload' THEN name
         WHEN 'download' THEN logged_source
         ELSE nullif(split_part(logged_source, ':', 1), '')
     END AS source,
-    CASE kind
-        WHEN 'download' THEN name
-        ELSE nullif(regexp_extract(line, 'Destination=([^ \t:]*)', 1), '')
-    END AS destination,
-    file_size,
-    try_cast(regexp_extract(logged_time, '^(-?[0-9]+)(ms)?$', 1) AS BIGINT) AS time_ms,
-    job_type, site_name,
+    if(kind = 'download', name, logged_destination) AS destination,
+    file_size, time_ms, job_type, site_name,
     CASE
         WHEN kind = 'download' THEN 2
         WHEN kind = 'replication' THEN 3
         WHEN file_size = 12 THEN 0
         ELSE 1
     END AS up_down
-FROM (
-    SELECT *,
-        CASE
-            WHEN contains(line, '] UploadCommand=lcg-cr') THEN 'upload'
-            WHEN contains(line, 'DownloadCommand=lcg-cp') AND ends_with(line, 'ms') THEN 'download'
-            WHEN contains(line, '] UploadCommand=lcg-rep') THEN 'replication'
-        END AS kind,
-        regexp_extract_all(regexp_extract(line, 'Source=(.*?)Destination=', 1), '[^ \t]+')[-1]
-            AS logged_source,
-        try_cast(regexp_extract(regexp_extract(line, 'Size=([^ \t]*)', 1), '^-?[0-9]+$') AS BIGINT)
-            AS file_size,
-        regexp_extract(line, 'Time=([^ \t]*)', 1) AS logged_time
-    FROM ingest_log_folders
-)
-JOIN log_machine_facts USING (workflow, file_name)
-WHERE kind IS NOT NULL
+FROM log_transfer_lines JOIN log_machine_facts USING (workflow, file_name)
