@@ -15,15 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridhaul.functions.clock import quotient
-from gridhaul.workspace import stage, stage_if_costly
+from gridhaul.workspace import stage
 
 MAX_GROUP_ROWS_SETTING = "spark.gridhaul.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 # With more heavy groups than this they are no longer listed, and all rows take the heavy path.
 MAX_LISTED_GROUPS = 10_000
 RANGE_CHUNK = 10_000
-# `roughly_among` broadcasts at most this many numbers, however many keys there are.
-FILTER_SLOTS = 1 << 22
 
 Transformation = Callable[[DataFrame], DataFrame]
 Order = Sequence[Column | str]
@@ -47,6 +45,7 @@ def by_group_size(
     heavy: Transformation,
     sizing: DataFrame | None = None,
     limit: int | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Apply `light` to the groups of at most `limit` rows and `heavy` to the others.
 
@@ -55,7 +54,8 @@ def by_group_size(
     by all operators: where no workflow is heavy, one count answers for its jobs and links as well.
 
     Groups are recognised by the hash of their key, so a collision merely sends one more group down
-    the heavy path. Where both paths are taken, costly rows are computed once for the two.
+    the heavy path. Where both paths are taken, each reads the rows. Rows that are more than a scan
+    should be called `costly`, and are then staged once for the two.
     """
     limit = limit or max_group_rows(rows.sparkSession)
     if sizing is None:
@@ -63,10 +63,10 @@ def by_group_size(
     elif not _heavy_groups(sizing, keys[:1], limit):
         return light(rows)
     elif not set(keys) <= set(sizing.columns):
-        sizing = rows = stage_if_costly(rows)
+        return by_group_size(stage(rows) if costly else rows, keys, light, heavy, limit=limit)
     if not (found := _heavy_groups(sizing, keys, limit)):
         return light(rows)
-    rows = stage_if_costly(rows)
+    rows = stage(rows) if costly else rows
     if len(found) > MAX_LISTED_GROUPS:
         return heavy(rows)
     hashes = ", ".join(f"{key_hash}L" for key_hash in found)
@@ -98,16 +98,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
-def roughly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are `wanted`, and a few others, without shuffling them.
-
-    This is a Bloom filter with one hash function, for thinning out wide rows before costly work.
-    """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_SLOTS)).alias("_slot")
-    taken = F.broadcast(wanted.select(slot).distinct())
-    return rows.select("*", slot).join(taken, "_slot", "left_semi").drop("_slot")
-
-
 def stage_distinct(rows: DataFrame, key: str) -> DataFrame:
     """Stage rows without their copies, and note that on the column `key` for `without_copies`."""
     return stage(rows.distinct()).withMetadata(key, {"has_copies": False})
@@ -130,11 +120,13 @@ def running_totals(
     sums: Mapping[str, Column],
     sizing: DataFrame | None = None,
     drop_copies: bool = False,
+    costly: bool = False,
 ) -> DataFrame:
     """Add a column per entry of `sums`: its total over the group up to and including the row.
 
     `order` must tell the rows of a group apart, except that with `drop_copies` a row may be
-    repeated and counts once, which for light groups costs no shuffle of its own.
+    repeated and counts once, which for light groups costs no shuffle of its own. `sizing` and
+    `costly` are those of `by_group_size`.
     """
 
     def in_window(groups: DataFrame) -> DataFrame:
@@ -147,7 +139,7 @@ def running_totals(
     def in_blocks(groups: DataFrame) -> DataFrame:
         return totals_in_blocks(groups.distinct() if drop_copies else groups, keys, order, sums)
 
-    return by_group_size(rows, keys, in_window, in_blocks, sizing)
+    return by_group_size(rows, keys, in_window, in_blocks, sizing, costly=costly)
 
 
 def numbered(
@@ -157,9 +149,10 @@ def numbered(
     name: str,
     sizing: DataFrame | None = None,
     drop_copies: bool = False,
+    costly: bool = False,
 ) -> DataFrame:
     """Add the column `name`, which counts the rows of each group from 1; see `running_totals`."""
-    return running_totals(rows, keys, order, {name: F.lit(1)}, sizing, drop_copies)
+    return running_totals(rows, keys, order, {name: F.lit(1)}, sizing, drop_copies, costly)
 
 
 def dense_ranked(
@@ -168,6 +161,7 @@ def dense_ranked(
     order: Sequence[str],
     name: str,
     sizing: DataFrame | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Add the column `name`, which counts the distinct values of `order` in each group from 1."""
 
@@ -180,7 +174,7 @@ def dense_ranked(
         ranks = totals_in_blocks(values, keys, order, {name: F.lit(1)})
         return lookup(groups, ranks, [*keys, *order])
 
-    return by_group_size(rows, keys, in_window, in_blocks, sizing)
+    return by_group_size(rows, keys, in_window, in_blocks, sizing, costly=costly)
 
 
 def totals_in_window(

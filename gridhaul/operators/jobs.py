@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions.clock import seconds_between
-from gridhaul.operators.groups import lookup, numbered, roughly_among, union_all, without_copies
+from gridhaul.operators.groups import lookup, numbered, union_all, without_copies
 from gridhaul.operators.logs import LOG, PHASE_LINES, log_name
+from gridhaul.operators.membership import roughly_among
 from gridhaul.schemas import JOB_DUMPS
 
 COMPLETED = "COMPLETED"
@@ -53,9 +54,13 @@ def job_sequence(dumps: DataFrame) -> DataFrame:
     return numbered(dumps, ["workflow"], ["job_id"], "job_seq", drop_copies=True)
 
 
+def origins(jobs_raw: DataFrame) -> DataFrame:
+    """When each workflow first queued any job, as ``origin``."""
+    return jobs_raw.groupBy("workflow").agg(F.min("queued_at").alias("origin"))
+
+
 def timeline(jobs_raw: DataFrame) -> DataFrame:
     """The phases of each completed job, in seconds since its workflow first queued any job."""
-    origins = jobs_raw.groupBy("workflow").agg(F.min("queued_at").alias("origin"))
     spans = {
         "creation_time": ("origin", "queued_at"),
         "queuing_duration": ("queued_at", "download_at"),
@@ -67,7 +72,7 @@ def timeline(jobs_raw: DataFrame) -> DataFrame:
         "upload_duration": ("upload_at", "end_at"),
         "total_duration": ("download_at", "end_at"),
     }
-    return lookup(jobs_raw.where(is_completed()), origins, ["workflow"]).select(
+    return lookup(jobs_raw.where(is_completed()), origins(jobs_raw), ["workflow"]).select(
         "workflow",
         "job_id",
         "command",
@@ -78,10 +83,14 @@ def timeline(jobs_raw: DataFrame) -> DataFrame:
     )
 
 
+def logs_of(some_jobs: DataFrame, job_logs: DataFrame) -> DataFrame:
+    """The logs of some jobs of the job table and few others, picked where the logs are read."""
+    return roughly_among(job_logs, some_jobs.withColumn("file_name", log_name("file_name")), LOG)
+
+
 def logs_of_lost_jobs(job_logs: DataFrame, jobs_raw: DataFrame) -> DataFrame:
     """The logs that `repair` needs, and few others."""
-    lost = jobs_raw.where(is_lost()).withColumn("file_name", log_name("file_name"))
-    return roughly_among(job_logs, lost, LOG)
+    return logs_of(jobs_raw.where(is_lost()), job_logs)
 
 
 def repair(timed_jobs: DataFrame, parsed_logs: DataFrame) -> DataFrame:
@@ -114,13 +123,10 @@ def dump(repaired: DataFrame) -> DataFrame:
 
 def worker_names(jobs_raw: DataFrame, parsed_logs: DataFrame) -> DataFrame:
     """Only the workflow and name of `dump`, for which the logs' durations need not be parsed."""
-    completed = jobs_raw.where(is_completed()).select(
-        "workflow",
-        log_name("file_name").alias("file_name"),
-        scheduler_text("node_name").alias("name"),
-    )
-    with_logs = lookup(completed, parsed_logs.select(*LOG, "hostname"), LOG)
-    return with_logs.selectExpr("workflow", "coalesce(name, hostname) AS name").dropna()
+    scheduled = jobs_raw.where(is_completed()).select("workflow", scheduler_text("node_name"))
+    lost = jobs_raw.where(is_lost()).select("workflow", log_name("file_name").alias("file_name"))
+    logged = lookup(lost, parsed_logs, LOG, "inner").select("workflow", "hostname")
+    return scheduled.union(logged).toDF("workflow", "name").dropna()
 
 
 def repair_report(repaired: DataFrame) -> DataFrame:

@@ -88,6 +88,25 @@ def transfer_section() -> dict[str, Column]:
     return {"transfers": F.transform(found, _transfer)}
 
 
+def ending_section() -> dict[str, Column]:
+    """For a log that may break off anywhere: the phase it ``stopped_in``, and its ``transfers``.
+
+    Only whole transfer lines count, because one that was cut off may end in half a number.
+    """
+    content = F.col("content")
+    found = F.array_compact(F.transform("lines", _transfer_line))
+    whole = F.transform(F.filter(found, lambda line: line.text.endswith("ms")), _transfer)
+    stopped_in = (
+        F.when(content == "", "empty_log")
+        .when(is_complete(), "finished")
+        .when(content.contains(PHASE_LINES["compute_duration"]), "upload")
+        .when(content.contains(PHASE_LINES["download_duration"]), "compute")
+        .otherwise("download")
+    )
+    measured = F.filter(whole, lambda t: t.file_size.isNotNull() & t.time_ms.isNotNull())
+    return {"stopped_in": stopped_in, "transfers": measured}
+
+
 def sighting_section() -> dict[str, Column]:
     """The copy requests with their outcomes, as the array ``sightings``."""
     return {"sightings": F.array_compact(F.transform("lines", _sighting))}

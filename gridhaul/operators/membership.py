@@ -36,7 +36,8 @@ def roughly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     if blocks * BLOCK_BYTES > limit:
         return lookup(rows, wanted.distinct(), keys, "left_semi")
 
-    hashes = {"_block": F.pmod(F.xxhash64(*keys), F.lit(blocks)), "_bits": F.xxhash64(F.lit(0), *keys)}
+    block = F.pmod(F.xxhash64(*keys), F.lit(blocks))
+    hashes = {"_block": block, "_bits": F.xxhash64(F.lit(0), *keys)}
     words = {f"_word_{number}": _bit(number) for number in range(BLOCK_WORDS)}
     bloom = (
         wanted.withColumns(hashes)

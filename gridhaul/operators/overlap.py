@@ -61,6 +61,7 @@ def measure_overlap(
         light=partial(_in_one_pass, keys=keys, scopes=scopes),
         heavy=partial(_scope_by_scope, keys=keys, scopes=scopes, row_id=row_id),
         sizing=sizing,
+        costly=True,
     )
     return measured.withColumns(
         {

@@ -61,7 +61,8 @@ def download_lanes(transfers: DataFrame, dumps: DataFrame) -> DataFrame:
     placed = running_totals(downloads, JOB, ["seq"], elapsed, transfers, drop_copies=True)
     lane_order = ["download_start", "no_duration", "download_duration", "job_id"]
     placed = placed.join(started, JOB).withColumn("no_duration", F.isnull("download_duration"))
-    return dense_ranked(placed, ["workflow", "se_site"], lane_order, "lane", transfers).selectExpr(
+    link = ["workflow", "se_site"]
+    return dense_ranked(placed, link, lane_order, "lane", transfers, costly=True).selectExpr(
         "workflow",
         "seq",
         "job_id",
@@ -136,7 +137,8 @@ def makespans(dumps: DataFrame) -> DataFrame:
         F.max_by(F.struct("job_id", "site"), lateness).alias("straggler"),
     ]
     median = {"median_gate_end": 0.5}
-    return quantiles(ends, ["workflow"], "gate_end", median, figures, sizing=dumps).selectExpr(
+    spans = quantiles(ends, ["workflow"], "gate_end", median, figures, sizing=dumps, costly=True)
+    return spans.selectExpr(
         "workflow",
         "jobs",
         "makespan",

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhaul.operators import catalog, extraction, jobs, logs
+from gridhaul.operators import catalog, extraction, failures, jobs, logs
 from gridhaul.sources import log_folders, result_folders
 from gridhaul.sources.store import ResultStore
 from gridhaul.sources.tables import Tables
@@ -109,6 +109,21 @@ def reconcile_jobs_with_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.reconcile(tables.jobs_raw, parsed)
 
 
+def diagnose_failed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell where each unsuccessful job stopped, its last SE, and the time and traffic it wasted.
+
+    Extraction passes over these jobs and their cut-off logs, so no other table shows them.
+    """
+    tables = Tables(spark, data_dir)
+    return failures.diagnoses(tables.jobs_raw, tables.job_logs)
+
+
+def explain_job_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each job that lost its worker what its log restored, or why it was discarded."""
+    tables = Tables(spark, data_dir)
+    return failures.repair_findings(tables.jobs_raw, tables.job_logs)
+
+
 def extract_job_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump the completed jobs, repairing from their logs those whose worker was lost.
 
@@ -160,7 +175,7 @@ def extract_input_catalog(
 ) -> DataFrame:
     """Build each workflow's catalog of input files, their sizes and the SEs that served them.
 
-    Stores ``input_catalog`` and a ``catalog.csv`` per workflow.
+    Stores ``input_catalog`` and a ``LfcCatalog_<workflow>.csv`` per workflow.
     """
     tables = Tables(spark, data_dir)
     parsed = logs.parse_logs(tables.job_logs, logs.machine_section, logs.sighting_section)

@@ -1,6 +1,5 @@
 """The shared folder of a session, and intermediate tables in it that outlive any executor."""
 
-import re
 import tempfile
 import threading
 import uuid
@@ -15,8 +14,6 @@ from gridhaul.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_JOBS = 8
-# The steps of a logical plan that shuffle or call Python.
-COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|Deduplicate|Repartition|MapIn)", re.M)
 
 _lock = threading.RLock()
 _scratch_roots: dict[str, str] = {}
@@ -69,12 +66,6 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_if_costly(rows: DataFrame) -> DataFrame:
-    """Stage rows that will be read several times, unless they are little more than a scan."""
-    plan = rows._jdf.queryExecution().analyzed().toString()
-    return stage(rows) if COSTLY_STEP.search(plan) else rows
-
-
 @contextmanager
 def background_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield a function that starts a Spark job without waiting for it.

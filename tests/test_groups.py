@@ -52,10 +52,18 @@ def test_costly_rows_are_computed_once_for_both_paths(splitting_spark, rows):
             yield batch
 
     costly = table.mapInArrow(counting, SCHEMA)
-    assert groups.numbered(costly, ["key"], ["position"], "n", sizing=table).count() == len(rows)
+    found = groups.numbered(costly, ["key"], ["position"], "n", sizing=table, costly=True)
+    assert found.count() == len(rows)
     assert computed.value == len(rows)
 
 
+def test_cheap_rows_are_read_where_they_lie(splitting_spark, rows, monkeypatch):
+    monkeypatch.setattr(groups, "stage", lambda _: pytest.fail("cheap rows were staged"))
+    table = frame(splitting_spark, rows, SCHEMA)
+    routed = groups.by_group_size(table, ["key"], lambda part: part, lambda part: part)
+    assert routed.count() == len(rows)
+
+
 def test_all_rows_take_the_heavy_path_when_heavy_groups_are_too_many_to_list(
     splitting_spark, rows, monkeypatch
 ):
