@@ -5,13 +5,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration that Spark's own readers get, the session's settings included."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder addressed as Spark addresses it: a local path, ``hdfs://``, ``s3a://`` and so on."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = location.getFileSystem(hadoop_settings(spark))
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
 
@@ -21,6 +26,15 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def real_path(self) -> str:
+        """The path on the file system that holds the folder, behind any mount table."""
+        if not self.path.startswith("viewfs:"):
+            return self.path
+        if self.exists():
+            return self._files.resolvePath(self._location).toString()
+        parent = Folder(self._spark, self._location.getParent().toString())
+        return f"{parent.real_path()}/{self._location.getName()}"
+
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
