@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from gridhaul.plans import all_jobs
 from gridhaul.plans.models import export_stored_models
 from gridhaul.session import build_session
+from gridhaul.sources import manifests
 from gridhaul.sources.job_database import read_job_database
 from gridhaul.sources.log_folders import read_log_folders
 from gridhaul.sources.result_folders import read_result_folders
+from gridhaul.sources.storage import UnsupportedStorageError
 from gridhaul.sources.store import ResultStore, UnknownTableError
 from gridhaul.sources.tables import UnknownWorkflowError, add_to_table, read_suffix_list
 from gridhaul.streaming import streams
+from gridhaul.workspace import stage
 
 # The raw input that can be read from a path, and the table it becomes.
 IMPORTS = {
@@ -34,11 +37,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s: %(message)s")
     command, master = options.pop("command"), options.pop("master")
     try:
-        command(spark or build_session(master), **options)
-    except (UnknownWorkflowError, UnknownTableError) as error:
+        return command(spark or build_session(master), **options) or 0
+    except (UnknownWorkflowError, UnknownTableError, UnsupportedStorageError) as error:
         print(f"gridhaul: {error}", file=sys.stderr)
         return 1
-    return 0
 
 
 def _run(spark: SparkSession, job, save: str | None, **parameters) -> None:
@@ -66,6 +68,15 @@ def _export(spark: SparkSession, out_dir: str, workflow: str | None, dtd: str |
     export_stored_models(ResultStore(spark, out_dir), workflow, dtd).show(truncate=False)
 
 
+def _audit(spark: SparkSession, out_dir: str, workflow: str | None) -> int:
+    audited = manifests.audit(spark, out_dir, workflow)
+    faulty = stage(audited.where(F.col("status").isin(*manifests.FAULTS)))
+    if found := faulty.count():
+        faulty.show(truncate=False)
+    print(f"{found} files are stale, changed or missing")
+    return int(found > 0)
+
+
 def _show(spark: SparkSession, out_dir: str, table: str, workflow: str | None) -> None:
     if table in STREAMS:
         rows = STREAMS[table].read(spark, out_dir)
@@ -112,6 +123,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--workflow")
     export.add_argument("--dtd", help="the address of a document type to declare")
 
+    audit = add("audit", _audit, "fail unless the result folders agree with their manifests")
+    audit.add_argument("out_dir")
+    audit.add_argument("--workflow")
+
     show = add("show", _show, "print the first rows of a stored table")
     show.add_argument("out_dir")
     show.add_argument("table")

@@ -21,8 +21,11 @@ HEAD, DEFINITIONS, BODY, TAIL = range(4)
 STEPS = ("open", "cluster", "gateway", "se", "link", "route", "bypass", "process", "close")
 
 MODEL_FOLDER = "simgrid_files"
-PLATFORM_FILE = f"'{MODEL_FOLDER}/platform_' || scenario || '.xml'"
-DEPLOYMENT_FILE = f"'{MODEL_FOLDER}/deployment_' || string(version) || '.xml'"
+# The names under which launch scripts look for the models. The first deployment has no number.
+PLATFORM_FILE = f"'{MODEL_FOLDER}/platform_' || workflow || '_' || scenario || '.xml'"
+DEPLOYMENT_FILE = (
+    f"concat_ws('_', '{MODEL_FOLDER}/deployment', workflow, string(nullif(version, 1))) || '.xml'"
+)
 # The run parameters in the order in which a simulator takes them, after the two files.
 RUN_ARGUMENTS = (
     "particles",

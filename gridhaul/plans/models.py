@@ -19,7 +19,7 @@ from gridhaul.operators import (
 from gridhaul.operators.deployment import CentralHosts
 from gridhaul.operators.groups import lookup, union_all
 from gridhaul.plans.network import corrected_transfers, measurements
-from gridhaul.sources import result_folders
+from gridhaul.sources import manifests, result_folders
 from gridhaul.sources.store import Release, ResultStore
 from gridhaul.sources.tables import Tables, restricted
 from gridhaul.workspace import background_jobs, stage
@@ -59,19 +59,37 @@ def write_models(
 def model_documents(
     platforms: DataFrame, deployments: DataFrame, dtd: str | None = None
 ) -> list[DataFrame]:
-    """The XML files of a result folder, for `result_folders.write_result_folders`."""
+    """The XML files of a result folder, for `export`."""
     return [
         documents.of_platforms(platforms, CentralHosts.of(platforms.sparkSession), dtd),
         documents.of_deployments(deployments, dtd, result_folders.CATALOG.path()),
     ]
 
 
+def export(store: ResultStore, workflows: DataFrame, contents: Iterable[DataFrame]) -> DataFrame:
+    """Write the present models of `workflows` into their result folders, and list the files.
+
+    `contents` may hold tables as well. The folders' manifests are replaced last. Models of earlier
+    exports that are now stale are warned of and stored in ``stale_files``.
+    """
+    with background_jobs(store.spark) as start:
+        named = start(stage, workflows.select("workflow").distinct())
+        written = result_folders.write_result_folders(store.root, contents)
+    stale = stage(manifests.write_manifests(store.root, named.result(), written))
+    store.replace(named.result(), stale_files=stale)
+    if found := stale.count():
+        log.warning("%d model files of earlier exports are out of date; see stale_files", found)
+    return written
+
+
 def export_stored_models(
     store: ResultStore, workflow: str | None = None, dtd: str | None = None
 ) -> DataFrame:
     """Write the platforms and deployments of a store as XML into its result folders."""
-    stored = restricted(workflow, store.read("platforms"), store.read("deployments"))
-    return result_folders.write_result_folders(store.root, model_documents(*stored, dtd))
+    tables = ("platforms", "deployments")
+    modelled = union_all(map(store.workflows, tables))
+    workflows, *stored = restricted(workflow, modelled, *map(store.read, tables))
+    return export(store, workflows, model_documents(*stored, dtd))
 
 
 def storage_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +115,16 @@ def generate_deployment(
 
 
 def generate_run_parameters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, workflow: str | None = None
 ) -> DataFrame:
-    """Derive the parameters for replaying or modelling each workflow; stores ``run_parameters``."""
-    dumps = Tables(spark, data_dir).job_dumps
+    """Derive the parameters for replaying or modelling each workflow, or the one named.
+
+    Stores ``run_parameters``.
+    """
+    (dumps,) = restricted(workflow, Tables(spark, data_dir).job_dumps)
     store = ResultStore(spark, out_dir)
     store.replace(dumps, run_parameters=deployment.run_parameters(dumps))
-    return store.read("run_parameters")
+    return store.read("run_parameters", workflow)
 
 
 def generate_platform(
@@ -172,15 +193,18 @@ def simulation_runs(
     all_scenarios: bool = False,
     simulator_version: int = documents.SIMULATOR_VERSION,
     closing_argument: int = documents.CLOSING_ARGUMENT,
+    workflow: str | None = None,
 ) -> DataFrame:
     """List the replays to launch: per workflow and scenario, its two files and eight arguments.
 
-    The files are those of `export_model_xml`, named from within the workflow's folder. A workflow
-    without a transfer that can be timed has no network to model, and so no run.
+    Runs for all workflows or the one named. The files are those of `export_model_xml`, named from
+    within the workflow's folder. A workflow without a transfer that can be timed has no network to
+    model, and so no run.
     """
     tables = Tables(spark, data_dir)
-    modelled = timeline.timeable(tables.file_transfers, tables.job_dumps).select("workflow")
-    parameters = deployment.run_parameters(tables.job_dumps)
+    moved, dumps = restricted(workflow, tables.file_transfers, tables.job_dumps)
+    modelled = timeline.timeable(moved, dumps).select("workflow")
+    parameters = deployment.run_parameters(dumps)
     return documents.replays(
         lookup(parameters, modelled.distinct(), ["workflow"], "left_semi"),
         scenarios.ALL if all_scenarios else scenarios.MAIN,
@@ -199,9 +223,10 @@ def export_model_xml(
 ) -> DataFrame:
     """Write each workflow's platforms and deployments as XML files, and list the files.
 
-    Runs for all workflows or the one named. ``platform_<scenario>.xml`` and
-    ``deployment_<version>.xml`` lie in the workflow's result folder, beside the catalog that
-    deployments refer to. `dtd` is the address of a document type to declare.
+    Runs for all workflows or the one named. ``platform_<workflow>_<scenario>.xml``,
+    ``deployment_<workflow>.xml`` and ``deployment_<workflow>_2.xml`` lie in the workflow's result
+    folder, beside the catalog that deployments refer to. The folder's manifest lists them, and
+    older models go to ``stale_files``. `dtd` is the address of a document type to declare.
     """
     tables = Tables(spark, data_dir)
     moved, dumps, nodes, inputs = restricted(
@@ -209,12 +234,13 @@ def export_model_xml(
     )
     wanted = scenarios.ALL if all_scenarios else scenarios.MAIN
     with background_jobs(spark) as start:
+        workflows = start(stage, _workflows(moved, nodes, inputs).distinct())
         processes = start(stage, deployment.processes(moved, dumps, inputs, CentralHosts.of(spark)))
         platforms = stage(platform.elements(measurements(moved, dumps, nodes), wanted))
-    catalogs = result_folders.as_text(_workflows(moved, nodes, inputs), input_catalog=inputs)
+    catalogs = result_folders.as_text(workflows.result(), input_catalog=inputs)
     contents = [catalogs, *model_documents(platforms, processes.result(), dtd)]
-    files = result_folders.write_result_folders(ResultStore(spark, out_dir).root, contents)
-    return files.where("file_name LIKE '%.xml'")
+    files = export(ResultStore(spark, out_dir), workflows.result(), contents)
+    return files.where(manifests.is_model())
 
 
 def _platforms(tables: Tables, wanted: Iterable[str]) -> DataFrame:

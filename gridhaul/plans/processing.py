@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridhaul.operators import jobs, logs
 from gridhaul.operators.groups import lookup, union_all
 from gridhaul.plans.extraction import Extraction, catalog_of, write_as_text
-from gridhaul.plans.models import model_documents, write_models
-from gridhaul.sources import result_folders
+from gridhaul.plans.models import export, model_documents, write_models
+from gridhaul.sources import manifests, result_folders
 from gridhaul.sources.store import Release, ResultStore
 from gridhaul.sources.tables import Tables, restricted
 from gridhaul.workspace import background_jobs, stage
@@ -130,21 +130,40 @@ def build_result_folders(
 
     Does what `process_workflows` does, and adds the platforms and deployments as XML and the run
     parameters to ``<out_dir>/<workflow>/``. A second run replaces the files under the same paths.
+    If a model has vanished since, its old file drops out of the folder's ``manifest.csv`` and is
+    reported in ``stale_files``.
+
     Returns the ``path`` within `out_dir` of each table's and model's file, and its ``records``.
     """
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
     release = process(tables.job_logs, tables.jobs_raw, tables.host_suffixes, store, workflow)
+    workflows = release.written("processed_workflows")
     in_text = {table: release.written(table) for table in result_folders.LAYOUTS}
     contents = [
-        result_folders.as_text(release.written("processed_workflows"), **in_text),
+        result_folders.as_text(workflows, **in_text),
         *model_documents(release.written("platforms"), release.written("deployments"), dtd),
     ]
-    files = result_folders.write_result_folders(store.root, contents)
+    files = export(store, workflows, contents)
     return files.where(F.col("file_name") != result_folders.RUN_PARAMETERS.path()).selectExpr(
         "workflow", "workflow || '/' || file_name AS path", "records"
     )
 
 
+def audit_result_folders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, workflow: str | None = None
+) -> DataFrame:
+    """Check result folders against their manifests, before a simulator reads them.
+
+    Runs for all folders in `out_dir` or the one named. Without `out_dir`, the logs are first built
+    into new folders, which proves that the shared storage hands back what was written. Returns each
+    file's ``status``: ``current``, ``changed``, ``missing``, ``stale`` or ``unlisted``.
+    """
+    root = ResultStore(spark, out_dir).root
+    if out_dir is None:
+        build_result_folders(spark, data_dir, root, workflow)
+    return manifests.audit(spark, root, workflow)
+
+
 def regenerate_from_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, workflow: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from gridhaul.operators.groups import stage_distinct, union_all, without_copies
 from gridhaul.operators.transfers import with_payload
 from gridhaul.schemas import FILE_TRANSFERS
 from gridhaul.sources.store import Release, ResultStore
-from gridhaul.sources.tables import Tables
+from gridhaul.sources.tables import Tables, restricted
 from gridhaul.workspace import background_jobs, stage
 
 
@@ -102,14 +102,19 @@ def se_bandwidth_summary(
     return statistics.se_bandwidth_long(store.read("se_bandwidth"))
 
 
-def workflow_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def workflow_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, workflow: str | None = None
+) -> DataFrame:
     """Store the data of every chart in the report, and return its six-number summaries.
 
-    Each chart's table is named like the job that computes it alone. The usable transfers and the
-    jobs are rid of their copies and counted once, for all charts.
+    Runs for all workflows or the one named. Each chart's table is named like the job that computes
+    it alone. The usable transfers and the jobs are rid of their copies and counted once, for all
+    charts.
     """
     tables, store = Tables(spark, data_dir), ResultStore(spark, out_dir)
-    transfers, dumps, workers = tables.file_transfers, tables.job_dumps, tables.worker_nodes
+    transfers, dumps, workers = restricted(
+        workflow, tables.file_transfers, tables.job_dumps, tables.worker_nodes
+    )
     workflows = union_all(rows.select("workflow") for rows in (transfers, dumps, workers))
     with background_jobs(spark) as start:
         distinct_jobs = start(stage_distinct, dumps, "job_id")
@@ -130,7 +135,7 @@ def workflow_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
         start(chart, "upload_test_frequency", statistics.upload_test_frequency, transfers)
         start(_write_boxplots, release, "download_time", statistics.download_times(transfers))
         start(_write_boxplots, release, "queuing", statistics.queuing_times(dumps))
-    return store.read("summaries")
+    return store.read("summaries", workflow)
 
 
 def _write_boxplots(release: Release, subject: str, plots: statistics.Boxplots) -> DataFrame:

@@ -16,8 +16,9 @@ FROM (
     UNION ALL SELECT workflow, 1, 'timings/real_times.csv' FROM extract_real_times
     UNION ALL SELECT workflow, 1, 'simgrid_files/LfcCatalog_*.csv' FROM input_catalog
     UNION ALL
-    SELECT workflow, 1, 'simgrid_files/platform_' || scenario || '.xml' FROM generate_platform
+    SELECT workflow, 1, 'simgrid_files/platform_*_' || scenario || '.xml' FROM generate_platform
     UNION ALL
-    SELECT workflow, 1, 'simgrid_files/deployment_' || version || '.xml' FROM generate_deployment
+    SELECT workflow, 1, 'simgrid_files/deployment_' || ['*.xml', '*_2.xml'][version]
+    FROM generate_deployment
 )
 GROUP BY workflow, file

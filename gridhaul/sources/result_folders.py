@@ -3,11 +3,13 @@
     <root>/<workflow>/csv_files/        db_dump.csv, worker_nodes.csv, file_transfer.csv
     <root>/<workflow>/timings/          real_times.csv
     <root>/<workflow>/simgrid_files/    LfcCatalog_<workflow>.csv, run_parameters.csv, XML models
+    <root>/<workflow>/manifest.csv      which of these files are current; see `manifests`
 
 Nothing in these files is quoted or trimmed, headers can recur in mid-file and the order of lines
 matters. Spark's CSV source allows for none of that, so lines are split and typed here.
 """
 
+import posixpath
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -55,7 +57,7 @@ class Layout:
         """Where the file lies within the folder of a row's ``workflow``."""
         if self.prefix:
             return F.concat(F.lit(f"{self.folder}/{self.prefix}"), "workflow", F.lit(".csv"))
-        return F.lit(f"{self.folder}/{self.file_name}")
+        return F.lit(posixpath.join(self.folder, self.file_name))
 
 
 def _fields(table: schemas.Columns) -> dict[str, str]:
@@ -111,6 +113,15 @@ RUN_PARAMETERS = Layout(
     header=",".join(["replay", *RUN_ARGUMENTS]),
     folder=MODEL_FOLDER,
 )
+MANIFEST = Layout(
+    "manifest.csv",
+    {"listed": "string", "bytes": "bigint", "records": "bigint", "sha256": "string"},
+    order="listed",
+    header="file_name,bytes,records,sha256",
+    required=("listed", "sha256"),
+    counts=("bytes", "records"),
+    folder="",
+)
 
 LAYOUTS = {
     "job_dumps": JOB_DUMP,
@@ -120,10 +131,29 @@ LAYOUTS = {
     "real_times": REAL_TIMES,
     "run_parameters": RUN_PARAMETERS,
 }
+ALL_FILES = LAYOUTS | {"manifest": MANIFEST}
 # The files from which a workflow's models can be rebuilt.
 MODEL_INPUTS = (JOB_DUMP, WORKERS, TRANSFERS, CATALOG)
 
 
+def list_workflows(spark: SparkSession, root: str) -> DataFrame:
+    """The ``workflow`` of each result folder in `root`."""
+    folders = text_files.list_entries(spark, root).where("NOT is_file AND name NOT RLIKE '^[_.]'")
+    return stage(folders.selectExpr("name AS workflow"))
+
+
+def list_files(workflows: DataFrame, root: str) -> DataFrame:
+    """The files in the usual places of the folders of `workflows`, as `text_files.list_entries`.
+
+    Each also has its ``workflow`` and ``file_name``. Drafts that a lost task left are passed over.
+    """
+    places = F.lit(["", *sorted({f"/{layout.folder}" for layout in LAYOUTS.values()})])
+    folders = workflows.select("workflow").distinct().withColumn("place", F.explode(places))
+    folders = folders.selectExpr("workflow || place AS name")
+    entries = text_files.list_entries(workflows.sparkSession, root, folders)
+    return text_files.with_owners(entries.where("is_file AND NOT contains(name, '/.')"))
+
+
 def read_result_folders(
     spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
@@ -132,10 +162,7 @@ def read_result_folders(
     The folder right below `root` names the workflow. A file that is not in its usual place may lie
     at the top of that folder under its plain name. Large files are read by many tasks.
     """
-    places = F.lit(["", *sorted({f"/{layout.folder}" for layout in LAYOUTS.values()})])
-    folders = text_files.list_entries(spark, root).where("NOT is_file")
-    folders = folders.withColumn("place", F.explode(places)).selectExpr("name || place AS name")
-    entries = text_files.list_entries(spark, root, folders).where("is_file")
+    entries = list_files(list_workflows(spark, root), root)
     deepest = F.max_by(F.struct("name", "bytes"), F.length("name")).alias("file")
     files = _recognised(entries).groupBy(*text_files.FILE).agg(deepest).select("file.*")
     lines = stage(_recognised(text_files.read_lines(files, root, split_bytes)).drop("name"))
@@ -165,13 +192,13 @@ def as_text(workflows: DataFrame, **tables: DataFrame) -> DataFrame:
 
     heads = workflows.select("workflow").distinct().select(
         "workflow",
-        F.inline(F.array(*(head(LAYOUTS[table]) for table in tables))),
+        F.inline(F.array(*(head(ALL_FILES[table]) for table in tables))),
         F.lit(HEAD).alias("section"),
         F.lit(False).alias("is_record"),
         F.lit(None).cast("string").alias("label"),
         F.lit(None).cast("bigint").alias("step"),
     )
-    return union_all([heads, *(body(rows, LAYOUTS[table]) for table, rows in tables.items())])
+    return union_all([heads, *(body(rows, ALL_FILES[table]) for table, rows in tables.items())])
 
 
 def unpack_lines(csv_lines: DataFrame, root: str) -> DataFrame:
@@ -259,16 +286,12 @@ def _lines(rows: DataFrame, path: Column, place: Column, line: Column) -> DataFr
 
 def _recognised(entries: DataFrame) -> DataFrame:
     """The rows whose ``name`` is that of a table's file, with its workflow and plain file name."""
-    within = F.expr("substring(name, instr(name, '/') + 1)")
     plain_names = (
-        F.when(within.isin(layout.path(), layout.file_name), layout.file_name)
+        F.when(F.col("file_name").isin(layout.path(), layout.file_name), layout.file_name)
         for layout in LAYOUTS.values()
     )
-    return (
-        entries.withColumn("workflow", F.substring_index("name", "/", 1))
-        .withColumn("file_name", F.coalesce(*plain_names))
-        .where("file_name IS NOT NULL")
-    )
+    named = text_files.with_owners(entries).withColumn("file_name", F.coalesce(*plain_names))
+    return named.where("file_name IS NOT NULL")
 
 
 def _typed(text: Column, name: str, layout: Layout) -> Column:

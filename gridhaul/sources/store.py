@@ -105,6 +105,13 @@ class ResultStore:
             rows = lookup(rows, newest, keys).where(age <= F.coalesce("_newest", age))
         return rows.select(*changes[0].columns)
 
+    def workflows(self, table: str) -> DataFrame:
+        """The workflows of a table, with repeats, and those whose rows were replaced by none."""
+        present = self.read(table).select("workflow")
+        if replacing := [change for change in self._changes(table) if change.keys == ["workflow"]]:
+            return present.union(self._load(replacing[0].keys_table, replacing).select("workflow"))
+        return present
+
     @contextmanager
     def release(self, workflows: DataFrame | None = None) -> Iterator["Release"]:
         """Publish all that is written within the block when it ends without an error.

@@ -1,5 +1,6 @@
 """The XML files hold exactly the platforms and deployments, properly nested."""
 
+import re
 from collections import Counter
 from xml.etree import ElementTree
 
@@ -10,6 +11,7 @@ from gridhaul.plans import models, plain_sql
 from tests.support import frame, run_sql, text_of_files, tuples
 
 KINDS = {"link": "link", "cluster": "cluster", "ASroute": "route", "bypassASroute": "bypass"}
+VERSIONS = {None: 1, "2": 2}
 
 
 @pytest.fixture(scope="module")
@@ -24,10 +26,9 @@ def catalog_path(workflow: str) -> str:
 
 
 def parsed(texts, kind: str):
-    prefix = f"simgrid_files/{kind}"
     for (workflow, name), text in texts.items():
-        if name.startswith(prefix):
-            yield workflow, name[len(prefix) : -len(".xml")], ElementTree.fromstring(text)
+        if match := re.fullmatch(rf"simgrid_files/{kind}{workflow}(?:_(.+))?\.xml", name):
+            yield workflow, match[1], ElementTree.fromstring(text)
 
 
 def stated(statement: str, data_dir: str) -> Counter:
@@ -66,7 +67,7 @@ def test_deployment_files_read_back_as_the_deployments(texts, awkward_dir):
             assert "catalog.csv" not in arguments
             arguments = ("catalog.csv",) if arguments == (catalog_path(workflow),) else arguments
             role, host = process.get("function"), process.get("host")
-            found[workflow, int(version), role, host, start, arguments] += 1
+            found[workflow, VERSIONS[version], role, host, start, arguments] += 1
     assert found == stated("generate_deployment", awkward_dir)
 
 

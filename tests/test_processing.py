@@ -94,17 +94,31 @@ def test_the_models_of_a_processed_workflow_can_be_exported(processed):
     before = files_of(processed)
     listed = tuples(models.export_stored_models(processed, "calm"), "workflow", "file_name")
     added = {file: text for file, text in files_of(processed).items() if file not in before}
+    manifest = added.pop(("calm", "manifest.csv"))
     assert sorted(added) == listed and len(listed) == 4
-    deployment = ElementTree.fromstring(added["calm", "simgrid_files/deployment_1.xml"])
+    assert [("calm", line.split(",")[0]) for line in manifest.splitlines()[1:]] == listed
+    deployment = ElementTree.fromstring(added["calm", "simgrid_files/deployment_calm.xml"])
     assert len(deployment) == processed.read("deployments", "calm").count() // 2
     assert all(ElementTree.fromstring(text).tag == "platform" for text in added.values())
 
 
-@pytest.mark.parametrize("job", [models.generate_platform, models.generate_deployment])
-def test_a_model_can_be_made_for_one_workflow(spark, awkward_dir, tmp_path, job):
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.generate_platform,
+        models.generate_deployment,
+        models.generate_run_parameters,
+        models.simulation_runs,
+    ],
+)
+def test_a_model_can_be_made_for_one_workflow(spark, awkward_dir, job):
     own = f"FROM ({plain_sql.statement(job.__name__)}) WHERE workflow = 'calm'"
-    found = job(spark, awkward_dir, str(tmp_path), workflow="calm")
-    assert_same_rows(found, run_sql(own, awkward_dir))
+    assert_same_rows(job(spark, awkward_dir, workflow="calm"), run_sql(own, awkward_dir))
+
+
+def test_runs_are_not_listed_for_an_unknown_workflow(spark, awkward_dir):
+    with pytest.raises(UnknownWorkflowError, match="BUSY"):
+        models.simulation_runs(spark, awkward_dir, workflow="BUSY")
 
 
 @pytest.mark.parametrize(
@@ -112,10 +126,13 @@ def test_a_model_can_be_made_for_one_workflow(spark, awkward_dir, tmp_path, job)
     [
         processing.process_workflows,
         processing.build_result_folders,
+        processing.audit_result_folders,
         processing.regenerate_from_csv,
         models.generate_platform,
         models.generate_deployment,
+        models.generate_run_parameters,
         models.export_model_xml,
+        report.workflow_report,
     ],
 )
 def test_an_unknown_workflow_is_refused_and_nothing_written(spark, awkward_dir, tmp_path, job):
@@ -142,8 +159,10 @@ def test_regenerating_replaces_the_models_of_complete_folders_only(spark, awkwar
     }
 
 
-def test_the_report_stores_the_data_of_every_chart(spark, awkward_dir, tmp_path):
-    report.workflow_report(spark, awkward_dir, str(tmp_path))
+def test_every_chart_is_stored_and_survives_a_report_on_one_workflow(spark, awkward_dir, tmp_path):
+    summaries = report.workflow_report(spark, awkward_dir, str(tmp_path))
+    again = report.workflow_report(spark, awkward_dir, str(tmp_path), workflow="calm")
+    assert_same_rows(again, summaries.where("workflow = 'calm'"))
     store = ResultStore(spark, str(tmp_path))
     for chart in CHARTS:
         expected = run_sql(plain_sql.statement(chart), awkward_dir)

@@ -133,10 +133,12 @@ def test_a_second_build_restores_one_folder_and_leaves_the_others(spark, awkward
     listed = processing.build_result_folders(spark, awkward_dir, str(tmp_path))
     assert_same_rows(listed, run_sql(plain_sql.statement("build_result_folders"), awkward_dir))
     written = text_of_files(tmp_path)
-    on_disk = {"/".join(file) for file in written if not file[1].endswith("run_parameters.csv")}
+    extras = ("simgrid_files/run_parameters.csv", "manifest.csv")
+    on_disk = {"/".join(file) for file in written if file[1] not in extras}
     assert on_disk == {path for (path,) in tuples(listed, "path")}
     assert written["busy", "simgrid_files/run_parameters.csv"].count("\n") == 3
-    assert "simgrid_files/LfcCatalog_busy.csv" in written["busy", "simgrid_files/deployment_2.xml"]
+    deployment = written["busy", "simgrid_files/deployment_busy_2.xml"]
+    assert "simgrid_files/LfcCatalog_busy.csv" in deployment
 
     # Stands for a file that a stopped run did not get to replace.
     (tmp_path / "busy/csv_files/db_dump.csv").write_text("stale")
