@@ -35,7 +35,8 @@ def traced_results(transfers: DataFrame) -> DataFrame:
     downloads = complete(transfers, DOWNLOAD).where("job_type = 'merge'")
     downloads = numbered(downloads, JOB, ["seq"], "position", transfers, drop_copies=True)
     fetches = downloads.where(F.col("position") > MERGE_INPUTS).select(*TRANSFER, *columns)
-    queued = by_group_size(results.union(fetches), QUEUE, _in_window, _in_blocks, transfers)
+    events = results.union(fetches)
+    queued = by_group_size(events, QUEUE, _in_window, _in_blocks, transfers, costly=True)
 
     def of_side(is_fetch: bool, name: str) -> Column:
         return F.max(F.when(F.col("is_fetch") == is_fetch, F.col(name)))
@@ -63,7 +64,8 @@ def _arrivals() -> dict[str, Column]:
 
 def _in_window(events: DataFrame) -> DataFrame:
     """Add the counts so far, and whether a fetch ``is_orphan``, where a queue fits into a task."""
-    earlier = Window.partitionBy(*QUEUE).orderBy(*IN_TIME).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*QUEUE).orderBy(*IN_TIME)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     lead = F.col("fetches") - F.col("results")
     return (
         totals_in_window(events, QUEUE, IN_TIME, _arrivals())

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridhaul.operators.catalog import LOCATION_SEPARATOR
 from gridhaul.operators.groups import lookup
@@ -22,7 +24,9 @@ TELLING_BYTES = 50_000_000
 GATE_INPUTS = "inputs/gate/"
 # Transfers do not name their file, so within a workflow its size stands for it.
 INPUT = ["workflow", "file_size"]
-ADDITIONS = "workflow string, file_path string, rank int, se string, saved_ms long, remaining_ms long"
+ADDITIONS = (
+    "workflow string, file_path string, rank int, se string, saved_ms long, remaining_ms long"
+)
 
 
 def timed_downloads(transfers: DataFrame) -> DataFrame:
@@ -33,7 +37,8 @@ def timed_downloads(transfers: DataFrame) -> DataFrame:
 
 def link_rates(downloads: DataFrame) -> DataFrame:
     """The ``rate`` from each SE to each site over all workflows, in whole bytes per millisecond."""
-    moved, spent = (f"sum(CAST({x} AS DECIMAL(19)))" for x in ("file_size", f"time_ms - {LATENCY_MS}"))
+    total = "sum(CAST({} AS DECIMAL(19)))".format
+    moved, spent = total("file_size"), total(f"time_ms - {LATENCY_MS}")
     links = downloads.where(F.col("file_size") >= TELLING_BYTES).groupBy("se", "site_name")
     return links.agg(F.expr(f"greatest({moved} div {spent}, 1) AS rate"))
 

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gridhaul.plans import (
+    dataflow,
     extraction,
     grid,
     learning,
@@ -16,6 +17,7 @@ from gridhaul.plans import (
     models,
     network,
     processing,
+    refresh,
     replays,
     report,
     updates,
@@ -26,10 +28,12 @@ MODULES = (
     extraction,
     loading,
     updates,
+    refresh,
     network,
     models,
     report,
     grid,
+    dataflow,
     learning,
     replays,
 )

@@ -4,6 +4,7 @@ The statements in ``sql/`` are written for reading, not for scale: they pair row
 window per workflow. The tests hold each job against the statement of the same name. A statement
 reads the input tables and the other statements that its ``-- uses:`` lines list. An entry
 ``x as table`` makes statement x stand in for an input table in all that is listed after it.
+Statements in an ``-- apart:`` line bring their own parts, so their stand-ins affect no other.
 """
 
 import re
@@ -27,11 +28,15 @@ def statement(name: str) -> str:
 
 def _with_parts(name: str) -> dict[str, str]:
     text = (_FOLDER / f"{name}.sql").read_text()
-    parts: dict[str, str] = {}
-    for listed in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
-        for entry in listed.split(", "):
-            part, _, table = entry.partition(" as ")
-            parts |= _with_parts(part)
-            if table:
-                parts[table] = f"SELECT * FROM {part}"
+    parts = {part: statement(part) for part in _listed("apart", text)}
+    for entry in _listed("uses", text):
+        part, _, table = entry.partition(" as ")
+        parts |= _with_parts(part)
+        if table:
+            parts[table] = f"SELECT * FROM {part}"
     return parts | {name: text}
+
+
+def _listed(kind: str, text: str) -> list[str]:
+    lines = re.findall(rf"^-- {kind}: (.*)$", text, re.MULTILINE)
+    return [entry for line in lines for entry in line.split(", ")]

@@ -1,4 +1,4 @@
--- Every row of the archive and of its products, as text without doubles; links keep their bandwidth.
+-- Every row of the archive and its products, as text without doubles; links keep their bandwidth.
 -- uses: generate_deployment, generate_platform, generate_run_parameters, workflow_report
 SELECT workflow, 'generate_platform' AS table_name,
     json_array(scenario, kind, id, src, dst, latency_us, links)::TEXT AS content,
@@ -7,7 +7,8 @@ FROM generate_platform
 UNION ALL BY NAME (
     SELECT workflow, 'job_dumps' AS table_name, to_json(t)::TEXT AS content
     FROM (SELECT DISTINCT * FROM job_dumps) t
-    UNION ALL SELECT workflow, 'worker_nodes', to_json(t) FROM (SELECT DISTINCT * FROM worker_nodes) t
+    UNION ALL
+    SELECT workflow, 'worker_nodes', to_json(t) FROM (SELECT DISTINCT * FROM worker_nodes) t
     UNION ALL
     SELECT workflow, 'file_transfers', to_json(t) FROM (SELECT DISTINCT * FROM file_transfers) t
     UNION ALL SELECT workflow, 'input_catalog', to_json(t) FROM input_catalog t

@@ -167,11 +167,12 @@ def _archive(draw: random.Random) -> dict[str, list[tuple]]:
         )
         for _ in range(70)
     ]
+    locations = None, "", ":s1.xa::s1.xa", "1.xa:X", "s2.xa"
     catalog = [
-        (workflow, f"inputs/{kind}/{name}", 9, maybe(None, "", ":s1.xa::s1.xa", "1.xa:X", "s2.xa"))
+        (workflow, f"inputs/{kind}/{name}", size, maybe(*locations))
         for workflow in ("busy", "calm", "only-catalog")
         for kind in ("gate", "merge")
-        for name in ("a.zip", "b.zip", "c.zip")
+        for name, size in (("a.zip", 5000), ("b.zip", 3_000_000_000), ("c.zip", 5000))
     ]
     archive = {"job_dumps": dumps, "file_transfers": transfers, "worker_nodes": workers}
     for rows in archive.values():

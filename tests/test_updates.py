@@ -2,22 +2,9 @@
 
 import pytest
 
-from gridhaul.filesystem import Folder
 from gridhaul.plans import plain_sql, updates
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, run_sql, tuples, write_data_folder
-
-
-def fail_to_publish(patch: pytest.MonkeyPatch, release_number: int) -> None:
-    """Stop a job at the worst moment: a release is written but not yet published."""
-    write_text = Folder.write_text
-
-    def failing(folder: Folder, name: str, text: str) -> None:
-        if int(name.removesuffix(".json")) == release_number:
-            raise ConnectionError("stopped")
-        write_text(folder, name, text)
-
-    patch.setattr(Folder, "write_text", failing)
+from tests.support import assert_same_rows, fail_to_publish, run_sql, tuples, write_data_folder
 
 
 @pytest.mark.parametrize(
