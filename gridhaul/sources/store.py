@@ -24,19 +24,22 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul.filesystem import Folder
-from gridhaul.operators.groups import lookup, max_group_rows
+from gridhaul.operators.groups import Transformation, lookup, max_group_rows
 from gridhaul.schemas import Columns, ddl
 from gridhaul.workspace import background_jobs, result_folder
 
 FOLDER_PER_WORKFLOW_SETTING = "spark.gridhaul.folderPerWorkflow"
 COVERED_WORKFLOWS = "covered_workflows"
 TABLES_FOLDER = "_tables"
+# Up to so many workflows are named to the reader, which can then skip files by their statistics.
+MAX_NAMED_WORKFLOWS = 100
 
 
 class UnknownTableError(LookupError):
@@ -75,6 +78,18 @@ def by_workflow(rows: DataFrame, in_ranges: bool = True) -> DataFrame:
     return dealt.drop("_run").sortWithinPartitions("workflow")
 
 
+def among(workflows: DataFrame) -> Transformation:
+    """What picks the rows of a staged table of distinct `workflows` out of stored tables.
+
+    For a few workflows only their own files are read, however large the tables have grown.
+    """
+    names = [row.workflow for row in workflows.take(MAX_NAMED_WORKFLOWS + 1)]
+    if len(names) > MAX_NAMED_WORKFLOWS:
+        return lambda rows: lookup(rows, workflows, ["workflow"], "left_semi")
+    is_named = reduce(or_, (F.col("workflow") == name for name in names), F.lit(False))
+    return lambda rows: rows.where(is_named)
+
+
 class ResultStore:
     """The tables under `root`; without one, under a new path in the session's shared folder."""
 

@@ -6,7 +6,7 @@ import pytest
 
 from gridhaul.operators import archive, jobs
 from gridhaul.plans import plain_sql, refresh
-from gridhaul.sources.store import ResultStore
+from gridhaul.sources.store import ResultStore, among
 from gridhaul.sources.tables import UnknownWorkflowError
 from tests.support import assert_same_rows, fail_to_publish, frame, run_sql, tuples
 
@@ -47,6 +47,7 @@ def test_a_refresh_in_parts_and_with_a_stop_stores_what_one_run_would(
     assert stored("workflow <> 'calm'") == others
     calm = stored("workflow = 'calm'")
 
+    monkeypatch.setattr("gridhaul.sources.store.MAX_NAMED_WORKFLOWS", 1)
     assert_same_rows(run().where("workflow <> 'calm'"), expected("workflow <> 'calm'"))
     assert stored("workflow = 'calm'") == calm
     for table, statement in REFRESHED.items():
@@ -56,6 +57,15 @@ def test_a_refresh_in_parts_and_with_a_stop_stores_what_one_run_would(
     assert releases() == 3
 
 
+def test_the_names_of_a_few_touched_workflows_reach_the_scan(spark, tmp_path, capsys):
+    rows = frame(spark, [(name,) for name in "abbc"], "workflow string")
+    store = ResultStore(spark, str(tmp_path)).replace(rows, table=rows).replace(rows, table=rows)
+    picked = among(frame(spark, [("b",), ("c",)], "workflow string"))(store.read("table"))
+    picked.explain("formatted")
+    assert "Or(EqualTo(workflow,b),EqualTo(workflow,c))" in capsys.readouterr().out
+    assert tuples(picked) == [("b",), ("b",), ("c",)]
+
+
 def test_an_unknown_workflow_is_refused_before_anything_is_stored(spark, awkward_dir, tmp_path):
     with pytest.raises(UnknownWorkflowError, match="BUSY"):
         refresh.refresh_archive(spark, awkward_dir, str(tmp_path), "BUSY")
