@@ -9,6 +9,9 @@ import numpy as np
 MAX_STEPS, MEMORY, MAX_SHRINKS = 200, 30, 12
 # The search ends when a full step promises to gain less than this share of the loss.
 TOLERANCE = 1e-5
+# This share of the steepest slope is added to the curvature, which all but vanishes where examples
+# are separable. Steps then stay short far from the minimum, and are not slowed close to it.
+DAMPING = 0.1
 
 
 class Evaluation(NamedTuple):
@@ -43,12 +46,13 @@ def _newton_step(here: Evaluation, moves: Sequence[tuple], is_free: np.ndarray)
     moves = [(move * is_free, change * is_free) for move, change in moves]
     moves = [(move, change) for move, change in moves if move @ change > 0]
     step, shares = -here.slope * is_free, []
+    diagonal = here.curvature + DAMPING * np.abs(step).max()
     for move, change in reversed(moves):
         shares.append(move @ step / (move @ change))
         step = step - shares[-1] * change
-    step = step / here.curvature
+    step = step / diagonal
     for move, change in moves[-1:]:
-        step *= move @ change / (change @ (change / here.curvature))
+        step *= move @ change / (change @ (change / diagonal))
     for (move, change), share in zip(moves, reversed(shares), strict=True):
         step = step + (share - change @ step / (move @ change)) * move
     return step
