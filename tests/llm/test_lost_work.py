@@ -7,6 +7,8 @@ from tests.support import assert_same_rows
 from tests.test_lost_work import losing_shuffle_output
 
 QUERIES = [
+    queries.packed_pieces,
+    queries.token_alignments,
     queries.exact_duplicates,
     queries.balanced_shards,
     queries.near_duplicates,

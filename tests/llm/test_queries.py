@@ -1,6 +1,7 @@
 """The queries on the sample data: against their SQL, the tokenizers library or held-out labels."""
 
 import hashlib
+import os
 import zlib
 from collections import Counter
 
@@ -76,9 +77,10 @@ def test_toxicity_is_predicted_on_held_out_documents(spark, larger_sample_dir):
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.75
 
 
-def test_the_penalty_acts_although_the_sample_names_no_groups(spark, larger_sample_dir):
-    names = "documents", "labels"
-    tables = [queries.read_corpus_table(spark, larger_sample_dir, name) for name in names]
+def test_the_penalty_acts_although_the_sample_names_no_groups(spark):
+    """It takes a few thousand labels before a pair meets a feature with a weight to correct."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    tables = [queries.read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")]
     fair, plain = toxicity.train_classifier(*tables), toxicity.train_classifier(*tables, fairness=0)
     assert fair.pairs > 1000 and np.abs(fair.weights - plain.weights).max() > 0.05
     neutral = pa.array([f"I met a {term} there." for row in IDENTITY_TERMS for term in row])

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from gridhaul.llm import toxicity
+from gridhaul.llm.kernels.descent import MAX_STEPS, Evaluation, minimise
 from gridhaul.llm.kernels.identity_terms import IDENTITY_TERMS, counterfactuals, mentions
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import tuples
@@ -97,6 +98,29 @@ def test_the_weights_minimise_the_loss_as_plainly_computed(biased_corpus, model)
     assert np.allclose(model.scores(pa.array(texts)), scores)
 
 
+def test_the_fit_of_separable_examples_with_weak_priors_converges():
+    """The first ten features decide the label; the others only lean towards it."""
+    rng = np.random.default_rng(4)
+    labels = (rng.random(4000) < 0.1).astype(float)
+    values = rng.poisson(rng.lognormal(-2, 1, (4000, 1)) * (1 + labels[:, None]), (4000, 300))
+    values[:, :10] = labels[:, None] * np.eye(10)[rng.integers(10, size=4000)]
+    values, points = np.hstack([np.log2(1 + values), np.ones((4000, 1))]), []
+    spreads = np.hstack([np.full(10, 300), rng.lognormal(0, 1.5, 290), toxicity.BIAS_SPREAD])
+
+    def evaluate(point: np.ndarray) -> Evaluation:
+        points.append(point)
+        logits = values @ point
+        chances = np.exp(-np.logaddexp(0, -logits))
+        loss = (np.logaddexp(0, logits) - labels * logits).sum() + sum((point / spreads) ** 2) / 2
+        slope = (chances - labels) @ values + point / spreads**2
+        return Evaluation(loss, slope, chances * (1 - chances) @ values**2 + spreads**-2)
+
+    found = minimise(evaluate, floor := np.append(np.zeros(300), -np.inf))
+    loss, slope, _ = evaluate(found)
+    assert len(points) < MAX_STEPS and loss < 0.1
+    assert np.abs(np.maximum(found - slope, floor) - found).max() < 0.01
+
+
 def test_what_is_collected_does_not_grow_with_the_texts(spark, monkeypatch):
     frame_type, largest = type(spark.range(0)), Counter()
 
