@@ -8,11 +8,12 @@ unwanted row in a thousand passes, however many keys there are.
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridhaul.operators.groups import lookup
+from gridhaul.operators.groups import lookup, union_all
 
 MAX_FILTER_BYTES_SETTING = "spark.gridhaul.maxFilterBytes"
 DEFAULT_MAX_FILTER_BYTES = 64 << 20
@@ -21,34 +22,90 @@ BLOCK_WORDS = 8
 BLOCK_BYTES = 8 * BLOCK_WORDS
 # Empty blocks have no row, so these cost nothing and make a small filter all but exact.
 LEAST_BLOCKS = 256
+# What a broadcast row takes besides its values.
+ROW_BYTES = 64
 
 
-def roughly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are `wanted`, and a few others. Null keys match each other.
+class Sieved(NamedTuple):
+    """Rows in two parts: all wanted ones have `passed`, so none that was `stopped` is wanted."""
+
+    passed: DataFrame
+    stopped: DataFrame
+
 
-    `wanted` is read twice. If its filter would be larger than the session allows to broadcast, the
-    rows are shuffled after all, and then exactly the wanted ones are left.
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Sieved | None:
+    """Part the rows by a filter of the `wanted` keys, which are read twice. Null keys match.
+
+    None if the filter would be larger than the session allows to broadcast.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_FILTER_BYTES_SETTING, str(DEFAULT_MAX_FILTER_BYTES)))
     blocks = max(LEAST_BLOCKS, -(-wanted.count() * BYTES_PER_KEY // BLOCK_BYTES))
-    # Equal values of different types have different hashes.
-    wanted = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    if blocks * BLOCK_BYTES > limit:
-        return lookup(rows, wanted.distinct(), keys, "left_semi")
-
-    block = F.pmod(F.xxhash64(*keys), F.lit(blocks))
-    hashes = {"_block": block, "_bits": F.xxhash64(F.lit(0), *keys)}
-    words = {f"_word_{number}": _bit(number) for number in range(BLOCK_WORDS)}
+    if blocks * BLOCK_BYTES > _broadcast_limit(rows):
+        return None
+
+    own = _free_prefix(rows)
+    block, bits, filled = f"{own}block", f"{own}bits", f"{own}filled"
+    hashes = {block: F.pmod(F.xxhash64(*keys), F.lit(blocks)), bits: F.xxhash64(F.lit(0), *keys)}
+    words = {f"{own}word_{number}": _bit(bits, number) for number in range(BLOCK_WORDS)}
     bloom = (
-        wanted.withColumns(hashes)
-        .groupBy(F.col("_block").alias("_filled"))
+        _typed_like(rows, wanted, keys)
+        .withColumns(hashes)
+        .groupBy(F.col(block).alias(filled))
         .agg(*(F.bit_or(bit).alias(word) for word, bit in words.items()))
     )
     are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in words.items())
-    passes = reduce(and_, are_set, F.col("_block") == F.col("_filled"))
-    return rows.withColumns(hashes).join(F.broadcast(bloom), passes, "left_semi").drop(*hashes)
+    passes = reduce(and_, are_set, F.col(block) == F.col(filled))
+
+    def part(how: str) -> DataFrame:
+        return rows.withColumns(hashes).join(F.broadcast(bloom), passes, how).drop(*hashes)
+
+    return Sieved(part("left_semi"), part("left_anti"))
+
+
+def roughly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are `wanted`, and a few others. Null keys match each other.
+
+    If the keys are too many to `sieve` by, the rows are shuffled after all, and then exactly the
+    wanted ones are left.
+    """
+    if sieved := sieve(rows, wanted, keys):
+        return sieved.passed
+    return lookup(rows, _typed_like(rows, wanted, keys).distinct(), keys, "left_semi")
+
+
+def sieved_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An exact `lookup` in a staged table, which shuffles only the rows that pass its `sieve`."""
+    sieved = sieve(rows, table, keys)
+    joined = lookup(sieved.passed if sieved else rows, table, keys, how)
+    keeps_unmatched = how in ("left", "left_anti")
+    return union_all([joined, sieved.stopped]) if sieved and keeps_unmatched else joined
+
+
+def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`lookup` for wide rows of which few have a partner in the staged `table`.
+
+    The table is measured, and broadcast if it is no larger than a filter may be. Else this is a
+    `sieved_lookup`, which reads the rows twice if those without a partner stay.
+    """
+    size = table.select(F.sum(F.octet_length(F.concat_ws("", *table.columns)) + ROW_BYTES))
+    if (size.first()[0] or 0) <= _broadcast_limit(rows):
+        return lookup(rows, F.broadcast(table), keys, how)
+    return sieved_lookup(rows, table, keys, how)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_FILTER_BYTES_SETTING, str(DEFAULT_MAX_FILTER_BYTES)))
+
+
+def _typed_like(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The wanted keys in the types of the rows, since a hash depends on the type."""
+    return wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
+def _free_prefix(rows: DataFrame) -> str:
+    """More underscores than any column name of the rows begins with."""
+    return "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in rows.columns))
 
 
-def _bit(word: int) -> Column:
+def _bit(bits: str, word: int) -> Column:
     """A key's bit in one word of its block, chosen by six bits of its second hash."""
-    return F.expr(f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))")
+    return F.expr(f"shiftleft(1L, int(shiftright({bits}, {6 * word}) & 63))")

@@ -62,6 +62,20 @@ def test_null_keys_repeats_and_narrower_types_match(request, session):
     assert membership.roughly_among(rows, wanted.limit(0), ["key"]).isEmpty()
 
 
+def test_a_sieve_puts_every_row_in_one_part_and_stops_no_wanted_one(spark):
+    logs, lost = log_names(spark, -20_000, 5000), log_names(spark, 0, 10_000)
+    passed, stopped = (tuples(part, "id") for part in membership.sieve(logs, lost, LOG))
+    assert sorted(passed + stopped) == [(number,) for number in range(-20_000, 5000)]
+    assert max(stopped) < (0,) and len(stopped) > 19_950
+
+
+def test_a_sieve_leaves_columns_alone_that_are_named_like_its_own(spark):
+    schema = "key long, _block string, _BITS string, _word_0 string, __filled string"
+    rows = frame(spark, [(None, *"abcd"), (2, *"efgh")], schema)
+    passed, stopped = membership.sieve(rows, frame(spark, [(None,)], "key long"), ["key"])
+    assert (tuples(passed), tuples(stopped)) == ([(None, *"abcd")], [(2, *"efgh")])
+
+
 def test_jobs_are_repaired_alike_without_the_filter(frugal_spark, awkward_dir):
     expected = run_sql(plain_sql.statement("extract_job_dump"), awkward_dir)
     assert_same_rows(extraction.extract_job_dump(frugal_spark, awkward_dir), expected)
