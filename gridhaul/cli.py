@@ -19,7 +19,7 @@ from gridhaul.sources.log_folders import read_log_folders
 from gridhaul.sources.result_folders import read_result_folders
 from gridhaul.sources.storage import UnsupportedStorageError
 from gridhaul.sources.store import ResultStore, UnknownTableError
-from gridhaul.sources.tables import UnknownWorkflowError, add_to_table, read_suffix_list
+from gridhaul.sources.tables import UnknownWorkflowError, add_to_table, read_suffix_list, sync_logs
 from gridhaul.streaming import streams
 from gridhaul.workspace import stage
 
@@ -56,6 +56,10 @@ def _import(spark: SparkSession, kind: str, source: str, data_dir: str) -> None:
     add_to_table(read(spark, source), data_dir, table)
 
 
+def _sync_logs(spark: SparkSession, root: str, data_dir: str) -> None:
+    print(f"{sync_logs(spark, root, data_dir)} files were new or changed")
+
+
 def _import_jobs(spark: SparkSession, workflow: str, url: str, data_dir: str) -> None:
     add_to_table(read_job_database(spark, workflow, url), data_dir, "jobs_raw")
 
@@ -107,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     from_path.add_argument("source")
     from_path.add_argument("data_dir")
 
+    sync = add("sync-logs", _sync_logs, "add only the log files that are new or were modified")
+    sync.add_argument("root")
+    sync.add_argument("data_dir")
+
     from_database = add("import-jobs", _import_jobs, "add a workflow's job database, over JDBC")
     from_database.add_argument("workflow")
     from_database.add_argument("url")

@@ -32,14 +32,18 @@ from pyspark.sql import functions as F
 
 from gridhaul.filesystem import Folder
 from gridhaul.operators.groups import Transformation, lookup, max_group_rows
+from gridhaul.operators.membership import lookup_few
 from gridhaul.schemas import Columns, ddl
-from gridhaul.workspace import background_jobs, result_folder
+from gridhaul.workspace import background_jobs, result_folder, stage
 
 FOLDER_PER_WORKFLOW_SETTING = "spark.gridhaul.folderPerWorkflow"
 COVERED_WORKFLOWS = "covered_workflows"
 TABLES_FOLDER = "_tables"
 # Up to so many workflows are named to the reader, which can then skip files by their statistics.
 MAX_NAMED_WORKFLOWS = 100
+# Spark judges the keys of later releases by the size of their files, texts included. Above this it
+# would shuffle the whole table to meet them, so they are staged and measured instead.
+SMALL_RELEASES_BYTES = 8 << 20
 
 
 class UnknownTableError(LookupError):
@@ -117,7 +121,11 @@ class ResultStore:
             claims = self._load(keys_table, superseding)
             claims = claims.where(is_wanted) if "workflow" in keys else claims
             newest = claims.groupBy(*keys).agg(F.min(age).alias("_newest"))
-            rows = lookup(rows, newest, keys).where(age <= F.coalesce("_newest", age))
+            if self._size(keys_table, superseding) <= SMALL_RELEASES_BYTES:
+                rows = lookup(rows, newest, keys)
+            else:
+                rows = lookup_few(rows, stage(newest), keys, "left")
+            rows = rows.where(age <= F.coalesce("_newest", age))
         return rows.select(*changes[0].columns)
 
     def workflows(self, table: str) -> DataFrame:
@@ -162,9 +170,15 @@ class ResultStore:
 
     def _load(self, table: str, changes: Sequence[Change]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**changes[0].columns, "release": "string"}))
-        folders = (f"{self.tables_folder}/{table}/release={change.release}" for change in changes)
+        folders = self._folders(table, changes)
         return reader.option("basePath", f"{self.tables_folder}/{table}").parquet(*folders)
 
+    def _size(self, table: str, changes: Sequence[Change]) -> int:
+        return sum(Folder(self.spark, folder).size() for folder in self._folders(table, changes))
+
+    def _folders(self, table: str, changes: Sequence[Change]) -> list[str]:
+        return [f"{self.tables_folder}/{table}/release={change.release}" for change in changes]
+
     def _publish(self, changes: dict[str, Change]) -> None:
         for table, new in changes.items():
             for old in self._changes(table) if new.keys else ():

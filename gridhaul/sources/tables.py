@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from gridhaul.filesystem import Folder
 from gridhaul.operators.groups import lookup
+from gridhaul.operators.membership import lookup_few
 from gridhaul.schemas import TABLES, ddl
+from gridhaul.sources import log_folders
 from gridhaul.sources.store import TABLES_FOLDER, ResultStore
 from gridhaul.workspace import stage
 
@@ -58,19 +60,31 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
 
 def add_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Add raw input to its table. A file or job that has changed replaces its earlier version."""
-    spark, keys = rows.sparkSession, IMPORT_KEYS[name]
-    store, rows = ResultStore(spark, data_dir), rows.select(*TABLES[name])
-    if name not in store and f"{name}.parquet" in Folder(spark, data_dir):
-        store.overwrite(**{name: read_table(spark, data_dir, name)})
+    store, keys = _store_for(rows.sparkSession, data_dir, name), IMPORT_KEYS[name]
+    rows = rows.select(*TABLES[name])
     if name in store:
         rows = stage(rows)
         changed = stage(_versions(rows, keys).subtract(_versions(store.read(name), keys))[keys])
         if changed.isEmpty():
             return
-        rows = lookup(rows, changed, keys, "left_semi")
-    with store.release() as release:
-        release.upsert(name, rows, keys)
-    store.compact(name, MAX_IMPORTS)
+        rows = lookup_few(rows, changed, keys, "left_semi")
+    _publish_import(store, name, rows)
+
+
+def sync_logs(spark: SparkSession, root: str, data_dir: str) -> int:
+    """Bring ``job_logs`` up to date with the log folders below `root`; returns the files read.
+
+    Only a file that is new or has another time of modification than its stored version is opened,
+    and no stored text is read to find these. A file that is gone from its folder stays stored. To
+    notice a change that kept the time as well, give `add_to_table` all of the folders' files.
+    """
+    store, files = _store_for(spark, data_dir, "job_logs"), log_folders.list_files(spark, root)
+    if "job_logs" in store:
+        version = [*IMPORT_KEYS["job_logs"], "modified_at"]
+        files = stage(lookup(files, store.read("job_logs")[version], version, "left_anti"))
+    if found := files.count():
+        _publish_import(store, "job_logs", log_folders.read_listed(files, root))
+    return found
 
 
 class Tables:
@@ -136,6 +150,20 @@ def _is_imported(spark: SparkSession, data_dir: str, name: str) -> bool:
     return TABLES_FOLDER in Folder(spark, data_dir) and name in ResultStore(spark, data_dir)
 
 
+def _store_for(spark: SparkSession, data_dir: str, name: str) -> ResultStore:
+    """The data folder's store, which first takes over a table that was given as plain Parquet."""
+    store = ResultStore(spark, data_dir)
+    if name not in store and f"{name}.parquet" in Folder(spark, data_dir):
+        store.overwrite(**{name: read_table(spark, data_dir, name)})
+    return store
+
+
+def _publish_import(store: ResultStore, name: str, rows: DataFrame) -> None:
+    with store.release() as release:
+        release.upsert(name, rows, IMPORT_KEYS[name])
+    store.compact(name, MAX_IMPORTS)
+
+
 def _versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """A digest of the rows of each key."""
     values = (part for name in rows.columns for part in (F.col(name), F.isnull(name)))
