@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul.llm.kernels.arrays import SLICE_BYTES, slices, thrifty_memory
+from gridhaul.operators.groups import lookup
+from gridhaul.operators.membership import sieved_lookup
 from gridhaul.workspace import stage
 
 MAX_BROADCAST_ROWS_SETTING = "spark.gridhaul.maxBroadcastRows"
@@ -55,6 +57,17 @@ def join_documents(docs: DataFrame, results: DataFrame, how: str = "inner") -> D
     return docs.join(results, same, how).drop(own_hash, other_id, other_hash)
 
 
+def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, semi or anti join with a staged table of short rows that most `rows` are not in.
+
+    A small table is broadcast. Of a larger one only a Bloom filter is, so that hardly any row
+    without a partner is shuffled. If that filter is too large as well, all rows are.
+    """
+    if _is_small(few):
+        return lookup(rows, F.broadcast(few), keys, how)
+    return sieved_lookup(rows, few, keys, how)
+
+
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of `docs` for each key that is ``kept``.
 
@@ -77,8 +90,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark a staged table of short rows for broadcast, if it has few; else a join shuffles it."""
-    limit = max_broadcast_rows(rows.sparkSession)
-    return F.broadcast(rows) if (rows.count() if count is None else count) <= limit else rows
+    return F.broadcast(rows) if _is_small(rows, count) else rows
+
+
+def _is_small(rows: DataFrame, count: int | None = None) -> bool:
+    return (rows.count() if count is None else count) <= max_broadcast_rows(rows.sparkSession)
 
 
 def free_name(rows: DataFrame, name: str) -> str:

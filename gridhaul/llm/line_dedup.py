@@ -29,6 +29,7 @@ from gridhaul.llm.frames import (
     broadcast_if_small,
     free_name,
     join_documents,
+    join_few,
     keyed_texts,
     map_slices,
     stage_numbered,
@@ -129,9 +130,9 @@ def _candidates(texts: DataFrame, postings: DataFrame) -> DataFrame:
         lines = _lines(batch["text"])
         return {name: lines[name] for name in (*DIGEST, "line")}
 
-    wanted = broadcast_if_small(stage(postings.select("digest_high").distinct()))
+    wanted = stage(postings.select("digest_high").distinct())
     lines = map_slices(texts.select("text"), spell, f"{DIGEST_TYPES}, line string")
-    return lookup(lines, wanted, ["digest_high"], "left_semi").distinct()
+    return join_few(lines, wanted, ["digest_high"], "left_semi").distinct()
 
 
 def _split_long_lists(
@@ -209,16 +210,20 @@ def _classes(
 
 
 def _repeats(places: DataFrame, classes: DataFrame) -> DataFrame:
-    """The lines that are not the first of their class, each with that first."""
-    kind = ["component", *DIGEST]
-    placed = places.join(broadcast_if_small(classes), DIGEST, "left").withColumns(
-        {half: F.when(F.isnull("component"), F.col(half)) for half in DIGEST}
-    )
+    """The lines that are not the first of their class, each with that first.
+
+    Places are reduced to one per digest before they meet the classes, so no key there is hot.
+    """
     place = F.struct(F.isnull("doc_id").alias("is_nameless"), *DOCUMENT_KEY, "line_no")
-    firsts = placed.groupBy(*kind).agg(F.min(place).alias("first"), F.count("*").alias("lines"))
-    repeated = broadcast_if_small(stage(firsts.where("lines > 1")))
+    lines = places.groupBy(*DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    has_match = F.isnotnull("component")
+    repeated = stage(lines.join(classes, DIGEST, "left").where(has_match | (F.col("copies") > 1)))
+    matching, lone = repeated.where(has_match), repeated.where(~has_match)
+    leaders = matching.groupBy("component").agg(F.min("first").alias("first"))
+    led = lookup(matching.drop("first"), leaders, ["component"], "inner")
+    firsts = stage(led.unionByName(lone).select(*DIGEST, "first"))
     return (
-        lookup(placed, repeated, kind, "inner")
+        join_few(places, firsts, DIGEST)
         .where(place != F.col("first"))
         .selectExpr(
             *DOCUMENT_KEY, "line_no", "first.doc_id AS keep_id", "first.line_no AS keep_line_no"
