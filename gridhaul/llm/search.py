@@ -1,11 +1,13 @@
 """Exact top-k search by inner product: MaxScore within shards, then a merge of their results.
 
 Neither side is broadcast, since both may grow. Vectors are cut into shards and queries into
-blocks, each of bounded size, and a task searches one shard for one block.
+blocks, each of bounded size, and a task searches one shard for one block. A vector travels once
+per block and a query once per shard, so both go in the narrowest integers that hold them.
 """
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,12 @@ from gridhaul.llm.kernels.maxscore import search_shard
 from gridhaul.operators.groups import explode_range
 from gridhaul.workspace import stage
 
-SHARD_ROWS, BLOCK_ROWS = 8192, 8192
+SHARD_ROWS, BLOCK_ROWS = 32_768, 32_768
+# Wide vectors make shards and blocks of fewer rows, and so do cores that would else be idle.
+PART_COMPONENTS, LEAST_SHARD_ROWS = 4 << 20, 4096
+MAX_TASKS = 1 << 16
+# The types that components may travel in, with their bits besides the sign.
+NARROW_TYPES = {"tinyint": 7, "smallint": 15, "int": 31}
 SCORES = np.iinfo(np.int64)
 # A score that does not fit is given as the nearest that does, with the sign of its `excess`.
 HITS = ["query_id", "vec_id", "score", "excess"]
@@ -55,16 +62,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    queries, vectors = stage(_usable(queries)), stage(_usable(vectors))
-    shards = max(1, -(-vectors.count() // shard_rows))
-    blocks = max(1, -(-queries.count() // block_rows))
-    cell = ["shard", "block"]
-    hits = (
-        _dealt(queries, "block", blocks, "shard", shards)
-        .groupBy(*cell)
-        .cogroup(_dealt(vectors, "shard", shards, "block", blocks).groupBy(*cell))
-        .applyInArrow(partial(_search, k), ", ".join(f"{name} long" for name in HITS))
-    )
+    hits = _hits(k, _staged(queries), _staged(vectors), shard_rows, block_rows)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id")
     too_large = "format_string('the score of %d for query %d exceeds 64 bits', vec_id, query_id)"
     score = f"IF(excess = 0, score, raise_error({too_large})) AS score"
@@ -72,20 +70,55 @@ def top_k(
     return ranked.selectExpr("query_id", "rank", "vec_id", score)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    return (
+class _Side(NamedTuple):
+    """Staged vectors, how many they are and the most components that one has."""
+
+    rows: DataFrame
+    size: int
+    width: int
+
+    def parts(self, part_rows: int) -> int:
+        return max(1, -(-self.size // part_rows), -(-self.size * self.width // PART_COMPONENTS))
+
+
+def _staged(rows: DataFrame) -> _Side:
+    """The rows that take part, in the narrowest type that holds all their components."""
+    usable = stage(
         rows.selectExpr("bigint(vec_id) AS vec_id", "vector")
         .where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
+    figures = "count(*)", "max(size(vector))", "min(array_min(vector))", "max(array_max(vector))"
+    size, width, low, high = (figure or 0 for figure in usable.selectExpr(*figures).first())
+    for name, bits in NARROW_TYPES.items():
+        if -(1 << bits) <= low and high < 1 << bits:
+            usable = usable.withColumn("vector", F.col("vector").cast(f"array<{name}>"))
+            break
+    return _Side(usable, size, width)
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each row into one of its `own` parts, and repeat it for each of the `other` side's."""
-    placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)))
-    first, last = (F.lit(end).cast("long") for end in (0, other_count - 1))
-    return explode_range(placed, other, first, last)
+def _hits(k: int, queries: _Side, vectors: _Side, shard_rows: int, block_rows: int) -> DataFrame:
+    """The `k` best of every shard for every query.
+
+    A cell, which is a shard with a block, is much work in few bytes. Cells are therefore dealt to
+    tasks by number, where adaptive execution would merge them by size.
+    """
+    cores = vectors.rows.sparkSession.sparkContext.defaultParallelism
+    blocks = queries.parts(block_rows)
+    shards = max(vectors.parts(shard_rows), min(vectors.parts(LEAST_SHARD_ROWS), cores // blocks))
+
+    def cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)))
+        repeated = explode_range(placed, other, F.lit(0), F.lit(other_count - 1))
+        dealt = repeated.selectExpr("vec_id", "vector", f"int(block * {shards}L + shard) AS cell")
+        return dealt.repartitionById(min(shards * blocks, MAX_TASKS), "cell").groupBy("cell")
+
+    return (
+        cells(queries.rows, "block", blocks, "shard", shards)
+        .cogroup(cells(vectors.rows, "shard", shards, "block", blocks))
+        .applyInArrow(partial(_search, k), ", ".join(f"{name} long" for name in HITS))
+    )
 
 
 def _search(k: int, queries: pa.Table, vectors: pa.Table) -> pa.Table:

@@ -51,6 +51,34 @@ def test_shards_and_blocks_merge_to_the_exact_best_among_odd_rows(shuffling_spar
     assert tuples(found) == best_by_brute_force(usable, usable, 5)
 
 
+@pytest.mark.parametrize(
+    "low, high, narrowest",
+    [
+        (-128, 127, "tinyint"),
+        (-128, 128, "smallint"),
+        (-32_769, 0, "int"),
+        (-1, 1 << 31, "bigint"),
+    ],
+)
+def test_vectors_travel_in_the_narrowest_type_and_keep_their_scores(spark, low, high, narrowest):
+    usable = {0: [low, 1], 1: [high, -1], 2: [low, 0], 3: [1, high], 4: [-1]}
+    vectors = spark.createDataFrame(list(usable.items()), VECTORS)
+    assert dict(search._staged(vectors).rows.dtypes)["vector"] == f"array<{narrowest}>"
+    assert tuples(search.top_k(vectors, vectors)) == best_by_brute_force(usable, usable, 5)
+
+
+def test_each_cell_is_a_task_that_its_rows_reach_in_one_shuffle(spark, capsys):
+    vectors = spark.range(100).selectExpr("id AS vec_id", "array(id % 7, id % 5) AS vector")
+    search.top_k(vectors, vectors, shard_rows=20, block_rows=50).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert [", 10)" in line for line in exchanges if "cell" in line] == [True, True]
+
+
+def test_wide_vectors_make_smaller_shards():
+    assert search._Side(None, 65_536, 64).parts(search.SHARD_ROWS) == 2
+    assert search._Side(None, 65_536, 4096).parts(search.SHARD_ROWS) == 64
+
+
 def test_a_query_gets_all_candidates_if_there_are_few(spark):
     vectors = spark.createDataFrame([(1, [1]), (2, [-3])], VECTORS)
     assert tuples(search.top_k(vectors, vectors)) == [(1, 1, 2, -3), (2, 1, 1, -3)]
