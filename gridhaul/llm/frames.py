@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridhaul.llm.kernels.arrays import SLICE_BYTES, slices, thrifty_memory
 from gridhaul.operators.groups import lookup
-from gridhaul.operators.membership import sieved_lookup
+from gridhaul.operators.membership import sieve, sieved_lookup
 from gridhaul.workspace import stage
 
 MAX_BROADCAST_ROWS_SETTING = "spark.gridhaul.maxBroadcastRows"
@@ -68,6 +68,19 @@ def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "i
     return sieved_lookup(rows, few, keys, how)
 
 
+def join_few_documents(docs: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
+    """`join_documents` in the manner of `join_few`."""
+    if _is_small(few):
+        return join_documents(docs, F.broadcast(few), how)
+    keys = [free_name(docs, name) for name in DOCUMENT_KEY]
+    values = F.col("doc_id").cast("long"), F.xxhash64(text_or_empty())
+    sieved = sieve(docs.withColumns(dict(zip(keys, values))), few[DOCUMENT_KEY].toDF(*keys), keys)
+    if not sieved:
+        return join_documents(docs, few, how)
+    joined = join_documents(sieved.passed.drop(*keys), few, how)
+    return joined.union(sieved.stopped.drop(*keys)) if how == "left_anti" else joined
+
+
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of `docs` for each key that is ``kept``.
 

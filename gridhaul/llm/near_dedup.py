@@ -24,6 +24,8 @@ from gridhaul.llm.frames import (
     Batches,
     broadcast_if_small,
     join_documents,
+    join_few,
+    join_few_documents,
     kept_documents,
     keyed_texts,
     map_slices,
@@ -62,19 +64,18 @@ def drop_near_copies(docs: DataFrame, resemblance: Resemblance | None = None) ->
 
 def _verdicts(docs: DataFrame, resemblance: Resemblance, long_list: int) -> DataFrame:
     sketched, members = stage_classes(_sketches(docs, resemblance))
-    copies = broadcast_if_small(members.where("row <> node").select("row"))
-    sketches = sketched.join(copies, "row", "left_anti").selectExpr("row AS node", "sketch")
+    copies = members.where("row <> node").select("row")
+    sketches = join_few(sketched, copies, ["row"], "left_anti").selectExpr("row AS node", "sketch")
 
     postings = _inverted(sketches, members.count() * resemblance.sketch_size, long_list)
     suspects = stage(_suspects(postings, members.where("row = node"), resemblance))
-    wanted = broadcast_if_small(suspects)
-    texts = join_documents(texts_of(docs), wanted).drop("doc_id").dropDuplicates(["node"])
+    texts = join_few_documents(texts_of(docs), suspects).drop("doc_id").dropDuplicates(["node"])
     sets = stage(_full_sets(texts, resemblance))
 
     def test(tile: pa.RecordBatch) -> Test:
         return resemblance.test(unpacked(tile["shingles"], "u8"))
 
-    short_lists = postings.where("NOT is_long").join(wanted, "node")
+    short_lists = postings.where("NOT is_long").join(broadcast_if_small(suspects), "node")
     entries = _entries(short_lists, F.col("n_shingles"), resemblance).union(
         _prefix_entries(sets.where("is_crowded"), resemblance)
     )
