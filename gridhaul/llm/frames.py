@@ -87,12 +87,12 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     `verdicts` has one row per `DOCUMENT_KEY`, with the number of its rows as ``repeats``.
     """
     exceptions = stage(verdicts.where("NOT kept OR repeats > 1").select(*DOCUMENT_KEY, "kept"))
-    singles = join_documents(docs, broadcast_if_small(exceptions.drop("kept")), "left_anti")
+    singles = join_few_documents(docs, exceptions.drop("kept"), "left_anti")
     repeated = exceptions.where("kept").drop("kept")
     if repeated.isEmpty():
         return singles
     text = free_name(docs, "text")
-    repeats = join_documents(docs, broadcast_if_small(repeated), "left_semi")
+    repeats = join_few_documents(docs, repeated, "left_semi")
     firsts = repeats.withColumn(text, text_or_empty()).dropDuplicates(["doc_id", text])
     return singles.union(firsts.drop(text))
 
