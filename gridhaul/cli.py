@@ -7,11 +7,11 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhaul.plans import all_jobs
-from gridhaul.plans.models import export_stored_models
+from gridhaul.plans.models import compare_exports, export_outdated_models, export_stored_models
 from gridhaul.session import build_session
 from gridhaul.sources import manifests
 from gridhaul.sources.job_database import read_job_database
@@ -68,16 +68,30 @@ def _follow(spark: SparkSession, stream: str, inbox: str, out_dir: str, every: s
     STREAMS[stream].start(spark, inbox, out_dir, every).awaitTermination()
 
 
-def _export(spark: SparkSession, out_dir: str, workflow: str | None, dtd: str | None) -> None:
-    export_stored_models(ResultStore(spark, out_dir), workflow, dtd).show(truncate=False)
+def _export(
+    spark: SparkSession, out_dir: str, workflow: str | None, dtd: str | None, outdated: bool
+) -> None:
+    export = export_outdated_models if outdated else export_stored_models
+    export(ResultStore(spark, out_dir), workflow, dtd).show(truncate=False)
 
 
 def _audit(spark: SparkSession, out_dir: str, workflow: str | None) -> int:
     audited = manifests.audit(spark, out_dir, workflow)
-    faulty = stage(audited.where(F.col("status").isin(*manifests.FAULTS)))
+    faulty = audited.where(F.col("status").isin(*manifests.FAULTS))
+    return _report(faulty, "are stale, changed or missing")
+
+
+def _compare(spark: SparkSession, out_dir: str, workflow: str | None) -> int:
+    compared = compare_exports(ResultStore(spark, out_dir), workflow)
+    return _report(compared.where("status <> 'current'"), "differ from the stored models")
+
+
+def _report(faulty: DataFrame, fault: str) -> int:
+    """Print the first faulty files and their number; returns the exit status."""
+    faulty = stage(faulty)
     if found := faulty.count():
         faulty.show(truncate=False)
-    print(f"{found} files are stale, changed or missing")
+    print(f"{found} files {fault}")
     return int(found > 0)
 
 
@@ -130,6 +144,11 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("out_dir")
     export.add_argument("--workflow")
     export.add_argument("--dtd", help="the address of a document type to declare")
+    export.add_argument("--outdated", action="store_true", help="only where the XML differs")
+
+    compare = add("compare", _compare, "fail unless the XML files hold the stored models")
+    compare.add_argument("out_dir")
+    compare.add_argument("--workflow")
 
     audit = add("audit", _audit, "fail unless the result folders agree with their manifests")
     audit.add_argument("out_dir")

@@ -108,6 +108,35 @@ def replays(run_parameters: DataFrame, wanted: Iterable[str], *last_arguments: i
     )
 
 
+def differences(exported: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Per file, what writing `pieces` would do to the records that were `exported` before.
+
+    ``kept``, ``added`` and ``removed`` count records, repeats included; one with a changed
+    attribute is both removed and added. The ``status`` is ``current``, ``outdated``, ``unexported``
+    if only the pieces have the file, or ``vanished`` if they lack it. Only digests are shuffled.
+    """
+    file, digest = ["workflow", "file_name"], "unhex(sha2(btrim(text, '\n'), 256)) AS digest"
+    old = exported.selectExpr(*file, digest, "1 AS old", "0 AS new")
+    new = pieces.where("is_record").selectExpr(*file, digest, "0 AS old", "1 AS new")
+    status = """CASE
+        WHEN old = 0 THEN 'unexported'
+        WHEN new = 0 THEN 'vanished'
+        WHEN kept < greatest(old, new) THEN 'outdated'
+        ELSE 'current'
+    END"""
+    totals = [F.sum(side).alias(side) for side in ("old", "new")]
+    return (
+        old.union(new)
+        .groupBy(*file, "digest")
+        .agg(*totals)
+        .groupBy(*file)
+        .agg(*totals, F.sum(F.least("old", "new")).alias("kept"))
+        .selectExpr(
+            *file, f"{status} AS status", "kept", "new - kept AS added", "old - kept AS removed"
+        )
+    )
+
+
 def _documents(rows: DataFrame, dtd: str | None) -> DataFrame:
     prologue = PROLOGUE.format(doctype=f'<!DOCTYPE platform SYSTEM "{dtd}">\n' if dtd else "")
     return rows.select("workflow", "file_name").distinct().withColumn("prologue", F.lit(prologue))

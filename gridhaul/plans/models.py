@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridhaul.filesystem import Folder
 from gridhaul.operators import (
     bandwidth,
     deployment,
@@ -19,13 +20,15 @@ from gridhaul.operators import (
 from gridhaul.operators.deployment import CentralHosts
 from gridhaul.operators.groups import lookup, union_all
 from gridhaul.plans.network import corrected_transfers, measurements
-from gridhaul.sources import manifests, result_folders
-from gridhaul.sources.store import Release, ResultStore
+from gridhaul.sources import manifests, model_files, result_folders
+from gridhaul.sources.store import Release, ResultStore, among
 from gridhaul.sources.tables import Tables, restricted
 from gridhaul.workspace import background_jobs, stage
 
 log = logging.getLogger(__name__)
 
+MODEL_TABLES = ("platforms", "deployments")
+
 
 def write_platforms(
     release: Release,
@@ -86,9 +89,34 @@ def export_stored_models(
     store: ResultStore, workflow: str | None = None, dtd: str | None = None
 ) -> DataFrame:
     """Write the platforms and deployments of a store as XML into its result folders."""
-    tables = ("platforms", "deployments")
-    modelled = union_all(map(store.workflows, tables))
-    workflows, *stored = restricted(workflow, modelled, *map(store.read, tables))
+    workflows, *stored = _stored_models(store, workflow)
+    return export(store, workflows, model_documents(*stored, dtd))
+
+
+def compare_exports(store: ResultStore, workflow: str | None = None) -> DataFrame:
+    """Hold the XML in a store's result folders against its models; see `documents.differences`.
+
+    A file passes the audit for as long as nobody touches it, even when a refresh has rebuilt its
+    model since. This finds such files. One that fails the audit counts as ``unexported``.
+    """
+    _, *stored = _stored_models(store, workflow)
+    pieces = union_all(model_documents(*stored))
+    if workflow and workflow not in Folder(store.spark, store.root):
+        return documents.differences(pieces.limit(0), pieces)
+    exported = model_files.read_records(store.spark, store.root, workflow)
+    return documents.differences(exported, pieces)
+
+
+def export_outdated_models(
+    store: ResultStore, workflow: str | None = None, dtd: str | None = None
+) -> DataFrame:
+    """As `export_stored_models`, but only for workflows that `compare_exports` finds fault with.
+
+    The files returned are thus those of the workflows that need to be simulated again.
+    """
+    faulty = compare_exports(store, workflow).where("status <> 'current'")
+    workflows = stage(faulty.select("workflow").distinct())
+    stored = map(among(workflows), map(store.read, MODEL_TABLES))
     return export(store, workflows, model_documents(*stored, dtd))
 
 
@@ -243,6 +271,12 @@ def export_model_xml(
     return files.where(manifests.is_model())
 
 
+def _stored_models(store: ResultStore, workflow: str | None) -> tuple[DataFrame, ...]:
+    """The workflows that were ever modelled, their platforms and their deployments."""
+    modelled = union_all(map(store.workflows, MODEL_TABLES))
+    return restricted(workflow, modelled, *map(store.read, MODEL_TABLES))
+
+
 def _platforms(tables: Tables, wanted: Iterable[str]) -> DataFrame:
     measured = measurements(tables.file_transfers, tables.job_dumps, tables.worker_nodes)
     return platform.elements(measured, wanted)
