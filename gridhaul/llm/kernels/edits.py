@@ -1,12 +1,12 @@
 """Finding and confirming strings within a few edits of each other, many at a time."""
 
-from collections import Counter
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import product
 from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gridhaul.llm.kernels.arrays import Ragged, code_points, mixed, slices
 from gridhaul.llm.kernels.meetings import Test
@@ -93,23 +93,39 @@ class Tolerance:
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def telling_cuts(self, sample: pa.Array) -> list[int] | None:
-        """Bounds of segments, from 0 to the end, that tell distinct strings of one length apart.
+        """Bounds of segments, from 0 to the shortest one's end, that tell distinct strings apart.
 
         Any cuts find every match. These give each segment an equal share of the places where
-        strings differ from their neighbours in sorted order, so they fall into a template's slots.
-        None if too many pairs of the sample would still share a segment.
+        strings differ from their sorted neighbours of the same length, so they fall into a
+        template's slots. None if too many pairs of the sample would still share a segment, in its
+        place or shifted.
         """
         if len(sample) < 2:
             return None
-        letters = code_points(sample.sort()).values.reshape(len(sample), -1)
-        length, differs = letters.shape[1], letters[1:] != letters[:-1]
+        sample = sample.sort()
+        sample = sample.take(pc.sort_indices(pc.utf8_length(sample)))
+        lengths = pc.utf8_length(sample).to_numpy()
+        length = int(lengths[0])
+        heads = code_points(pc.utf8_slice_codeunits(sample, 0, length))
+        letters = heads.values.reshape(len(sample), -1)
+        differs = letters[1:] != letters[:-1]
+        differs = differs[(lengths[1:] == lengths[:-1]) & differs.any(axis=1)]
+        if not len(differs):
+            return None
         parts = int(self.edits(length)) + 1
         weights = sum(row / np.count_nonzero(row) for row in differs) / len(differs)
         inner = np.searchsorted(np.cumsum(weights) - weights / 2, np.arange(1, parts) / parts)
         cuts = [0, *inner.tolist(), length]
-        segments = (map(bytes, letters[:, start:end]) for start, end in pairwise(cuts))
-        meeting = sum(comb(n, 2) for found in segments for n in Counter(found).values())
-        return cuts if meeting <= MOST_STILL_MEETING * comb(len(sample), 2) else None
+        is_telling = self._meetings(sample, cuts) <= MOST_STILL_MEETING * comb(len(sample), 2)
+        return cuts if is_telling else None
+
+    def _meetings(self, strings: pa.Array, cuts: list[int]) -> int:
+        """The pairs of strings in the lists that `cuts` make, as far as these have an owner."""
+        each = Ragged(np.tile(cuts, len(strings)), np.arange(len(strings) + 1) * len(cuts))
+        keys, rows, is_own = self.segment_keys(strings, each)
+        entries = np.stack([keys.view(np.int64), rows])[:, np.isin(keys, keys[is_own])]
+        _, members = np.unique(np.unique(entries, axis=1)[0], return_counts=True)
+        return sum(comb(n, 2) for n in members.tolist())
 
     def test(self, strings: Ragged) -> Test:
         """Tells which pairs of `strings` match: by their signatures, and then by edit distance."""

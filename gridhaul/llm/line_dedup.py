@@ -42,6 +42,8 @@ from gridhaul.operators.groups import lookup, union_all
 from gridhaul.workspace import stage
 
 LONG_LIST, SAMPLE_LINES = 256, 64
+# A pass cuts no list longer than this share of the longest one that the pass before it cut.
+MOST_LEFT = 0.8
 ENTRY = ["list", "node", "is_own"]
 CUTS = pa.list_(pa.int64())
 DIGEST = ["digest_high", "digest_low"]
@@ -141,6 +143,7 @@ def _split_long_lists(
     """Tables of ``list``, ``node`` and ``is_own`` in which the same matches meet as in `entries`.
 
     The members of a long list are cut anew, into lists of their own, for as long as that helps.
+    A sample can misjudge that, so the lists must also get shorter from pass to pass.
     """
 
     def segments(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -152,17 +155,21 @@ def _split_long_lists(
             yield mixed(keys ^ mixed(parents.view(np.uint64))), 2 * nodes + (were_own & is_own)
 
     owner = F.min(F.when(F.col("is_own") == 1, F.col("node"))).alias("owner")
+    can_be_cut = F.isnotnull("owner")
     while True:
         sizes = entries.groupBy("list").agg(F.count("*").alias("members"), owner)
         long_lists = stage(sizes.where(F.col("members") > long_list))
-        cuts = _new_cuts(entries, long_lists.where("owner IS NOT NULL"), lines, tolerance)
+        cuts = _new_cuts(entries, long_lists.where(can_be_cut), lines, tolerance)
         spent = long_lists.where("owner IS NULL").select("list").union(cuts.select("list"))
         yield lookup(entries, broadcast_if_small(spent), ["list"], "left_anti")
         if cuts.isEmpty():
             return
         crowded = lookup(entries, broadcast_if_small(cuts), ["list"], "inner")
-        expected = crowded.count() * len(tolerance.probes())
-        shared = shared_postings(crowded.join(lines, "node"), segments, expected)
+        cut_lists = long_lists.join(cuts, "list")
+        members, longest = cut_lists.select(F.sum("members"), F.max("members")).first()
+        can_be_cut = F.isnotnull("owner") & (F.col("members") <= MOST_LEFT * longest)
+        expected = members * len(tolerance.probes())
+        shared = shared_postings(crowded.join(lines, "node"), segments, expected).distinct()
         entries = stage(shared.selectExpr("key", "owner div 2", "owner & 1").toDF(*ENTRY))
 
 
@@ -175,8 +182,7 @@ def _new_cuts(
     """
 
     def choose(sample: pa.Table) -> pa.Table:
-        length = pc.min(pc.utf8_length(sample["line"])).as_py()
-        cuts = tolerance.telling_cuts(pc.utf8_slice_codeunits(sample["line"], 0, length).unique())
+        cuts = tolerance.telling_cuts(sample["line"].unique())
         return sample.select(["list"])[:1].append_column("cuts", pa.array([cuts], CUTS))
 
     if long_lists.isEmpty():

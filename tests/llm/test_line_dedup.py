@@ -14,6 +14,7 @@ from gridhaul.llm import line_dedup
 from gridhaul.llm.kernels.arrays import code_points, ragged_of
 from gridhaul.llm.kernels.edits import FEW_PAIRS, Tolerance, banded_distances, signatures
 from gridhaul.llm.line_dedup import drop_repeated_lines
+from gridhaul.workspace import stage
 from tests.llm.support import classes_of, documents, levenshtein, prose, with_clashes
 
 SHORT = st.text("ab\0é", max_size=9)
@@ -83,6 +84,26 @@ def test_lines_of_one_template_are_cut_anew_and_not_paired(spark, monkeypatch):
     assert pairs[0] < len(lines)
 
 
+@pytest.mark.parametrize("is_misjudged", [False, True])
+def test_cutting_ends_for_lines_that_share_a_shifted_tail(spark, monkeypatch, is_misjudged):
+    rng, passes, new_cuts = random.Random(23), [], line_dedup._new_cuts
+
+    def counting(entries, long_lists, *others):
+        passes.append(long_lists.count())
+        assert len(passes) <= 3
+        if is_misjudged:
+            cuts = f"array(0L, 20L, 40L, {8 + len(tail)}L) AS cuts"
+            return stage(long_lists.selectExpr("list", cuts))
+        return new_cuts(entries, long_lists, *others)
+
+    # Made-up lines, whose first words have three lengths.
+    tail = " starts a sentence whose remainder is the same in every one of these lines, to its end"
+    lines = ["".join(rng.choices(ascii_lowercase, k=8 + n % 3)) + tail for n in range(600)]
+    monkeypatch.setattr(line_dedup, "_new_cuts", counting)
+    found = drop_repeated_lines(documents(spark, list(enumerate([*lines, "x" + lines[0]]))))
+    assert [row.doc_id for row in found.where("text = ''").collect()] == [len(lines)]
+
+
 @pytest.mark.parametrize(("session", "long_list"), [("spark", 256), ("shuffling_spark", 12)])
 def test_the_first_line_of_each_class_stays(request, session, long_list):
     rng, tolerance = random.Random(9), Tolerance()
