@@ -14,6 +14,8 @@ WIDE_AREA_LATENCY_US = 500
 LIMITER_LATENCY_US = 0
 
 ATTRIBUTES = ["bandwidth_bps", "latency_us", "sharing_policy"]
+# An average has the effect of sharing in it, so its link must not be shared once more.
+UNSHARED_VARIANTS = ("avg", "asym_avg")
 
 
 def of_ses(estimates: DataFrame) -> DataFrame:
@@ -69,9 +71,9 @@ def _as_capacities(rows: DataFrame) -> DataFrame:
 
 
 def _variant(statistic: str, latency_us: int, name: str | None = None) -> str:
-    """An average has the effect of sharing in it, so its link must not be shared once more."""
-    policy = f"'{UNSHARED}'" if statistic == "avg" else "string(NULL)"
-    return f"'{name or statistic}', {statistic}_bps, {latency_us}, {policy}"
+    name = name or statistic
+    policy = f"'{UNSHARED}'" if name in UNSHARED_VARIANTS else "string(NULL)"
+    return f"'{name}', {statistic}_bps, {latency_us}, {policy}"
 
 
 def _elements(

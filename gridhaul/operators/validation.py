@@ -1,6 +1,9 @@
 """Holding the models of a workflow against what was measured, before anything is simulated."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions import names, units
@@ -33,32 +36,35 @@ def ranked_scenarios(
     the same transfers: those with a size, a duration and a way that is complete in every one.
 
     `corrected` is `timeline.corrected` with ``file_size`` and ``duration_cs``. Links are looked up
-    once per way, not per transfer.
+    once per way, not per transfer, and scenarios are columns until the rows are one per workflow.
     """
     usable = corrected.where(
         "file_type <> 'Upload Test' AND cluster IS NOT NULL AND file_size > 0 AND duration_cs > 0"
     )
     ways = lookup(usable[PATH].distinct(), cluster_sites, cluster_sites.columns, "left_semi")
-    scopes = dict.fromkeys(SHARED_BY.values())
-    offer = F.least("unshared_bps", *(F.expr(f"{s}_bps / concurrency_{s}") for s in scopes))
     measured = F.col("duration_cs") / 100
-    modelled = units.LATENCY_CS / 100 + F.col("file_size").cast("double") * 8 / offer
-    # The window sees one row per scenario.
-    errors = F.collect_list("error").over(Window.partitionBy("workflow"))
+    modelled = {name: F.col(f"seconds_{name}") for name in scenarios.ALL}
+    models = (
+        F.struct(
+            F.lit(name).alias("scenario"),
+            F.sum(seconds).alias("modelled_s"),
+            F.avg(F.abs(F.ln(seconds / measured))).alias("error"),
+        )
+        for name, seconds in modelled.items()
+    )
     better = F.filter("errors", lambda error: F.col("error") - error > ERROR_TOLERANCE)
     return (
         lookup(usable, _narrowest_links(ways, estimates), PATH, "inner")
-        .select("*", F.inline("models"))
-        .groupBy("workflow", "scenario")
+        .withColumns({f"seconds_{name}": _modelled_seconds(name) for name in modelled})
+        .groupBy("workflow")
         .agg(
             F.count("*").alias("transfers"),
             F.sum(measured).alias("measured_s"),
-            F.sum(modelled).alias("modelled_s"),
-            F.avg(F.abs(F.ln(modelled / measured))).alias("error"),
+            F.array(*models).alias("models"),
         )
-        .withColumn("errors", errors)
+        .select("*", F.col("models.error").alias("errors"), F.inline("models"))
         .withColumn("rank", F.size(better) + 1)
-        .drop("errors")
+        .select("workflow", "scenario", "transfers", "measured_s", "modelled_s", "error", "rank")
     )
 
 
@@ -111,33 +117,48 @@ def replay_problems(
     return found.select(*process, "problem", "name")
 
 
+def _modelled_seconds(scenario: str) -> Column:
+    def offer(family: str, variant: str) -> Column:
+        least = F.col(f"{scenario}_{family}")
+        is_unshared = variant in links.UNSHARED_VARIANTS
+        return least if is_unshared else least / F.col(f"concurrency_{SHARED_BY[family]}")
+
+    smallest = F.least(*(offer(*choice) for choice in _link_choices(scenario)))
+    return units.LATENCY_CS / 100 + F.col("file_size").cast("double") * 8 / smallest
+
+
 def _narrowest_links(ways: DataFrame, estimates: DataFrame) -> DataFrame:
-    """The ways whose links are all defined, with ``models``: the least bandwidths per scenario."""
-    crossings = [
-        f"'{scenario}', {link}"
-        for scenario, choices in scenarios.ALL.items()
-        for link in _crossed_links(choices)
-    ]
-    stacked = f"stack({len(crossings)}, {', '.join(crossings)}) AS (scenario, id)"
-    hops = ways.selectExpr("*", stacked)
-    least = [
-        F.min(F.when(F.col("shared_by") == scope, F.col("bandwidth_bps"))).alias(f"{scope}_bps")
-        for scope in dict.fromkeys([*SHARED_BY.values(), "unshared"])
-    ]
+    """The ways whose links are all defined, with the least bandwidth as ``<scenario>_<family>``.
+
+    The scenarios cross the same few links of a way, so each is looked up once for all of them.
+    Labels can coincide, so a link may have definitions in any family.
+    """
+    crossed = {name: _crossed_links(choices) for name, choices in scenarios.ALL.items()}
+    ids = list(dict.fromkeys(link for way in crossed.values() for link in way))
+    least, is_whole = [], []
+    for scenario, way in crossed.items():
+        is_crossed = F.col("hop").isin([ids.index(link) for link in way])
+        offers = {family: f"{family}_{variant}" for family, variant in _link_choices(scenario)}
+        least += [
+            F.min(F.when(is_crossed, F.col(offer))).alias(f"{scenario}_{family}")
+            for family, offer in offers.items()
+        ]
+        is_whole.append(~is_crossed | F.isnotnull(F.coalesce(*offers.values())))
+    hops = ways.selectExpr("*", f"posexplode(array({', '.join(ids)})) AS (hop, id)")
     return (
-        lookup(hops, _definitions(estimates), ["workflow", "scenario", "id"])
-        .groupBy(*PATH, "scenario")
-        .agg(
-            F.struct("scenario", *least).alias("model"),
-            F.every(F.isnotnull("shared_by")).alias("whole"),
-        )
-        .where("whole")
+        lookup(hops, _definitions(estimates), ["workflow", "id"])
         .groupBy(*PATH)
-        .agg(F.collect_list("model").alias("models"))
-        .where(F.size("models") == len(scenarios.ALL))
+        .agg(*least, F.every(reduce(and_, is_whole)).alias("is_whole"))
+        .where("is_whole")
+        .drop("is_whole")
     )
 
 
+def _link_choices(scenario: str) -> list[tuple[str, str]]:
+    """The families of links that a scenario uses, each with its variant."""
+    return [choice for choice in scenarios.ALL[scenario].items() if choice[0] in SHARED_BY]
+
+
 def _crossed_links(choices: dict[str, str]) -> list[str]:
     """The links between a cluster and an SE in one scenario, as SQL expressions."""
     own, limiter = names.own_link("cluster"), names.se_link()
@@ -152,7 +173,7 @@ def _crossed_links(choices: dict[str, str]) -> list[str]:
 
 
 def _definitions(estimates: DataFrame) -> DataFrame:
-    """Every link of every scenario, with the scope that it is ``shared_by``."""
+    """One row per link ``id``, with its least bandwidth as ``<family>_<variant>``."""
     families = (
         links.of_ses,
         links.of_se_directions,
@@ -161,17 +182,10 @@ def _definitions(estimates: DataFrame) -> DataFrame:
         links.of_clusters,
         links.of_cluster_links,
     )
-    kind = F.concat_ws(" ", "family", "variant")
-    users = (
-        F.when(kind.isin([" ".join(choice) for choice in choices.items()]), scenario)
-        for scenario, choices in scenarios.ALL.items()
-    )
-    scope = F.create_map(*(F.lit(name) for entry in SHARED_BY.items() for name in entry))
-    is_unshared = F.col("sharing_policy") == workers.UNSHARED
-    return union_all(family(estimates) for family in families).select(
-        "workflow",
-        F.explode(F.array_compact(F.array(*users))).alias("scenario"),
-        "id",
-        "bandwidth_bps",
-        F.when(is_unshared, "unshared").otherwise(scope[F.col("family")]).alias("shared_by"),
+    used = dict.fromkeys(choice for name in scenarios.ALL for choice in _link_choices(name))
+    least = (
+        F.expr(f"min(IF(family = '{family}' AND variant = '{variant}', bandwidth_bps, NULL))")
+        .alias(f"{family}_{variant}")
+        for family, variant in used
     )
+    return union_all(family(estimates) for family in families).groupBy("workflow", "id").agg(*least)
