@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from gridhaul.operators.catalog import LOCATION_SEPARATOR
 from gridhaul.operators.groups import lookup
+from gridhaul.operators.membership import lookup_few
 from gridhaul.operators.transfers import complete, once
 from gridhaul.schemas import DOWNLOAD
 from gridhaul.workspace import stage
@@ -24,6 +25,8 @@ TELLING_BYTES = 50_000_000
 GATE_INPUTS = "inputs/gate/"
 # Transfers do not name their file, so within a workflow its size stands for it.
 INPUT = ["workflow", "file_size"]
+# A task prices about so many pairs of a download and an SE.
+PAIRS_PER_TASK = 4_000_000
 ADDITIONS = (
     "workflow string, file_path string, rank int, se string, saved_ms long, remaining_ms long"
 )
@@ -69,16 +72,27 @@ def placements(transfers: DataFrame, catalog: DataFrame) -> DataFrame:
     of_gates = downloads.where("job_type = 'gate'").select(*INPUT, "site_name", "time_ms")
     measured = of_gates.groupBy(*INPUT).agg(F.sum("time_ms").alias("measured_ms"))
     files = stage(_gate_inputs(catalog).join(measured, INPUT))
-    needs = lookup(of_gates, files.select(*INPUT), INPUT, "left_semi")
+    needs = stage(lookup(of_gates, files.select(*INPUT), INPUT, "left_semi"))
+    rates = stage(link_rates(downloads))
+    tasks = _tasks(needs, rates)
     savings = (
-        lookup(needs, stage(link_rates(downloads)), ["site_name"], "inner")
+        lookup_few(needs.repartition(tasks, *INPUT, "site_name"), rates, ["site_name"], "inner")
         .selectExpr("*", f"time_ms - {LATENCY_MS} - file_size div rate AS saved_ms")
         .where("saved_ms > 0")
         .groupBy(*INPUT, "site_name", "se")
         .agg(F.sum("saved_ms").alias("saved_ms"))
     )
     schema = to_arrow_schema(StructType.fromDDL(ADDITIONS))
-    return files.groupBy(*INPUT).cogroup(savings.groupBy(*INPUT)).applyInArrow(greedily, ADDITIONS)
+    files, savings = (rows.repartition(tasks, *INPUT).groupBy(*INPUT) for rows in (files, savings))
+    return files.cogroup(savings).applyInArrow(greedily, ADDITIONS)
+
+
+def _tasks(needs: DataFrame, rates: DataFrame) -> int:
+    """A download is paired with each SE of its site, which adaptive execution cannot foresee."""
+    downloads, ses = (rows.groupBy("site_name").count() for rows in (needs, rates))
+    both = downloads.join(ses.withColumnRenamed("count", "ses"), "site_name")
+    (pairs,) = both.selectExpr("zeroifnull(sum(count * ses))").first()
+    return max(needs.sparkSession.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
 
 
 def _gate_inputs(catalog: DataFrame) -> DataFrame:

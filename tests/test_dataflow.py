@@ -132,3 +132,14 @@ def test_placements_are_those_of_pricing_every_download_anew(spark):
             holders.append(se)
     assert max(row[2] for row in expected) > 2
     assert placed(spark, downloads + downloads[:9], catalog) == sorted(expected)
+
+
+def test_replicas_are_priced_in_as_many_tasks_as_the_pairs_need(spark, monkeypatch):
+    monkeypatch.setattr(replicas, "PAIRS_PER_TASK", 1, raising=False)
+    count = spark.sparkContext.defaultParallelism + 1
+    rows = [download(n, "slow.xa", "A", LARGE, 101_000) for n in range(count)]
+    rows += [download(count, "fast.xa", "A", LARGE, 2000, "other")]
+    inputs = frame(spark, [("w", "inputs/gate/a", LARGE, "slow.xa")], "input_catalog")
+    found = replicas.placements(frame(spark, rows, "file_transfers"), inputs)
+    assert found.rdd.getNumPartitions() == 2 * count
+    assert tuples(found, "se", "saved_ms") == [("fast.xa", 99_000 * count)]
