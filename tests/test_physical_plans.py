@@ -40,6 +40,10 @@ def test_a_job_forces_no_broadcast_no_product_and_no_single_task(plan_of, job):
     assert plan.count("Exchange") <= SHUFFLES[job]
 
 
+def test_routes_meet_their_links_in_one_shuffle(plan_of):
+    assert plan_of("route_capacities").count("Exchange") == 1
+
+
 def test_filters_and_column_choices_reach_the_scans(plan_of):
     plan = plan_of("transfer_timeline")
     assert "In(up_down, [0,1,2])" in plan
