@@ -3,6 +3,7 @@
 The work is a sort and a search (see `sweep`), so it grows with the number of intervals and not
 with how many of them overlap. This module decides which rows meet in a task:
 
+* A group is the rows that agree on the keys and on the columns that all scopes have in common.
 * A light group is shuffled once, and one pass serves all scopes.
 * A heavy group is taken apart by scope and resource, which makes most of it light again.
 * A resource that is heavy still is cut into tiles of time. A tile sees only the intervals that
@@ -55,10 +56,12 @@ def measure_overlap(
     begin. The concurrency is the harmonic mean of that count over ``slices`` equal parts of the
     interval, and at least 1.
     """
+    named = dict.fromkeys(name for columns in scopes.values() for name in columns)
+    group = [*keys, *(name for name in named if all(name in own for own in scopes.values()))]
     measured = by_group_size(
         intervals,
-        keys,
-        light=partial(_in_one_pass, keys=keys, scopes=scopes),
+        group,
+        light=partial(_in_one_pass, keys=group, scopes=scopes),
         heavy=partial(_scope_by_scope, keys=keys, scopes=scopes, row_id=row_id),
         sizing=sizing,
         costly=True,

@@ -108,3 +108,11 @@ def test_a_crowd_at_one_instant_is_counted_without_pairs(spark):
     measured = measure_overlap(intervals, ["run"], {"se": ["se"]}, ["id"])
     figures = measured.groupBy("overlaps_se", F.round("concurrency_se", 3)).count().collect()
     assert [tuple(row) for row in figures] == [(crowd, crowd, crowd)]
+
+
+def test_a_large_group_of_small_resources_is_measured_in_one_pass(splitting_spark, capsys):
+    rows = [(n, "run", f"se{n // 2}", "site", 0, 10, 1) for n in range(20)]
+    found = measure_overlap(frame(splitting_spark, rows, SCHEMA), ["run"], SCOPES, ["id"])
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert [(row.overlaps_se, row.overlaps_link) for row in found.collect()] == [(2, 2)] * len(rows)
