@@ -7,7 +7,9 @@ from gridhaul.functions import hosts, names, units
 from gridhaul.functions.text import spelled
 from gridhaul.operators.groups import lookup
 from gridhaul.schemas import WORKER_NODES
+from gridhaul.workspace import stage
 
+HOST = ["workflow", "worker"]
 CLUSTER_TRAITS = ["prefix", "suffix", "cores", "mips", "net_mbps", "site_name", "close_se"]
 # Speed readings of equal machines differ a little, so they are taken to the nearest ten.
 MIPS_STEP = 10
@@ -114,6 +116,14 @@ def with_cluster(rows: DataFrame, workers: DataFrame) -> DataFrame:
     return found.select(*rows.columns, F.coalesce("by_name", "by_hostname").alias("cluster"))
 
 
+def host_clusters(rows: DataFrame, workers: DataFrame) -> DataFrame:
+    """A staged table of each ``workflow`` and ``worker`` in `rows` that has a ``cluster``.
+
+    Where a host has many rows, joining them to this moves them once, and `with_cluster` twice.
+    """
+    return stage(with_cluster(rows[HOST].distinct(), workers).where("cluster IS NOT NULL"))
+
+
 def _cluster_name() -> Column:
     cores, mips = spelled(F.col("cores")), spelled(units.mips("mips", MIPS_STEP))
     hardware = [F.lit("-"), cores, F.lit("cores-at-"), mips, F.lit("MIPS")]

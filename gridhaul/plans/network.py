@@ -33,7 +33,7 @@ def corrected_transfers(
     """From the archive to `timeline.corrected`. Only the cluster scopes need the workers."""
     timed = timeline.timed(file_transfers, job_dumps)
     if worker_nodes is not None:
-        timed = workers.with_cluster(timed, worker_nodes)
+        timed = _with_cluster(timed, file_transfers, worker_nodes)
     return timeline.corrected(timed, scopes, file_transfers, carried)
 
 
@@ -93,8 +93,10 @@ def transfer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each transfer to its SE, site and cluster, and to the links between them."""
     tables = Tables(spark, data_dir)
-    ends = transfers.once(_observed(tables), "direction", "se", "site_name", "worker")
-    return timeline.with_link_labels(workers.with_cluster(ends, tables.worker_nodes)).drop("worker")
+    placed = _with_cluster(_observed(tables), tables.file_transfers, tables.worker_nodes)
+    # Copies have the same worker, so the shuffle of that join has brought them together.
+    ends = transfers.once(placed, "direction", "se", "site_name", "worker", "cluster")
+    return timeline.with_link_labels(ends).drop("worker")
 
 
 def transfer_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +230,12 @@ def _observed(tables: Tables) -> DataFrame:
     return timeline.timeable(tables.file_transfers, tables.job_dumps)
 
 
+def _with_cluster(rows: DataFrame, file_transfers: DataFrame, worker_nodes: DataFrame) -> DataFrame:
+    """`workers.with_cluster` for rows that are made from `file_transfers`."""
+    clusters = workers.host_clusters(transfers.of_workers(file_transfers), worker_nodes)
+    return rows.join(clusters, workers.HOST, "left").select(*rows.columns, "cluster")
+
+
 def _estimates(tables: Tables, *scopes: str) -> DataFrame:
     needs_clusters = any("cluster" in SCOPES[scope] for scope in scopes)
     worker_nodes = tables.worker_nodes if needs_clusters else None

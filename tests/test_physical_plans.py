@@ -50,6 +50,12 @@ def test_filters_and_column_choices_reach_the_scans(plan_of):
     assert "struct<workflow:string,job_id:bigint,download_start:bigint,upload_start:bigint>" in plan
 
 
+def test_transfers_meet_their_clusters_and_their_copies_in_one_shuffle(plan_of):
+    plan = plan_of("transfer_links")
+    assert "hostname" not in plan
+    assert plan.count("Exchange") <= 5
+
+
 def test_a_log_is_split_into_lines_once_and_not_shuffled_by_key(plan_of):
     plan = plan_of("log_transfer_records")
     assert plan.count("split(content") == 1
