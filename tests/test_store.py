@@ -8,7 +8,7 @@ import pytest
 
 from gridhaul import workspace
 from gridhaul.sources import store as store_module
-from gridhaul.sources.store import ResultStore, UnknownTableError
+from gridhaul.sources.store import ResultStore, UnknownTableError, by_workflow
 from tests.support import frame, tuples
 
 
@@ -114,3 +114,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_copies_are_dropped_in_the_shuffle_that_arranges_a_table(spark, capsys):
+    rows = spark.range(40).selectExpr("string(id % 2) AS workflow", "id % 10 AS seq")
+    arranged = by_workflow(rows, drop_copies=True)
+    arranged.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(row.seq for row in arranged.collect()) == list(range(10))
