@@ -193,3 +193,21 @@ def test_every_line_is_either_loaded_or_set_aside_with_its_text(
     rejected = store.read(f"rejected_{subject}")
     assert not rejected.isEmpty()
     assert_same_rows(rejected, faulty.select("workflow", "line_no", "status", "line"))
+
+
+def test_only_the_pieces_of_heavy_files_are_staged(splitting_spark, tmp_path, monkeypatch):
+    stage, staged = text_files.stage, set()
+
+    def noting(rows):
+        if "text" in rows.columns:
+            staged.update(row.file_name for row in rows.collect())
+        return stage(rows)
+
+    monkeypatch.setattr(text_files, "stage", noting)
+    monkeypatch.setattr("gridhaul.operators.groups.stage", noting)
+    rows = [("w", "long" if n > 1 else "short", n, f"{n} ", True) for n in range(20)]
+    schema = "workflow string, file_name string, n int, text string, is_record boolean"
+    text_files.write_pieces(frame(splitting_spark, rows, schema), str(tmp_path), ["n"])
+    assert staged == {"long"}
+    assert (tmp_path / "w/short").read_text() == "0 1 "
+    assert (tmp_path / "w/long").read_text().split() == [str(n) for n in range(2, 20)]
