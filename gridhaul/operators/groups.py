@@ -22,6 +22,8 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 # With more heavy groups than this they are no longer listed, and all rows take the heavy path.
 MAX_LISTED_GROUPS = 10_000
 RANGE_CHUNK = 10_000
+# A task that sorts its rows several times gets about this many, so that they stay in memory.
+TASK_ROWS = 250_000
 
 Transformation = Callable[[DataFrame], DataFrame]
 Order = Sequence[Column | str]
@@ -69,11 +71,42 @@ def by_group_size(
     rows = stage(rows) if costly else rows
     if len(found) > MAX_LISTED_GROUPS:
         return heavy(rows)
-    hashes = ", ".join(f"{key_hash}L" for key_hash in found)
-    is_heavy = F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
+    is_heavy = _has_hash(keys, found)
     return light(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy)))
 
 
+def by_joint_size(
+    tables: Sequence[DataFrame],
+    key: str,
+    light: Callable[..., DataFrame],
+    heavy: Callable[..., DataFrame],
+) -> DataFrame:
+    """As `by_group_size`, for groups that span `tables`; each path gets its part of every table."""
+    members = union_all(rows.select(key) for rows in tables)
+    if not (found := _heavy_groups(members, [key], max_group_rows(members.sparkSession))):
+        return light(*tables)
+    if len(found) > MAX_LISTED_GROUPS:
+        return heavy(*tables)
+    is_heavy = _has_hash([key], found)
+    light_rows = light(*(rows.where(~is_heavy) for rows in tables))
+    return light_rows.unionByName(heavy(*(rows.where(is_heavy) for rows in tables)))
+
+
+def gathered(tables: Sequence[DataFrame], key: str, sizing: DataFrame) -> DataFrame:
+    """Stack `tables` and bring each light group into one task; `sizing` has about as many rows.
+
+    Windows over the parts of a group then need no further shuffle. The number of tasks is fixed
+    here because adaptive execution judges by compressed bytes, which say little about a sort.
+    """
+    tasks = max(sizing.count() // TASK_ROWS, sizing.sparkSession.sparkContext.defaultParallelism)
+    return union_all(tables).repartition(tasks, key)
+
+
+def _has_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    listed = ", ".join(f"{key_hash}L" for key_hash in hashes)
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})")
+
+
 def _heavy_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> list[int]:
     """The hashes of the keys with more than `limit` rows, counted once per frame."""
     lock, known = _counted.setdefault(rows, (threading.Lock(), {}))
@@ -130,10 +163,7 @@ def running_totals(
     """
 
     def in_window(groups: DataFrame) -> DataFrame:
-        if drop_copies:
-            previous = F.lag(F.struct(*order)).over(Window.partitionBy(*keys).orderBy(*order))
-            groups = groups.withColumn("_is_copy", previous.eqNullSafe(F.struct(*order)))
-            groups = groups.where("NOT _is_copy").drop("_is_copy")
+        groups = once_in_window(groups, keys, order) if drop_copies else groups
         return totals_in_window(groups, keys, order, sums)
 
     def in_blocks(groups: DataFrame) -> DataFrame:
@@ -177,6 +207,13 @@ def dense_ranked(
     return by_group_size(rows, keys, in_window, in_blocks, sizing, costly=costly)
 
 
+def once_in_window(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """One row for each value of `order`, in groups that are known to fit into a task."""
+    previous = F.lag(F.struct(*order)).over(Window.partitionBy(*keys).orderBy(*order))
+    marked = rows.withColumn("_is_copy", previous.eqNullSafe(F.struct(*order)))
+    return marked.where("NOT _is_copy").drop("_is_copy")
+
+
 def totals_in_window(
     rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column]
 ) -> DataFrame:

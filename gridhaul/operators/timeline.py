@@ -7,12 +7,12 @@ start of the upload phase. Times are whole centiseconds, so that ties are decide
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhaul.functions import names, units
-from gridhaul.operators import overlap
-from gridhaul.operators.groups import running_totals
+from gridhaul.operators import overlap, workers
+from gridhaul.operators.groups import gathered, once_in_window, running_totals, totals_in_window
 from gridhaul.operators.jobs import distinct_jobs
 from gridhaul.operators.transfers import JOB, TRANSFER, of_workers
 from gridhaul.schemas import DOWNLOAD, UPLOAD, UPLOAD_TEST
@@ -22,6 +22,8 @@ RELEASE = "Release"
 PARTIAL_UPLOAD = "Partial Upload"
 GATE_DOWNLOADS = ("Wrapper", RELEASE, "Input")
 MERGE_DOWNLOADS = (RELEASE, "Input")
+TEST, PARTIAL_DOWNLOAD, SMALL_UPLOAD = "Upload Test", "Partial download", "Small Upload"
+FILE_TYPES = (TEST, *GATE_DOWNLOADS, PARTIAL_DOWNLOAD, PARTIAL_UPLOAD, SMALL_UPLOAD)
 
 # The resources that transfers of one workflow and direction compete for.
 SCOPES = {
@@ -36,6 +38,9 @@ SCOPES = {
 SLICE_CS = 10
 MAX_SLICES = 50
 
+IS_UPLOAD = f"up_down = {UPLOAD}"
+PHASE_STARTS = ("download_start", "upload_start")
+
 
 def timeable(transfers: DataFrame, dumps: DataFrame) -> DataFrame:
     """The transfers that `timed` covers, copies included, for work that needs no times."""
@@ -44,32 +49,32 @@ def timeable(transfers: DataFrame, dumps: DataFrame) -> DataFrame:
 
 def timed(transfers: DataFrame, dumps: DataFrame) -> DataFrame:
     """Each transfer of a job with known phases, with its file type, start, end and bandwidth."""
-    is_upload = f"up_down = {UPLOAD}"
-    so_far = {
-        "uploads": F.expr(f"int({is_upload})"),
-        "downloads": F.expr(f"int(up_down = {DOWNLOAD})"),
-        "upload_phase_cs": F.expr(f"IF({is_upload}, duration_cs, 0)"),
-        "download_phase_cs": F.expr(f"IF({is_upload}, 0, duration_cs)"),
-    }
-    lasting = of_workers(transfers).withColumn("duration_cs", units.centiseconds(F.col("time_ms")))
-    lasting = lasting.drop("source", "destination", "time_ms")
-    end = f"""CASE
-        WHEN {is_upload} THEN upload_start * 100 + upload_phase_cs
-        ELSE download_start * 100 + download_phase_cs
-    END"""
-    return (
-        running_totals(lasting, JOB, ["seq"], so_far, sizing=transfers, drop_copies=True)
-        .join(_phase_starts(dumps), JOB)
-        .withColumns(
-            {
-                "file_type": _file_type(),
-                "start_cs": F.expr(f"{end} - duration_cs"),
-                "end_cs": F.expr(end),
-                "bandwidth": units.bits_per_second(F.col("file_size"), F.col("duration_cs")),
-            }
-        )
-        .drop(*so_far)
-    )
+    lasting = _lasting(transfers)
+    summed = running_totals(lasting, JOB, ["seq"], _so_far(), sizing=transfers, drop_copies=True)
+    return _with_times(summed.join(_phase_starts(dumps), JOB))
+
+
+def timed_in_place(
+    transfers: DataFrame, dumps: DataFrame, worker_nodes: DataFrame | None = None
+) -> DataFrame:
+    """`timed` for light workflows, each of which is shuffled once and then stays in its task.
+
+    Jobs and workers travel with the transfers and meet them in windows. With `worker_nodes`, a
+    transfer also gets the ``cluster`` of `workers.with_cluster`.
+    """
+    starts = _started(dumps).select(*JOB, F.struct(*PHASE_STARTS).alias("starts"))
+    described = [] if worker_nodes is None else [workers.descriptions(worker_nodes)]
+    rows = gathered([_lasting(transfers), starts, *described], "workflow", sizing=transfers)
+    rows = workers.with_cluster_in_place(rows) if described else rows
+
+    job = ["_job", *JOB]
+    in_order = Window.partitionBy(*job).orderBy("seq")
+    whole_job = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumn("_job", F.xxhash64(*JOB))
+    rows = rows.withColumn("_starts", F.collect_set("starts").over(whole_job))
+    moved = once_in_window(rows, job, ["seq"]).where("starts IS NULL")
+    summed = totals_in_window(moved, job, ["seq"], _so_far())
+    return _with_times(summed.select("*", F.inline("_starts")).drop("_job", "_starts", "starts"))
 
 
 def with_link_labels(rows: DataFrame) -> DataFrame:
@@ -83,12 +88,13 @@ def corrected(
     scopes: Iterable[str] = SCOPES,
     sizing: DataFrame | None = None,
     carried: Iterable[str] = (),
+    in_place: bool = False,
 ) -> DataFrame:
     """Per scope, each transfer's overlap count, its concurrency, and its bandwidth times that.
 
     A transfer competes from the end of its latency to its own end. The cluster scopes need the
     column ``cluster``. `sizing` may be the transfer table itself, which is cheaper to count.
-    `carried` names further columns to keep.
+    `carried` names further columns to keep. `in_place` is for the rows of `timed_in_place`.
     """
     chosen = {scope: ("direction", *SCOPES[scope]) for scope in scopes}
     resources = [name for name in ("se", "site_name", "cluster") if name in timed_transfers.columns]
@@ -104,15 +110,48 @@ def corrected(
         "end_cs AS `end`",
         f"greatest(1, least({MAX_SLICES}, ({length} + {SLICE_CS - 1}) div {SLICE_CS})) AS slices",
     )
-    measured = overlap.measure_overlap(intervals, ["workflow"], chosen, TRANSFER, sizing)
+    measured = overlap.measure_overlap(intervals, ["workflow"], chosen, TRANSFER, sizing, in_place)
     return measured.drop("begin", "end", "slices").withColumns(
         {f"corrected_{scope}": F.expr(f"bandwidth * concurrency_{scope}") for scope in chosen}
     )
 
 
+def _lasting(transfers: DataFrame) -> DataFrame:
+    lasting = of_workers(transfers).withColumn("duration_cs", units.centiseconds(F.col("time_ms")))
+    return lasting.drop("source", "destination", "time_ms")
+
+
+def _so_far() -> dict[str, Column]:
+    """What is summed over a job's transfers up to each one."""
+    return {
+        "uploads": F.expr(f"int({IS_UPLOAD})"),
+        "downloads": F.expr(f"int(up_down = {DOWNLOAD})"),
+        "upload_phase_cs": F.expr(f"IF({IS_UPLOAD}, duration_cs, 0)"),
+        "download_phase_cs": F.expr(f"IF({IS_UPLOAD}, 0, duration_cs)"),
+    }
+
+
+def _with_times(summed: DataFrame) -> DataFrame:
+    end = f"""CASE
+        WHEN {IS_UPLOAD} THEN upload_start * 100 + upload_phase_cs
+        ELSE download_start * 100 + download_phase_cs
+    END"""
+    return summed.withColumns(
+        {
+            "file_type": _file_type(),
+            "start_cs": F.expr(f"{end} - duration_cs"),
+            "end_cs": F.expr(end),
+            "bandwidth": units.bits_per_second(F.col("file_size"), F.col("duration_cs")),
+        }
+    ).drop(*_so_far())
+
+
+def _started(dumps: DataFrame) -> DataFrame:
+    return dumps.where(" AND ".join(f"{name} IS NOT NULL" for name in PHASE_STARTS))
+
+
 def _phase_starts(dumps: DataFrame) -> DataFrame:
-    started = dumps.where("download_start IS NOT NULL AND upload_start IS NOT NULL")
-    return distinct_jobs(started, "download_start", "upload_start")
+    return distinct_jobs(_started(dumps), *PHASE_STARTS)
 
 
 def _file_type() -> Column:
@@ -121,8 +160,8 @@ def _file_type() -> Column:
     )
     nth_input = F.get(inputs, (F.col("downloads") - 1).try_cast("int"))
     return (
-        F.when(F.col("up_down") == UPLOAD_TEST, "Upload Test")
-        .when(F.col("up_down") == DOWNLOAD, F.coalesce(nth_input, F.lit("Partial download")))
+        F.when(F.col("up_down") == UPLOAD_TEST, TEST)
+        .when(F.col("up_down") == DOWNLOAD, F.coalesce(nth_input, F.lit(PARTIAL_DOWNLOAD)))
         .when(F.col("uploads") == 1, PARTIAL_UPLOAD)
-        .otherwise("Small Upload")
+        .otherwise(SMALL_UPLOAD)
     )

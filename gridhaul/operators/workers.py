@@ -1,6 +1,6 @@
 """Workers and the homogeneous clusters that they form."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhaul.functions import hosts, names, units
@@ -101,8 +101,7 @@ def with_cluster(rows: DataFrame, workers: DataFrame) -> DataFrame:
             "name",
             hosts.first_label("name").alias("hostname"),
             _cluster_name().alias("cluster"),
-            # Flipping the bits reverses the order, without the overflow of a negation.
-            F.struct(F.isnull("ts"), F.bitwise_not("ts")).alias("age"),
+            _age(),
         )
     )
 
@@ -124,6 +123,31 @@ def host_clusters(rows: DataFrame, workers: DataFrame) -> DataFrame:
     return stage(with_cluster(rows[HOST].distinct(), workers).where("cluster IS NOT NULL"))
 
 
+def descriptions(workers: DataFrame) -> DataFrame:
+    """Each named ``worker`` with the ``description`` that `with_cluster_in_place` chooses among."""
+    description = F.struct(_age(), _cluster_name().alias("cluster")).alias("description")
+    named = workers.where("name IS NOT NULL")
+    return named.select("workflow", F.col("name").alias("worker"), description)
+
+
+def with_cluster_in_place(rows: DataFrame) -> DataFrame:
+    """As `with_cluster`, for rows that were `groups.gathered` with the `descriptions`."""
+    hostname = hosts.first_label("worker")
+    found = rows.withColumns({"hostname": hostname, "_host": F.xxhash64("workflow", hostname)})
+    # Equal names have equal first labels, so the sort for the first window serves both.
+    for by in (["hostname", "worker"], ["hostname"]):
+        latest = F.min("description").over(Window.partitionBy("_host", "workflow", *by))
+        found = found.withColumn(f"by_{by[-1]}", latest.getField("cluster"))
+    kept = (name for name in rows.columns if name != "description")
+    cluster = F.coalesce("by_worker", "by_hostname").alias("cluster")
+    return found.where("description IS NULL").select(*kept, cluster)
+
+
+def _age() -> Column:
+    # Flipping the bits reverses the order, without the overflow of a negation.
+    return F.struct(F.isnull("ts"), F.bitwise_not("ts")).alias("age")
+
+
 def _cluster_name() -> Column:
     cores, mips = spelled(F.col("cores")), spelled(units.mips("mips", MIPS_STEP))
     hardware = [F.lit("-"), cores, F.lit("cores-at-"), mips, F.lit("MIPS")]

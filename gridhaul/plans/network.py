@@ -16,7 +16,7 @@ from gridhaul.operators import (
     transfers,
     workers,
 )
-from gridhaul.operators.groups import union_all
+from gridhaul.operators.groups import by_joint_size, union_all
 from gridhaul.operators.timeline import SCOPES
 from gridhaul.operators.transfers import TRANSFER
 from gridhaul.sources.tables import Tables
@@ -31,10 +31,20 @@ def corrected_transfers(
     carried: Iterable[str] = (),
 ) -> DataFrame:
     """From the archive to `timeline.corrected`. Only the cluster scopes need the workers."""
-    timed = timeline.timed(file_transfers, job_dumps)
-    if worker_nodes is not None:
-        timed = _with_cluster(timed, file_transfers, worker_nodes)
-    return timeline.corrected(timed, scopes, file_transfers, carried)
+    scopes, carried = list(scopes), list(carried)
+
+    def in_place(*archive: DataFrame) -> DataFrame:
+        timed = timeline.timed_in_place(*archive)
+        return timeline.corrected(timed, scopes, carried=carried, in_place=True)
+
+    def by_joins(moved: DataFrame, dumps: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+        moved = stage(moved)
+        timed = timeline.timed(moved, dumps)
+        timed = timed if nodes is None else _with_cluster(timed, moved, nodes)
+        return timeline.corrected(timed, scopes, moved, carried)
+
+    archive = [rows for rows in (file_transfers, job_dumps, worker_nodes) if rows is not None]
+    return by_joint_size(archive, "workflow", in_place, by_joins)
 
 
 def measurements(
