@@ -24,6 +24,7 @@ MAX_LISTED_GROUPS = 10_000
 RANGE_CHUNK = 10_000
 # A task that sorts its rows several times gets about this many, so that they stay in memory.
 TASK_ROWS = 250_000
+RUN_LENGTH = 50_000
 
 Transformation = Callable[[DataFrame], DataFrame]
 Order = Sequence[Column | str]
@@ -132,8 +133,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def stage_distinct(rows: DataFrame, key: str) -> DataFrame:
-    """Stage rows without their copies, and note that on the column `key` for `without_copies`."""
-    return stage(rows.distinct()).withMetadata(key, {"has_copies": False})
+    """Stage rows without their copies, and note that on the column `key` for `without_copies`.
+
+    A workflow's rows stay together, in runs of the number `key`. Scattered, they would compress
+    badly in every later shuffle, and no aggregate could shrink them before it.
+    """
+    runs = rows.withColumn("_run", F.expr(f"{key} div {RUN_LENGTH}"))
+    distinct = runs.repartition("workflow", "_run").distinct().drop("_run")
+    return stage(distinct).withMetadata(key, {"has_copies": False})
 
 
 def without_copies(rows: DataFrame, key: str) -> DataFrame:

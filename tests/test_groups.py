@@ -135,3 +135,10 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark):
     joined = groups.lookup(facts, facts.groupBy("key").agg(F.min("id").alias("first")), ["key"])
     assert len(joined.collect()) == 60_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staged_distinct_rows_of_a_workflow_stay_together(splitting_spark):
+    rows = splitting_spark.range(400).selectExpr("string(id % 4) AS workflow", "id % 200 AS seq")
+    staged = groups.stage_distinct(rows, "seq")
+    assert sorted(row.seq for row in staged.collect()) == list(range(200))
+    assert staged.select("workflow", F.input_file_name()).distinct().count() == 4
