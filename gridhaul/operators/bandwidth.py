@@ -9,11 +9,11 @@ views of its result.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions import names, units
-from gridhaul.operators.timeline import PARTIAL_UPLOAD, RELEASE, SCOPES
+from gridhaul.operators.timeline import FILE_TYPES, PARTIAL_UPLOAD, RELEASE, SCOPES
 
 # Capacities that are assumed, not measured.
 DEFAULT_BACKBONE_BPS = 1e11
@@ -25,6 +25,13 @@ SUBJECTS = {scope: (*columns, "direction") for scope, columns in SCOPES.items()}
 SUBJECTS["cluster"] = SCOPES["cluster"]
 
 FIGURES = ["avg_bps", "max_bps", "corr_max_bps"]
+# What is gathered for each file type: the aggregate and its argument.
+PER_TYPE = {
+    "transfers": ("count", "1"),
+    "total": ("sum", "bandwidth"),
+    "peak": ("max", "bandwidth"),
+    "corrected_peak": ("max", "corrected"),
+}
 
 
 def estimates(corrected: DataFrame, scopes: Iterable[str] = SCOPES) -> DataFrame:
@@ -34,45 +41,45 @@ def estimates(corrected: DataFrame, scopes: Iterable[str] = SCOPES) -> DataFrame
     """
     keys = ["workflow", "scope", *SUBJECT]
     uses = [_use(scope) for scope in scopes]
+    # File types are columns, so a subject is one row and needs no second shuffle to choose.
+    file_types = sorted(FILE_TYPES, reverse=True)
     per_type = (
-        corrected.selectExpr(
+        F.expr(f"{total}(IF(type_no = {number}, {value}, NULL)) AS {name}_{number}")
+        for number in range(len(file_types))
+        for name, (total, value) in PER_TYPE.items()
+    )
+    numbers = " ".join(f"WHEN '{name}' THEN {number}" for number, name in enumerate(file_types))
+    candidates = (_candidate(number, name) for number, name in enumerate(file_types))
+    return (
+        corrected.selectExpr("*", f"CASE file_type {numbers} END AS type_no")
+        .selectExpr(
             "workflow",
-            "file_type",
+            "type_no",
             "bandwidth",
             f"stack({len(uses)}, {', '.join(uses)}) AS (scope, {', '.join(SUBJECT)}, corrected)",
         )
         .where("cluster IS NOT NULL OR scope NOT IN ('cluster', 'cluster_link')")
-        .where(f"file_type = '{RELEASE}' OR scope <> 'site'")
-        .groupBy(*keys, "file_type")
-        .agg(
-            F.expr("count(*) AS transfers"),
-            F.expr("sum(bandwidth) AS total"),
-            F.expr("max(bandwidth) AS peak"),
-            F.expr("max(corrected) AS corrected_peak"),
+        .where(f"type_no = {file_types.index(RELEASE)} OR scope <> 'site'")
+        .groupBy(*keys)
+        .agg(*per_type)
+        .select(
+            *keys,
+            F.inline(F.array(F.greatest(*candidates))),
+            F.expr(f"({_over_types('total')}) / ({_over_types('transfers')}) AS overall_mean"),
+            F.greatest(*(f"peak_{n}" for n in range(len(file_types)))).alias("overall_peak"),
         )
-        .withColumns(
-            {
-                "avg_bps": units.whole_bps(F.expr("total / transfers")),
-                "max_bps": units.whole_bps(F.col("peak")),
-                "corr_max_bps": units.whole_bps(F.col("corrected_peak")),
-            }
-        )
-    )
-    # The windows see one row per file type, of which there are seven.
-    subject = Window.partitionBy(*keys)
-    preferred = f"file_type = '{RELEASE}' OR (file_type = '{PARTIAL_UPLOAD}' AND scope = 'se')"
-    highest = "IF(scope = 'cluster_link', corr_max_bps, max_bps)"
-    ranking = subject.orderBy(F.desc(F.expr(preferred)), F.desc(F.expr(highest)), "file_type")
-    return (
-        per_type.withColumn("rank", F.row_number().over(ranking))
-        .withColumns(
-            {
-                "overall_mean": F.sum("total").over(subject) / F.sum("transfers").over(subject),
-                "overall_peak": F.max("peak").over(subject),
-            }
+        .select(
+            *keys,
+            "file_type",
+            "transfers",
+            "peak",
+            "corrected_peak",
+            units.whole_bps(F.expr("total / transfers")).alias("avg_bps"),
+            units.whole_bps(F.col("peak")).alias("max_bps"),
+            units.whole_bps(F.col("corrected_peak")).alias("corr_max_bps"),
+            "overall_mean",
+            "overall_peak",
         )
-        .where("rank = 1")
-        .drop("rank", "total")
     )
 
 
@@ -145,6 +152,24 @@ def by_cluster_link(all_estimates: DataFrame) -> DataFrame:
     )
 
 
+def _candidate(number: int, file_type: str) -> Column:
+    """A file type's figures, null without transfers. The greatest candidate is the most telling."""
+    preferred = {RELEASE: "TRUE", PARTIAL_UPLOAD: "scope = 'se'"}.get(file_type, "FALSE")
+    highest = F.expr(f"IF(scope = 'cluster_link', corrected_peak_{number}, peak_{number})")
+    candidate = F.struct(
+        F.expr(preferred).alias("preferred"),
+        units.whole_bps(highest).alias("highest"),
+        F.lit(number).alias("type_no"),
+        F.lit(file_type).alias("file_type"),
+        *(F.col(f"{name}_{number}").alias(name) for name in PER_TYPE),
+    )
+    return F.when(F.col(f"transfers_{number}") > 0, candidate)
+
+
+def _over_types(name: str) -> str:
+    return " + ".join(f"zeroifnull({name}_{number})" for number in range(len(FILE_TYPES)))
+
+
 def _use(scope: str) -> str:
     subject = (name if name in SUBJECTS[scope] else "string(NULL)" for name in SUBJECT)
     return f"'{scope}', {', '.join(subject)}, corrected_{scope}"
