@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, tuples
 
 SHUFFLES = {
     "corrected_bandwidth": 1,
+    "transfer_overlap_counts": 1,
 }
 
 
