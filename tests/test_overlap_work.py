@@ -11,6 +11,8 @@ from tests.support import assert_same_rows, tuples
 SHUFFLES = {
     "corrected_bandwidth": 1,
     "transfer_overlap_counts": 1,
+    # The second moves only the sums per cluster.
+    "bandwidth_by_cluster": 2,
 }
 
 
