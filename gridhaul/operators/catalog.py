@@ -1,6 +1,8 @@
 """The replica catalog of a workflow: each input file, its size and the SEs that served it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhaul.functions.text import non_empty, pieces
@@ -21,16 +23,15 @@ def first_sightings(sightings: DataFrame) -> DataFrame:
 
 def build(replicas: DataFrame) -> DataFrame:
     """The catalog of `first_sightings`: the first size, and the SEs in the order first seen."""
-    seen = F.sort_array(F.collect_list(F.struct("file_name", "line_no", "file_size", "se")))
-    return (
-        replicas.groupBy(*FILE)
-        .agg(seen.alias("seen"))
-        .select(
-            *FILE,
-            F.get("seen.file_size", 0).alias("file_size"),
-            non_empty(F.array_join("seen.se", LOCATION_SEPARATOR)).alias("locations"),
-        )
-    )
+    return _entries(replicas, F.collect_list, F.col("seen.se"))
+
+
+def build_from_revisions(revisions: DataFrame) -> DataFrame:
+    """As `build`, for all that `first_sightings` has given while more and more sightings came in.
+
+    Repeats are dropped, so a file keeps more than one row per SE only where a late log came first.
+    """
+    return _entries(revisions, F.collect_set, F.array_distinct("seen.se"))
 
 
 def changes(stored: DataFrame, extracted: DataFrame) -> DataFrame:
@@ -53,3 +54,16 @@ def changes(stored: DataFrame, extracted: DataFrame) -> DataFrame:
             F.when(is_new, "inserted").otherwise("updated").alias("action"),
         )
     )
+
+
+def _entries(sightings: DataFrame, gather: Callable[[Column], Column], ses: Column) -> DataFrame:
+    seen = F.sort_array(gather(F.struct("file_name", "line_no", "file_size", "se")))
+    return (
+        sightings.groupBy(*FILE)
+        .agg(seen.alias("seen"))
+        .select(
+            *FILE,
+            F.get("seen.file_size", 0).alias("file_size"),
+            non_empty(F.array_join(ses, LOCATION_SEPARATOR)).alias("locations"),
+        )
+    )

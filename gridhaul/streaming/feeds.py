@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridhaul.filesystem import Folder
+from gridhaul.operators.groups import Transformation
 from gridhaul.schemas import TABLES, Columns, ddl
 from gridhaul.sources.store import ResultStore
 from gridhaul.workspace import is_local
 
 # Every batch adds a release to its table; beyond this many, the table is rewritten as one.
 MAX_RELEASES = 32
+MAX_FILES_PER_BATCH = 1000
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,7 +43,7 @@ class Stream:
     Without `update`, rows are appended by Spark's file sink, which writes each batch exactly once.
     With it, the changed rows of a batch are handed to that function, along with the store and the
     table's name. A batch may be handed over again after a failure, which must do no harm.
-    `columns` are those of the table, where `transform` works on streams only.
+    `columns` are those of the table, where they are not those that `transform` gives.
     """
 
     name: str
@@ -59,11 +61,14 @@ class Stream:
         inbox: str,
         out_dir: str,
         every: str | None = None,
-        max_files_per_batch: int = 1000,
+        max_files_per_batch: int = MAX_FILES_PER_BATCH,
     ) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking at an interval such as "1 minute"."""
         home = self.home(out_dir)
-        sources = (_arrivals(spark, inbox, table, max_files_per_batch) for table in self.inputs)
+        sources = (
+            _arrivals(spark, f"{inbox}/{table}", ddl(TABLES[table]), max_files_per_batch)
+            for table in self.inputs
+        )
         writer = (
             self.transform(*sources)
             .writeStream.option("checkpointLocation", f"{home}/progress")
@@ -104,11 +109,35 @@ def upsert_by(*keys: str) -> Update:
     return upsert
 
 
-def _arrivals(spark: SparkSession, inbox: str, table: str, max_files: int) -> DataFrame:
-    folder = Folder(spark, f"{inbox}/{table}")
+def relay(transform: Transformation, update: Update) -> Update:
+    """The update that feeds a batch's rows to a second stream, and its changes to `update`.
+
+    Spark chains no aggregates whose rows may still change. So the second has progress and state of
+    its own, and catches up before the batch counts as done. It may get a row more than once.
+    """
+
+    def hand_on(store: ResultStore, table: str, changed: DataFrame) -> None:
+        spark, home = store.spark, f"{store.root}/relay"
+        changed.write.mode("append").parquet(f"{home}/inbox")
+        arrivals = _arrivals(spark, f"{home}/inbox", changed.schema.toDDL(), MAX_FILES_PER_BATCH)
+        writer = (
+            transform(arrivals)
+            .writeStream.option("checkpointLocation", f"{home}/progress")
+            .trigger(availableNow=True)
+            .foreachBatch(lambda batch, _: update(store, table, batch))
+        )
+        with _state_settings(spark):
+            second = writer.outputMode("update").start()
+        second.awaitTermination()
+
+    return hand_on
+
+
+def _arrivals(spark: SparkSession, path: str, schema: str, max_files: int) -> DataFrame:
+    folder = Folder(spark, path)
     folder.create()
     return (
-        spark.readStream.schema(ddl(TABLES[table]))
+        spark.readStream.schema(schema)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
         # By default a file is ignored if it was written a week before the newest.
         .option("maxFileAge", "36500d")

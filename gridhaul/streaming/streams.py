@@ -2,16 +2,14 @@
 
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridhaul.functions import clock, units
 from gridhaul.operators import catalog, jobs, logs, schedule, transfers
-from gridhaul.schemas import INPUT_CATALOG, ddl
-from gridhaul.streaming.feeds import Stream, upsert_by
+from gridhaul.schemas import INPUT_CATALOG
+from gridhaul.streaming.feeds import Stream, relay, upsert_by
 
 REGISTERED = ["cores", "mips", "net_speed", "site_name", "close_se"]
 PHASE_WINDOW = ["site", "step", "window_start"]
@@ -41,45 +39,10 @@ def _machines(job_logs: DataFrame) -> DataFrame:
     )
 
 
-def _catalog_entries(job_logs: DataFrame) -> DataFrame:
-    """The entries that a batch changes.
-
-    A file's state is its first sighting on each SE, since a late log can turn out to be the first.
-    A batch thus reads only the state of its own files, and nothing of the stored catalog.
-    """
-    replica, sighting = catalog.REPLICA, ["file_name", "line_no", "file_size"]
-    separator = catalog.LOCATION_SEPARATOR
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every job fetches the release, so only a batch's first sightings go to its one task."""
-        for batch in batches:
-            in_order = pa.table(batch).sort_by([(name, "ascending") for name in sighting])
-            groups = in_order.group_by(replica, use_threads=False)
-            firsts = groups.aggregate([(name, "first") for name in sighting])
-            yield from firsts.rename_columns([*replica, *sighting]).to_batches()
-
-    def update(file: tuple, new: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        known = list(zip(*state.get, strict=True)) if state.exists else []
-        seen = [row for rows in new for row in zip(*(rows[n].tolist() for n in [*sighting, "se"]))]
-        firsts = {}
-        for row in sorted(known + seen, key=lambda row: row[:-1]):
-            firsts.setdefault(row[-1], row)
-        if list(firsts.values()) != known:
-            names, lines, sizes, ses = map(list, zip(*firsts.values(), strict=True))
-            state.update((names, lines, sizes, ses))
-            locations = separator.join(filter(None, ses)) or None
-            yield pd.DataFrame([(*file, sizes[0], locations)], columns=list(INPUT_CATALOG))
-
+def _first_sightings(job_logs: DataFrame) -> DataFrame:
+    """The state is each file's first sighting on each SE; a late log can turn out to be that."""
     parsed = logs.parse_logs(job_logs, logs.machine_section, logs.sighting_section)
-    sightings = logs.input_sightings(parsed).select(*replica, *sighting)
-    remembered = "names array<string>, lines array<int>, sizes array<bigint>, ses array<string>"
-    return (
-        sightings.mapInArrow(thin_out, ddl(dict(sightings.dtypes)))
-        .groupBy(*catalog.FILE)
-        .applyInPandasWithState(
-            update, ddl(INPUT_CATALOG), remembered, "update", GroupStateTimeout.NoTimeout
-        )
-    )
+    return catalog.first_sightings(logs.input_sightings(parsed))
 
 
 def _phase_windows(jobs_raw: DataFrame) -> DataFrame:
@@ -155,7 +118,11 @@ def _repairs(jobs_raw: DataFrame, job_logs: DataFrame) -> DataFrame:
 LOG_TRANSFERS = Stream("log_transfers", ["job_logs"], _logged_transfers)
 WORKER_REGISTRY = Stream("worker_registry", ["job_logs"], _machines, upsert_by("name"))
 LIVE_CATALOG = Stream(
-    "live_catalog", ["job_logs"], _catalog_entries, upsert_by(*catalog.FILE), INPUT_CATALOG
+    "live_catalog",
+    ["job_logs"],
+    _first_sightings,
+    relay(catalog.build_from_revisions, upsert_by(*catalog.FILE)),
+    INPUT_CATALOG,
 )
 PHASE_BINS = Stream("phase_bins", ["jobs_raw"], _phase_windows, upsert_by(*PHASE_WINDOW))
 LINK_BANDWIDTH = Stream("link_bandwidth", ["file_transfers"], _link_hours, upsert_by(*LINK_HOUR))
